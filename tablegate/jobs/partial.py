@@ -1,0 +1,69 @@
+"""Loads that take a feed's clean records and leave the others out, instead of failing the whole table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablegate.errors import UnreadableFeed
+from tablegate.feeds import Feed
+from tablegate.frames import materialize
+from tablegate.functions.text import named
+from tablegate.jobs.gate import readability_problems
+from tablegate.operators.inspection import inspect_records
+from tablegate.operators.reconcile import latest_per_key, upsert
+from tablegate.sessions import map_concurrently
+from tablegate.sinks.warehouse import Warehouse
+from tablegate.sources.intake import Intake
+from tablegate.sources.landing import Landing
+from tablegate.sources.scans import typed_columns
+from tablegate.sources.tables import StoredTable
+
+_RECENCY = ("arrived_at", "file_id", "block_no", "line_no")
+
+
+def load_with_quarantine(landing: Landing, warehouse: Warehouse, feed: Feed) -> tuple[StoredTable, StoredTable]:
+    """Replace a feed's table with its clean records, and its quarantine with all others. Returns both.
+
+    Raises ``UnreadableFeed``, and writes nothing, if the sheet or a header is wrong or no file has landed.
+    """
+    records = _inspect_readable(landing, feed)
+    halves = [records.where("is_clean").select(*typed_columns(feed)), with_evidence(records.where("NOT is_clean"), feed)]
+    clean, others = map_concurrently(landing.spark, lambda rows: warehouse.stage(feed.job_name, rows), halves)
+    # The quarantine goes first, so that a table never lacks records that are not accounted for.
+    quarantine = warehouse.commit_quarantine(feed.job_name, others)
+    return warehouse.commit(feed.job_name, clean), quarantine
+
+
+def merge_feed(landing: Landing, warehouse: Warehouse, feed: Feed, key: str) -> StoredTable:
+    """Merge a feed's clean records into its published table, whose columns they match by position.
+
+    For each key, the last record of the file that arrived last replaces all of the table's rows.
+    The old table stays readable until the merged one is complete. Raises ``UnreadableFeed`` as above.
+    """
+    records = _inspect_readable(landing, feed).where("is_clean")
+    target = warehouse.read(feed.job_name)
+    changes = records.select(F.struct(*_RECENCY), *typed_columns(feed)).toDF("_recency", *target.columns)
+    winners = latest_per_key(changes.where(named(key).isNotNull()), key, ["_recency"])
+    return warehouse.publish(feed.job_name, upsert(target, materialize(winners, "winners"), key))
+
+
+def with_evidence(inspected: DataFrame, feed: Feed) -> DataFrame:
+    """Inspected records as quarantine rows: where each came from, what is wrong, and its typed ``record``."""
+    return inspected.select(
+        "file_id",
+        "file_path",
+        "line_no",
+        F.col("line_text").alias("raw_line"),
+        "header_ok",
+        "wrong_field_count",
+        F.col("defects.column_name").alias("bad_columns"),
+        F.struct(*typed_columns(feed)).alias("record"),
+    )
+
+
+def _inspect_readable(landing: Landing, feed: Feed) -> DataFrame:
+    intake = Intake.open(landing, [feed])
+    if problems := readability_problems(intake).get(feed.job_name):
+        raise UnreadableFeed("; ".join(problems))
+    return inspect_records(intake)

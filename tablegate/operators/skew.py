@@ -1,0 +1,46 @@
+"""Joins and expansions that stay parallel when one key holds much of a table."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablegate.functions.text import named
+
+HOT_SHARE = 0.02
+SALTS = 256
+ROWS_PER_RUN = 100_000
+
+
+def hot_keys(rows: DataFrame, key: Column) -> list:
+    """Every key that holds more than ``HOT_SHARE`` of the rows, among at most ``1 / HOT_SHARE`` candidates."""
+    (candidates,) = rows.select(key.alias("key")).dropna().stat.freqItems(["key"], HOT_SHARE).first()
+    return candidates
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: list | None = None) -> DataFrame:
+    """An inner, left, semi or anti join to a table of any size that has each key at most once.
+
+    Rows with a hot or null key are dealt out over many tasks, and the lookup's rows for those keys
+    are repeated to meet them. Other keys cost nothing extra. Hot keys are found in one more pass
+    over the key column unless they are given.
+    """
+    value = named(key)
+    is_hot = value.isNull() | value.isin(hot_keys(rows, value) if hot is None else hot)
+    dealt = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
+    joined = dealt.join(repeated, [key, "_salt"], how)
+    added = [name for name in joined.columns if name not in dealt.columns]
+    return joined.select(*map(named, [*rows.columns, *added]))
+
+
+def repeat_rows(rows: DataFrame, times: str, rows_per_run: int = ROWS_PER_RUN) -> DataFrame:
+    """Give each row as often as its column ``times`` says. A large count is cut into runs for different tasks."""
+    count = named(times)
+    runs = rows.where(count > 0).withColumn("_done", F.explode(F.sequence(F.lit(0), count - 1, F.lit(rows_per_run))))
+    run_length = F.least(count - F.col("_done"), F.lit(rows_per_run)).cast("int")
+    return (
+        runs.repartition(rows.sparkSession.sparkContext.defaultParallelism, *map(named, runs.columns))
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), run_length)))
+        .drop(times, "_done", "_copy")
+    )
