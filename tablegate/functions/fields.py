@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.text import regex_literal
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def is_record(line: Column) -> Column:
@@ -36,8 +36,8 @@ def split_fields(line: Column, delimiter: str, quote: str = '"') -> Column:
     token = f"{separator}((?:{mark}{_quoted_text(quote)}{mark}?)?{_plain_text(delimiter)})"
 
     def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, f"^{mark}({_quoted_text(quote)}){mark}?", "$1")
-        return F.when(field.startswith(quote), F.replace(inner, F.lit(quote * 2), F.lit(quote))).otherwise(field)
+        inner = F.regexp_replace(F.substr(field, F.lit(2)), f"(?s){mark}({mark}|.*)", "$1")
+        return F.when(field.startswith(quote), inner).otherwise(field)
 
     tokens = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(token), 1)
     return F.when(line.contains(quote), F.transform(tokens, unquote)).otherwise(F.split(line, separator))

@@ -16,7 +16,7 @@ from tablegate.frames import local_table
 from tablegate.sinks.warehouse import Warehouse
 from tablegate.sources.control import ParquetControl
 from tablegate.sources.intake import Intake
-from tablegate.sources.landing import ArchiveLanding
+from tablegate.sources.landing import ARCHIVED_FILE, ARCHIVED_LINE, ArchiveLanding
 from tablegate.sources.tables import StoredTable
 from tablegate.storage import scratch_folder
 
@@ -31,8 +31,8 @@ PERSON = (
     " date_of_birth date, job_title string"
 )
 SCHEMAS = {
-    "feed_files": "file_id bigint, file_path string, header_line string, line_ending string, arrived_at timestamp_ntz",
-    "feed_lines": "file_id bigint, line_no bigint, line_text string",
+    "feed_files": ARCHIVED_FILE,
+    "feed_lines": ARCHIVED_LINE,
     "subscribers": CUSTOMER,
     "account_holders": CUSTOMER,
     "people": PERSON,
@@ -65,7 +65,7 @@ class Dataset:
 
     @cached_property
     def landing(self) -> ArchiveLanding:
-        return ArchiveLanding(self.table("feed_files"), self.table("feed_lines"))
+        return ArchiveLanding.in_folder(self.spark, self.folder)
 
     def location(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -34,6 +34,9 @@ def write_delimited(rows: DataFrame, folder: str, max_files: int | None = None,
     Null and the empty text are both written as an empty field. The returned table has the types of ``rows``.
     """
     options = delimited_options(**overrides)
+    if len(rows.columns) == 1:
+        # Unquoted, a null in the only column would be an empty line, which readers skip.
+        options.setdefault("quoteall", "true")
     _limit_files(rows, max_files).write.mode("overwrite").options(**options, **_file_options(max_files)).csv(folder)
     return StoredTable(folder, "csv", {**options, "multiline": "true"}, rows.schema)
 

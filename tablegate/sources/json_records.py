@@ -1,4 +1,9 @@
-"""JSON documents that each hold one array of records."""
+"""JSON documents that each hold one array of records.
+
+Asked for typed records, Spark's parser gives up on a whole array over one odd element. Asked for
+text, it takes anything, but no longer tells the string "5" from the number 5. So every string gets
+a mark in front before the document is read as text, and values are typed one by one afterwards.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablegate.frames import with_costly_column
+from tablegate.functions.text import named
 from tablegate.functions.values import typed_value
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_MARK = "~"
 
 
 def read_json_files(spark: SparkSession, glob: str) -> DataFrame:
@@ -21,37 +29,33 @@ def explode_json_records(documents: DataFrame, text_column: str, schema: str) ->
     """One row per object in each document's top-level array: its other columns, ``record_no`` and the values.
 
     A text column takes only JSON strings. Any other takes a number or string that is valid for its
-    type. A value that doesn't fit is null and affects no other. A document that is not, as a
-    whole, a valid JSON array gives no rows.
+    type; numbers with a fraction have double precision. A value that doesn't fit is null and
+    affects no other. A document that is not, as a whole, a valid JSON array gives no rows.
     """
     fields = T.StructType.fromDDL(schema)
-    kept = [name for name in documents.columns if name != text_column]
-    elements = _with_elements(documents, text_column).select(
-        *kept, F.posexplode("elements").alias("record_no", "element")
+    kept = [named(name) for name in documents.columns if name != text_column]
+    objects = (
+        with_costly_column(documents, "_parsed", _parse_to_end(named(text_column)))
+        .where("size(_parsed) = 2 AND get(_parsed, 1) = array('end')")
+        .select(*kept, F.posexplode(F.get("_parsed", 0)).alias("record_no", "_element"))
+        .where(F.col("_element").startswith("{"))
     )
-    objects = with_costly_column(elements, "record", F.col("element").try_cast("map<string, variant>"))
-    values = [_value(F.col("record")[field.name], field.dataType).alias(field.name) for field in fields]
-    return objects.where(F.col("record").isNotNull()).select(*kept, "record_no", *values)
+    as_texts = T.StructType([T.StructField(_MARK + field.name, T.StringType()) for field in fields])
+    records = with_costly_column(objects, "_record", F.from_json("_element", as_texts))
+    values = [_value(F.col("_record")[_MARK + field.name], field.dataType).alias(field.name) for field in fields]
+    return records.select(*kept, "record_no", *values)
 
 
-def _with_elements(documents: DataFrame, text_column: str) -> DataFrame:
-    """Add the ``elements`` of each document's array, or null.
+def _parse_to_end(text: Column) -> Column:
+    """The texts of an array's elements, followed by ``["end"]`` if nothing else follows the array.
 
-    Spark's parser stops after the first value and overlooks whatever follows it. So each text is
-    parsed inside an outer array that ends with the text's own digest, which a parser can only
-    reach by reading all of it.
+    Spark stops after a document's first value and overlooks the rest. Here it has to read on to
+    reach that last string, which is the only unmarked one and so can't stem from the document.
     """
-    text = F.col(text_column)
-    seal = F.md5(text)
-    sealed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<variant>", _STRICT)
-    parsed = F.col("sealed")
-    is_whole = (F.size(parsed) == 2) & (F.get(parsed, 1).try_cast("string") == seal)
-    elements = F.when(is_whole, F.get(parsed, 0).try_cast("array<variant>"))
-    return with_costly_column(with_costly_column(documents, "sealed", sealed), "elements", elements)
-
-
-def _value(value: Column, data_type: T.DataType) -> Column:
-    text = value.try_cast("string")
-    if isinstance(data_type, T.StringType):
-        return F.when(F.schema_of_variant(value) == "STRING", text)
-    return typed_value(text, data_type)
+    marked = F.regexp_replace(text, _JSON_STRING, f'"{_MARK}$1"')
+    return F.from_json(F.concat(F.lit("["), marked, F.lit(',["end"]]')), "array<array<string>>", _STRICT)
+
+
+def _value(text: Column, data_type: T.DataType) -> Column:
+    string = F.when(text.startswith(_MARK), F.substr(text, F.lit(len(_MARK) + 1)))
+    return string if isinstance(data_type, T.StringType) else typed_value(string.otherwise(text), data_type)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable
 from datetime import UTC, datetime
+from functools import cached_property
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,13 @@ from tablegate.frames import MAX_BROADCAST_ROWS, local_table
 from tablegate.sessions import private_session
 from tablegate.storage import Entry, Storage, escape_glob
 
+ARCHIVED_FILE = "file_id bigint, file_path string, header_line string, line_ending string, arrived_at timestamp_ntz"
+ARCHIVED_LINE = "file_id bigint, line_no bigint, line_text string"
+
 # A split of a file is numbered by its byte offset, with the number of its part in the bits above.
 _OFFSET_BITS = 42
-_ONE_FILE_PER_TASK = {
-    "spark.sql.files.maxPartitionBytes": str(2**_OFFSET_BITS),
-    "spark.sql.files.openCostInBytes": str(2**_OFFSET_BITS),
-    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
-}
+# ``monotonically_increasing_id`` counts the rows of a task in this many low bits.
+_ROW_BITS = 33
 
 
 class Listing(ABC):
@@ -61,6 +62,13 @@ class ArchiveLanding(Landing, Listing):
         self._files = files
         self._lines = lines
 
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str) -> ArchiveLanding:
+        """The archive that a folder holds as ``feed_files.parquet`` and ``feed_lines.parquet``."""
+        files = spark.read.schema(ARCHIVED_FILE).parquet(f"{escape_glob(folder)}/feed_files.parquet")
+        lines = spark.read.schema(ARCHIVED_LINE).parquet(f"{escape_glob(folder)}/feed_lines.parquet")
+        return cls(files, lines)
+
     def listing(self, patterns: Iterable[FilePattern]) -> ArchiveLanding:
         any_pattern = "|".join(pattern.regex for pattern in patterns)
         matches = F.col("file_path").rlike(any_pattern) if any_pattern else F.lit(False)
@@ -82,14 +90,13 @@ class FolderLanding(Landing):
     ``root`` is put in front of the manifest's directories, so one manifest serves several
     environments. A folder that is named like a file, which is how Spark and Hive export one, is
     read as one file: its parts follow each other in name order, and each repeats the header.
-    ``reader_options`` such as ``encoding``, ``lineSep`` and ``comment`` go to Spark's reader,
-    which also skips lines that hold only white space.
+    ``encoding`` is UTF-8, or another character set in which line endings are those of ASCII.
     """
 
-    def __init__(self, spark: SparkSession, root: str = "", **reader_options: str) -> None:
+    def __init__(self, spark: SparkSession, root: str = "", encoding: str = "UTF-8") -> None:
         self.spark = spark
         self._root = root.rstrip("/")
-        self._reader_options = reader_options
+        self._encoding = encoding
 
     def listing(self, patterns: Iterable[FilePattern]) -> Listing:
         storage = Storage(self.spark)
@@ -98,22 +105,16 @@ class FolderLanding(Landing):
             for pattern in patterns
             for entry in storage.glob(escape_glob(self._root) + pattern.glob)
         }
-        parts = {path: storage.files_below(entry) for path, entry in sorted(landed.items())}
-        return _FolderListing(self.spark, landed, parts, self._reader_options)
+        return _FolderListing(self.spark, storage, dict(sorted(landed.items())), self._encoding)
 
 
 class _FolderListing(Listing):
-    def __init__(
-        self,
-        spark: SparkSession,
-        landed: dict[str, Entry],
-        parts: dict[str, list[Entry]],
-        reader_options: dict[str, str],
-    ) -> None:
+    def __init__(self, spark: SparkSession, storage: Storage, landed: dict[str, Entry], encoding: str) -> None:
         self._spark = spark
-        self._files = [(file_id, path, _arrival(landed[path])) for file_id, path in enumerate(parts)]
-        self._parts = dict(enumerate(parts.values()))
-        self._reader_options = reader_options
+        self._storage = storage
+        self._files = [(file_id, path, _arrival(entry)) for file_id, (path, entry) in enumerate(landed.items())]
+        self._parts = dict(enumerate(map(storage.files_below, landed.values())))
+        self._encoding = encoding
 
     def files(self, *, headers: bool = True) -> DataFrame:
         files = local_table(self._spark, self._files, "file_id bigint, file_path string, arrived_at timestamp_ntz")
@@ -121,13 +122,13 @@ class _FolderListing(Listing):
 
     def lines(self, file_ids: Collection[int] | None = None) -> DataFrame:
         file_ids = self._parts if file_ids is None else file_ids
-        scan = self._scan(self._spark, file_ids, skip_header=True)
-        return scan.join(self._part_table(file_ids), "uri").selectExpr(
-            "file_id",
-            f"shiftleft(part_no, {_OFFSET_BITS}) + split_start AS block_no",
-            "line_no",
-            "line_text",
-        )
+        after_header = self._scan(self._splitting_session, file_ids).where("split_start > 0 OR line_no > 1")
+        block_no = f"shiftleft(part_no, {_OFFSET_BITS}) + split_start AS block_no"
+        return self._part_table(file_ids).join(after_header, "uri").selectExpr("file_id", block_no, "line_no", "line_text")
+
+    @cached_property
+    def _splitting_session(self) -> SparkSession:
+        return _one_split_per_task(self._spark, self._spark.conf.get("spark.sql.files.maxPartitionBytes"))
 
     def _headers(self) -> DataFrame:
         """The first line of each file, or null if its parts disagree about it.
@@ -135,8 +136,8 @@ class _FolderListing(Listing):
         Each task opens one file and stops after one line, so the cost follows the number of files
         rather than their size. The DataFrame API has no limit per partition, hence the RDD.
         """
-        scan = self._scan(private_session(self._spark, _ONE_FILE_PER_TASK), self._parts, skip_header=False)
-        openings = scan.where("split_start = 0").select("uri", "line_text")
+        whole_files = self._scan(_one_split_per_task(self._spark, str(2**_OFFSET_BITS)), self._parts)
+        openings = whole_files.where("split_start = 0").select("uri", "line_text")
         first_lines = openings.rdd.mapPartitions(lambda rows: islice(rows, 1))
         return (
             self._spark.createDataFrame(first_lines, openings.schema)
@@ -145,25 +146,24 @@ class _FolderListing(Listing):
             .agg(F.expr("CASE WHEN min(line_text) = max(line_text) THEN min(line_text) END AS header_line"))
         )
 
-    def _scan(self, spark: SparkSession, file_ids: Collection[int], *, skip_header: bool) -> DataFrame:
-        """Read whole lines with the CSV reader, which unlike the text reader can skip headers and decode charsets.
+    def _scan(self, session: SparkSession, file_ids: Collection[int]) -> DataFrame:
+        """Every line, numbered from 1 within its split.
 
-        Its separator is a control character. A line that does hold one is kept whole as a corrupt record.
+        The CSV reader could skip headers by itself, but it also drops blank lines inside quoted fields.
         """
-        whole_lines = {"sep": "\x1f", "quote": "", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "uncut"}
-        reader = spark.read.options(**self._reader_options, **whole_lines, header=skip_header)
+        is_utf8 = self._encoding.upper() == "UTF-8"
+        text = F.col("value") if is_utf8 else F.decode(F.col("value").cast("binary"), self._encoding)
         paths = [escape_glob(part.path) for file_id in file_ids for part in self._parts[file_id]]
-        return reader.csv(paths, schema="line string, uncut string").selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS line_no",
-            "coalesce(uncut, line) AS line_text",
+        return session.read.text(paths).select(
+            F.expr("_metadata.file_path AS uri"),
+            F.expr("_metadata.file_block_start AS split_start"),
+            F.expr(f"(monotonically_increasing_id() & {2**_ROW_BITS - 1}) + 1 AS line_no"),
+            text.alias("line_text"),
         )
 
     def _part_table(self, file_ids: Collection[int]) -> DataFrame:
-        storage = Storage(self._spark)
         rows = [
-            (storage.uri(part.path), file_id, part_no)
+            (self._storage.uri(part.path), file_id, part_no)
             for file_id in file_ids
             for part_no, part in enumerate(self._parts[file_id])
         ]
@@ -171,5 +171,17 @@ class _FolderListing(Listing):
         return F.broadcast(table) if len(rows) <= MAX_BROADCAST_ROWS else table
 
 
+def _one_split_per_task(spark: SparkSession, split_size: str) -> SparkSession:
+    """A session whose scans never pack several files into a task, so that a task's first row is its split's first."""
+    return private_session(
+        spark,
+        {
+            "spark.sql.files.maxPartitionBytes": split_size,
+            "spark.sql.files.openCostInBytes": split_size,
+            "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+        },
+    )
+
+
 def _arrival(entry: Entry) -> datetime:
     return datetime.fromtimestamp(entry.modified_millis / 1000, UTC).replace(tzinfo=None)

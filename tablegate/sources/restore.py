@@ -9,16 +9,12 @@ from pyspark.sql import functions as F
 
 from tablegate.feeds import FilePattern
 from tablegate.frames import lookup_table
-from tablegate.functions.fields import is_record
 from tablegate.sources.landing import ArchiveLanding, FolderLanding
 from tablegate.sources.records import lines_of
 from tablegate.storage import Storage
 
 LINES_PER_PART = 250_000
 
-# Stands in for a missing header, so that readers don't take the first record for one.
-_NAMELESS_HEADER = '""'
-
 
 def restore_files(
     archive: ArchiveLanding, patterns: Iterable[FilePattern], root: str, lines_per_part: int = LINES_PER_PART
@@ -36,7 +32,7 @@ def restore_files(
     # One extra row per file makes sure that a file without lines is restored too.
     rows = lines_of(listing, files).join(files, "file_id").unionByName(files, allowMissingColumns=True)
     line_end = F.when(F.col("line_ending") == "CRLF", "\r").otherwise("")
-    header = F.when(is_record(F.col("header_line")), F.col("header_line")).otherwise(_NAMELESS_HEADER)
+    header = F.coalesce("header_line", F.lit(""))
     opens_part = F.row_number().over(Window.partitionBy("file_id", "part").orderBy("line_no")) == 1
     text = F.concat_ws("\n", F.when(opens_part, F.concat(header, line_end)), F.concat("line_text", line_end))
 

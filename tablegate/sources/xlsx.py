@@ -6,8 +6,9 @@ import logging
 import posixpath
 import re
 from collections.abc import Iterator
+from decimal import Decimal
 from io import BytesIO
-from typing import NamedTuple
+from typing import IO, NamedTuple
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
@@ -27,6 +28,8 @@ ROW_SCHEMA = pa.schema(
 )
 
 _ROWS_PER_BATCH = 20_000
+# Some workbooks count their dates from 1904-01-01 rather than from 1899-12-30.
+_DAYS_BEFORE_1904 = 1462
 # The built-in number formats that show dates and times.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^]]*]|\\.')
@@ -43,6 +46,14 @@ class RowSelection(NamedTuple):
     last_row: int | None = None
 
 
+class _Context(NamedTuple):
+    """What the cells of a workbook refer to."""
+
+    strings: list[str]
+    date_styles: set[str]
+    counts_from_1904: bool
+
+
 def column_index(letters: str) -> int:
     """The place of a column such as ``AB``, from 0."""
     index = 0
@@ -87,18 +98,22 @@ def _workbook_rows(content: bytes, selection: RowSelection) -> Iterator[tuple]:
             present = parts.get(role) in package.namelist()
             return ElementTree.fromstring(package.read(parts[role])) if present else ElementTree.Element("none")
 
-        strings = [_rich_text(item) for item in optional_part("sharedStrings").iterfind("{*}si")]
-        date_styles = _date_styles(optional_part("styles"))
-        for sheet in ElementTree.fromstring(package.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet"):
+        workbook = ElementTree.fromstring(package.read("xl/workbook.xml"))
+        context = _Context(
+            [_rich_text(item) for item in optional_part("sharedStrings").iterfind("{*}si")],
+            _date_styles(optional_part("styles")),
+            any(settings.get("date1904") in ("1", "true") for settings in workbook.iterfind("{*}workbookPr")),
+        )
+        for sheet in workbook.iterfind("{*}sheets/{*}sheet"):
             name = sheet.get("name")
             if selection.sheet_name in (None, name):
                 link_id = next(value for key, value in sheet.items() if key.endswith("}id"))
                 with package.open(parts[link_id]) as stream:
-                    for row in _sheet_rows(stream, strings, date_styles, selection):
+                    for row in _sheet_rows(stream, context, selection):
                         yield name, *row, None
 
 
-def _sheet_rows(stream, strings: list[str], date_styles: set[str], selection: RowSelection) -> Iterator[tuple]:
+def _sheet_rows(stream: IO[bytes], context: _Context, selection: RowSelection) -> Iterator[tuple]:
     header, row_no = [], 0
     for _, row in ElementTree.iterparse(stream):
         if not row.tag.endswith("}row"):
@@ -110,7 +125,7 @@ def _sheet_rows(stream, strings: list[str], date_styles: set[str], selection: Ro
         for cell in row:
             address = cell.get("r")
             position = column_index(address.rstrip("0123456789")) if address else position + 1
-            text, kind = _cell_value(cell, strings, date_styles)
+            text, kind = _cell_value(cell, context)
             if text:
                 cells[position] = text, kind
         row.clear()
@@ -122,14 +137,16 @@ def _sheet_rows(stream, strings: list[str], date_styles: set[str], selection: Ro
                 yield row_no, header, texts, kinds
 
 
-def _cell_value(cell: ElementTree.Element, strings: list[str], date_styles: set[str]) -> tuple[str | None, str]:
+def _cell_value(cell: ElementTree.Element, context: _Context) -> tuple[str | None, str]:
     namespace = cell.tag.removesuffix("c")
     stored = cell.findtext(f"{namespace}v")
     match cell.get("t", "n"):
+        case "n" if stored and cell.get("s", "0") in context.date_styles:
+            return str(Decimal(stored) + _DAYS_BEFORE_1904) if context.counts_from_1904 else stored, DATE
         case "n":
-            return stored, DATE if cell.get("s", "0") in date_styles else NUMBER
+            return stored, NUMBER
         case "s":
-            return stored and strings[int(stored)], TEXT
+            return stored and context.strings[int(stored)], TEXT
         case "inlineStr":
             return "".join(map(_rich_text, cell.findall(f"{namespace}is"))), TEXT
         case "b":
