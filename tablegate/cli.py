@@ -14,13 +14,14 @@ from tablegate.jobs.adhoc import check_file
 from tablegate.jobs.gate import Gate
 from tablegate.jobs.load import Loader, LoadReport, load_batches, load_named_jobs
 from tablegate.jobs.nightly import run_nightly
-from tablegate.jobs.partial import load_with_quarantine, merge_feed
 from tablegate.jobs.rules import RuleReport, check_batches
+from tablegate.jobs.salvage import load_with_quarantine, merge_feed
 from tablegate.plans.catalogue import all_plans
 from tablegate.sessions import DEFAULT_CONCURRENCY, job_session
 from tablegate.sinks.warehouse import Warehouse
 from tablegate.sources.control import Control, FileControl, ParquetControl
 from tablegate.sources.landing import ArchiveLanding, FolderLanding, Landing
+from tablegate.sources.tables import StoredTable
 
 LOAD_AUDIT = "load_audit"
 RULE_REPORT = "rule_report"
@@ -71,14 +72,15 @@ def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _check(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the enabled rules of batches against the published tables."""
-    tables = _warehouse(spark, arguments).tables()
-    _record(spark, arguments, checks=check_batches(_control(spark, arguments), tables, arguments.batch))
+    control = _control(spark, arguments)
+    tables = _warehouse(spark, arguments).tables_over(_standing_tables(control, arguments))
+    _record(spark, arguments, checks=check_batches(control, tables, arguments.batch))
 
 
 def _nightly(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load batches, then run the rules of those whose feeds all passed."""
     control, loader = _control(spark, arguments), _loader(spark, arguments)
-    report = run_nightly(control, loader, arguments.batch, run_id=arguments.run_id)
+    report = run_nightly(control, loader, arguments.batch, _standing_tables(control, arguments), arguments.run_id)
     _record(spark, arguments, report.loads, report.checks)
 
 
@@ -138,6 +140,15 @@ def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, arguments.warehouse)
 
 
+def _standing_tables(control: Control, arguments: argparse.Namespace) -> dict[str, StoredTable]:
+    """Tables published elsewhere. A delimited one gets the types of its feed's sheet, if it has one."""
+    schemas = {feed.job_name: feed.sheet.schema for feed in control.feeds if feed.sheet.usable}
+    return {
+        **{name: StoredTable(path) for name, path in arguments.parquet_table},
+        **{name: StoredTable.delimited(path, schemas.get(name)) for name, path in arguments.delimited_table},
+    }
+
+
 def _loader(spark: SparkSession, arguments: argparse.Namespace) -> Loader:
     log.info("This is run %s", arguments.run_id)
     return Loader(
@@ -172,6 +183,15 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--concurrency", type=int, default=DEFAULT_CONCURRENCY, help="tables written at once")
 
     checking.add_argument("--strict", action="store_true", help="also exit with 1 if a rule fails")
+    for kind in ("parquet", "delimited"):
+        checking.add_argument(
+            f"--{kind}-table",
+            nargs=2,
+            metavar=("NAME", "FOLDER"),
+            action="append",
+            default=[],
+            help=f"a {kind} table outside the warehouse that rules may use",
+        )
 
     single.add_argument("job", help="the feed's job name")
 

@@ -5,17 +5,20 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from tablegate.functions.dates import ISO_DATE
+from tablegate.functions.fields import Dialect
 from tablegate.functions.text import regex_literal
 from tablegate.sheets import Sheet
 from tablegate.storage import escape_glob
 
 
 @dataclass(frozen=True)
-class ReadOptions:
-    """How the lines of a file become records. With ``multi_line``, a quoted field may span lines."""
+class ReadOptions(Dialect):
+    """How the lines of a file become records.
 
-    delimiter: str = "|"
-    quote: str = '"'
+    With ``multi_line``, a quoted field may span lines. Without ``header``, the first line is a record too.
+    """
+
+    header: bool = True
     multi_line: bool = False
     date_format: str = ISO_DATE
 

@@ -6,48 +6,106 @@ checks need both, so lines are split here with built-in expressions instead.
 A field that starts with the quote character runs to its closing quote, or else to the end of the
 text. It may hold the delimiter, and a doubled quote inside it is one quote. Any other quote, and
 every backslash, is plain text. Text that follows a closing quote is appended to the field.
+
+The patterns never backtrack into a field, so one of any length costs linear time and no stack.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablegate.functions.text import regex_literal
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+SPLIT_RULES_TYPE = "struct<delimiter: string, quote: string, delimiter_pattern: string, piece_pattern: string>"
 
+_CUT = "\N{INFORMATION SEPARATOR ONE}"
 
-def is_record(line: Column) -> Column:
-    """Whether a line holds anything but spaces."""
-    return F.ltrim(line) != ""
 
+@dataclass(frozen=True)
+class Dialect:
+    """The delimiter and quote character of a file."""
 
-def drop_byte_order_mark(line: Column) -> Column:
-    return F.regexp_replace(line, f"^{BYTE_ORDER_MARK}", "")
+    delimiter: str = "|"
+    quote: str = '"'
+
+    def split(self, line: Column) -> Column:
+        """All fields of a line, without their quoting. Empty fields are empty strings."""
+        return split_fields(line, F.struct(*(F.lit(rule).alias(name) for name, rule in self.split_rules.items())))
+
+    def ends_inside_quotes(self, line: Column) -> Column:
+        """Whether a line that starts a record ends before its last field's closing quote."""
+        return line.rlike(rf"^(?:{self._whole_field}{self._separator})*+{self._mark}{self._quoted_text}\z")
+
+    def record_pattern(self, forms: Sequence[str | None]) -> str:
+        """A pattern for lines with one field per form, quoted or not. None is any field; no form may span two."""
+        mark = self._mark
+        first, *others = (self._whole_field if f is None else f"(?:{f}|{mark}{f}{mark})" for f in forms)
+        runs = (f"(?:{self._separator}{field}){{{len(list(run))}}}+" for field, run in groupby(others))
+        return rf"^{first}{''.join(runs)}\z"
+
+    @property
+    def split_rules(self) -> dict[str, str]:
+        """What ``split_fields`` needs to know. A piece is a field, or its part from one doubled quote to the next."""
+        separator, mark, plain = self._separator, self._mark, self._plain_text
+        quoted_piece = f"(?:{separator}{mark}|{mark}({mark}))([^{mark}]*)(?:{mark}(?!{mark})({plain}))?"
+        return {
+            "delimiter": self.delimiter,
+            "quote": self.quote,
+            "delimiter_pattern": separator,
+            "piece_pattern": f"{quoted_piece}|{separator}({plain})",
+        }
+
+    @property
+    def _separator(self) -> str:
+        return regex_literal(self.delimiter)
+
+    @property
+    def _mark(self) -> str:
+        return regex_literal(self.quote)
 
+    @property
+    def _plain_text(self) -> str:
+        return f"(?>[^{self._separator}]*)" if len(self.delimiter) == 1 else f"(?s:(?!{self._separator}).)*+"
 
-def split_fields(line: Column, delimiter: str, quote: str = '"') -> Column:
-    """All fields of a line, without their quoting. Empty fields are empty strings.
+    @property
+    def _quoted_text(self) -> str:
+        return f"(?>[^{self._mark}]*)(?:{self._mark}{self._mark}[^{self._mark}]*)*+"
 
-    Most lines hold no quote and take a plain split. Only the others pay for a regular expression.
+    @property
+    def _whole_field(self) -> str:
+        return f"(?:(?!{self._mark})|{self._mark}{self._quoted_text}{self._mark}){self._plain_text}"
+
+
+def split_fields(line: Column, rules: Column) -> Column:
+    """The fields of a line by a dialect's ``split_rules``, which may differ from row to row.
+
+    Most lines hold no quote and take a plain split. In the others, one pass unquotes each piece
+    and puts a cut mark before it, the marks before doubled quotes are taken out again, and the
+    rest are split at. Unlike a ``transform`` over the fields, all of that compiles to one loop.
     """
-    separator, mark = regex_literal(delimiter), regex_literal(quote)
-    token = f"{separator}((?:{mark}{_quoted_text(quote)}{mark}?)?{_plain_text(delimiter)})"
+    quote = rules["quote"]
+    # A line can't hold its own digest, so this mark is safe whatever the line holds.
+    cut = F.when(F.contains(line, F.lit(_CUT)), F.concat(F.lit(_CUT), F.md5(line))).otherwise(_CUT)
+    pieces = F.regexp_replace(
+        F.concat(rules["delimiter"], line), rules["piece_pattern"], F.concat(cut, F.lit("$1$2$3$4"))
+    )
+    fields = F.substr(F.replace(pieces, F.concat(cut, quote), quote), F.length(cut) + 1)
+    return F.when(F.contains(line, quote), F.split(fields, cut)).otherwise(F.split(line, rules["delimiter_pattern"]))
 
-    def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(F.substr(field, F.lit(2)), f"(?s){mark}({mark}|.*)", "$1")
-        return F.when(field.startswith(quote), inner).otherwise(field)
 
-    tokens = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(token), 1)
-    return F.when(line.contains(quote), F.transform(tokens, unquote)).otherwise(F.split(line, separator))
+def is_record(line: Column) -> Column:
+    """Whether a line holds anything but spaces."""
+    return F.ltrim(line) != ""
 
 
-def ends_inside_quotes(line: Column, delimiter: str, quote: str = '"') -> Column:
-    """Whether a line that starts a record ends before its last field's closing quote."""
-    mark = regex_literal(quote)
-    whole_field = f"(?:{mark}{_quoted_text(quote)}{mark}|(?!{mark})){_plain_text(delimiter)}"
-    return line.rlike(rf"^(?:{whole_field}{regex_literal(delimiter)})*+{mark}{_quoted_text(quote)}\z")
+def drop_byte_order_mark(line: Column) -> Column:
+    return F.regexp_replace(line, f"^{BYTE_ORDER_MARK}", "")
 
 
 def field_at(position: int | str) -> Column:
@@ -58,14 +116,3 @@ def field_at(position: int | str) -> Column:
 
 def empty_to_null(text: Column) -> Column:
     return F.when(text != "", text)
-
-
-# Both patterns are possessive. They never backtrack, so a field of any length costs linear time and no stack.
-def _quoted_text(quote: str) -> str:
-    mark = regex_literal(quote)
-    return f"(?:[^{mark}]++|{mark}{mark})*+"
-
-
-def _plain_text(delimiter: str) -> str:
-    separator = regex_literal(delimiter)
-    return f"[^{separator}]*+" if len(delimiter) == 1 else f"(?s:(?!{separator}).)*+"

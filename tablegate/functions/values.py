@@ -30,6 +30,22 @@ _FORMS = {
     T.BooleanType: "(?i:1|0|true|false)",
 }
 
+VALUE_PUNCTUATION = "+-.: "
+_NOTHING = "(?!)"
+# Any day of the years 1000 to 2999 except a leap day.
+_SURE_DAY = (
+    "[12][0-9]{3}-"
+    "(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+)
+_SURELY_VALID_FORMS = {
+    T.IntegerType: "-?[0-9]{1,9}+",
+    T.LongType: "-?[0-9]{1,18}+",
+    T.DoubleType: r"-?[0-9]{1,18}+(?:\.[0-9]++)?(?:[eE][+-]?[0-9]{1,2}+)?",
+    T.DateType: _SURE_DAY,
+    T.TimestampNTZType: f"{_SURE_DAY} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]",
+    T.BooleanType: _FORMS[T.BooleanType],
+}
+
 # Below this magnitude a number is zero in every decimal type.
 _NEGLIGIBLE = 1e-40
 
@@ -55,6 +71,21 @@ def typed_value(text: Column, data_type: T.DataType, date_format: str = ISO_DATE
             return F.when(_has_form(text, _FORMS[type(data_type)]), text.try_cast(data_type.simpleString()))
 
 
+def surely_valid_form(data_type: T.DataType, date_format: str = ISO_DATE) -> str:
+    """A pattern for the everyday texts of a type: all that match are valid, but not all valid ones match.
+
+    A match holds only letters, digits and ``VALUE_PUNCTUATION``.
+    """
+    match data_type:
+        case T.DecimalType(precision=precision, scale=scale):
+            whole = f"[0-9]{{1,{precision - scale}}}+" if precision > scale else "0"
+            return rf"-?{whole}(?:\.[0-9]{{0,{scale}}}+)?"
+        case T.DateType() if date_format != ISO_DATE:
+            return _NOTHING
+        case _:
+            return _SURELY_VALID_FORMS[type(data_type)]
+
+
 def amount(text: Column) -> Column:
     """A money amount with two decimals, or null if the text is blank, invalid or too large."""
     return typed_value(text, AMOUNT)

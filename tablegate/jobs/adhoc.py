@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Mapping
 
@@ -16,6 +17,8 @@ from tablegate.sources.loose_files import open_file
 # In a check's SQL, this stands for the file.
 TABLE_PLACEHOLDER = "__TABLE__"
 
+log = logging.getLogger(__name__)
+
 
 def check_file(landing: Landing, path: str, checks: Mapping[str, str]) -> DataFrame:
     """Run named SQL templates over a delimited or Parquet file. Raises if the file itself can't be read."""
@@ -32,6 +35,7 @@ def run_checks(table: DataFrame, checks: Mapping[str, str]) -> DataFrame:
             result = spark.sql(checks[name].replace(TABLE_PLACEHOLDER, view))
             first = result.select(result[0].cast("string")).first()
         except Exception as error:
+            log.warning("Check %r failed: %s", name, describe_error(error))
             return name, None, describe_error(error)
         return (name, None, "The query gave no row") if first is None else (name, first[0], None)
 

@@ -41,7 +41,6 @@ def run_nightly(
     """
     selection = batch_selection(batch_names)
     loads = load_batches(control, loader, selection, run_id)
-    candidates = (*(standing_tables or {}).items(), *loader.warehouse.tables().items())
-    tables = {name.lower(): table for name, table in candidates}
+    tables = loader.warehouse.tables_over(standing_tables or {})
     failed_batches = {verdict.feed.batch_name for verdict in loads.failures}
     return NightlyReport(loads, check_batches(control, tables, selection, skip=failed_batches))

@@ -128,6 +128,7 @@ def run_rules(
         try:
             rows, total, zeros = _execute(_session_with(spark, tables) if rule.is_script else shared, rule)
         except Exception as error:
+            log.warning("Rule %s is broken: %s", rule.dqc_id, describe_error(error))
             return RuleOutcome(rule, start_time, datetime.now(UTC), error=describe_error(error))
         return RuleOutcome(rule, start_time, datetime.now(UTC), passed=zeros == rows, result_rows=rows, result=total)
 

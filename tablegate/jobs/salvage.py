@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +30,9 @@ def load_with_quarantine(landing: Landing, warehouse: Warehouse, feed: Feed) ->
     Raises ``UnreadableFeed``, and writes nothing, if the sheet or a header is wrong or no file has landed.
     """
     records = _inspect_readable(landing, feed)
-    halves = [records.where("is_clean").select(*typed_columns(feed)), with_evidence(records.where("NOT is_clean"), feed)]
-    clean, others = map_concurrently(landing.spark, lambda rows: warehouse.stage(feed.job_name, rows), halves)
+    accepted = records.where("is_clean").select(*typed_columns(feed))
+    refused = with_evidence(records.where("NOT is_clean"), feed)
+    clean, others = map_concurrently(landing.spark, partial(warehouse.stage, feed.job_name), [accepted, refused])
     # The quarantine goes first, so that a table never lacks records that are not accounted for.
     quarantine = warehouse.commit_quarantine(feed.job_name, others)
     return warehouse.commit(feed.job_name, clean), quarantine
@@ -66,4 +69,4 @@ def _inspect_readable(landing: Landing, feed: Feed) -> DataFrame:
     intake = Intake.open(landing, [feed])
     if problems := readability_problems(intake).get(feed.job_name):
         raise UnreadableFeed("; ".join(problems))
-    return inspect_records(intake)
+    return inspect_records(intake, all_fields=True)

@@ -44,13 +44,11 @@ def tally_defects(intake: Intake, families: Collection[Family] = TYPED_FAMILIES)
     A column with defects has its ``blank_count`` and ``invalid_count``. The row for
     ``WHOLE_RECORD`` has the feed's ``records`` and ``wrong_field_counts``.
     """
-    findings = f"""inline(concat(
-        array(named_struct('column_no', {WHOLE_RECORD}, 'is_blank', CAST(NULL AS boolean))),
-        transform(defects, defect -> named_struct('column_no', defect.column_no, 'is_blank', defect.is_blank))
-    ))"""
+    findings = F.expr(f"posexplode(concat(defects.column_no, array({WHOLE_RECORD}))) AS (place, column_no)")
     return (
         inspect_records(intake, families)
-        .selectExpr("job_name", "wrong_field_count", findings)
+        .select("job_name", "wrong_field_count", "defects", findings)
+        .withColumn("is_blank", F.expr("get(defects, place).is_blank"))
         .groupBy("job_name", "column_no")
         .agg(
             F.expr("count(*) AS records"),
@@ -96,11 +94,12 @@ def check_text_lengths(intake: Intake) -> DataFrame:
 
 def check_field_counts(intake: Intake) -> DataFrame:
     """One row per feed, file and field count that differs from the sheet's, with its number of records."""
-    counted = intake.records().groupBy("feed_no", "job_name", "file_path", F.size("fields").alias("found_fields"))
     return (
-        counted.agg(expected_field_count(intake).alias("expected_fields"), F.count("*").alias("records"))
-        .where("found_fields <> expected_fields")
-        .drop("feed_no")
+        inspect_records(intake, families=())
+        .where("wrong_field_count")
+        .withColumns({"found_fields": F.size("fields"), "expected_fields": expected_field_count(intake)})
+        .groupBy("job_name", "file_path", "found_fields", "expected_fields")
+        .agg(F.count("*").alias("records"))
     )
 
 
@@ -116,18 +115,16 @@ def summarize_rejects(intake: Intake) -> DataFrame:
 
 def score_files(intake: Intake) -> DataFrame:
     """One row per feed and file, even an empty one, with its header's verdict and its records by quality."""
-    counts = (
-        inspect_records(intake)
-        .groupBy("feed_no", "file_id")
+    file = ("job_name", "file_id", "file_path", "header_ok")
+    verdicts = inspect_records(intake).select(*file, "is_malformed", "is_clean")
+    return (
+        verdicts.unionByName(intake.files.select(*file), allowMissingColumns=True)
+        .groupBy(*file)
         .agg(
-            F.expr("count(*) AS records"),
+            F.expr("count(is_clean) AS records"),
             F.expr("count_if(is_malformed) AS malformed"),
             F.expr("count_if(is_clean) AS clean"),
         )
-    )
-    return (
-        intake.files.join(counts, ["feed_no", "file_id"], "left")
-        .fillna(0, ["records", "malformed", "clean"])
         .selectExpr(
             "job_name",
             "file_path",

@@ -12,7 +12,7 @@ from tablegate.frames import lookup_table, materialize, union_all
 from tablegate.functions.fields import is_record
 from tablegate.sources.intake import Intake, assign_files
 from tablegate.sources.landing import Listing
-from tablegate.sources.records import lines_of
+from tablegate.sources.records import read_record_texts
 
 _LOOK_ALIKES = ["job_name", "records", "fingerprint"]
 
@@ -59,12 +59,12 @@ def _compare_with_earliest(listing: Listing, files: DataFrame) -> DataFrame:
     )
     # A suspect's lines count up and its original's count down, so a true copy cancels out on every text.
     sides = lookup_table(
-        suspects.selectExpr("job_name", "file_id AS suspect_id", "stack(2, file_id, 1, original_id, -1) (file_id, sign)")
+        suspects.selectExpr(
+            "job_name", "file_id AS suspect_id", "stack(2, file_id, 1, original_id, -1) (file_id, sign)"
+        )
     )
     differing = (
-        lines_of(listing, sides)
-        .where(is_record(F.col("line_text")))
-        .join(sides, "file_id")
+        read_record_texts(listing, sides)
         .groupBy("job_name", "suspect_id", "line_text")
         .agg(F.sum("sign").alias("surplus"))
         .where("surplus <> 0")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablegate.feeds import Feed
 from tablegate.frames import with_costly_column
-from tablegate.functions.values import is_blank, typed_value
+from tablegate.functions.values import VALUE_PUNCTUATION, is_blank, surely_valid_form, typed_value
 from tablegate.sheets import TYPED_FAMILIES, Family
 from tablegate.sources.intake import Intake
 
@@ -26,11 +26,13 @@ _REASON_WORDS = {
 
 
 def inspect_records(
-    intake: Intake, families: Collection[Family] = TYPED_FAMILIES, records: DataFrame | None = None
+    intake: Intake,
+    families: Collection[Family] = TYPED_FAMILIES,
+    *,
+    all_fields: bool = False,
+    only_where: Column | None = None,
 ) -> DataFrame:
-    """Check the intake's records, or the given ones, against the columns of ``families`` in their sheets.
-
-    These columns are added:
+    """The intake's records, checked against their sheets' columns of ``families``, with these columns added:
 
     - ``defects``: for each blank or invalid value, in sheet order, its ``column_no``,
       ``column_name``, ``is_blank`` and the ``reason`` to give if it is invalid.
@@ -38,9 +40,59 @@ def inspect_records(
     - ``is_malformed``: it has a wrong field count or an invalid value.
     - ``is_clean``: it is not malformed and has no blank value.
 
-    The columns to check are data, so the expression has one branch per distinct type rather than
-    one per column of each feed.
+    One pattern over the whole line clears most records. Only the others are split and cast, so
+    only they have ``fields``, unless ``all_fields`` is set. Records outside ``only_where`` count as clean.
     """
+    line, is_suspect = F.col("line_text"), F.col("is_suspect")
+    doubtful = ~_is_surely_clean(intake, families)
+    records = intake.record_texts()
+    records = with_costly_column(records, "is_suspect", doubtful if only_where is None else only_where & doubtful)
+    fields = intake.split(line)
+    records = with_costly_column(records, "fields", fields if all_fields else F.when(is_suspect, fields))
+    defects = F.when(is_suspect, _defects(intake, families)).otherwise(F.array())
+    return (
+        with_costly_column(records, "defects", defects)
+        .withColumn("wrong_field_count", is_suspect & (F.size("fields") != expected_field_count(intake)))
+        .selectExpr(
+            "*",
+            "is_suspect AND (wrong_field_count OR array_contains(defects.is_blank, false)) AS is_malformed",
+            "NOT (is_suspect AND (wrong_field_count OR size(defects) > 0)) AS is_clean",
+        )
+    )
+
+
+def expected_field_count(intake: Intake) -> Column:
+    """The number of columns in the sheet of each row's feed."""
+    return intake.per_feed(lambda feed: len(feed.sheet.columns), "int")
+
+
+def reject_reasons() -> Column:
+    """Why an inspected record is malformed. After a wrong field count, values may be shifted and aren't blamed."""
+    invalid = F.expr("array_join(filter(defects, defect -> NOT defect.is_blank).reason, ', ')")
+    return F.when(F.col("wrong_field_count"), WRONG_FIELD_COUNT).otherwise(invalid)
+
+
+def _is_surely_clean(intake: Intake, families: Collection[Family]) -> Column:
+    """Whether a line has the right number of fields and only everyday values. Equal layouts share a pattern."""
+
+    def pattern(feed: Feed) -> str | None:
+        options = feed.options
+        if any(c.isalnum() or c in VALUE_PUNCTUATION for c in options.delimiter + options.quote):
+            return None
+        forms = [
+            surely_valid_form(column.data_type, options.date_format) if column.family in families else None
+            for column in feed.sheet.columns
+        ]
+        return options.record_pattern(forms) if forms else None
+
+    patterns = list(dict.fromkeys(map(pattern, intake.feeds)))
+    pattern_no, line = intake.per_feed(lambda feed: patterns.index(pattern(feed)), "int"), F.col("line_text")
+    branches = (F.when(pattern_no == n, F.rlike(line, F.lit(text))) for n, text in enumerate(patterns) if text)
+    return F.coalesce(*branches, F.lit(False))
+
+
+def _defects(intake: Intake, families: Collection[Family]) -> Column:
+    """The columns to check are data, so there is one branch per distinct type rather than per column."""
     parsers = list(
         dict.fromkeys(
             (column.data_type, feed.options.date_format)
@@ -71,24 +123,4 @@ def inspect_records(
     checked = intake.per_feed(
         checked_columns, "array<struct<column_no: int, column_name: string, reason: string, parser_no: int>>"
     )
-    defects = F.transform(F.filter(checked, has_no_value), describe)
-    return (
-        with_costly_column(intake.records() if records is None else records, "defects", defects)
-        .withColumn("wrong_field_count", F.size("fields") != expected_field_count(intake))
-        .selectExpr(
-            "*",
-            "wrong_field_count OR array_contains(defects.is_blank, false) AS is_malformed",
-            "NOT wrong_field_count AND size(defects) = 0 AS is_clean",
-        )
-    )
-
-
-def expected_field_count(intake: Intake) -> Column:
-    """The number of columns in the sheet of each row's feed."""
-    return intake.per_feed(lambda feed: len(feed.sheet.columns), "int")
-
-
-def reject_reasons() -> Column:
-    """Why an inspected record is malformed. After a wrong field count, values may be shifted and aren't blamed."""
-    invalid = F.expr("array_join(filter(defects, defect -> NOT defect.is_blank).reason, ', ')")
-    return F.when(F.col("wrong_field_count"), WRONG_FIELD_COUNT).otherwise(invalid)
+    return F.transform(F.filter(checked, has_no_value), describe)

@@ -9,11 +9,12 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablegate.frames import lookup_table, with_costly_column
+from tablegate.frames import with_costly_column
 from tablegate.functions.values import AMOUNT, amount, amount_total
+from tablegate.operators.skew import lookup_join
 
 # With this many items per level, a quantile sketch's ranks are off by less than 0.1%.
 SKETCH_SIZE = 4096
@@ -50,17 +51,18 @@ def amount_quantiles(entries: DataFrame, quantiles: Mapping[str, float]) -> Data
         .groupBy("coa")
         .agg(F.count("*").alias("amounts"), F.kll_sketch_agg_bigint("cents", SKETCH_SIZE).alias("sketch"))
     )
-    estimates = [
-        (F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).cast("decimal(20,0)") / _CENTS).cast(AMOUNT).alias(name)
-        for name, share in quantiles.items()
-    ]
-    return sketches.select("coa", "amounts", *estimates)
+
+    def estimate(share: float) -> Column:
+        return (F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).cast("decimal(20,0)") / _CENTS).cast(AMOUNT)
+
+    return sketches.select("coa", "amounts", *(estimate(share).alias(name) for name, share in quantiles.items()))
 
 
 def conversion_ratios(entries: DataFrame) -> DataFrame:
     """The entries with an account and two valid, non-zero amounts, with the ``ratio`` of these."""
     reporting, original = (amount(F.col(name)).cast("double") for name in ("amt_rpt", "amt_org"))
-    return with_costly_column(entries, "ratio", F.try_divide(reporting, original)).where("coa IS NOT NULL AND ratio <> 0")
+    ratios = with_costly_column(entries, "ratio", F.try_divide(reporting, original))
+    return ratios.where("coa IS NOT NULL AND ratio <> 0")
 
 
 def learn_rates(ratios: DataFrame, min_entries: int) -> DataFrame:
@@ -85,4 +87,4 @@ def flag_suspect_amounts(entries: DataFrame, min_entries: int = 10, tolerance: f
     """Add each account's learned ``rate``, and ``is_suspect`` where a ratio is off by over ``tolerance`` of it."""
     ratios = conversion_ratios(entries)
     is_suspect = F.abs(F.col("ratio") - F.col("rate")) > F.abs("rate") * tolerance
-    return ratios.join(lookup_table(learn_rates(ratios, min_entries)), "coa").withColumn("is_suspect", is_suspect)
+    return lookup_join(ratios, learn_rates(ratios, min_entries), "coa").withColumn("is_suspect", is_suspect)

@@ -1,7 +1,7 @@
 """Recognize columns by their values, for files whose headers can't be trusted.
 
-A column is described by how often its values show each trait: a shape, a length, a beginning, an
-ending. Two columns are alike as far as those distributions overlap, which the Bhattacharyya
+A column is described by how often its values show each trait: a whole text, a length, a beginning,
+an ending. Two columns are alike as far as those distributions overlap, which the Bhattacharyya
 coefficient measures. Only shared traits add to it, so matching is an equi-join of counts.
 """
 
@@ -56,6 +56,5 @@ def _count_traits(values: DataFrame, *keys: str) -> DataFrame:
 
 
 def _traits(value: Column) -> list[Column]:
-    shape = F.regexp_replace(F.regexp_replace(value, r"[\p{L}\p{M}]+", "a"), "[0-9]+", "9")
-    traits = [value, shape, F.length(value), F.left(value, F.lit(2)), F.right(value, F.lit(3))]
+    traits = [value, F.length(value), F.substring(value, 1, 2), F.substring(value, -3, 3)]
     return [F.pmod(F.hash(F.lit(kind), trait), F.lit(TRAIT_BUCKETS)) for kind, trait in enumerate(traits)]

@@ -57,15 +57,15 @@ def estimate_defect_rates(intake: Intake, fraction: float, seed: int = 0) -> Dat
     A hash of a record's position decides whether it is drawn, so retries draw the same sample.
     Only drawn records are split and checked.
     """
-    draw = F.xxhash64(*_POSITION, F.lit(seed)) / 2.0**64 + 0.5
-    drawn_only = intake.record_texts().withColumn("line_text", F.when(draw < fraction, F.col("line_text")))
+    is_drawn = F.xxhash64(*_POSITION, F.lit(seed)) / 2.0**64 + 0.5 < fraction
     counts = (
-        inspect_records(intake, records=intake.with_fields(drawn_only))
+        inspect_records(intake, only_where=is_drawn)
+        .withColumn("is_defective", F.when(is_drawn, F.expr("CAST(NOT is_clean AS int)")))
         .groupBy("job_name")
         .agg(
-            F.expr("count(*) AS records"),
-            F.expr("count(fields) AS sampled"),
-            F.expr("avg(CAST(NOT is_clean AS int)) FILTER (WHERE fields IS NOT NULL) AS defect_rate"),
+            F.count("*").alias("records"),
+            F.count("is_defective").alias("sampled"),
+            F.avg("is_defective").alias("defect_rate"),
         )
     )
     feeds = local_table(intake.spark, [(feed.job_name,) for feed in intake.feeds], "job_name string")

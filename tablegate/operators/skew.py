@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.frames import broadcast_if_small
 from tablegate.functions.text import named
 
 HOT_SHARE = 0.02
@@ -34,6 +35,12 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: lis
     return joined.select(*map(named, [*rows.columns, *added]))
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner join to a table with one row per key: by broadcast if that is small, and salted if it is not."""
+    small = broadcast_if_small(lookup)
+    return salted_join(rows, lookup, key, "inner") if small is None else rows.join(small, key)
+
+
 def repeat_rows(rows: DataFrame, times: str, rows_per_run: int = ROWS_PER_RUN) -> DataFrame:
     """Give each row as often as its column ``times`` says. A large count is cut into runs for different tasks."""
     count = named(times)

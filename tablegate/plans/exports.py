@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablegate.jobs.load import Loader, load_batches
 from tablegate.plans.dataset import PUBLISHED, Dataset
 from tablegate.sessions import map_concurrently
-from tablegate.sinks.files import as_text, write_delimited, write_gzip_delimited, write_parquet
+from tablegate.sinks.files import write_delimited, write_gzip_delimited, write_parquet
 from tablegate.sources.tables import StoredTable, temporary_catalog
 from tablegate.storage import scratch_folder
 
@@ -49,7 +49,7 @@ def external_gzip_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the subscribers as gzip files, and query them by name as an all-text table."""
     exported = write_gzip_delimited(Dataset(spark, data_dir).table("subscribers"), scratch_folder(spark, "export"))
     with temporary_catalog(spark) as catalog:
-        catalog.register("subscribers", as_text(exported))
+        catalog.register("subscribers", exported.as_text())
         return catalog.table("subscribers")
 
 
@@ -58,7 +58,7 @@ def replace_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
 
     def export(name: str) -> StoredTable:
-        return as_text(write_delimited(data.table(name), scratch_folder(spark, "export")))
+        return write_delimited(data.table(name), scratch_folder(spark, "export")).as_text()
 
     holders, people = map_concurrently(spark, export, ["account_holders", "people"])
     with temporary_catalog(spark) as catalog:

@@ -12,6 +12,8 @@ from tablegate.sources.excel import WorkbookScan
 
 MAIN_SHEET = "CORE"
 MAIN_RANGE = "A1:M1500"
+# Hand-kept sheets always hold a few remarks. Up to this share of them doesn't turn a column into text.
+STRAY_SHARE = 0.1
 
 _VALUATION = "NAV_DATE timestamp_ntz, AMT string, FUND_CODE string"
 
@@ -30,7 +32,7 @@ def excel_sheet_range(
 
 def excel_inferred_sheet(spark: SparkSession, data_dir: str, sheet_name: str = MAIN_SHEET) -> DataFrame:
     """One named sheet of every workbook with all its columns, named from its header and typed by inference."""
-    return _scan(spark, data_dir, sheet_name).infer()
+    return _scan(spark, data_dir, sheet_name).infer(STRAY_SHARE)
 
 
 def unreadable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tablegate.frames import local_table, union_all
 from tablegate.functions.status import status_text
 from tablegate.jobs.load import Loader, load_batches, load_named_jobs
 from tablegate.jobs.nightly import run_nightly
-from tablegate.jobs.partial import load_with_quarantine, merge_feed
+from tablegate.jobs.salvage import load_with_quarantine, merge_feed
 from tablegate.plans.dataset import CUSTOMER, PUBLISHED, SCHEMAS, Dataset, column_names, no_rows_if_refused
 from tablegate.sessions import map_concurrently
 from tablegate.sinks.warehouse import Warehouse
@@ -132,7 +132,9 @@ def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = data.enabled_feed("JOURNAL")
     published, quarantine = load_with_quarantine(data.landing, data.new_warehouse(), feed)
     clean = published.read(spark).selectExpr("'published'", "*", "array()", "false", "NULL")
-    others = quarantine.read(spark).selectExpr("'quarantine'", "record.*", "bad_columns", "wrong_field_count", "raw_line")
+    others = quarantine.read(spark).selectExpr(
+        "'quarantine'", "record.*", "bad_columns", "wrong_field_count", "raw_line"
+    )
     return others.union(clean).toDF(*column_names(_ROUTED_LEDGER_LINE))
 
 

@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablegate.frames import local_table
 from tablegate.functions.dates import in_years
 from tablegate.functions.status import status_column
 from tablegate.jobs.adhoc import check_file
@@ -69,7 +70,8 @@ def adhoc_file_checks(
     """Run named checks over one file. Casts are strict, so a check that needs numbers fails on words."""
     session = private_session(spark, {"spark.sql.ansi.enabled": "true"})
     results = check_file(Dataset(session, data_dir).landing, path, checks)
-    return results.selectExpr("check_name", "try_cast(value AS double) AS value", "error IS NOT NULL AS is_error")
+    verdicts = results.selectExpr("check_name", "try_cast(value AS double)", "error IS NOT NULL").collect()
+    return local_table(spark, verdicts, "check_name string, value double, is_error boolean")
 
 
 def birth_year_rule(spark: SparkSession, data_dir: str, years: Iterable[int | str] = LISTED_YEARS) -> DataFrame:

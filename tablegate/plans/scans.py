@@ -14,7 +14,6 @@ from tablegate.functions.text import base_name
 from tablegate.functions.values import typed_value
 from tablegate.operators.relational import left_join_keys
 from tablegate.plans.dataset import CUSTOMER, PERSON, Dataset, column_names, no_rows_if_refused
-from tablegate.sessions import private_session
 from tablegate.sources.json_records import explode_json_records
 from tablegate.sources.landing import FolderLanding
 from tablegate.sources.loose_files import infer_file_types, measure_files, register_file_views
@@ -97,11 +96,10 @@ def scan_by_extension(spark: SparkSession, data_dir: str, paths: Sequence[str] =
 
 def file_views_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the branch and outlet files as views, and list each branch id beside its matching outlet ids."""
-    session = private_session(spark)
     names = ("branches", "outlets")
     views = [(f"{ADHOC_FOLDER}/{name}.csv", name) for name in names]
-    register_file_views(Dataset(session, data_dir).landing, views, infer_types=False)
-    branches, outlets = (session.table(name).select(typed_value(F.col("Id"), LongType()).alias("id")) for name in names)
+    register_file_views(Dataset(spark, data_dir).landing, views, infer_types=False)
+    branches, outlets = (spark.table(name).select(typed_value(F.col("Id"), LongType()).alias("id")) for name in names)
     return left_join_keys(branches, outlets, "id").toDF("id_a", "id_b")
 
 

@@ -14,9 +14,10 @@ from tablegate.sources.intake import Intake
 from tablegate.sources.landing import ArchiveLanding
 from tablegate.storage import scratch_folder
 from tablegate.streaming.feeds import route_records, running_defect_counts
-from tablegate.streaming.ledger import daily_quality, first_arrivals, large_state_session
+from tablegate.streaming.ledger import daily_quality, first_arrivals
 from tablegate.streaming.replay import Replay
 from tablegate.streaming.sinks import StreamTarget
+from tablegate.streaming.state import large_state_session, small_state_session
 
 
 def stream_quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def stream_quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running defect counts per feed, so that a failing load is known before it starts."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(small_state_session(spark), data_dir)
     replay, landing = _replay_lines(data)
     counts = running_defect_counts(Intake.open(landing, data.checkable_feeds()))
     target = _new_target(spark, "feed_defects")
@@ -51,7 +52,7 @@ def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_ledger_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily counts and control totals of ledger entries, however late they arrive."""
-    replay = Replay(Dataset(spark, data_dir).table("ledger_entries"), ["entry_id"])
+    replay = Replay(Dataset(small_state_session(spark), data_dir).table("ledger_entries"), ["entry_id"])
     days = daily_quality(replay.stream)
     target = _new_target(spark, "daily_ledger_quality")
     replay.run(lambda: [target.keep_current(days)])

@@ -28,11 +28,8 @@ def job_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSe
 
 def private_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the caller's settings, plus ``settings``, but with temporary views of its own."""
-    session = spark.newSession()
-    for key, value in {**spark.conf.getAll, **(settings or {})}.items():
-        if session.conf.get(key, None) != value:
-            session.conf.set(key, value)
-    return session
+    options = {**spark.conf.getAll, **(settings or {})}
+    return SparkSession(spark.sparkContext, spark._jsparkSession.newSession(), options)
 
 
 def map_concurrently(

@@ -3,22 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField, StructType
 
-from tablegate.sources.tables import StoredTable
-
-# What a writer and its reader must agree on for text to come back unchanged. Left to themselves,
-# they trim spaces and escape quotes with backslashes.
-_DELIMITED_DEFAULTS = {
-    "sep": "|",
-    "header": "true",
-    "quote": '"',
-    "lineSep": "\n",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-}
+from tablegate.sources.tables import StoredTable, delimited_options
 
 
 def write_parquet(rows: DataFrame, folder: str, max_files: int | None = None) -> StoredTable:
@@ -38,7 +24,7 @@ def write_delimited(rows: DataFrame, folder: str, max_files: int | None = None,
         # Unquoted, a null in the only column would be an empty line, which readers skip.
         options.setdefault("quoteall", "true")
     _limit_files(rows, max_files).write.mode("overwrite").options(**options, **_file_options(max_files)).csv(folder)
-    return StoredTable(folder, "csv", {**options, "multiline": "true"}, rows.schema)
+    return StoredTable.delimited(folder, rows.schema, **options)
 
 
 def write_gzip_delimited(rows: DataFrame, folder: str, max_files: int | None = None, **overrides: str) -> StoredTable:
@@ -46,20 +32,6 @@ def write_gzip_delimited(rows: DataFrame, folder: str, max_files: int | None = N
     return write_delimited(rows, folder, max_files, **{"compression": "gzip", **overrides})
 
 
-def delimited_options(**overrides: str) -> dict[str, str]:
-    """The CSV options of exports, with the caller's in place of the defaults."""
-    options = {name.lower(): value for name, value in {**_DELIMITED_DEFAULTS, **overrides}.items()}
-    options["sep"] = options.pop("delimiter", options["sep"])
-    options.setdefault("escape", options["quote"])
-    return options
-
-
-def as_text(table: StoredTable) -> StoredTable:
-    """A delimited table with every column read as the text that its files hold."""
-    schema = StructType([StructField(name, StringType()) for name in table.schema.names])
-    return StoredTable(table.location, table.format, table.options, schema)
-
-
 def _limit_files(rows: DataFrame, max_files: int | None) -> DataFrame:
     """Shuffle only if there are too many partitions. ``coalesce`` would also squeeze all upstream work."""
     if max_files is None or rows.rdd.getNumPartitions() <= max_files:

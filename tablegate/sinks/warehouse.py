@@ -14,7 +14,7 @@ storage system's retention rules.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from datetime import UTC, datetime
 from urllib.parse import quote, unquote
 
@@ -57,6 +57,10 @@ class Warehouse:
         folders = self._storage.children(f"{self.root}/tables")
         return {unquote(folder.name): StoredTable(folder.path) for folder in folders}
 
+    def tables_over(self, others: Mapping[str, StoredTable]) -> dict[str, StoredTable]:
+        """The published tables, and those of ``others`` whose name none of them has, by name in lower case."""
+        return {name.lower(): table for name, table in (*others.items(), *self.tables().items())}
+
     def row_counts(self, names: Iterable[str]) -> dict[str, int | None]:
         """The number of rows that each table holds now, or None if there is no such table."""
 

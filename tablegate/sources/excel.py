@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablegate.errors import TablegateError
-from tablegate.frames import materialize, use_all_cores
+from tablegate.frames import materialize, use_all_cores, with_costly_column
 from tablegate.functions.dates import serial_to_date, serial_to_timestamp
 from tablegate.functions.inference import INFERRED_TYPES, common_type, fitting_types
 from tablegate.functions.values import typed_value
@@ -91,24 +91,31 @@ class WorkbookScan:
         all of these columns are left out. Dates and timestamps are read from numbers only.
         """
         fields = T.StructType.fromDDL(schema)
-        has_content = F.coalesce(*(_cell("texts", field.name) for field in fields)).isNotNull()
-        columns = [_typed_cell(field.name, field.dataType).alias(field.name) for field in fields]
-        return self.rows.where(has_content).select(self.key, "sheet_name", "row_no", *columns)
-
-    def infer(self) -> DataFrame:
-        """Stack the sheets with every column that any header names, each as the narrowest type for all its cells.
-
-        Numbers that are formatted as dates count as timestamps. Cells that are stored as text stay
-        text, so codes keep their leading zeros.
+        found = {part: F.array(*(_cell(part, field.name) for field in fields)) for part in ("texts", "kinds")}
+        values = F.struct(*(_typed_cell(n, field.dataType).alias(field.name) for n, field in enumerate(fields)))
+        rows = self.rows.withColumns(found).where("array_max(texts) IS NOT NULL")
+        return with_costly_column(rows, "typed", values).select(self.key, "sheet_name", "row_no", "typed.*")
+
+    def infer(self, tolerance: float = 0.0) -> DataFrame:
+        """Stack the sheets with every column that any header names, each as the narrowest type for its cells.
+
+        Numbers that are formatted as dates count as timestamps. Cells that are stored as text
+        count as text, so codes keep their leading zeros. With a ``tolerance``, that share of a
+        column's cells may be strays, such as a remark among amounts. Those that don't fit the type
+        are null there, and are kept by heading in the JSON column ``stray_cells``.
         """
         shown = F.zip_with("texts", "kinds", _shown_text)
         rows = materialize(self.rows.where(F.col("error").isNull()).withColumn("texts", shown), "sheet-rows")
-        found = _column_types(rows).take(MAX_SHEET_COLUMNS + 1)
-        if len(found) > MAX_SHEET_COLUMNS:
+        types = dict(_column_types(rows, tolerance).take(MAX_SHEET_COLUMNS + 1))
+        if len(types) > MAX_SHEET_COLUMNS:
             raise TablegateError("The sheets have too little in common to be read as one table")
-        leading = [self.key, "sheet_name", "row_no"]
-        columns = [typed_value(_cell("texts", name), INFERRED_TYPES[type_name]) for name, type_name in found]
-        return rows.select(*leading, *columns).toDF(*unique_names([*leading, *(name for name, _ in found)]))
+        values = {name: typed_value(_cell("texts", name), INFERRED_TYPES[types[name]]) for name in types}
+        columns = [*((name, F.col(name)) for name in (self.key, "sheet_name", "row_no")), *values.items()]
+        if tolerance:
+            strays = (F.when(value.isNull(), _cell("texts", name)).alias(name) for name, value in values.items())
+            columns.append(("stray_cells", F.nullif(F.to_json(F.struct(*strays)), F.lit("{}"))))
+        names, selected = zip(*columns, strict=True)
+        return rows.select(*selected).toDF(*unique_names(names))
 
 
 def _cell(part: str, name: str) -> Column:
@@ -116,19 +123,19 @@ def _cell(part: str, name: str) -> Column:
     return F.get(part, F.array_position("header", name).cast("int") - 1)
 
 
-def _typed_cell(name: str, data_type: T.DataType) -> Column:
-    text = _cell("texts", name)
+def _typed_cell(position: int, data_type: T.DataType) -> Column:
+    text = F.get("texts", position)
     from_serial = {T.DateType: serial_to_date, T.TimestampNTZType: serial_to_timestamp}.get(type(data_type))
     if from_serial is None:
         return typed_value(text, data_type)
-    return F.when(_cell("kinds", name).isin(xlsx.NUMBER, xlsx.DATE), from_serial(text))
+    return F.when(F.get("kinds", position).isin(xlsx.NUMBER, xlsx.DATE), from_serial(text))
 
 
 def _shown_text(text: Column, kind: Column) -> Column:
     return F.coalesce(F.when(kind == xlsx.DATE, serial_to_timestamp(text).cast("string")), text)
 
 
-def _column_types(rows: DataFrame) -> DataFrame:
+def _column_types(rows: DataFrame, tolerance: float) -> DataFrame:
     """Each header name with its inferred type, from left to right."""
     cells = rows.select(F.posexplode(F.arrays_zip("header", "texts", "kinds")).alias("position", "cell"))
     evidence = F.when(F.col("cell.kinds") == xlsx.TEXT, xlsx.TEXT).otherwise(F.col("cell.texts"))
@@ -136,7 +143,7 @@ def _column_types(rows: DataFrame) -> DataFrame:
         cells.select("position", F.col("cell.header").alias("name"), fitting_types(evidence).alias("fits"))
         .where(F.col("name").isNotNull())
         .groupBy("name")
-        .agg(F.avg("position").alias("position"), common_type(F.col("fits")).alias("type_name"))
+        .agg(F.avg("position").alias("position"), common_type(F.col("fits"), tolerance).alias("type_name"))
         .orderBy("position", "name")
         .select("name", "type_name")
     )

@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.feeds import Feed, ReadOptions
-from tablegate.frames import constant, local_table, lookup_table
+from tablegate.frames import constant, local_table, lookup_table, union_all, with_costly_column
+from tablegate.functions.fields import SPLIT_RULES_TYPE, split_fields
 from tablegate.functions.text import folder_of
 from tablegate.sources.landing import Landing, Listing
-from tablegate.sources.records import Dialects, header_names, read_record_texts, with_fields
+from tablegate.sources.records import header_names, read_record_texts
 
 
 @dataclass(frozen=True)
@@ -28,8 +29,8 @@ class Arrivals:
 class Intake:
     """Any number of feeds and their files, read in one scan however much their layouts differ.
 
-    Rows carry a ``feed_no``, and whatever varies by feed is looked up with it. So the plan of a
-    check stays the same size, and reads the lines once, as the manifest grows.
+    Rows carry a ``feed_no``, and whatever varies by feed is looked up with it. So a check
+    reads the lines once, however long the manifest grows.
 
     ``files`` has one row per feed and file: ``feed_no``, ``job_name``, ``file_id``, ``file_path``,
     ``arrived_at`` and ``header_ok``.
@@ -46,7 +47,10 @@ class Intake:
         """List the feeds' files. Without ``check_headers``, no header is read and all count as right."""
         numbered = dict(enumerate(feeds))
         listing = landing.listing(feed.pattern for feed in numbered.values())
-        header_ok = header_names(_dialects(numbered)) == _sheet_names(numbered) if check_headers else F.lit(True)
+        header_ok = F.lit(True)
+        if check_headers:
+            has_none = _is_among(feed_no for feed_no, feed in numbered.items() if not feed.options.header)
+            header_ok = has_none | (header_names(partial(_split, numbered)) == _sheet_names(numbered))
         files = assign_files(listing.files(headers=check_headers), numbered.values()).select(
             "feed_no", "job_name", "file_id", "file_path", "arrived_at", header_ok.alias("header_ok")
         )
@@ -88,20 +92,27 @@ class Intake:
         """``files``, with the names that each header holds (``found_names``) and should hold (``expected_names``)."""
         header_lines = self.listing.files().select("file_id", "header_line")
         return header_lines.join(self.files, "file_id").withColumns(
-            {"found_names": header_names(_dialects(self._feeds)), "expected_names": _sheet_names(self._feeds)}
+            {"found_names": header_names(self.split), "expected_names": _sheet_names(self._feeds)}
         )
 
     def records(self) -> DataFrame:
         """One row per feed and record: the columns of ``files``, its position, ``line_text`` and ``fields``."""
-        return self.with_fields(self.record_texts())
+        return with_costly_column(self.record_texts(), "fields", self.split(F.col("line_text")))
 
     def record_texts(self) -> DataFrame:
-        """``records`` without the cost of splitting them into fields."""
-        return read_record_texts(self.listing, self.files, _dialects(self._feeds))
+        """``records`` without the cost of splitting them. Feeds whose lines are their records share one scan."""
+        scans = defaultdict(list)
+        for feed_no, feed in self._feeds.items():
+            is_line_by_line = feed.options.header and not feed.options.multi_line
+            scans[ReadOptions() if is_line_by_line else feed.options].append(feed_no)
+        return union_all(
+            read_record_texts(self.listing, self.files.where(_is_among(feed_nos)), options)
+            for options, feed_nos in (scans or {ReadOptions(): []}).items()
+        )
 
-    def with_fields(self, record_texts: DataFrame) -> DataFrame:
-        """Split each ``line_text`` with its feed's delimiter."""
-        return with_fields(record_texts, _dialects(self._feeds))
+    def split(self, line: Column) -> Column:
+        """The fields of a line, in the dialect of the row's feed."""
+        return _split(self._feeds, line)
 
 
 def assign_files(files: DataFrame, feeds: Iterable[Feed]) -> DataFrame:
@@ -122,17 +133,13 @@ def assign_files(files: DataFrame, feeds: Iterable[Feed]) -> DataFrame:
     )
 
 
-def _dialects(feeds: Mapping[int, Feed]) -> Dialects:
-    feed_nos = defaultdict(list)
-    for feed_no, feed in feeds.items():
-        feed_nos[feed.options].append(feed_no)
-    if len(feed_nos) <= 1:
-        return next(iter(feed_nos), ReadOptions())
-    return {options: _is_among(numbers) for options, numbers in feed_nos.items()}
+def _split(feeds: Mapping[int, Feed], line: Column) -> Column:
+    return split_fields(line, _per_feed(feeds, lambda feed: feed.options.split_rules, SPLIT_RULES_TYPE))
 
 
 def _is_among(feed_nos: Iterable[int]) -> Column:
-    return F.expr(f"feed_no IN ({', '.join(map(str, feed_nos)) or 'NULL'})")
+    listed = ", ".join(map(str, feed_nos))
+    return F.expr(f"feed_no IN ({listed})" if listed else "false")
 
 
 def _per_feed(feeds: Mapping[int, Feed], describe: Callable[[Feed], object], data_type: str) -> Column:

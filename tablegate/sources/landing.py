@@ -124,7 +124,9 @@ class _FolderListing(Listing):
         file_ids = self._parts if file_ids is None else file_ids
         after_header = self._scan(self._splitting_session, file_ids).where("split_start > 0 OR line_no > 1")
         block_no = f"shiftleft(part_no, {_OFFSET_BITS}) + split_start AS block_no"
-        return self._part_table(file_ids).join(after_header, "uri").selectExpr("file_id", block_no, "line_no", "line_text")
+        # With the part table on the left, the result belongs to the caller's session.
+        lines = self._part_table(file_ids).join(after_header, "uri")
+        return lines.selectExpr("file_id", block_no, "line_no", "line_text")
 
     @cached_property
     def _splitting_session(self) -> SparkSession:

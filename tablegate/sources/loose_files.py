@@ -51,7 +51,7 @@ def read_delimited_file(
 ) -> DataFrame:
     """One delimited file under its header's names. Without ``infer_types``, every column is text."""
     listing = landing.listing([FilePattern(path)])
-    files = lookup_table(listing.files().select("file_id", header_names(options).alias("names")))
+    files = lookup_table(listing.files().select("file_id", header_names(options.split).alias("names")))
     file = files.first()
     if file is None:
         raise FileNotFoundError(path)
@@ -71,7 +71,7 @@ def infer_file_types(landing: Landing, pattern: FilePattern, options: ReadOption
     """One row per matching file and header name, with the narrowest type that fits all of the column's values."""
     listing = landing.listing([pattern])
     files = listing.files()
-    names = files.select("file_id", "file_path", F.posexplode(header_names(options)).alias("column_no", "name"))
+    names = files.select("file_id", "file_path", F.posexplode(header_names(options.split)).alias("column_no", "name"))
     types = _infer(read_records(listing, lookup_table(files.select("file_id")), options), "file_id")
     return names.join(types, ["file_id", "column_no"], "left").select(
         "file_path",

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tablegate.feeds import ReadOptions
 from tablegate.frames import lookup_table, materialize
-from tablegate.functions.fields import ends_inside_quotes
 
 LINES_PER_CHUNK = 1 << 18
 
@@ -54,10 +53,8 @@ def _scan_chunks(lines: DataFrame, options: ReadOptions, lines_per_chunk: int) -
     chunked = lines.withColumns(
         {
             "chunk_no": F.expr(f"line_no DIV {lines_per_chunk}"),
-            "ends_open_from_outside": ends_inside_quotes(text, options.delimiter, options.quote),
-            "ends_open_from_inside": ends_inside_quotes(
-                F.concat(F.lit(options.quote), text), options.delimiter, options.quote
-            ),
+            "ends_open_from_outside": options.ends_inside_quotes(text),
+            "ends_open_from_inside": options.ends_inside_quotes(F.concat(F.lit(options.quote), text)),
         }
     )
     in_order = Window.partitionBy(*_CHUNK).orderBy("line_no")

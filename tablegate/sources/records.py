@@ -2,47 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.feeds import ReadOptions
-from tablegate.frames import MAX_BROADCAST_ROWS, union_all, with_costly_column
-from tablegate.functions.fields import drop_byte_order_mark, is_record, split_fields
+from tablegate.frames import MAX_BROADCAST_ROWS, with_costly_column
+from tablegate.functions.fields import drop_byte_order_mark, is_record
 from tablegate.sources.landing import Listing
 from tablegate.sources.multiline import join_continued_lines
 
-# Either one set of options for all files, or several, each with the condition that picks its files.
-Dialects = ReadOptions | Mapping[ReadOptions, Column]
 
+def read_records(listing: Listing, files: DataFrame, options: ReadOptions) -> DataFrame:
+    """One row per record of ``files``: the file's columns, the record's position, ``line_text`` and ``fields``."""
+    return with_costly_column(read_record_texts(listing, files, options), "fields", options.split(F.col("line_text")))
 
-def read_records(listing: Listing, files: DataFrame, dialects: Dialects) -> DataFrame:
-    """One row per record of ``files``: the file's columns, the record's position, ``line_text`` and ``fields``.
 
-    ``files`` should come from ``lookup_table``. Files of all single-line dialects share one scan.
-    """
-    return with_fields(read_record_texts(listing, files, dialects), dialects)
+def read_record_texts(listing: Listing, files: DataFrame, options: ReadOptions = ReadOptions()) -> DataFrame:
+    """As ``read_records``, without the fields. In both, ``files`` should come from ``lookup_table``."""
+    lines = lines_of(listing, files)
+    if not options.header:
+        first_lines = listing.files().join(files, "file_id", "left_semi").where("header_line IS NOT NULL")
+        lines = lines.union(first_lines.select("file_id", F.lit(0), F.lit(1), _first_line()))
+    if options.multi_line:
+        lines = join_continued_lines(lines, options)
+    return lines.where(is_record(F.col("line_text"))).join(files, "file_id")
 
 
-def with_fields(record_texts: DataFrame, dialects: Dialects) -> DataFrame:
-    return with_costly_column(record_texts, "fields", _split(F.col("line_text"), dialects))
-
-
-def read_record_texts(listing: Listing, files: DataFrame, dialects: Dialects) -> DataFrame:
-    """As ``read_records``, for callers that don't need the fields."""
-    scans = []
-    for options, condition in _conditions(dialects).items():
-        if options.multi_line:
-            own, files = files.where(condition), files.where(~condition)
-            scans.append(join_continued_lines(lines_of(listing, own), options).join(own, "file_id"))
-    scans.append(lines_of(listing, files).join(files, "file_id"))
-    return union_all(scans).where(is_record(F.col("line_text")))
-
-
-def header_names(dialects: Dialects) -> Column:
+def header_names(split: Callable[[Column], Column]) -> Column:
     """The names in a file's ``header_line``. A file without a header has none."""
-    return F.coalesce(_split(drop_byte_order_mark(F.col("header_line")), dialects), F.array())
+    return F.coalesce(split(_first_line()), F.array())
 
 
 def lines_of(listing: Listing, files: DataFrame) -> DataFrame:
@@ -51,13 +41,5 @@ def lines_of(listing: Listing, files: DataFrame) -> DataFrame:
     return listing.lines({row.file_id for row in named} if len(named) <= MAX_BROADCAST_ROWS else None)
 
 
-def _conditions(dialects: Dialects) -> Mapping[ReadOptions, Column]:
-    return {dialects: F.lit(True)} if isinstance(dialects, ReadOptions) else dialects
-
-
-def _split(line: Column, dialects: Dialects) -> Column:
-    splits = [
-        F.when(condition, split_fields(line, options.delimiter, options.quote))
-        for options, condition in _conditions(dialects).items()
-    ]
-    return F.coalesce(*splits)
+def _first_line() -> Column:
+    return drop_byte_order_mark(F.col("header_line"))

@@ -41,7 +41,7 @@ def scan_typed(landing: Landing, feed: Feed, lineage: Sequence[str | Column] = (
 def scan_permissive(landing: Landing, feed: Feed, raw_column: str = "rejected_record") -> DataFrame:
     """As ``scan_typed``, with a last column that keeps the line of each malformed record."""
     columns = typed_columns(feed)
-    records = inspect_records(Intake.open(landing, [feed], check_headers=False))
+    records = inspect_records(Intake.open(landing, [feed], check_headers=False), all_fields=True)
     return records.select(*columns, F.when(F.col("is_malformed"), F.col("line_text")).alias(raw_column))
 
 

@@ -10,15 +10,36 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tablegate.frames import constant, local_table, union_all
 from tablegate.functions.text import quote_name
 from tablegate.storage import Storage, escape_glob, scratch_folder
 
+# What a writer and its reader must agree on for text to come back unchanged. Left to themselves,
+# they trim spaces and escape quotes with backslashes.
+_DELIMITED_DEFAULTS = {
+    "sep": "|",
+    "header": "true",
+    "quote": '"',
+    "lineSep": "\n",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+}
+
 log = logging.getLogger(__name__)
 
 
+def delimited_options(**overrides: str) -> dict[str, str]:
+    """The CSV options of exports, with the caller's in place of the defaults."""
+    options = {name.lower(): value for name, value in {**_DELIMITED_DEFAULTS, **overrides}.items()}
+    options["sep"] = options.pop("delimiter", options["sep"])
+    options.setdefault("escape", options["quote"])
+    return options
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """Where a table's files are and how to read them.
@@ -33,6 +54,17 @@ class StoredTable:
     schema: StructType | None = None
     column_names: Sequence[str] = ()
 
+    @classmethod
+    def delimited(cls, location: str, schema: StructType | None = None, **overrides: str) -> StoredTable:
+        """Exported text, plain or compressed, for Spark's CSV reader. Any of its options overrides a default."""
+        return cls(location, "csv", delimited_options(**{"multiLine": "true", **overrides}), schema)
+
+    def as_text(self) -> StoredTable:
+        """A delimited table with every column read as the text that its files hold."""
+        if self.schema is None:
+            return self
+        return replace(self, schema=StructType([StructField(name, StringType()) for name in self.schema.names]))
+
     def read(self, spark: SparkSession) -> DataFrame:
         rows = self._scan(spark)
         if not self.column_names:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablegate.feeds import Feed
 from tablegate.functions.status import status_column
-from tablegate.jobs.partial import with_evidence
+from tablegate.jobs.salvage import with_evidence
 from tablegate.operators.inspection import inspect_records
 from tablegate.sources.intake import Intake
 from tablegate.sources.scans import typed_columns
@@ -23,7 +23,7 @@ def route_records(intake: Intake, feed: Feed) -> tuple[DataFrame, DataFrame]:
     A record is published if it is clean and its own file's header matches. It keeps its origin in
     ``_file_id`` and ``_line_no``.
     """
-    records = inspect_records(intake.only([feed]))
+    records = inspect_records(intake.only([feed]), all_fields=True)
     accepted = F.col("is_clean") & F.col("header_ok")
     origin = (F.col("file_id").alias("_file_id"), F.col("line_no").alias("_line_no"))
     return records.where(accepted).select(*origin, *typed_columns(feed)), with_evidence(records.where(~accepted), feed)

@@ -18,10 +18,23 @@ from tablegate.sources.landing import ARCHIVED_FILE, ARCHIVED_LINE, ArchiveLandi
 SALE = {"Id": "int", "Amount": "decimal(8,2)", "Day": "date", "Note": "varchar(5)"}
 SALE_HEADER = "Id|Amount|Day|Note"
 FIRST_ARRIVAL = datetime(2025, 1, 1)
+# Field texts at and just beyond the edges of each type.
+ODD_VALUES = [
+    *(None, "", "  ", "-", "+", ".", "e5", "1e", "1\t", "1\n", " 1", "١٢", "１２", "1_000", "0x1F", "1d", "1f"),
+    *("7", " +007 ", "-0", "2147483647", "2147483648", "-2147483648", "9223372036854775807", "9223372036854775808"),
+    *("12,34", "1 200", "1.5", ".5", "5.", "1.2E3", "4e-05", "0.005", "-0.005", "99.994", "99.995", "1.2.3", "5-"),
+    *("0e50", "1e37", "1e38", "1e-38", "5e-39", "1e-9999999", "1e999", "NaN", "Infinity", "0" * 60 + "1", "9" * 39),
+    *("2020-1-2", "2020-02-29", "2021-02-29", "0000-01-01", "0001-01-01", "1582-10-10", "2020", "2020-01", "20200102"),
+    *("2020-01-02T00", "02020-01-02", "2020-01-02 03:04:05", "2020-1-2 03:04:05", "2020-01-02 3:04:05"),
+    *("2020-01-02 03:04", "2020-01-02 24:00:00", "2020-01-02 23:59:60", "2020-01-02 03:04:05.1", "2021-03-14 02:30:00"),
+    *("TRUE", " false ", "t", "yes", "00", "falſe"),
+]
 
 
 def feed(name: str = "sales", columns: dict[str, str] = SALE, batch: str = "DAILY", **options) -> Feed:
-    return Feed(name.upper(), batch, "/in", name, "csv", Sheet.declare(name, columns.items()), True, ReadOptions(**options))
+    return Feed(
+        name.upper(), batch, "/in", name, "csv", Sheet.declare(name, columns.items()), True, ReadOptions(**options)
+    )
 
 
 def archive_landing(spark, files: dict[str, list[str]]) -> ArchiveLanding:

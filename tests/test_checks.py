@@ -1,14 +1,18 @@
 """Checks of landed feeds. The damaged headers and records here are made up."""
 
+from dataclasses import replace
+
 import pytest
 
 from tablegate import frames
 from tablegate.operators import checks, deliveries, samples
+from tablegate.operators.inspection import inspect_records
 from tablegate.operators.profiling import profile_feed_columns
 from tablegate.sheets import TYPED_FAMILIES, Family
 from tablegate.sources import records
 from tablegate.sources.intake import Intake
-from tests.builders import SALE_HEADER, archive_landing, feed, in_any_order, rows_of
+from tests.brute_force import read_fields, read_value
+from tests.builders import ODD_VALUES, SALE_HEADER, archive_landing, feed, in_any_order, rows_of
 
 SALES = [
     SALE_HEADER,
@@ -63,6 +67,31 @@ def test_blank_and_invalid_values_are_told_apart(intake):
     ]
 
 
+@pytest.mark.parametrize("delimiter", ["|", "||", ".", "-"])
+def test_no_odd_value_slips_through_the_whole_line_pattern(spark, delimiter):
+    kinds = ["int", "bigint", "decimal(4,2)", "decimal(2,2)", "decimal(2)", "double", "date", "datetime", "bit"]
+    feeds = [replace(feed(columns={"A": "char", "B": kind}, delimiter=delimiter), job_name=kind) for kind in kinds]
+    days = [
+        f"{year}-{month:02}-{day:02}" for year in (1900, 2000) for month in range(14) for day in (0, 28, 29, 30, 31, 32)
+    ]
+    shapes = ["a|{}", '"a|"""|"{}"', '"a|{}', "a|{}|", 'a|{}"', "{}"]
+    lines = [shape.replace("|", delimiter).format(value) for shape in shapes for value in [*ODD_VALUES[3:], *days]]
+
+    def is_clean(line, data_type) -> bool:
+        fields, _ = read_fields(line, delimiter)
+        return len(fields) == 2 and read_value(fields[1], data_type) is not None
+
+    found = inspect_records(Intake.open(archive_landing(spark, {"sales.csv": ["h", *lines]}), feeds)).where("is_clean")
+    expected = [(f.job_name, line) for f in feeds for line in lines if is_clean(line, f.sheet.columns[1].data_type)]
+    assert rows_of(found.select("job_name", "line_text")) == in_any_order(*expected)
+
+
+def test_a_sheet_of_thousands_of_columns(spark):
+    wide = feed(columns={f"c{n}": "int" if n % 2 else "char" for n in range(3000)})
+    landing = archive_landing(spark, {"sales.csv": ["h", "|".join(["1"] * 3000), "|".join(["1"] * 2999 + ["x"])]})
+    assert rows_of(checks.summarize_rejects(Intake.open(landing, [wide]))) == [("SALES", "c2999: Invalid integer", 1)]
+
+
 def test_lengths_are_code_points_without_quoting(intake):
     assert rows_of(checks.check_text_lengths(intake)) == [("IDLE", "Name", 2, None, 0), ("SALES", "Note", 5, 8, 1)]
 

@@ -1,6 +1,8 @@
 import pytest
 
 from tablegate.cli import LOAD_AUDIT, RULE_REPORT, main
+from tablegate.frames import local_table
+from tablegate.sinks.files import write_gzip_delimited
 from tests.builders import SALE_HEADER, file_control, folder_landing, rows_of
 
 
@@ -39,6 +41,14 @@ def test_exit_codes_of_loads_and_checks(run, warehouse):
     assert rows_of(warehouse.reports(RULE_REPORT).select("dqc_id", "result")) == [("R1", 1)] * 3
 
 
+def test_rules_can_use_a_gzip_table_from_elsewhere(spark, run, tmp_path, warehouse):
+    exported = write_gzip_delimited(
+        local_table(spark, [{"Id": 1}, {"Id": 2}], "Id int, Amount int"), f"{tmp_path}/export"
+    )
+    assert run("check", "--batch=CLEAN", "--delimited-table", "SALES", exported.location) == 0
+    assert rows_of(warehouse.reports(RULE_REPORT).select("result")) == [(2,)]
+
+
 def test_loads_of_a_single_feed(run, warehouse):
     assert run("load-job", "UNKNOWN") == 1
     assert (run("load-job", "RETURNS"), warehouse.read("RETURNS").count()) == (0, 3)

@@ -71,7 +71,8 @@ def test_an_unfamiliar_sheet_is_typed_from_all_workbooks(spark):
     second = workbook({"S": {1: [*header, "Extra"], 2: [None, 2, 2.5, "8", False, "soon", None, 1]}})
     table = scan(spark, first, second, b"junk").infer().drop("id", "sheet_name", "row_no")
     assert table.schema.simpleString() == (
-        "struct<Day:timestamp_ntz,Units:int,Price:double,Code:string,Open:boolean,Mixed:string,row_no_9:string,Extra:int>"
+        "struct<Day:timestamp_ntz,Units:int,Price:double,Code:string,Open:boolean,Mixed:string,"
+        "row_no_9:string,Extra:int>"
     )
     assert rows_of(table) == [
         (None, 2, 2.5, "8", False, "soon", None, 1),
@@ -79,6 +80,14 @@ def test_an_unfamiliar_sheet_is_typed_from_all_workbooks(spark):
     ]
 
 
+def test_a_few_stray_cells_are_kept_aside_and_never_narrow_a_type(spark):
+    cells = [1, 2, 3, 4, 5, 6, 7.5, " 8", "pending"]
+    sheet = {1: ["Amount"], **{row_no: [value] for row_no, value in enumerate(cells, start=2)}}
+    table = scan(spark, workbook({"S": sheet})).infer(tolerance=0.4).select("Amount", "stray_cells")
+    assert table.dtypes[0] == ("Amount", "double")
+    assert rows_of(table)[-3:] == [(7.5, None), (8.0, None), (None, '{"Amount":"pending"}')]
+
+
 def test_workbooks_are_read_from_files(spark, tmp_path):
     (tmp_path / "a.xlsx").write_bytes(workbook({"S": {1: ["Day"], 2: [45383.9]}}))
     found = WorkbookScan.of_files(spark, f"{tmp_path}/*.xlsx").select("Day date")
@@ -92,7 +101,18 @@ def json_rows(spark, *texts):
 
 def test_only_whole_valid_arrays_give_records(spark):
     one = '{"name": "a"}'
-    texts = [None, "", "[]", one, f"[{one}", f"[{one},]", f"[{one}] x", f"[{one}]]", f"[{one}],[{one}]", f'[{one}],["end"]]']
+    texts = [
+        None,
+        "",
+        "[]",
+        one,
+        f"[{one}",
+        f"[{one},]",
+        f"[{one}] x",
+        f"[{one}]]",
+        f"[{one}],[{one}]",
+        f'[{one}],["end"]]',
+    ]
     texts += ["[{'name': 'a'}]", '[{"age": NaN}]', '[{"age": 01}]', '[{"name": "a\nb"}]', json.dumps(f"[{one}]")]
     assert json_rows(spark, *texts) == []
 

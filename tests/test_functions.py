@@ -11,11 +11,11 @@ from pyspark.sql import types as T
 
 from tablegate.frames import local_table
 from tablegate.functions import dates, text
-from tablegate.functions.fields import ends_inside_quotes, split_fields
+from tablegate.functions.fields import Dialect
 from tablegate.functions.inference import common_type, fitting_types
 from tablegate.functions.values import is_blank, typed_value
 from tests.brute_force import read_fields, read_value
-from tests.builders import evaluate
+from tests.builders import ODD_VALUES, evaluate
 
 TYPES = [
     T.IntegerType(),
@@ -28,23 +28,13 @@ TYPES = [
     T.TimestampNTZType(),
     T.BooleanType(),
 ]
-ODD_VALUES = [
-    *(None, "", "  ", "-", "+", ".", "e5", "1e", "1\t", "1\n", " 1", "١٢", "１２", "1_000", "0x1F", "1d", "1f"),
-    *("7", " +007 ", "-0", "2147483647", "2147483648", "-2147483648", "9223372036854775807", "9223372036854775808"),
-    *("12,34", "1 200", "1.5", ".5", "5.", "1.2E3", "4e-05", "0.005", "-0.005", "99.994", "99.995", "1.2.3", "5-"),
-    *("0e50", "1e37", "1e38", "1e-38", "5e-39", "1e-9999999", "1e999", "NaN", "Infinity", "0" * 60 + "1", "9" * 39),
-    *("2020-1-2", "2020-02-29", "2021-02-29", "0000-01-01", "0001-01-01", "1582-10-10", "2020", "2020-01", "20200102"),
-    *("2020-01-02T00", "02020-01-02", "2020-01-02 03:04:05", "2020-1-2 03:04:05", "2020-01-02 3:04:05"),
-    *("2020-01-02 03:04", "2020-01-02 24:00:00", "2020-01-02 23:59:60", "2020-01-02 03:04:05.1", "2021-03-14 02:30:00"),
-    *("TRUE", " false ", "t", "yes", "00", "falſe"),
-]
 
 
 @pytest.mark.parametrize("delimiter", ["|", ",", "\t", "^", "||"])
-@given(lines=st.lists(st.text('ab |,\t^"""\\\n😀', max_size=14), min_size=40, max_size=80))
+@given(lines=st.lists(st.text('ab |,\t^"""\\\n\x1f$😀', max_size=14), min_size=40, max_size=80))
 def test_fields_agree_with_a_character_by_character_reader(spark, delimiter, lines):
     def read(line):
-        return F.struct(split_fields(line, delimiter), ends_inside_quotes(line, delimiter))
+        return F.struct(Dialect(delimiter).split(line), Dialect(delimiter).ends_inside_quotes(line))
 
     assert list(map(tuple, evaluate(spark, read, lines))) == [read_fields(line, delimiter) for line in lines]
 
@@ -52,12 +42,12 @@ def test_fields_agree_with_a_character_by_character_reader(spark, delimiter, lin
 def test_very_long_quoted_fields_are_read_whole(spark):
     field = 'x"|' * 200_000
     line = '1|"' + field.replace('"', '""') + '"|2'
-    assert evaluate(spark, lambda value: split_fields(value, "|"), [line]) == [["1", field, "2"]]
-    assert evaluate(spark, lambda value: ends_inside_quotes(value, "|"), ['"a"|' * 100_000 + '"']) == [True]
+    assert evaluate(spark, Dialect().split, [line]) == [["1", field, "2"]]
+    assert evaluate(spark, Dialect().ends_inside_quotes, ['"a"|' * 100_000 + '"']) == [True]
 
 
 def test_another_quote_character(spark):
-    assert evaluate(spark, lambda line: split_fields(line, ";", "'"), ["'a;''b';\"c"]) == [["a;'b", '"c']]
+    assert evaluate(spark, Dialect(";", "'").split, ["'a;''b';\"c"]) == [["a;'b", '"c']]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])

@@ -43,7 +43,16 @@ def test_a_feed_without_files_is_empty(land):
 
 
 def test_permissive_scan_keeps_every_record(land):
-    lines = [' 1 |2.005|2020-1-2|"a|""b"', "", "   ", "2||| x\\", "3|1,5|2020-01-02|", "4", "5|1|2020-1-2|n|", SALE_HEADER]
+    lines = [
+        ' 1 |2.005|2020-1-2|"a|""b"',
+        "",
+        "   ",
+        "2||| x\\",
+        "3|1,5|2020-01-02|",
+        "4",
+        "5|1|2020-1-2|n|",
+        SALE_HEADER,
+    ]
     assert rows_of(scan_permissive(land({"sales.csv": [SALE_HEADER, *lines]}), feed())) == in_any_order(
         (1, Decimal("2.01"), date(2020, 1, 2), 'a|"b', None),
         (2, None, None, " x\\", None),
@@ -55,7 +64,18 @@ def test_permissive_scan_keeps_every_record(land):
 
 
 def test_lines_come_through_unchanged(land):
-    lines = ["#not a comment", " padded ", '"open', "a\x1fb\x1fc", "\x1fa", "\\", "a\x00b", "\x00a", "x" * 50_000, "null"]
+    lines = [
+        "#not a comment",
+        " padded ",
+        '"open',
+        "a\x1fb\x1fc",
+        "\x1fa",
+        "\\",
+        "a\x00b",
+        "\x00a",
+        "x" * 50_000,
+        "null",
+    ]
     records = Intake.open(land({"sales.csv": ["A|B", *lines]}), [feed()]).record_texts()
     assert sorted(row.line_text for row in records.collect()) == sorted(lines)
 
@@ -76,6 +96,13 @@ def test_options_override_the_manifest(land):
     assert rows_of(scan_typed(land({"sales.csv": ["h", "7.3.2024;a|b"]}), european)) == [(date(2024, 3, 7), "a|b")]
 
 
+def test_files_without_a_header_start_with_a_record(land):
+    landing = land({"sales_1.csv": ['\N{BYTE ORDER MARK}1|"a', 'b"', "2|c"], "sales_2.csv": [], "other.csv": ["3|d"]})
+    headless = feed(columns=PAIR, header=False, multi_line=True)
+    assert Intake.open(landing, [headless]).is_readable(headless)
+    assert rows_of(scan_text(landing, headless)) == [("1", "a\nb"), ("2", "c")]
+
+
 def test_each_file_binds_by_its_own_header(land):
     landing = land(
         {
@@ -94,7 +121,9 @@ def test_each_file_binds_by_its_own_header(land):
 
 
 def test_quoted_fields_span_lines_but_never_files(land):
-    landing = land({"sales_1.csv": ["A|B", '1|"a', 'b|""', 'c"', "", '2|"never', "closed"], "sales_2.csv": ["A|B", 'x"|3']})
+    landing = land(
+        {"sales_1.csv": ["A|B", '1|"a', 'b|""', 'c"', "", '2|"never', "closed"], "sales_2.csv": ["A|B", 'x"|3']}
+    )
     found = scan_text(landing, feed(columns=PAIR, multi_line=True))
     assert rows_of(found) == [("1", 'a\nb|"\nc'), ("2", "never\nclosed"), ('x"', "3")]
 
@@ -157,7 +186,10 @@ def test_compressed_files_and_other_encodings(spark, tmp_path):
 def test_a_folder_of_parts_is_one_file_whose_parts_must_agree(spark, tmp_path):
     parts = {"sales.csv/part-0": ["A|B", "1|2"], "sales.csv/part-1": ["A|B", "3|4"], "sales.csv/_SUCCESS": []}
     landing, pairs = folder_landing(spark, tmp_path, parts), feed(columns=PAIR)
-    assert rows_of(scan_text(landing, pairs, ["file_path"])) == [("/in/sales.csv", "1", "2"), ("/in/sales.csv", "3", "4")]
+    assert rows_of(scan_text(landing, pairs, ["file_path"])) == [
+        ("/in/sales.csv", "1", "2"),
+        ("/in/sales.csv", "3", "4"),
+    ]
     assert Intake.open(landing, [pairs]).is_readable(pairs)
     write_lines(tmp_path / "in/sales.csv/part-2", ["B|A", "5|6"])
     assert not Intake.open(landing, [pairs]).is_readable(pairs)
@@ -171,7 +203,12 @@ def test_files_that_land_after_the_listing_are_not_read(spark, tmp_path):
 
 def test_restored_files_read_like_the_archive(spark, tmp_path):
     lines = [line for n in range(10) for line in (f'{n}|"a', "", 'b"')]
-    files = {"sales (1).csv": ["A|B", *lines], "sales_2.csv": ["A|B"], "sales_3.csv": [None, "x|y"], "other.csv": ["h", "1"]}
+    files = {
+        "sales (1).csv": ["A|B", *lines],
+        "sales_2.csv": ["A|B"],
+        "sales_3.csv": [None, "x|y"],
+        "other.csv": ["h", "1"],
+    }
     archive, pairs = archive_landing(spark, files), feed(columns=PAIR, multi_line=True)
     restored = restore_files(archive, [pairs.pattern], str(tmp_path / "restored"), lines_per_part=4)
     assert rows_of(scan_text(restored, pairs, ["file_path"])) == rows_of(scan_text(archive, pairs, ["file_path"]))
@@ -188,7 +225,13 @@ def test_restoring_never_leaves_its_folder(spark, tmp_path):
 def test_loose_files_take_names_from_the_header_and_types_from_all_values(land):
     landing = land({"m.csv": ["n|when|n||empty", "1|2020-1-2|true|x", "2.5|2020-01-03|FALSE|7||surplus"], "e.csv": []})
     table = open_file(landing, "/in/m.csv")
-    assert table.dtypes == [("n", "double"), ("when", "date"), ("n_2", "boolean"), ("_c3", "string"), ("empty", "string")]
+    assert table.dtypes == [
+        ("n", "double"),
+        ("when", "date"),
+        ("n_2", "boolean"),
+        ("_c3", "string"),
+        ("empty", "string"),
+    ]
     assert rows_of(table) == [(1.0, date(2020, 1, 2), True, "x", None), (2.5, date(2020, 1, 3), False, "7", None)]
     assert rows_of(infer_file_types(landing, FilePattern("/in/", "")).drop("file_path")) == [
         (0, "n", "double", 2),
@@ -202,7 +245,14 @@ def test_loose_files_take_names_from_the_header_and_types_from_all_values(land):
 def test_the_ending_chooses_the_format(spark, land, tmp_path):
     landing = land({"a.csv": ["x|y", "1|2", "", "1|2"], "b.CSV": ["x"], "empty.csv": []})
     spark.range(5).write.parquet(parquet := str(tmp_path / "t.parquet"))
-    paths = {"a": "/in/a.csv", "b": "/in/b.CSV", "c": "/in/c.csv", "e": "/in/empty.csv", "t": parquet, "u": "/u.parquet"}
+    paths = {
+        "a": "/in/a.csv",
+        "b": "/in/b.CSV",
+        "c": "/in/c.csv",
+        "e": "/in/empty.csv",
+        "t": parquet,
+        "u": "/u.parquet",
+    }
     assert rows_of(measure_files(landing, paths)) == [
         ("a", "csv", 2, 2),
         ("b", "unsupported", None, None),

@@ -13,7 +13,7 @@ from tablegate.errors import JobFailed, LoadInterrupted, UnreadableFeed
 from tablegate.frames import local_table
 from tablegate.jobs.gate import PASSED_MESSAGE, Gate, flatten_audit
 from tablegate.jobs.load import BAD_VALUES_REPORT, Loader, load_batches, load_named_jobs
-from tablegate.jobs.partial import load_with_quarantine, merge_feed
+from tablegate.jobs.salvage import load_with_quarantine, merge_feed
 from tests.builders import SALE_HEADER, archive_landing, feed, file_control, folder_landing, rows_of, write_lines
 
 GOOD = "1|2.50|2020-01-02|longer than declared"
@@ -24,7 +24,9 @@ def test_a_clean_feed_is_published_as_typed_snappy_parquet(land, warehouse):
     landing = land({"sales_1.csv": [SALE_HEADER, GOOD, GOOD], "sales_2.csv": [SALE_HEADER]})
     report = Loader(landing, warehouse).load([feed()])
     report.raise_on_failure()
-    assert rows_of(report.audit()) == [("DAILY", "SALES", "/in/sales*.csv", "DQ000001", 2, [PASSED_MESSAGE], "Successful")]
+    assert rows_of(report.audit()) == [
+        ("DAILY", "SALES", "/in/sales*.csv", "DQ000001", 2, [PASSED_MESSAGE], "Successful"),
+    ]
     assert warehouse.read("SALES").schema == feed().sheet.schema
     assert rows_of(warehouse.read("SALES")) == [GOOD_ROW, GOOD_ROW]
     footers = map(pyarrow.parquet.read_metadata, Path(warehouse.location("SALES")).glob("part-*"))
@@ -87,7 +89,9 @@ def test_rejects_are_one_file_of_at_most_a_hundred(spark, warehouse):
     (file,) = Path(warehouse.root).glob("rejects/job_name=SALES/part-*")
     header, *lines = file.read_text().splitlines()
     assert header == "reject_no|malformed_total|file_path|raw_line|reasons|error_details"
-    assert lines == [f"{n}|150|/in/sales.csv|bad|Wrong field count|Error DDL please check contents" for n in range(1, 101)]
+    assert lines == [
+        f"{n}|150|/in/sales.csv|bad|Wrong field count|Error DDL please check contents" for n in range(1, 101)
+    ]
 
 
 def test_a_gate_may_allow_blanks(spark, warehouse):
@@ -132,14 +136,20 @@ def test_batches_are_selected_by_name_and_flag(spark, tmp_path, warehouse, caplo
     manifest = ['ONE|A|/in|a|csv|1|"|"', 'ONE|OFF|/in|a|csv|0|"|"', 'TWO|B|/in|b|csv|1|"|"', 'THREE|C|/in|a|csv|1|"|"']
     loader = Loader(archive_landing(spark, {"a.csv": [SALE_HEADER, GOOD]}), warehouse)
     report = load_batches(file_control(spark, tmp_path, manifest), loader, "TWO, ONE,NONE,ONE")
-    assert rows_of(report.by_batch(["NONE", "ONE", "TWO"])) == [("NONE", 0, 0, 0, 0), ("ONE", 1, 0, 1, 0), ("TWO", 1, 1, 0, 1)]
+    assert rows_of(report.by_batch(["NONE", "ONE", "TWO"])) == [
+        ("NONE", 0, 0, 0, 0),
+        ("ONE", 1, 0, 1, 0),
+        ("TWO", 1, 1, 0, 1),
+    ]
     assert list(warehouse.tables()) == ["A"]
     assert "Batch NONE has no enabled feed" in caplog.text
 
 
 def test_named_jobs_gate_on_decimals_only(spark, tmp_path, warehouse):
     control = file_control(spark, tmp_path, ['B|LOOSE|/in|loose|csv|0|","', 'B|BAD|/in|bad|csv|1|"|"'])
-    landing = archive_landing(spark, {"loose.csv": ["any header", "x,1,never,n,surplus"], "bad.csv": ["h", GOOD, "1|1,5", "2"]})
+    landing = archive_landing(
+        spark, {"loose.csv": ["any header", "x,1,never,n,surplus"], "bad.csv": ["h", GOOD, "1|1,5", "2"]}
+    )
     verdicts = load_named_jobs(control, landing, warehouse, "LOOSE", "BAD", "loose").verdicts
     assert [(v.status, v.records, v.bad_values) for v in verdicts] == [("Successful", 1, 0), ("Failed", 3, 2)]
     assert rows_of(warehouse.read("LOOSE")) == [(None, Decimal("1.00"), None, "n")]
@@ -154,7 +164,8 @@ def test_every_record_is_published_or_quarantined(spark, land, warehouse):
     for _ in range(2):
         published, quarantine = load_with_quarantine(landing, warehouse, feed())
     assert rows_of(published.read(spark)) == [GOOD_ROW]
-    assert rows_of(quarantine.read(spark).select("line_no", "raw_line", "bad_columns", "wrong_field_count", "record.Id")) == [
+    set_aside = quarantine.read(spark)
+    assert rows_of(set_aside.select("line_no", "raw_line", "bad_columns", "wrong_field_count", "record.Id")) == [
         (3, "x||2020-1-1|n", ["Id", "Amount"], False, None),
         (4, GOOD + "|", [], True, 1),
     ]
@@ -169,7 +180,16 @@ def test_a_wrong_header_stops_a_quarantining_load(spark, warehouse):
 def test_the_latest_clean_record_wins_a_merge(spark, land, warehouse):
     old = [(1, "a"), (1, "b"), (2, "kept"), (2, "kept"), (None, "keyless"), (4, "emptied")]
     warehouse.publish("SALES", local_table(spark, old, "Id int, Name string"))
-    landing = land({"sales_z.csv": ["Id|Name", "1|early", "3|new"], "sales_a.csv": ["Id|Name", "1|x", "1|last", "1|y|", "4|"]})
+    landing = land(
+        {"sales_z.csv": ["Id|Name", "1|early", "3|new"], "sales_a.csv": ["Id|Name", "1|x", "1|last", "1|y|", "4|"]}
+    )
     for _ in range(2):
         merged = merge_feed(landing, warehouse, feed(columns={"Id": "int", "Name": "char"}), "Id")
-        assert rows_of(merged.read(spark)) == [(1, "last"), (2, "kept"), (2, "kept"), (3, "new"), (4, None), (None, "keyless")]
+        assert rows_of(merged.read(spark)) == [
+            (1, "last"),
+            (2, "kept"),
+            (2, "kept"),
+            (3, "new"),
+            (4, None),
+            (None, "keyless"),
+        ]

@@ -61,12 +61,16 @@ def test_a_hot_key_is_spread_over_tasks(spark, configure):
     joined = salted_join(rows, spark.range(10).toDF("k"), "k", "inner")
     repeated = repeat_rows(local_table(spark, [(4, 6400), (5, 0)], "k int, n bigint"), "n", rows_per_run=99)
     for spread in (joined, repeated):
-        sizes = [row["count"] for row in spread.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+        sizes = [
+            row["count"] for row in spread.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+        ]
         assert sum(sizes) == 6400 and max(sizes) < 6400 / 2
 
 
 def test_duplicate_keys(spark):
-    table = local_table(spark, [(1, "a"), (1, "a"), (2, None), (2, ""), (2, None), (3, "a"), (None, "a")] + [(None, "a")], KEYED)
+    table = local_table(
+        spark, [(1, "a"), (1, "a"), (2, None), (2, ""), (2, None), (3, "a"), (None, "a"), (None, "a")], KEYED
+    )
     assert rows_of(reconcile.find_duplicate_keys(table, KEY)) == [(1, 2, 1), (2, 3, 2)]
 
 
@@ -148,7 +152,10 @@ def test_column_summaries(spark):
 def test_totals_and_quantiles_keep_all_eighteen_digits(spark):
     largest = Decimal("9999999999999999.99")
     entries = local_table(spark, [*((n, "01", str(largest), "1,5") for n in range(3)), (3, None, "0.005", "")], ENTRY)
-    assert rows_of(ledger.control_totals(entries)) == [("01", 3, 3 * largest, 0, None, 3), (None, 1, Decimal("0.01"), 0, None, 1)]
+    assert rows_of(ledger.control_totals(entries)) == [
+        ("01", 3, 3 * largest, 0, None, 3),
+        (None, 1, Decimal("0.01"), 0, None, 1),
+    ]
     assert rows_of(ledger.amount_quantiles(entries, {"p50": 0.5})) == [("01", 3, largest)]
 
 
@@ -174,7 +181,9 @@ def test_a_suggestion_follows_the_values_not_the_position(spark):
     def record(n):
         return [str(n * 37), f"user{n}@mail.test", f"2020-01-{n % 28 + 1:02}"]
 
-    model = learn_columns(local_table(spark, [(record(n),) for n in range(50)], "fields array<string>"), ["No", "Mail", "Day"])
+    model = learn_columns(
+        local_table(spark, [(record(n),) for n in range(50)], "fields array<string>"), ["No", "Mail", "Day"]
+    )
     unseen = [("f", [*record(n)[::-1], "", "☃☃☃☃☃☃☃"]) for n in range(100, 120)]
     found = rows_of(suggest_columns(local_table(spark, unseen, "file_path string, fields array<string>"), model))
     assert found[:3] == [("f", 0, 20, "Day"), ("f", 1, 20, "Mail"), ("f", 2, 20, "No")]

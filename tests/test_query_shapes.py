@@ -33,7 +33,7 @@ def test_a_check_of_all_feeds_reads_and_splits_each_line_once_in_the_jvm(explain
     physical = explain(plan)
     (scan,) = [line for line in physical.splitlines() if "feed_lines.parquet" in line]
     assert "In(file_id" in scan
-    assert physical.count(r", \|, -1)") == 1
+    assert physical.count("split(line_text") == 1
     assert not any(node in physical for node in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))
 
 

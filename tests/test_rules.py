@@ -126,7 +126,11 @@ def test_rules_follow_loads_and_see_the_old_table_of_a_failed_feed(spark, tmp_pa
         spark,
         tmp_path,
         ['GOOD|FRESH|/in|fresh|csv|1|"|"', 'BAD|STALE|/in|stale|csv|1|"|"'],
-        ["GOOD|R1|SELECT count(*) CNT FROM fresh|1||0", "GOOD|R2|SELECT count(*) CNT FROM stale|1|STALE|0", "BAD|R3|x|1||0"],
+        [
+            "GOOD|R1|SELECT count(*) CNT FROM fresh|1||0",
+            "GOOD|R2|SELECT count(*) CNT FROM stale|1|STALE|0",
+            "BAD|R3|x|1||0",
+        ],
     )
     landing = archive_landing(spark, {"fresh.csv": [SALE_HEADER, "1|1|2020-1-1|"], "stale.csv": [SALE_HEADER, "bad"]})
     assert rows_of(run_nightly(control, Loader(landing, warehouse)).table()) == [
@@ -139,7 +143,11 @@ def test_rules_follow_loads_and_see_the_old_table_of_a_failed_feed(spark, tmp_pa
 
 def test_a_failing_ad_hoc_check_changes_no_other(land):
     landing = land({"m.csv": ["a|b", "1|x", "4|y"]})
-    checks = {"sum": "SELECT sum(a) FROM __TABLE__", "words": "SELECT sum(b) FROM __TABLE__", "absent": "SELECT c FROM __TABLE__"}
+    checks = {
+        "sum": "SELECT sum(a) FROM __TABLE__",
+        "words": "SELECT sum(b) FROM __TABLE__",
+        "absent": "SELECT c FROM __TABLE__",
+    }
     found = {row.check_name: row.value or row.error for row in check_file(landing, "/in/m.csv", checks).collect()}
     assert found["sum"] == "5" and "CAST_INVALID_INPUT" in found["words"] and "UNRESOLVED_COLUMN" in found["absent"]
     with pytest.raises(FileNotFoundError):

@@ -29,7 +29,9 @@ def test_declared_types(declared, data_type, max_length):
     assert (column.data_type, column.max_length) == (data_type, max_length)
 
 
-@pytest.mark.parametrize("declared", [None, "", "Point", "decimal(39)", "decimal(2,3)", "decimal(0)", "decimal(a)", "int("])
+@pytest.mark.parametrize(
+    "declared", [None, "", "Point", "decimal(39)", "decimal(2,3)", "decimal(0)", "decimal(a)", "int("]
+)
 def test_unknown_types_make_a_sheet_unusable(declared):
     sheet = Sheet.declare("s", [("ok", "int"), ("odd", declared)])
     assert sheet.names == ["ok", "odd"]

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tablegate.errors import TablegateError
 from tablegate.frames import local_table
-from tablegate.sinks.files import as_text, write_delimited, write_gzip_delimited, write_parquet
+from tablegate.sinks.files import write_delimited, write_gzip_delimited, write_parquet
 from tablegate.sources.tables import StoredTable, temporary_catalog
 from tablegate.storage import scratch_folder, shared_folder
 from tests.builders import in_any_order, rows_of
@@ -23,7 +23,9 @@ AWKWARD_TEXT = st.none() | st.text(' a|;"\\\n\r\t#é😀', max_size=6)
 @pytest.mark.parametrize("overrides", [{}, {"delimiter": ";", "compression": "gzip"}], ids=str)
 @given(rows=st.lists(st.tuples(AWKWARD_TEXT, AWKWARD_TEXT), min_size=30, max_size=60))
 def test_exported_text_comes_back_unchanged(spark, overrides, rows):
-    exported = write_delimited(local_table(spark, rows, "a string, b string"), scratch_folder(spark, "test"), **overrides)
+    exported = write_delimited(
+        local_table(spark, rows, "a string, b string"), scratch_folder(spark, "test"), **overrides
+    )
     assert rows_of(exported.read(spark)) == in_any_order(*((a or None, b or None) for a, b in rows))
 
 
@@ -38,7 +40,7 @@ def test_exports_keep_their_types_or_are_read_as_text(spark, tmp_path):
     table = local_table(spark, [row], "n bigint, d decimal(5,2), day date, at timestamp_ntz")
     exported = write_gzip_delimited(table, str(tmp_path), max_files=1)
     texts = ("1099511627776", "-1.50", "0001-01-01", "2025-03-09 02:30:00.000007")
-    assert (rows_of(exported.read(spark)), rows_of(as_text(exported).read(spark))) == ([row], [texts])
+    assert (rows_of(exported.read(spark)), rows_of(exported.as_text().read(spark))) == ([row], [texts])
     (file,) = tmp_path.glob("part-*.gz")
     assert gzip.decompress(file.read_bytes()).decode().splitlines() == ["n|d|day|at", "|".join(texts)]
 
@@ -53,7 +55,7 @@ def test_the_file_limit_holds_whatever_the_layout(spark, configure, tmp_path):
 
 def test_a_name_keeps_its_first_location_until_it_is_replaced(spark, tmp_path):
     first = write_parquet(spark.range(3), str(tmp_path / "first one"))
-    second = as_text(write_delimited(spark.range(2).selectExpr("id AS `a.b`", "id AS c"), str(tmp_path / "second")))
+    second = write_delimited(spark.range(2).selectExpr("id AS `a.b`", "id AS c"), str(tmp_path / "second")).as_text()
     with temporary_catalog(spark) as catalog:
         assert catalog.register("Things", first) and catalog.register("THINGS", second)
         assert not catalog.register("absent", StoredTable(str(tmp_path / "absent")))
@@ -75,7 +77,9 @@ def test_a_managed_table_is_never_replaced(spark, tmp_path):
 def test_a_failed_write_leaves_the_old_table_readable(spark, warehouse):
     warehouse.publish("T", spark.range(3))
     with pytest.raises(Exception, match="disk on fire"):
-        warehouse.publish("T", spark.range(8, numPartitions=4).selectExpr("IF(id = 7, raise_error('disk on fire'), id) id"))
+        warehouse.publish(
+            "T", spark.range(8, numPartitions=4).selectExpr("IF(id = 7, raise_error('disk on fire'), id) id")
+        )
     assert rows_of(warehouse.read("T")) == [(0,), (1,), (2,)]
 
 

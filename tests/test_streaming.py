@@ -29,7 +29,9 @@ def entries(spark):
         ("A", "1,50", "", SENT, timedelta(hours=-1)),
         *((None, None, None, None, timedelta()) for _ in range(6)),
     ]
-    numbered = [(n, coa, amt, text, None, None, sent, SENT + delay) for n, (coa, amt, text, sent, delay) in enumerate(rows)]
+    numbered = [
+        (n, coa, amt, text, None, None, sent, SENT + delay) for n, (coa, amt, text, sent, delay) in enumerate(rows)
+    ]
     return local_table(spark, numbered, SCHEMAS["ledger_entries"]).coalesce(1)
 
 
@@ -70,16 +72,21 @@ def test_a_stream_without_rows_has_an_empty_table(spark, tmp_path, entries):
 
 def test_feed_streams(spark, tmp_path):
     pairs = feed(columns={"Id": "int", "Name": "char"})
-    archive = archive_landing(spark, {"sales_1.csv": ["Id|Name", "1|a", "1|a", "|b", "", "x|c"], "sales_2.csv": ["id|name", "2|d"]})
+    archive = archive_landing(
+        spark, {"sales_1.csv": ["Id|Name", "1|a", "1|a", "|b", "", "x|c"], "sales_2.csv": ["id|name", "2|d"]}
+    )
     replay = Replay(archive.lines().coalesce(1), ["file_id", "line_no"])
     intake = Intake.open(ArchiveLanding(archive.files(), replay.stream), [pairs])
     (accepted, refused), counts = route_records(intake, pairs), running_defect_counts(intake)
-    table, quarantine, monitor = (StreamTarget.under(str(tmp_path), name) for name in ("table", "quarantine", "monitor"))
+    table, quarantine, monitor = (
+        StreamTarget.under(str(tmp_path), name) for name in ("table", "quarantine", "monitor")
+    )
 
     replay.run(lambda: [table.append(accepted), quarantine.append(refused), monitor.keep_current(counts)])
 
     assert rows_of(table.read(spark, accepted.schema)) == [(0, 2, 1, "a"), (0, 3, 1, "a")]
-    assert rows_of(quarantine.read(spark, refused.schema).select("raw_line", "header_ok", "bad_columns", "record.Id")) == [
+    set_aside = quarantine.read(spark, refused.schema)
+    assert rows_of(set_aside.select("raw_line", "header_ok", "bad_columns", "record.Id")) == [
         ("2|d", False, [], 2),
         ("x|c", True, ["Id"], None),
         ("|b", True, ["Id"], None),
