@@ -1,4 +1,4 @@
-"""Entry point of ``python -m tablegate``, and the file to hand to ``spark-submit``."""
+"""Entry point of ``python -m tablegate``."""
 
 import sys
 

@@ -13,9 +13,6 @@ from pyspark.sql.types import StructType
 
 from tablegate.storage import escape_glob, scratch_folder
 
-MAX_BROADCAST_ROWS = 200_000
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence | dict], schema: str) -> DataFrame:
     """A typed table from tuples or dicts, for control rows and reports. No rows give an empty table.
@@ -41,24 +38,6 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
-    """Compute a table now and mark it for broadcast, or give None if it has too many rows or bytes for that."""
-    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return None
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
-
-
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """The lesser side of a join, computed once and broadcast only if it turns out to be small.
-
-    A larger one is kept in the shared folder and joined by shuffle, where adaptive execution
-    splits the partitions of hot keys.
-    """
-    small = broadcast_if_small(rows)
-    return materialize(rows, "lookup") if small is None else small
-
-
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is evaluated once per row, however often later steps use it.
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.errors import UnreadableFeed
+from tablegate.errors import TablegateError, UnreadableFeed
 from tablegate.feeds import Feed
 from tablegate.frames import materialize
 from tablegate.functions.text import named
@@ -44,6 +44,8 @@ def merge_feed(landing: Landing, warehouse: Warehouse, feed: Feed, key: str) ->
     For each key, the last record of the file that arrived last replaces all of the table's rows.
     The old table stays readable until the merged one is complete. Raises ``UnreadableFeed`` as above.
     """
+    if not warehouse.has_table(feed.job_name):
+        raise TablegateError(f"There is no table {feed.job_name} to merge into")
     records = _inspect_readable(landing, feed).where("is_clean")
     target = warehouse.read(feed.job_name)
     changes = records.select(F.struct(*_RECENCY), *typed_columns(feed)).toDF("_recency", *target.columns)

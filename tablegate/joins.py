@@ -2,25 +2,56 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.frames import broadcast_if_small
+from tablegate.frames import materialize
 from tablegate.functions.text import named
 
+MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_SHARE = 0.02
 SALTS = 256
 ROWS_PER_RUN = 100_000
 
+_TRACKED_KEYS = 1000
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """The lesser side of a join, computed and measured once. A large one is kept in the shared folder."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Lookup:
+        head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+        if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+            return cls(materialize(rows, "lookup"), is_small=False)
+        return cls(rows.sparkSession.createDataFrame(head, rows.schema), is_small=True)
+
+    def where(self, condition: Column) -> Lookup:
+        return replace(self, rows=self.rows.where(condition))
+
+    def join(self, table: DataFrame, key: str) -> DataFrame:
+        """The inner join of ``table`` with the lookup: by broadcast if that is small, and otherwise salted."""
+        if self.is_small:
+            return table.join(F.broadcast(self.rows), key)
+        return salted_join(table, self.rows, key, "inner", hot=[] if table.isStreaming else None)
+
 
 def hot_keys(rows: DataFrame, key: Column) -> list:
-    """Every key that holds more than ``HOT_SHARE`` of the rows, among at most ``1 / HOT_SHARE`` candidates."""
-    (candidates,) = rows.select(key.alias("key")).dropna().stat.freqItems(["key"], HOT_SHARE).first()
-    return candidates
+    """The keys that hold more than about ``HOT_SHARE`` of the rows, found by a sketch of fixed size."""
+    top = f"approx_top_k(key, {round(1 / HOT_SHARE)}, {_TRACKED_KEYS})"
+    commonest, total = rows.select(key.alias("key")).dropna().selectExpr(top, "count(*)").collect()[0]
+    return [value for value, count in commonest if count > HOT_SHARE * total]
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: list | None = None) -> DataFrame:
-    """An inner, left, semi or anti join to a table of any size that has each key at most once.
+    """An inner, left, semi or anti join to a table of any size that has few rows per key.
 
     Rows with a hot or null key are dealt out over many tasks, and the lookup's rows for those keys
     are repeated to meet them. Other keys cost nothing extra. Hot keys are found in one more pass
@@ -35,12 +66,6 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: lis
     return joined.select(*map(named, [*rows.columns, *added]))
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """An inner join to a table with one row per key: by broadcast if that is small, and salted if it is not."""
-    small = broadcast_if_small(lookup)
-    return salted_join(rows, lookup, key, "inner") if small is None else rows.join(small, key)
-
-
 def repeat_rows(rows: DataFrame, times: str, rows_per_run: int = ROWS_PER_RUN) -> DataFrame:
     """Give each row as often as its column ``times`` says. A large count is cut into runs for different tasks."""
     count = named(times)

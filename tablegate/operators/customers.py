@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.functions.text import named
+from tablegate.joins import salted_join
 from tablegate.operators.graph import connected_components
-from tablegate.operators.skew import salted_join
 
 # A contact that more customers than this hold is a placeholder, such as a switchboard, and links nobody.
 MAX_HOLDERS = 20

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.feeds import Feed
-from tablegate.frames import lookup_table, materialize, union_all
+from tablegate.frames import materialize, union_all
 from tablegate.functions.fields import is_record
+from tablegate.joins import Lookup
 from tablegate.sources.intake import Intake, assign_files
 from tablegate.sources.landing import Listing
 from tablegate.sources.records import read_record_texts
@@ -58,7 +59,7 @@ def _compare_with_earliest(listing: Listing, files: DataFrame) -> DataFrame:
         .where("file_id <> original_id")
     )
     # A suspect's lines count up and its original's count down, so a true copy cancels out on every text.
-    sides = lookup_table(
+    sides = Lookup.of(
         suspects.selectExpr(
             "job_name", "file_id AS suspect_id", "stack(2, file_id, 1, original_id, -1) (file_id, sign)"
         )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.frames import materialize, union_all
-from tablegate.operators.skew import hot_keys, salted_join
+from tablegate.joins import hot_keys, salted_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:

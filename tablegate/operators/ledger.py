@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablegate.frames import with_costly_column
 from tablegate.functions.values import AMOUNT, amount, amount_total
-from tablegate.operators.skew import lookup_join
+from tablegate.joins import Lookup
 
 # With this many items per level, a quantile sketch's ranks are off by less than 0.1%.
 SKETCH_SIZE = 4096
@@ -87,4 +87,4 @@ def flag_suspect_amounts(entries: DataFrame, min_entries: int = 10, tolerance: f
     """Add each account's learned ``rate``, and ``is_suspect`` where a ratio is off by over ``tolerance`` of it."""
     ratios = conversion_ratios(entries)
     is_suspect = F.abs(F.col("ratio") - F.col("rate")) > F.abs("rate") * tolerance
-    return lookup_join(ratios, learn_rates(ratios, min_entries), "coa").withColumn("is_suspect", is_suspect)
+    return Lookup.of(learn_rates(ratios, min_entries)).join(ratios, "coa").withColumn("is_suspect", is_suspect)

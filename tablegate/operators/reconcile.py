@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.functions.text import named, quote_name
+from tablegate.joins import salted_join
 from tablegate.operators.relational import summarize_columns
-from tablegate.operators.skew import salted_join
 
 
 def find_duplicate_keys(table: DataFrame, key: str) -> DataFrame:

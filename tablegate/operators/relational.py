@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablegate.frames import union_all
 from tablegate.functions.text import named, quote_name
-from tablegate.operators.skew import repeat_rows
+from tablegate.joins import repeat_rows
 
 # Columns that ``widen`` adds start with this.
 CLONE_PREFIX = "Cloned_"

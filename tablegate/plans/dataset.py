@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from dataclasses import replace
-from functools import cached_property, wraps
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablegate.errors import UnreadableFeed
 from tablegate.feeds import Feed
-from tablegate.frames import local_table
 from tablegate.sinks.warehouse import Warehouse
 from tablegate.sources.control import ParquetControl
 from tablegate.sources.intake import Intake
@@ -46,8 +44,6 @@ SCHEMAS = {
 # The feeds that earlier loads have published, with the table that each left behind.
 PUBLISHED = {"SUBSCRIBERS": "subscribers", "ACCOUNT_HOLDERS": "account_holders", "PEOPLE": "people"}
 
-log = logging.getLogger(__name__)
-
 
 class Dataset:
     """Control tables, archived deliveries and published tables, each kept as ``<folder>/<table>.parquet``.
@@ -95,7 +91,7 @@ class Dataset:
         return feed
 
     def feed_like(self, job_name: str, schema: str) -> Feed:
-        """A feed for an ungated read into a known layout, which supplies any type that its sheet leaves unknown."""
+        """A feed for an ungated read into a known layout, which supplies any type that its sheet leaves out."""
         feed = self.control.feed(job_name)
         return replace(feed, sheet=feed.sheet.completed_from(StructType.fromDDL(schema)))
 
@@ -103,22 +99,5 @@ class Dataset:
         return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
 
 
-def no_rows_if_refused(schema: str) -> Callable[[Plan], Plan]:
-    """Let a plan whose feed is refused as a whole log the reason and return an empty table of ``schema``."""
-
-    def decorate(plan: Plan) -> Plan:
-        @wraps(plan)
-        def guarded(spark: SparkSession, data_dir: str) -> DataFrame:
-            try:
-                return plan(spark, data_dir)
-            except UnreadableFeed as refusal:
-                log.warning("%s gives no rows: %s", plan.__name__, refusal)
-                return local_table(spark, [], schema)
-
-        return guarded
-
-    return decorate
-
-
 def column_names(schema: str) -> list[str]:
     return StructType.fromDDL(schema).names

@@ -16,7 +16,7 @@ from tablegate.functions.status import status_text
 from tablegate.jobs.load import Loader, load_batches, load_named_jobs
 from tablegate.jobs.nightly import run_nightly
 from tablegate.jobs.salvage import load_with_quarantine, merge_feed
-from tablegate.plans.dataset import CUSTOMER, PUBLISHED, SCHEMAS, Dataset, column_names, no_rows_if_refused
+from tablegate.plans.dataset import CUSTOMER, PUBLISHED, SCHEMAS, Dataset, column_names
 from tablegate.sessions import map_concurrently
 from tablegate.sinks.warehouse import Warehouse
 from tablegate.sources.control import batch_selection
@@ -25,9 +25,9 @@ NAMED_JOBS = ("Resellers", "ACCOUNT_HOLDERS", "JOURNAL", "ACCRUALS", "LAPSED")
 SELECTED_BATCHES = "DAILY_CORE, MONTH_END,RETIRED,NO_SUCH_BATCH,DAILY_CORE"
 RESTARTED_BATCHES = ("DAILY_CORE", "DAILY_HOLDERS", "WEEKLY_PARTNERS")
 
-_LEDGER_LINE = "coa string, amt_rpt decimal(18,2), description string, amt_org decimal(18,2)"
 _ROUTED_LEDGER_LINE = (
-    f"destination string, {_LEDGER_LINE}, bad_columns array<string>, wrong_field_count boolean, raw_line string"
+    "destination string, coa string, amt_rpt decimal(18,2), description string, amt_org decimal(18,2),"
+    " bad_columns array<string>, wrong_field_count boolean, raw_line string"
 )
 # For each published feed, the columns that hold a record's business id and its date.
 _RECORD_COLUMNS = {
@@ -125,12 +125,14 @@ def load_then_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_nightly(data.control, loader, standing_tables=data.published_tables()).table()
 
 
-@no_rows_if_refused(_ROUTED_LEDGER_LINE)
 def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the journal's clean records and quarantine the rest, then list every record with its destination."""
     data = Dataset(spark, data_dir)
-    feed = data.enabled_feed("JOURNAL")
-    published, quarantine = load_with_quarantine(data.landing, data.new_warehouse(), feed)
+    try:
+        published, quarantine = load_with_quarantine(data.landing, data.new_warehouse(), data.enabled_feed("JOURNAL"))
+    except UnreadableFeed as refusal:
+        log.warning("Nothing is loaded: %s", refusal)
+        return local_table(spark, [], _ROUTED_LEDGER_LINE)
     clean = published.read(spark).selectExpr("'published'", "*", "array()", "false", "NULL")
     others = quarantine.read(spark).selectExpr(
         "'quarantine'", "record.*", "bad_columns", "wrong_field_count", "raw_line"

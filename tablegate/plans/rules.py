@@ -15,7 +15,7 @@ from tablegate.jobs.adhoc import check_file
 from tablegate.jobs.rules import check_batches, run_rules
 from tablegate.operators import dependencies
 from tablegate.operators.relational import measure_left_join
-from tablegate.plans.dataset import PUBLISHED, Dataset
+from tablegate.plans.dataset import CUSTOMER, PUBLISHED, Dataset
 from tablegate.plans.scans import ADHOC_FOLDER
 from tablegate.sessions import private_session
 from tablegate.sinks.files import write_gzip_delimited
@@ -56,8 +56,8 @@ def mixed_format_rule_suite(spark: SparkSession, data_dir: str, batch_name: str
     """Run one batch's rules with the subscribers published as gzip text and the other tables as Parquet."""
     data = Dataset(spark, data_dir)
     tables = data.published_tables()
-    exported = write_gzip_delimited(data.table("subscribers"), scratch_folder(spark, "export"))
-    tables["SUBSCRIBERS"] = replace(exported, column_names=tables["SUBSCRIBERS"].column_names)
+    exported = write_gzip_delimited(tables["SUBSCRIBERS"].read(spark), scratch_folder(spark, "export"))
+    tables["SUBSCRIBERS"] = replace(exported, schema=data.feed_like("SUBSCRIBERS", CUSTOMER).sheet.schema)
     return check_batches(data.control, tables, [batch_name]).table().select("dqc_id", "result", "status", "is_error")
 
 

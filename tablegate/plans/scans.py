@@ -7,13 +7,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StructType
 
 from tablegate.feeds import Feed, FilePattern
 from tablegate.functions.text import base_name
 from tablegate.functions.values import typed_value
 from tablegate.operators.relational import left_join_keys
-from tablegate.plans.dataset import CUSTOMER, PERSON, Dataset, column_names, no_rows_if_refused
+from tablegate.plans.dataset import CUSTOMER, PERSON, Dataset, column_names
 from tablegate.sources.json_records import explode_json_records
 from tablegate.sources.landing import FolderLanding
 from tablegate.sources.loose_files import infer_file_types, measure_files, register_file_views
@@ -31,16 +31,19 @@ MIXED_PATHS = (
 )
 
 _TARIFF = (
-    "file_path string, tier int, rate decimal(18,2), factor double, fee string, policy_no bigint,"
-    " changed_at timestamp_ntz, valid_from date, active boolean, zone string, units decimal(10,0), note string"
+    "tier int, rate decimal(18,2), factor double, fee string, policy_no bigint, changed_at timestamp_ntz,"
+    " valid_from date, active boolean, zone string, units decimal(10,0), note string"
 )
 
 
-@no_rows_if_refused(_TARIFF)
 def typed_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tariff feed with the types that its sheet declares, which are of every kind. An unusable sheet is refused."""
+    """The tariff feed with the types that its sheet declares, which are of every kind.
+
+    Raises ``UnusableSheet`` if the sheet has an unknown type or a repeated name.
+    """
     data = Dataset(spark, data_dir)
-    return scan_typed(data.landing, data.control.feed("TARIFFS"), ["file_path"]).toDF(*column_names(_TARIFF))
+    tariffs = scan_typed(data.landing, data.feed_like("TARIFFS", _TARIFF), ["file_path"])
+    return tariffs.toDF("file_path", *column_names(_TARIFF))
 
 
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +72,7 @@ def csv_scan_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prospects' files as text, each by its own header, because their layouts have drifted."""
     data = Dataset(spark, data_dir)
     feed = data.control.feed("PROSPECTS")
-    return scan_by_header(_as_files(data, feed), feed).toDF("file_path", *column_names(CUSTOMER))
+    return scan_by_header(_as_files(data, feed), feed, ["file_path"]).toDF("file_path", *column_names(CUSTOMER))
 
 
 def source_file_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +102,8 @@ def file_views_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("branches", "outlets")
     views = [(f"{ADHOC_FOLDER}/{name}.csv", name) for name in names]
     register_file_views(Dataset(spark, data_dir).landing, views, infer_types=False)
-    branches, outlets = (spark.table(name).select(typed_value(F.col("Id"), LongType()).alias("id")) for name in names)
+    id_text, typed_id = StructType.fromDDL("Id string"), typed_value(F.col("Id"), LongType()).alias("id")
+    branches, outlets = (spark.table(name).to(id_text).select(typed_id) for name in names)
     return left_join_keys(branches, outlets, "id").toDF("id_a", "id_b")
 
 

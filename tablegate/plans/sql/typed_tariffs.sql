@@ -5,4 +5,4 @@ SELECT file_path, try_cast({{integer fields[1]}} AS INT) AS tier, {{amount field
        {{bit fields[8]}} AS active, fields[9] AS zone, try_cast({{number fields[10]}} AS DECIMAL(10, 0)) AS units,
        fields[11] AS note
 FROM landed
-WHERE job_name = 'TARIFFS' AND usable
+WHERE job_name = 'TARIFFS'

@@ -141,9 +141,9 @@ class Sheet:
         return [column for column in self.columns if column.family in wanted]
 
     def completed_from(self, schema: T.StructType) -> Sheet:
-        """Give each column of unknown type the type that an existing table has in the same position."""
+        """Give each column that declares no type at all the one that a table has in the same position."""
         known = dict(enumerate(field.dataType for field in schema))
-        columns = (replace(c, data_type=c.data_type or known.get(c.position)) for c in self.columns)
+        columns = (c if c.declared else replace(c, data_type=known.get(c.position)) for c in self.columns)
         return replace(self, columns=tuple(columns))
 
 

@@ -15,6 +15,8 @@ from tablegate.errors import TablegateError
 from tablegate.feeds import Feed, ReadOptions
 from tablegate.functions.text import named
 from tablegate.sheets import Sheet
+from tablegate.sources.landing import FolderLanding
+from tablegate.sources.scans import scan_by_header
 from tablegate.storage import Storage, escape_glob
 
 # Control tables are configuration that people maintain. One that is larger than this is a mistake.
@@ -48,10 +50,7 @@ _RULE_HEADINGS = {
     "RefTable": ("ref_table", "string"),
     "SP": ("sp", "int"),
 }
-_SHEET_HEADINGS = {
-    "ColumnName": ("column_name", "string"),
-    "DataType": ("data_type", "string"),
-}
+_SHEET_HEADINGS = ("ColumnName", "DataType")
 
 
 @dataclass(frozen=True)
@@ -145,7 +144,7 @@ class Control(ABC):
 
 
 class ParquetControl(Control):
-    """Control data kept in one folder as the Parquet tables of ``_SCHEMAS``, each named ``<table>.parquet``."""
+    """Control data kept in one folder as four Parquet tables, such as ``feed_manifest.parquet``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark)
@@ -184,22 +183,22 @@ class FileControl(Control):
 
     @cached_property
     def manifest(self) -> DataFrame:
-        return self._read(escape_glob(self._manifest_path)).select(*_by_heading(_MANIFEST_HEADINGS))
+        return self._read(self._manifest_path, _MANIFEST_HEADINGS)
 
     @cached_property
     def sheet_rows(self) -> DataFrame:
-        # A multi-line scan never splits a file, so ids rise with the row's place in its sheet.
-        return self._read(f"{escape_glob(self._sheets_folder)}/*.csv").select(
-            F.expr(r"regexp_replace(url_decode(replace(_metadata.file_name, '+', '%2B')), r'\.csv$', '') sheet_name"),
-            F.monotonically_increasing_id().alias("column_no"),
-            *_by_heading(_SHEET_HEADINGS),
-        )
+        # The sheets are read like a feed of their own, because each may have other extra columns.
+        headings = Sheet.declare("sheets", [(heading, "varchar") for heading in _SHEET_HEADINGS])
+        sheets = Feed("sheets", "control", self._sheets_folder.rstrip("/"), "", "csv", headings)
+        lineage = [F.regexp_extract("file_path", r"([^/]*)\.csv$", 1), F.struct("block_no", "line_no")]
+        rows = scan_by_header(FolderLanding(self.spark), sheets, lineage)
+        return rows.toDF("sheet_name", "column_no", "column_name", "data_type").fillna("", ["column_name"])
 
     @cached_property
     def rule_rows(self) -> DataFrame:
         if self._rules_path is None:
             raise TablegateError("No rule file was given")
-        return self._read(escape_glob(self._rules_path)).select(*_by_heading(_RULE_HEADINGS))
+        return self._read(self._rules_path, _RULE_HEADINGS)
 
     def scripts(self, paths: Collection[str]) -> dict[str, str]:
         storage = Storage(self.spark)
@@ -208,8 +207,9 @@ class FileControl(Control):
         texts = dict(_configuration(files.select("_metadata.file_path", "value")))
         return {path: texts.get(uri, "") for path, uri in uris.items()}
 
-    def _read(self, glob: str) -> DataFrame:
-        return self.spark.read.csv(glob, sep="|", escape='"', header=True, multiLine=True, enforceSchema=False)
+    def _read(self, path: str, headings: dict[str, tuple[str, str]]) -> DataFrame:
+        rows = self.spark.read.csv(escape_glob(path), sep="|", escape='"', header=True, multiLine=True)
+        return rows.select(*(named(heading).try_cast(kind).alias(name) for heading, (name, kind) in headings.items()))
 
 
 def batch_selection(names: str | Iterable[str] | None) -> list[str] | None:
@@ -218,10 +218,6 @@ def batch_selection(names: str | Iterable[str] | None) -> list[str] | None:
     return list(dict.fromkeys(filter(None, (name.strip(" ") for name in listed)))) or None
 
 
-def _by_heading(headings: dict[str, tuple[str, str]]) -> list:
-    return [named(heading).try_cast(data_type).alias(name) for heading, (name, data_type) in headings.items()]
-
-
 def _configuration(table: DataFrame) -> list[Row]:
     rows = table.take(MAX_CONTROL_ROWS + 1)
     if len(rows) > MAX_CONTROL_ROWS:

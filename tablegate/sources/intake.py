@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.feeds import Feed, ReadOptions
-from tablegate.frames import constant, local_table, lookup_table, union_all, with_costly_column
+from tablegate.frames import constant, local_table, union_all, with_costly_column
 from tablegate.functions.fields import SPLIT_RULES_TYPE, split_fields
 from tablegate.functions.text import folder_of
+from tablegate.joins import Lookup
 from tablegate.sources.landing import Landing, Listing
 from tablegate.sources.records import header_names, read_record_texts
 
@@ -36,10 +37,11 @@ class Intake:
     ``arrived_at`` and ``header_ok``.
     """
 
-    def __init__(self, listing: Listing, feeds: Mapping[int, Feed], files: DataFrame) -> None:
+    def __init__(self, listing: Listing, feeds: Mapping[int, Feed], files: Lookup) -> None:
         self.listing = listing
-        self.files = files
-        self.spark = files.sparkSession
+        self.files = files.rows
+        self.spark = files.rows.sparkSession
+        self._file_lookup = files
         self._feeds = feeds
 
     @classmethod
@@ -54,7 +56,7 @@ class Intake:
         files = assign_files(listing.files(headers=check_headers), numbered.values()).select(
             "feed_no", "job_name", "file_id", "file_path", "arrived_at", header_ok.alias("header_ok")
         )
-        return cls(listing, numbered, lookup_table(files))
+        return cls(listing, numbered, Lookup.of(files))
 
     @property
     def feeds(self) -> list[Feed]:
@@ -78,11 +80,11 @@ class Intake:
         """The same listing, narrowed to some of the feeds."""
         names = {feed.job_name for feed in feeds}
         kept = {feed_no: feed for feed_no, feed in self._feeds.items() if feed.job_name in names}
-        return Intake(self.listing, kept, self.files.where(_is_among(kept)))
+        return Intake(self.listing, kept, self._file_lookup.where(_is_among(kept)))
 
     def where(self, condition: Column) -> Intake:
         """The same feeds, narrowed to the files that meet a condition."""
-        return Intake(self.listing, self._feeds, self.files.where(condition))
+        return Intake(self.listing, self._feeds, self._file_lookup.where(condition))
 
     def per_feed(self, describe: Callable[[Feed], object], data_type: str) -> Column:
         """A column that holds, in each row, what ``describe`` returns for the row's feed."""
@@ -91,7 +93,7 @@ class Intake:
     def headers(self) -> DataFrame:
         """``files``, with the names that each header holds (``found_names``) and should hold (``expected_names``)."""
         header_lines = self.listing.files().select("file_id", "header_line")
-        return header_lines.join(self.files, "file_id").withColumns(
+        return self._file_lookup.join(header_lines, "file_id").withColumns(
             {"found_names": header_names(self.split), "expected_names": _sheet_names(self._feeds)}
         )
 
@@ -106,7 +108,7 @@ class Intake:
             is_line_by_line = feed.options.header and not feed.options.multi_line
             scans[ReadOptions() if is_line_by_line else feed.options].append(feed_no)
         return union_all(
-            read_record_texts(self.listing, self.files.where(_is_among(feed_nos)), options)
+            read_record_texts(self.listing, self._file_lookup.where(_is_among(feed_nos)), options)
             for options, feed_nos in (scans or {ReadOptions(): []}).items()
         )
 

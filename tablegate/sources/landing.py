@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.feeds import FilePattern
-from tablegate.frames import MAX_BROADCAST_ROWS, local_table
+from tablegate.frames import local_table
+from tablegate.joins import MAX_BROADCAST_ROWS
 from tablegate.sessions import private_session
 from tablegate.storage import Entry, Storage, escape_glob
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tablegate.errors import UnsupportedFormat
 from tablegate.feeds import FilePattern, ReadOptions
-from tablegate.frames import local_table, lookup_table, union_all
+from tablegate.frames import local_table, union_all
 from tablegate.functions.fields import empty_to_null, field_at
 from tablegate.functions.inference import INFERRED_TYPES, common_type, fitting_types
 from tablegate.functions.text import quote_name
 from tablegate.functions.values import typed_value
+from tablegate.joins import Lookup
 from tablegate.sessions import map_concurrently
 from tablegate.sources.landing import Landing
 from tablegate.sources.records import header_names, read_records
@@ -51,11 +52,11 @@ def read_delimited_file(
 ) -> DataFrame:
     """One delimited file under its header's names. Without ``infer_types``, every column is text."""
     listing = landing.listing([FilePattern(path)])
-    files = lookup_table(listing.files().select("file_id", header_names(options.split).alias("names")))
-    file = files.first()
+    files = Lookup.of(listing.files().select("file_id", header_names(options.split).alias("names")))
+    file = files.rows.first()
     if file is None:
         raise FileNotFoundError(path)
-    records = read_records(listing, files.select("file_id"), options)
+    records = read_records(listing, files, options)
     type_names = {}
     if infer_types:
         named_fields = records.select(F.slice("fields", 1, len(file.names)).alias("fields"))
@@ -72,7 +73,7 @@ def infer_file_types(landing: Landing, pattern: FilePattern, options: ReadOption
     listing = landing.listing([pattern])
     files = listing.files()
     names = files.select("file_id", "file_path", F.posexplode(header_names(options.split)).alias("column_no", "name"))
-    types = _infer(read_records(listing, lookup_table(files.select("file_id")), options), "file_id")
+    types = _infer(read_records(listing, Lookup.of(files.select("file_id")), options), "file_id")
     return names.join(types, ["file_id", "column_no"], "left").select(
         "file_path",
         "column_no",

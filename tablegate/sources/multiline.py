@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablegate.feeds import ReadOptions
-from tablegate.frames import lookup_table, materialize
+from tablegate.frames import materialize
+from tablegate.joins import Lookup
 
 LINES_PER_CHUNK = 1 << 18
 
-_CHUNK = ("file_id", "block_no", "chunk_no")
 _LINE = ("file_id", "block_no", "line_no", "line_text")
 
 
@@ -26,7 +26,7 @@ def join_continued_lines(lines: DataFrame, options: ReadOptions, lines_per_chunk
     A merged record takes the position of its first line. A quote that is never closed runs to the file's end.
     """
     scanned = materialize(_scan_chunks(lines, options, lines_per_chunk), "multiline")
-    placed = scanned.join(lookup_table(_chunk_starts(scanned)), list(_CHUNK)).select(
+    placed = Lookup.of(_chunk_starts(scanned)).join(scanned, "chunk").select(
         *_LINE,
         _actual("starts_open").alias("starts_open"),
         _actual("ends_open").alias("ends_open"),
@@ -52,12 +52,12 @@ def _scan_chunks(lines: DataFrame, options: ReadOptions, lines_per_chunk: int) -
     text = F.col("line_text")
     chunked = lines.withColumns(
         {
-            "chunk_no": F.expr(f"line_no DIV {lines_per_chunk}"),
+            "chunk": F.expr(f"struct(file_id, block_no, line_no DIV {lines_per_chunk} AS chunk_no)"),
             "ends_open_from_outside": options.ends_inside_quotes(text),
             "ends_open_from_inside": options.ends_inside_quotes(F.concat(F.lit(options.quote), text)),
         }
     )
-    in_order = Window.partitionBy(*_CHUNK).orderBy("line_no")
+    in_order = Window.partitionBy("chunk").orderBy("line_no")
     described = {}
     for side, begins_open in (("outside", False), ("inside", True)):
         ends_open = F.col(f"ends_open_from_{side}")
@@ -68,18 +68,18 @@ def _scan_chunks(lines: DataFrame, options: ReadOptions, lines_per_chunk: int) -
 
 def _chunk_starts(scanned: DataFrame) -> DataFrame:
     """One row per chunk: whether it really begins inside quotes, and how many records end before it."""
-    chunks = scanned.groupBy(*_CHUNK).agg(
+    chunks = scanned.groupBy("chunk").agg(
         F.max_by("ends_open_from_outside", "line_no").alias("ends_open_from_outside"),
         F.max_by("ends_open_from_inside", "line_no").alias("ends_open_from_inside"),
         F.count_if(~F.col("ends_open_from_outside")).alias("records_from_outside"),
         F.count_if(~F.col("ends_open_from_inside")).alias("records_from_inside"),
     )
-    in_order = Window.partitionBy("file_id").orderBy("block_no", "chunk_no")
+    in_order = Window.partitionBy("chunk.file_id").orderBy("chunk")
     records_before = F.coalesce(F.sum(_actual("records")).over(_before(in_order)), F.lit(0))
     return (
         _accumulate(chunks, in_order)
         .withColumn("chunk_starts_open", F.lag("ends_open_from_outside", default=False).over(in_order))
-        .select(*_CHUNK, "chunk_starts_open", records_before.alias("records_before_chunk"))
+        .select("chunk", "chunk_starts_open", records_before.alias("records_before_chunk"))
     )
 
 

@@ -8,26 +8,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.feeds import ReadOptions
-from tablegate.frames import MAX_BROADCAST_ROWS, with_costly_column
+from tablegate.frames import with_costly_column
 from tablegate.functions.fields import drop_byte_order_mark, is_record
+from tablegate.joins import Lookup
 from tablegate.sources.landing import Listing
 from tablegate.sources.multiline import join_continued_lines
 
 
-def read_records(listing: Listing, files: DataFrame, options: ReadOptions) -> DataFrame:
+def read_records(listing: Listing, files: Lookup, options: ReadOptions) -> DataFrame:
     """One row per record of ``files``: the file's columns, the record's position, ``line_text`` and ``fields``."""
     return with_costly_column(read_record_texts(listing, files, options), "fields", options.split(F.col("line_text")))
 
 
-def read_record_texts(listing: Listing, files: DataFrame, options: ReadOptions = ReadOptions()) -> DataFrame:
-    """As ``read_records``, without the fields. In both, ``files`` should come from ``lookup_table``."""
+def read_record_texts(listing: Listing, files: Lookup, options: ReadOptions = ReadOptions()) -> DataFrame:
+    """As ``read_records``, without the fields."""
     lines = lines_of(listing, files)
     if not options.header:
-        first_lines = listing.files().join(files, "file_id", "left_semi").where("header_line IS NOT NULL")
+        first_lines = listing.files().join(files.rows, "file_id", "left_semi").where("header_line IS NOT NULL")
         lines = lines.union(first_lines.select("file_id", F.lit(0), F.lit(1), _first_line()))
     if options.multi_line:
         lines = join_continued_lines(lines, options)
-    return lines.where(is_record(F.col("line_text"))).join(files, "file_id")
+    return files.join(lines.where(is_record(F.col("line_text"))), "file_id")
 
 
 def header_names(split: Callable[[Column], Column]) -> Column:
@@ -35,10 +36,11 @@ def header_names(split: Callable[[Column], Column]) -> Column:
     return F.coalesce(split(_first_line()), F.array())
 
 
-def lines_of(listing: Listing, files: DataFrame) -> DataFrame:
+def lines_of(listing: Listing, files: Lookup) -> DataFrame:
     """A scan that covers ``files``, and is narrowed to them unless they are too many to name."""
-    named = files.select("file_id").take(MAX_BROADCAST_ROWS + 1)
-    return listing.lines({row.file_id for row in named} if len(named) <= MAX_BROADCAST_ROWS else None)
+    if not files.is_small:
+        return listing.lines()
+    return listing.lines({row.file_id for row in files.rows.select("file_id").collect()})
 
 
 def _first_line() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablegate.feeds import FilePattern
-from tablegate.frames import lookup_table
+from tablegate.joins import Lookup
 from tablegate.sources.landing import ArchiveLanding, FolderLanding
 from tablegate.sources.records import lines_of
 from tablegate.storage import Storage
@@ -25,12 +25,12 @@ def restore_files(
     all start with its header.
     """
     listing = archive.listing(patterns)
-    files = lookup_table(listing.files().select("file_id", "file_path", "header_line", "line_ending"))
-    if files.where(F.col("file_path").rlike(r"(^|/)\.\.(/|$)")).take(1):
+    files = Lookup.of(listing.files().select("file_id", "file_path", "header_line", "line_ending"))
+    if files.rows.where(F.col("file_path").rlike(r"(^|/)\.\.(/|$)")).take(1):
         raise ValueError(f"An archived path leads out of {root}")
 
     # One extra row per file makes sure that a file without lines is restored too.
-    rows = lines_of(listing, files).join(files, "file_id").unionByName(files, allowMissingColumns=True)
+    rows = files.join(lines_of(listing, files), "file_id").unionByName(files.rows, allowMissingColumns=True)
     line_end = F.when(F.col("line_ending") == "CRLF", "\r").otherwise("")
     header = F.coalesce("header_line", F.lit(""))
     opens_part = F.row_number().over(Window.partitionBy("file_id", "part").orderBy("line_no")) == 1
@@ -46,6 +46,6 @@ def restore_files(
         .text(unplaced)
     )
     storage = Storage(archive.spark)
-    for file_id, file_path in files.select("file_id", "file_path").collect():
+    for file_id, file_path in files.rows.select("file_id", "file_path").collect():
         storage.move(f"{unplaced}/file_id={file_id}", f"{root}/{file_path}/{file_id}")
     return FolderLanding(archive.spark, root)

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.feeds import Feed
-from tablegate.frames import lookup_table
 from tablegate.functions.fields import field_at
 from tablegate.functions.values import typed_value
+from tablegate.joins import Lookup
 from tablegate.operators.inspection import inspect_records
 from tablegate.sources.intake import Intake
 from tablegate.sources.landing import Landing
@@ -51,8 +51,8 @@ def scan_text(landing: Landing, feed: Feed, lineage: Sequence[str | Column] = ()
     return Intake.open(landing, [feed], check_headers=False).records().select(*lineage, *columns)
 
 
-def scan_by_header(landing: Landing, feed: Feed) -> DataFrame:
-    """A feed whose layout drifts from file to file: ``file_path``, and the sheet's columns as text.
+def scan_by_header(landing: Landing, feed: Feed, lineage: Sequence[str | Column] = ()) -> DataFrame:
+    """As ``scan_text``, for a feed whose layout drifts from file to file.
 
     Each file's own header says where a column stands. One that it lacks is null, and columns that
     the sheet doesn't know are dropped. Positions are worked out once per file, not per record.
@@ -64,4 +64,4 @@ def scan_by_header(landing: Landing, feed: Feed) -> DataFrame:
         "transform(expected_names, name -> CAST(array_position(found_names, name) - 1 AS int)) AS positions",
     )
     columns = [field_at(f"positions[{column.position}]").alias(column.name) for column in feed.sheet.columns]
-    return read_records(intake.listing, lookup_table(files), feed.options).select("file_path", *columns)
+    return read_records(intake.listing, Lookup.of(files), feed.options).select(*lineage, *columns)

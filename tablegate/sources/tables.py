@@ -150,7 +150,7 @@ class Catalog:
         return union_all(summaries)
 
     def _qualified(self, name: str) -> str:
-        return f"{quote_name(self.database)}.{quote_name(name)}"
+        return f"{quote_name(self.database)}.{quote_name(name.lower())}"
 
 
 @contextmanager

@@ -4,12 +4,11 @@ from dataclasses import replace
 
 import pytest
 
-from tablegate import frames
+from tablegate import joins
 from tablegate.operators import checks, deliveries, samples
 from tablegate.operators.inspection import inspect_records
 from tablegate.operators.profiling import profile_feed_columns
 from tablegate.sheets import TYPED_FAMILIES, Family
-from tablegate.sources import records
 from tablegate.sources.intake import Intake
 from tests.brute_force import read_fields, read_value
 from tests.builders import ODD_VALUES, SALE_HEADER, archive_landing, feed, in_any_order, rows_of
@@ -130,8 +129,7 @@ def test_a_file_of_two_feeds_is_read_by_the_rules_of_each(land):
 
 def test_a_file_list_too_large_to_broadcast_gives_the_same_result(spark, monkeypatch, intake):
     expected = rows_of(checks.score_files(intake.only([feed(), ROOMS])))
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 1)
-    monkeypatch.setattr(records, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
     landing = archive_landing(spark, {**FILES, "stray.csv": ["h", "1"]})
     assert rows_of(checks.score_files(Intake.open(landing, [feed(), ROOMS]))) == expected
 

@@ -112,7 +112,7 @@ def test_each_file_binds_by_its_own_header(land):
             "sales_4.csv": [],
         }
     )
-    assert rows_of(scan_by_header(landing, feed(columns=PAIR))) == in_any_order(
+    assert rows_of(scan_by_header(landing, feed(columns=PAIR), ["file_path"])) == in_any_order(
         ("/in/sales_1.csv", "1", "2"),
         ("/in/sales_1.csv", "3", None),
         ("/in/sales_2.csv", "5", "4"),

@@ -8,12 +8,14 @@ from pathlib import Path
 
 import pyarrow.parquet
 import pytest
+from pyspark import TaskContext
 
 from tablegate.errors import JobFailed, LoadInterrupted, UnreadableFeed
 from tablegate.frames import local_table
 from tablegate.jobs.gate import PASSED_MESSAGE, Gate, flatten_audit
 from tablegate.jobs.load import BAD_VALUES_REPORT, Loader, load_batches, load_named_jobs
 from tablegate.jobs.salvage import load_with_quarantine, merge_feed
+from tablegate.sources.landing import ArchiveLanding
 from tests.builders import SALE_HEADER, archive_landing, feed, file_control, folder_landing, rows_of, write_lines
 
 GOOD = "1|2.50|2020-01-02|longer than declared"
@@ -107,6 +109,21 @@ def test_a_file_that_throws_fails_only_its_own_feed(spark, tmp_path, warehouse):
     assert sound.passed and rows_of(warehouse.read("SALES")) == [GOOD_ROW]
 
 
+def test_tasks_that_die_midway_neither_lose_nor_double_records(spark, warehouse):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    archive = archive_landing(spark, {"sales.csv": [SALE_HEADER, *[GOOD] * 6], "dirty.csv": [SALE_HEADER, "a", "b"]})
+    lines = archive.lines().coalesce(2)
+    flaky = ArchiveLanding(archive.files(), lines.mapInArrow(die_once, lines.schema))
+    verdicts = Loader(flaky, warehouse).load([feed(), feed("dirty")]).verdicts
+    assert [(verdict.passed, verdict.records) for verdict in verdicts] == [(True, 6), (False, 2)]
+    assert rows_of(warehouse.read("SALES")) == [GOOD_ROW] * 6
+    assert rows_of(warehouse.rejects().select("malformed_total", "raw_line")) == [(2, "a"), (2, "b")]
+
+
 def test_a_file_that_grows_after_its_check_is_not_published(spark, tmp_path, warehouse):
     def deliver_more() -> bool:
         write_lines(tmp_path / "in/sales.csv", [SALE_HEADER, GOOD, "unchecked"])

@@ -6,14 +6,14 @@ from decimal import Decimal
 
 import pytest
 
-from tablegate import frames
+from tablegate import joins
 from tablegate.frames import local_table
+from tablegate.joins import repeat_rows, salted_join
 from tablegate.operators import ledger, reconcile, relational
 from tablegate.operators.customers import group_customers
 from tablegate.operators.graph import connected_components, shortest_distances
 from tablegate.operators.matching import learn_columns, suggest_columns
 from tablegate.operators.profiling import count_non_numeric, estimate_cardinalities
-from tablegate.operators.skew import repeat_rows, salted_join
 from tests.builders import in_any_order, rows_of
 
 KEYED = "`the key.` int, value string"
@@ -168,7 +168,7 @@ def test_quantiles_of_an_account_larger_than_its_sketch(spark):
 
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
 def test_rates_resist_outliers(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     reported = [-2000, -2000, -204, -202, -200, -198, -196, -99, 200]
     rows = [*((n, "A", str(value), "100") for n, value in enumerate(reported)), (9, "A", "0", "1"), (10, "A", "1", "0")]
     entries = local_table(spark, [*rows, (11, "few", "1", "1"), (12, None, "1", "1")], ENTRY)

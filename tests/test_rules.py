@@ -56,7 +56,8 @@ def test_single_queries(spark, tables):
 def test_scripts(spark, tables):
     expected = {
         "CREATE TEMP VIEW v AS SELECT * FROM STAFF; SELECT count(*) CNT FROM v;": ("Failed", 3, 1),
-        "-- a; b\r\nCREATE TEMP VIEW v AS SELECT ';' s;\r\nWITH w AS (TABLE v) SELECT length(s) CNT FROM w": ("Failed", 1, 1),
+        "-- a; b\r\nCREATE TEMP VIEW v AS SELECT ';' s;\r\n"
+        "WITH w AS (TABLE v) SELECT length(s) CNT FROM w": ("Failed", 1, 1),
         "CREATE TEMP VIEW v AS SELECT 0 CNT; SELECT 5 CNT; SELECT * FROM v; DROP VIEW v; -- done": ("Successful", 0, 1),
         "CREATE OR REPLACE TEMP VIEW STAFF AS SELECT 7 CNT; SELECT * FROM STAFF": ("Failed", 7, 1),
         "SELECT count(*) CNT FROM v": "broken",

@@ -44,7 +44,8 @@ def test_a_sheet_needs_columns_with_different_names():
     assert not Sheet.declare("s", [("Id", "int"), ("ID", "int")]).usable
 
 
-def test_an_existing_table_supplies_only_the_unknown_types():
+def test_an_existing_table_supplies_only_the_types_that_are_left_out():
     table = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.DateType())])
     sheet = Sheet.declare("s", [("A", "int"), ("B", None)]).completed_from(table)
     assert sheet.schema.simpleString() == "struct<A:int,B:date>"
+    assert not Sheet.declare("s", [("A", "point")]).completed_from(table).usable
