@@ -48,9 +48,12 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input of few partitions over the cluster before costly per-row work."""
+    """Spread a modest input over the cluster before costly per-row work. A large one is left as it is.
+
+    A scan with about one split per core may still have all its rows in a single row group.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < 2 * cores else rows
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -27,7 +27,7 @@ NOT_PUBLISHED = -1
 
 AUDIT_SCHEMA = (
     "batch_name string, job_name string, path string, dq_id string, count_records bigint, message array<string>,"
-    " status string"
+    " status string, records_checked bigint"
 )
 
 
@@ -104,7 +104,7 @@ def readability_problems(intake: Intake) -> dict[str, tuple[str, ...]]:
 
 
 def audit_table(spark: SparkSession, verdicts: Iterable[Verdict]) -> DataFrame:
-    """One row per feed: its record count if it passed, otherwise -1 and what is wrong with it."""
+    """One row per feed: the records published, or -1 and what is wrong with it, and the records checked."""
     rows = [
         (
             verdict.feed.batch_name,
@@ -114,6 +114,7 @@ def audit_table(spark: SparkSession, verdicts: Iterable[Verdict]) -> DataFrame:
             verdict.audited_records,
             list(verdict.problems) or [PASSED_MESSAGE],
             verdict.status,
+            verdict.records,
         )
         for verdict in verdicts
     ]

@@ -36,11 +36,16 @@ class Lookup:
     def where(self, condition: Column) -> Lookup:
         return replace(self, rows=self.rows.where(condition))
 
-    def join(self, table: DataFrame, key: str) -> DataFrame:
-        """The inner join of ``table`` with the lookup: by broadcast if that is small, and otherwise salted."""
+    def join(self, table: DataFrame, key: str, *, even_keys: bool = False) -> DataFrame:
+        """The inner join of ``table`` with the lookup: by broadcast if that is small, and otherwise by shuffle.
+
+        The shuffle is salted, unless the caller knows that no key is hot or ``table`` is a stream.
+        """
         if self.is_small:
             return table.join(F.broadcast(self.rows), key)
-        return salted_join(table, self.rows, key, "inner", hot=[] if table.isStreaming else None)
+        if even_keys or table.isStreaming:
+            return table.join(self.rows, key)
+        return salted_join(table, self.rows, key, "inner")
 
 
 def hot_keys(rows: DataFrame, key: Column) -> list:

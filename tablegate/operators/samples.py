@@ -75,12 +75,12 @@ def estimate_defect_rates(intake: Intake, fraction: float, seed: int = 0) -> Dat
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
     """The first ``size`` rows of each group, with their ``sample_no`` from 1 and the group's ``total_count``.
 
-    One group may hold most rows, so it is counted and cut down in shards first. Only the few
-    survivors of each shard meet in one task.
+    One group may hold most rows, so it is first counted and cut down in shards, which follow the
+    input's partitions. Only the few survivors of each shard meet in one task.
     """
     shard = Window.partitionBy(*group, "shard")
     survivors = (
-        rows.withColumn("shard", F.pmod(F.xxhash64(*order), F.lit(_SHARDS)))
+        rows.withColumn("shard", F.spark_partition_id() % _SHARDS)
         .withColumns({"place": F.row_number().over(shard.orderBy(*order)), "shard_rows": F.count("*").over(shard)})
         .where(F.col("place") <= size)
     )

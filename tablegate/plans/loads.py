@@ -42,7 +42,7 @@ log = logging.getLogger(__name__)
 def batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every enabled feed, publish those that pass, write rejects for the others, and return the audit."""
     data = Dataset(spark, data_dir)
-    return load_batches(data.control, Loader(data.landing, data.new_warehouse())).audit()
+    return load_batches(data.control, Loader(data.landing, data.new_warehouse())).audit().drop("records_checked")
 
 
 def selected_batches_load(spark: SparkSession, data_dir: str, batch_names: str = SELECTED_BATCHES) -> DataFrame:

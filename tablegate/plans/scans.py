@@ -14,7 +14,7 @@ from tablegate.functions.text import base_name
 from tablegate.functions.values import typed_value
 from tablegate.operators.relational import left_join_keys
 from tablegate.plans.dataset import CUSTOMER, PERSON, Dataset, column_names
-from tablegate.sources.json_records import explode_json_records
+from tablegate.sources.json_records import explode_json_records, unreadable_json
 from tablegate.sources.landing import FolderLanding
 from tablegate.sources.loose_files import infer_file_types, measure_files, register_file_views
 from tablegate.sources.restore import restore_files
@@ -113,6 +113,11 @@ def json_records_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_json_records(exports, "json_text", "name string, age double")
 
 
+def unreadable_json_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON exports that are empty, malformed or no array, and so would drop out of a scan unnoticed."""
+    return unreadable_json(Dataset(spark, data_dir).table("json_exports"), "json_text")
+
+
 def _as_files(data: Dataset, feed: Feed) -> FolderLanding:
     """The feed's archived deliveries, restored as the delimited files that they were."""
     return restore_files(data.landing, [feed.pattern], scratch_folder(data.spark, "restored"))

@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablegate.frames import with_costly_column
+from tablegate.frames import use_all_cores, with_costly_column
 from tablegate.functions.text import named
 from tablegate.functions.values import typed_value
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _MARK = "~"
+_IS_WHOLE_ARRAY = "size(_parsed) = 2 AND get(_parsed, 1) <=> array('end')"
 
 
 def read_json_files(spark: SparkSession, glob: str) -> DataFrame:
@@ -35,8 +36,8 @@ def explode_json_records(documents: DataFrame, text_column: str, schema: str) ->
     fields = T.StructType.fromDDL(schema)
     kept = [named(name) for name in documents.columns if name != text_column]
     objects = (
-        with_costly_column(documents, "_parsed", _parse_to_end(named(text_column)))
-        .where("size(_parsed) = 2 AND get(_parsed, 1) = array('end')")
+        _parse(documents, text_column)
+        .where(_IS_WHOLE_ARRAY)
         .select(*kept, F.posexplode(F.get("_parsed", 0)).alias("record_no", "_element"))
         .where(F.col("_element").startswith("{"))
     )
@@ -46,14 +47,25 @@ def explode_json_records(documents: DataFrame, text_column: str, schema: str) ->
     return records.select(*kept, "record_no", *values)
 
 
-def _parse_to_end(text: Column) -> Column:
-    """The texts of an array's elements, followed by ``["end"]`` if nothing else follows the array.
+def unreadable_json(documents: DataFrame, text_column: str) -> DataFrame:
+    """The documents that can give no records, with the ``problem`` in place of their text."""
+    text = F.coalesce(named(text_column), F.lit(""))
+    problem = (
+        F.when(text.rlike(r"^\s*+\["), "malformed array").when(text.rlike(r"\S"), "not an array").otherwise("empty")
+    )
+    unreadable = _parse(documents, text_column).where(f"NOT ({_IS_WHOLE_ARRAY})")
+    return unreadable.withColumn("problem", problem).drop(text_column, "_parsed")
+
+
+def _parse(documents: DataFrame, text_column: str) -> DataFrame:
+    """Add ``_parsed``: the texts of an array's elements, followed by ``["end"]`` if nothing else follows the array.
 
     Spark stops after a document's first value and overlooks the rest. Here it has to read on to
     reach that last string, which is the only unmarked one and so can't stem from the document.
     """
-    marked = F.regexp_replace(text, _JSON_STRING, f'"{_MARK}$1"')
-    return F.from_json(F.concat(F.lit("["), marked, F.lit(',["end"]]')), "array<array<string>>", _STRICT)
+    marked = F.regexp_replace(named(text_column), _JSON_STRING, f'"{_MARK}$1"')
+    parsed = F.from_json(F.concat(F.lit("["), marked, F.lit(',["end"]]')), "array<array<string>>", _STRICT)
+    return with_costly_column(use_all_cores(documents), "_parsed", parsed)
 
 
 def _value(text: Column, data_type: T.DataType) -> Column:

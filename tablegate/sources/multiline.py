@@ -26,7 +26,8 @@ def join_continued_lines(lines: DataFrame, options: ReadOptions, lines_per_chunk
     A merged record takes the position of its first line. A quote that is never closed runs to the file's end.
     """
     scanned = materialize(_scan_chunks(lines, options, lines_per_chunk), "multiline")
-    placed = Lookup.of(_chunk_starts(scanned)).join(scanned, "chunk").select(
+    starts = Lookup.of(_chunk_starts(scanned))
+    placed = starts.join(scanned, "chunk", even_keys=True).select(
         *_LINE,
         _actual("starts_open").alias("starts_open"),
         _actual("ends_open").alias("ends_open"),

@@ -7,7 +7,7 @@ import pytest
 
 from tablegate.frames import local_table
 from tablegate.sources.excel import CellRange, WorkbookScan
-from tablegate.sources.json_records import explode_json_records, read_json_files
+from tablegate.sources.json_records import explode_json_records, read_json_files, unreadable_json
 from tests.builders import Serial, rows_of, workbook, workbook_from_xml
 
 
@@ -115,6 +115,9 @@ def test_only_whole_valid_arrays_give_records(spark):
     ]
     texts += ["[{'name': 'a'}]", '[{"age": NaN}]', '[{"age": 01}]', '[{"name": "a\nb"}]', json.dumps(f"[{one}]")]
     assert json_rows(spark, *texts) == []
+    problems = dict(unreadable_json(local_table(spark, enumerate(texts), "id int, text string"), "text").collect())
+    expected = ["empty", "empty", None, "not an array", *["malformed array"] * 10, "not an array"]
+    assert [problems.get(n) for n in range(len(texts))] == expected
 
 
 def test_a_bad_json_value_affects_no_other(spark):

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tablegate import joins
 from tablegate.errors import UnsupportedFormat, UnusableSheet
 from tablegate.feeds import FilePattern, ReadOptions
 from tablegate.sources.intake import Intake
@@ -133,6 +134,12 @@ def test_blank_lines_inside_quotes_are_text(land):
     assert rows_of(scan_text(landing, feed(columns=PAIR, multi_line=True))) == [("1", "a\n\n  \nb")]
 
 
+def test_multi_line_files_with_too_many_chunks_to_broadcast(land, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    landing = land({"sales.csv": ["A|B", '1|"a', 'b"', "2|c"]})
+    assert rows_of(scan_text(landing, feed(columns=PAIR, multi_line=True))) == [("1", "a\nb"), ("2", "c")]
+
+
 def test_a_line_of_tabs_is_a_record(land):
     landing = land({"sales.csv": ["A\tB", "\t", "1\t2"]})
     assert rows_of(scan_text(landing, feed(columns=PAIR, delimiter="\t"))) == [("1", "2"), (None, None)]

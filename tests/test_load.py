@@ -27,7 +27,7 @@ def test_a_clean_feed_is_published_as_typed_snappy_parquet(land, warehouse):
     report = Loader(landing, warehouse).load([feed()])
     report.raise_on_failure()
     assert rows_of(report.audit()) == [
-        ("DAILY", "SALES", "/in/sales*.csv", "DQ000001", 2, [PASSED_MESSAGE], "Successful"),
+        ("DAILY", "SALES", "/in/sales*.csv", "DQ000001", 2, [PASSED_MESSAGE], "Successful", 2),
     ]
     assert warehouse.read("SALES").schema == feed().sheet.schema
     assert rows_of(warehouse.read("SALES")) == [GOOD_ROW, GOOD_ROW]
