@@ -6,28 +6,21 @@ Both kinds present the same two tables, so every check and load runs on either.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import UTC, datetime
-from functools import cached_property
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.feeds import FilePattern
 from tablegate.frames import local_table
-from tablegate.joins import MAX_BROADCAST_ROWS
-from tablegate.sessions import private_session
+from tablegate.joins import MAX_BROADCAST_ROWS, Lookup
+from tablegate.sources.text_files import OFFSET_BITS, first_lines, later_lines
 from tablegate.storage import Entry, Storage, escape_glob
 
 ARCHIVED_FILE = "file_id bigint, file_path string, header_line string, line_ending string, arrived_at timestamp_ntz"
 ARCHIVED_LINE = "file_id bigint, line_no bigint, line_text string"
 
-# A split of a file is numbered by its byte offset, with the number of its part in the bits above.
-_OFFSET_BITS = 42
-# ``monotonically_increasing_id`` counts the rows of a task in this many low bits.
-_ROW_BITS = 33
-
 
 class Listing(ABC):
     """The files that had landed at one moment. Later arrivals cannot slip in between a check and a load."""
@@ -122,68 +115,22 @@ class _FolderListing(Listing):
         return files.join(self._headers(), "file_id", "left") if headers else files
 
     def lines(self, file_ids: Collection[int] | None = None) -> DataFrame:
-        file_ids = self._parts if file_ids is None else file_ids
-        after_header = self._scan(self._splitting_session, file_ids).where("split_start > 0 OR line_no > 1")
-        block_no = f"shiftleft(part_no, {_OFFSET_BITS}) + split_start AS block_no"
-        # With the part table on the left, the result belongs to the caller's session.
-        lines = self._part_table(file_ids).join(after_header, "uri")
+        block_no = f"shiftleft(part_no, {OFFSET_BITS}) + split_start AS block_no"
+        lines = self._read(later_lines, self._parts if file_ids is None else file_ids)
         return lines.selectExpr("file_id", block_no, "line_no", "line_text")
 
-    @cached_property
-    def _splitting_session(self) -> SparkSession:
-        return _one_split_per_task(self._spark, self._spark.conf.get("spark.sql.files.maxPartitionBytes"))
-
     def _headers(self) -> DataFrame:
-        """The first line of each file, or null if its parts disagree about it.
-
-        Each task opens one file and stops after one line, so the cost follows the number of files
-        rather than their size. The DataFrame API has no limit per partition, hence the RDD.
-        """
-        whole_files = self._scan(_one_split_per_task(self._spark, str(2**_OFFSET_BITS)), self._parts)
-        openings = whole_files.where("split_start = 0").select("uri", "line_text")
-        first_lines = openings.rdd.mapPartitions(lambda rows: islice(rows, 1))
-        return (
-            self._spark.createDataFrame(first_lines, openings.schema)
-            .join(self._part_table(self._parts), "uri")
-            .groupBy("file_id")
-            .agg(F.expr("CASE WHEN min(line_text) = max(line_text) THEN min(line_text) END AS header_line"))
-        )
-
-    def _scan(self, session: SparkSession, file_ids: Collection[int]) -> DataFrame:
-        """Every line, numbered from 1 within its split.
-
-        The CSV reader could skip headers by itself, but it also drops blank lines inside quoted fields.
-        """
-        is_utf8 = self._encoding.upper() == "UTF-8"
-        text = F.col("value") if is_utf8 else F.decode(F.col("value").cast("binary"), self._encoding)
-        paths = [escape_glob(part.path) for file_id in file_ids for part in self._parts[file_id]]
-        return session.read.text(paths).select(
-            F.expr("_metadata.file_path AS uri"),
-            F.expr("_metadata.file_block_start AS split_start"),
-            F.expr(f"(monotonically_increasing_id() & {2**_ROW_BITS - 1}) + 1 AS line_no"),
-            text.alias("line_text"),
-        )
-
-    def _part_table(self, file_ids: Collection[int]) -> DataFrame:
-        rows = [
-            (self._storage.uri(part.path), file_id, part_no)
-            for file_id in file_ids
-            for part_no, part in enumerate(self._parts[file_id])
-        ]
-        table = local_table(self._spark, rows, "uri string, file_id bigint, part_no bigint")
-        return F.broadcast(table) if len(rows) <= MAX_BROADCAST_ROWS else table
-
-
-def _one_split_per_task(spark: SparkSession, split_size: str) -> SparkSession:
-    """A session whose scans never pack several files into a task, so that a task's first row is its split's first."""
-    return private_session(
-        spark,
-        {
-            "spark.sql.files.maxPartitionBytes": split_size,
-            "spark.sql.files.openCostInBytes": split_size,
-            "spark.sql.files.maxPartitionNum": str(2**31 - 1),
-        },
-    )
+        """The first line of each file, or null if its parts disagree about it."""
+        agreed = F.expr("CASE WHEN min(line_text) = max(line_text) THEN min(line_text) END AS header_line")
+        return self._read(first_lines, self._parts).groupBy("file_id").agg(agreed)
+
+    def _read(self, scan: Callable[..., DataFrame], file_ids: Collection[int]) -> DataFrame:
+        """Scan the parts of some files, and tell for each line which file and part it is from."""
+        parts = [(part, file_id, part_no) for file_id in file_ids for part_no, part in enumerate(self._parts[file_id])]
+        numbers = [(self._storage.uri(part.path), file_id, part_no) for part, file_id, part_no in parts]
+        numbering = local_table(self._spark, numbers, "uri string, file_id bigint, part_no bigint")
+        lines = scan(self._spark, [part for part, _, _ in parts], self._encoding)
+        return Lookup(numbering, is_small=len(parts) <= MAX_BROADCAST_ROWS).join(lines, "uri")
 
 
 def _arrival(entry: Entry) -> datetime:

@@ -53,6 +53,7 @@ class Entry:
 
     path: str
     is_folder: bool
+    size: int
     modified_millis: int
 
     @property
@@ -80,7 +81,7 @@ class Storage:
         """Whatever matches a Hadoop glob, in name order."""
         file_system, target = self._resolve(pattern)
         entries = [
-            Entry(status.getPath().toString(), status.isDirectory(), status.getModificationTime())
+            Entry(status.getPath().toString(), status.isDirectory(), status.getLen(), status.getModificationTime())
             for status in file_system.globStatus(target) or ()
         ]
         return sorted(entries, key=lambda entry: entry.path)

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tablegate import joins
 from tablegate.errors import UnsupportedFormat, UnusableSheet
 from tablegate.feeds import FilePattern, ReadOptions
+from tablegate.sources import text_files
 from tablegate.sources.intake import Intake
 from tablegate.sources.landing import FolderLanding
 from tablegate.sources.loose_files import infer_file_types, measure_files, open_file, register_file_views, unique_names
@@ -181,6 +182,22 @@ def test_many_small_files_in_one_task_each_lose_their_header(spark, configure, t
     assert rows_of(scan_text(landing, feed(columns=PAIR))) == in_any_order(*((str(n), "x") for n in range(20)))
 
 
+def test_large_and_small_files_are_read_alike(spark, configure, monkeypatch, tmp_path):
+    monkeypatch.setattr(text_files, "SMALL_FILE_BYTES", 100)
+    configure("spark.sql.files.maxPartitionBytes", "150")
+    files = {
+        "sales_1.csv": ["A|B", *["1|2"] * 200],
+        "sales_2.csv": ["B|A", *["A|B"] * 100],
+        "sales_3.csv": ["A|B", "3|4"],
+    }
+    intake = Intake.open(folder_landing(spark, tmp_path, files), [feed(columns=PAIR)])
+    assert rows_of(intake.record_texts().groupBy("file_path", "header_ok").count()) == [
+        ("/in/sales_1.csv", True, 200),
+        ("/in/sales_2.csv", False, 100),
+        ("/in/sales_3.csv", True, 1),
+    ]
+
+
 def test_compressed_files_and_other_encodings(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/sales.csv.gz").write_bytes(gzip.compress("Café|B\nné|1\n".encode("latin-1")))
