@@ -21,6 +21,7 @@ from tablegate.operators.dependencies import needed_tables
 from tablegate.sessions import DEFAULT_CONCURRENCY, map_concurrently, private_session
 from tablegate.sources.control import Control, Rule, batch_selection
 from tablegate.sources.tables import StoredTable
+from tablegate.storage import Storage
 
 _REPORT_SCHEMA = (
     "batch_name string, dqc_id string, scripts string, start_time timestamp, end_time timestamp,"
@@ -95,10 +96,12 @@ def check_batches(
 ) -> RuleReport:
     """Run the enabled rules of one batch, of several or of all, except the batches in ``skip``.
 
-    A batch that needs a table which is not among ``tables`` is aborted, and runs no rule.
+    A batch is aborted, and runs no rule, if a table that it needs is not among ``tables`` or has no files.
     """
     selection, skipped = batch_selection(batch_names), set(skip)
-    absent = needed_tables(control.manifest, control.rule_rows, tables).where("NOT is_present")
+    storage = Storage(control.spark)
+    present = [name for name, table in tables.items() if storage.exists(table.location)]
+    absent = needed_tables(control.manifest, control.rule_rows, present).where("NOT is_present")
     aborted = defaultdict(list)
     for batch_name, table_name in sorted(absent.select("batch_name", "table_name").collect()):
         if batch_name not in skipped and (selection is None or batch_name in selection):
@@ -120,13 +123,14 @@ def run_rules(
     Each script has a session of its own, so its views are private. Single queries can't define
     any and share one. The caller's session is left as it was.
     """
-    tables = _with_schemas(spark, tables)
+    tables = _with_schemas(spark, _mentioned(tables, rules))
     shared = _session_with(spark, tables)
 
     def run(rule: Rule) -> RuleOutcome:
         start_time = datetime.now(UTC)
         try:
-            rows, total, zeros = _execute(_session_with(spark, tables) if rule.is_script else shared, rule)
+            session = _session_with(spark, _mentioned(tables, [rule])) if rule.is_script else shared
+            rows, total, zeros = _execute(session, rule)
         except Exception as error:
             log.warning("Rule %s is broken: %s", rule.dqc_id, describe_error(error))
             return RuleOutcome(rule, start_time, datetime.now(UTC), error=describe_error(error))
@@ -157,6 +161,12 @@ def _execute(session: SparkSession, rule: Rule) -> tuple[int, int | None, int]:
     return tuple(counts)
 
 
+def _mentioned(tables: Mapping[str, StoredTable], rules: Iterable[Rule]) -> dict[str, StoredTable]:
+    """Opening a table lists all its files, so leave out those whose name occurs nowhere in the rules."""
+    text = "\n".join(rule.sql or "" for rule in rules).lower().replace("``", "`")
+    return {name: table for name, table in tables.items() if name.lower() in text}
+
+
 def _with_schemas(spark: SparkSession, tables: Mapping[str, StoredTable]) -> dict[str, StoredTable]:
     """Read each table's schema once for all sessions. An unreadable table breaks only the rules that name it."""
 

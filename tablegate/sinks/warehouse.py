@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection, Iterable, Mapping
 from datetime import UTC, datetime
+from functools import partial
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,7 +72,7 @@ class Warehouse:
 
     def stage(self, name: str, rows: DataFrame, max_files: int | None = None) -> StoredTable:
         """Write the next version of a table where no reader looks. ``rows`` may be derived from the current one."""
-        return write_parquet(rows, f"{self._path('staging', name)}-{uuid.uuid4().hex}", max_files)
+        return write_parquet(rows, f"{self._path('staging', name)}-{_new_version()}", max_files)
 
     def commit(self, name: str, staged: StoredTable, run_id: str | None = None) -> StoredTable:
         """Put a staged version in the table's place, noting the run that made it."""
@@ -93,9 +94,10 @@ class Warehouse:
 
     def clear_rejects(self, job_names: Collection[str]) -> None:
         """Overwrite the rejects that earlier runs left for these feeds with a file that has only its header."""
-        for folder in self._storage.children(self._rejects_folder):
-            if unquote(folder.name.removeprefix("job_name=")) in job_names:
-                write_delimited(local_table(self.spark, [], REJECT_SCHEMA).drop("job_name"), folder.path)
+        folders = self._storage.children(self._rejects_folder)
+        if stale := [folder.path for folder in folders if unquote(folder.name.removeprefix("job_name=")) in job_names]:
+            no_rejects = local_table(self.spark, [], REJECT_SCHEMA).drop("job_name")
+            map_concurrently(self.spark, partial(write_delimited, no_rejects), stale)
 
     def write_rejects(self, rejects: DataFrame) -> None:
         """Overwrite the reject file of each feed in a sample. Other feeds keep theirs."""
@@ -113,17 +115,16 @@ class Warehouse:
         return self.spark.read.options(**delimited_options(), multiLine=True).csv(folders, REJECT_SCHEMA)
 
     def append_report(self, name: str, report: DataFrame, run_id: str) -> None:
-        """Keep a run's report with those of earlier runs."""
+        """Keep a report with those of other runs. Each has its own folder, so batches can run side by side."""
         stamped = report.withColumns({"run_id": F.lit(run_id), "reported_at": F.current_timestamp()})
-        stamped.coalesce(1).write.mode("append").parquet(self._path("reports", name))
+        stamped.coalesce(1).write.parquet(f"{self._path('reports', name)}/{_new_version()}")
 
     def reports(self, name: str) -> DataFrame:
-        return StoredTable(self._path("reports", name)).read(self.spark)
+        return StoredTable(self._path("reports", name), options={"recursiveFileLookup": "true"}).read(self.spark)
 
     def _swap(self, area: str, name: str, staged: StoredTable) -> StoredTable:
         target = self._path(area, name)
-        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
-        replaced = f"{self._path(f'replaced/{area}', name)}/{version}" if self._storage.exists(target) else None
+        replaced = f"{self._path(f'replaced/{area}', name)}/{_new_version()}" if self._storage.exists(target) else None
         if replaced:
             self._storage.move(target, replaced)
         try:
@@ -146,5 +147,9 @@ def _folder_name(name: str) -> str:
     return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded[0] in "._" else encoded
 
 
+def _new_version() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+
+
 def _run_marker(run_id: str) -> str:
     return f"_RUN_{quote(run_id, safe='')}"

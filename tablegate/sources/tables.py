@@ -117,6 +117,8 @@ class Catalog:
         return self.table(name)
 
     def table(self, name: str) -> DataFrame:
+        """The table's current rows, even if a load has replaced its files since it was last read."""
+        self.spark.catalog.refreshTable(self._qualified(name))
         return self.spark.table(self._qualified(name))
 
     def names(self) -> list[str]:

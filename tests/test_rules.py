@@ -104,11 +104,11 @@ def test_a_batch_that_lacks_a_table_is_aborted(spark, tmp_path, tables):
             f"READY|R3|{tmp_path}/absent.sql|1||1",
             "READY|R4|SELECT 0 CNT|0|ABSENT|0",
             "UNLOADED|R5|SELECT 0 CNT|1||0",
-            "LISTING|R6|SELECT 0 CNT|1|[STAFF,Absent]|",
+            "LISTING|R6|SELECT 0 CNT|1|[STAFF,Absent,LOST]|",
         ],
     )
     report = check_batches(control, tables)
-    assert report.aborted == {"LISTING": ["absent"], "UNLOADED": ["other"]}
+    assert report.aborted == {"LISTING": ["absent", "lost"], "UNLOADED": ["other"]}
     assert rows_of(report.table().select("dqc_id", "result", "status", "error")) == [
         ("R1", 0, "Successful", None),
         ("R2", 3, "Failed", None),

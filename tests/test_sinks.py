@@ -67,6 +67,13 @@ def test_a_name_keeps_its_first_location_until_it_is_replaced(spark, tmp_path):
     assert (first.read(spark).count(), second.read(spark).count()) == (3, 2)
 
 
+def test_a_registered_table_follows_its_reloads(spark, warehouse):
+    with temporary_catalog(spark) as catalog:
+        for size in (3, 5):
+            catalog.register("T", warehouse.publish("T", spark.range(size)))
+            assert catalog.table("T").count() == size
+
+
 def test_a_managed_table_is_never_replaced(spark, tmp_path):
     with temporary_catalog(spark) as catalog:
         spark.range(1).write.saveAsTable(f"{catalog.database}.managed")
