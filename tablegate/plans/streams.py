@@ -1,7 +1,7 @@
 """The streaming jobs, backfilled from the dataset's tables.
 
-The rows arrive in several increments. The job stops after each and resumes from its saved
-progress, and the result is read back from the tables that it maintains.
+The rows arrive in several increments, and the result is read back from the tables that the job
+maintains. The jobs that append stop after the first increment and resume from their saved progress.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from tablegate.sources.landing import ArchiveLanding
 from tablegate.storage import scratch_folder
 from tablegate.streaming.feeds import route_records, running_defect_counts
 from tablegate.streaming.ledger import daily_quality, first_arrivals
-from tablegate.streaming.replay import Replay
+from tablegate.streaming.replay import Replay, StartQueries
 from tablegate.streaming.sinks import StreamTarget
 from tablegate.streaming.state import large_state_session, small_state_session
 
@@ -27,7 +27,7 @@ def stream_quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = data.feed_like("ACCOUNT_HOLDERS", CUSTOMER)
     accepted, refused = route_records(Intake.open(landing, [feed]), feed)
     table, quarantine = _new_target(spark, "account_holders"), _new_target(spark, "quarantine")
-    replay.run(lambda: [table.append(accepted), quarantine.append(refused)])
+    _run_with_restart(replay, lambda: [table.append(accepted), quarantine.append(refused)])
 
     published = table.read(spark, accepted.schema).select("*", F.lit("published"), F.lit(None))
     set_aside = quarantine.read(spark, refused.schema).select(
@@ -64,7 +64,7 @@ def stream_distinct_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(Dataset(large_state_session(spark), data_dir).table("ledger_entries"), ["entry_id"])
     new_entries = first_arrivals(replay.stream)
     target = _new_target(spark, "ledger_entries")
-    replay.run(lambda: [target.append_updates(new_entries)])
+    _run_with_restart(replay, lambda: [target.append_updates(new_entries)])
     return target.read(spark, new_entries.schema)
 
 
@@ -73,5 +73,10 @@ def _replay_lines(data: Dataset) -> tuple[Replay, ArchiveLanding]:
     return replay, ArchiveLanding(data.table("feed_files"), replay.stream)
 
 
+def _run_with_restart(replay: Replay, start: StartQueries) -> None:
+    replay.run(start, increments=1)
+    replay.run(start)
+
+
 def _new_target(spark: SparkSession, name: str) -> StreamTarget:
     return StreamTarget.under(scratch_folder(spark, "stream"), name)

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablegate.storage import Storage, escape_glob, scratch_folder
 
+StartQueries = Callable[[], Sequence[StreamingQuery]]
+
 DEFAULT_INCREMENTS = 3
 
 
@@ -23,21 +25,27 @@ class Replay:
         spark = rows.sparkSession
         folder = scratch_folder(spark, "replay")
         self._storage = Storage(spark)
-        self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
+        self._inbox = f"{folder}/inbox"
         increment = F.pmod(F.xxhash64(*keys), F.lit(increments))
-        rows.withColumn("increment", increment).write.partitionBy("increment").parquet(self._waiting)
+        rows.withColumn("increment", increment).write.partitionBy("increment").parquet(f"{folder}/waiting")
+        self._waiting = self._storage.children(f"{folder}/waiting")
+        files_per_increment = max((len(self._storage.files_below(entry)) for entry in self._waiting), default=1)
         self._storage.touch(f"{self._inbox}/_OPEN")
-        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        self.stream = reader.parquet(escape_glob(self._inbox))
-
-    def run(self, start: Callable[[], Sequence[StreamingQuery]]) -> None:
-        """Deliver each increment, ``start`` the queries from their saved progress, and wait until they stop."""
-        for number, increment in enumerate(self._storage.children(self._waiting)):
-            self._storage.move(increment.path, f"{self._inbox}/{number}")
-            queries = start()
-            try:
-                for query in queries:
-                    query.awaitTermination()
-            finally:
-                for query in queries:
-                    query.stop()
+        reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_increment)
+        self.stream = reader.schema(rows.schema).parquet(escape_glob(self._inbox))
+
+    def run(self, start: StartQueries, increments: int | None = None) -> None:
+        """Deliver the next ``increments``, or all that are left, and run the queries until they have caught up.
+
+        The queries resume from their saved progress, and take about one increment per micro-batch.
+        """
+        for entry in self._waiting[:increments]:
+            self._storage.move(entry.path, f"{self._inbox}/{entry.name.removeprefix('increment=')}")
+        del self._waiting[:increments]
+        queries = start()
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -35,12 +36,14 @@ def entries(spark):
     return local_table(spark, numbered, SCHEMAS["ledger_entries"]).coalesce(1)
 
 
-@pytest.mark.parametrize("increments", [1, 3])
-def test_ledger_streams(spark, tmp_path, entries, increments):
-    replay = Replay(entries, ["entry_id"], increments)
+@pytest.mark.parametrize("increments_per_run", [[1], [3], [1, 1, 1]], ids=str)
+def test_ledger_streams(spark, tmp_path, entries, increments_per_run):
+    replay = Replay(entries, ["entry_id"], sum(increments_per_run))
     days, distinct = daily_quality(replay.stream), first_arrivals(replay.stream)
     day_table, entry_table = StreamTarget.under(str(tmp_path), "days"), StreamTarget.under(str(tmp_path), "entries")
-    replay.run(lambda: [day_table.keep_current(days), entry_table.append_updates(distinct)])
+    for increments in increments_per_run:
+        replay.run(lambda: [day_table.keep_current(days), entry_table.append_updates(distinct)], increments)
+    assert len(list(Path(day_table.progress).glob("commits/[0-9]"))) == sum(increments_per_run)
     assert rows_of(day_table.read(spark, days.schema)) == [(date(2025, 3, 8), 14, 11, 2, Decimal("18.00"))]
     assert rows_of(entry_table.read(spark, distinct.schema)) == rows_of(entries.select(*ENTRY_CONTENT).distinct())
 
@@ -82,7 +85,8 @@ def test_feed_streams(spark, tmp_path):
         StreamTarget.under(str(tmp_path), name) for name in ("table", "quarantine", "monitor")
     )
 
-    replay.run(lambda: [table.append(accepted), quarantine.append(refused), monitor.keep_current(counts)])
+    for _ in range(3):
+        replay.run(lambda: [table.append(accepted), quarantine.append(refused), monitor.keep_current(counts)], 1)
 
     assert rows_of(table.read(spark, accepted.schema)) == [(0, 2, 1, "a"), (0, 3, 1, "a")]
     set_aside = quarantine.read(spark, refused.schema)
