@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from tablegate.frames import local_table
 from tablegate.functions.fields import empty_to_null
-from tablegate.operators.inspection import expected_field_count, inspect_records, reject_reasons
+from tablegate.operators.inspection import (
+    WHOLE_RECORD,
+    expected_field_count,
+    inspect_records,
+    list_findings,
+    reject_reasons,
+)
 from tablegate.sheets import TYPED_FAMILIES, Family, SheetColumn
 from tablegate.sources.intake import Intake
 
-# The ``column_no`` of a row that is about whole records rather than one column.
-WHOLE_RECORD = -1
-
 
 def header_differences(intake: Intake) -> DataFrame:
     """One row per feed, file and position, from 0, at which the header differs from the sheet."""
@@ -44,11 +47,8 @@ def tally_defects(intake: Intake, families: Collection[Family] = TYPED_FAMILIES)
     A column with defects has its ``blank_count`` and ``invalid_count``. The row for
     ``WHOLE_RECORD`` has the feed's ``records`` and ``wrong_field_counts``.
     """
-    findings = F.expr(f"posexplode(concat(defects.column_no, array({WHOLE_RECORD}))) AS (place, column_no)")
     return (
-        inspect_records(intake, families)
-        .select("job_name", "wrong_field_count", "defects", findings)
-        .withColumn("is_blank", F.expr("get(defects, place).is_blank"))
+        list_findings(intake, families)
         .groupBy("job_name", "column_no")
         .agg(
             F.expr("count(*) AS records"),

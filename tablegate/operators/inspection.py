@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tablegate.feeds import Feed
 from tablegate.frames import with_costly_column
 from tablegate.functions.values import VALUE_PUNCTUATION, is_blank, surely_valid_form, typed_value
-from tablegate.sheets import TYPED_FAMILIES, Family
+from tablegate.sheets import TYPED_FAMILIES, Family, SheetColumn
 from tablegate.sources.intake import Intake
 
 WRONG_FIELD_COUNT = "Wrong field count"
+# The ``column_no`` of a row that is about whole records rather than one column.
+WHOLE_RECORD = -1
 
 # What a reject's reason calls each family of types.
 _REASON_WORDS = {
@@ -43,20 +45,37 @@ def inspect_records(
     One pattern over the whole line clears most records. Only the others are split and cast, so
     only they have ``fields``, unless ``all_fields`` is set. Records outside ``only_where`` count as clean.
     """
-    line, is_suspect = F.col("line_text"), F.col("is_suspect")
-    doubtful = ~_is_surely_clean(intake, families)
-    records = intake.record_texts()
-    records = with_costly_column(records, "is_suspect", doubtful if only_where is None else only_where & doubtful)
-    fields = intake.split(line)
-    records = with_costly_column(records, "fields", fields if all_fields else F.when(is_suspect, fields))
-    defects = F.when(is_suspect, _defects(intake, families)).otherwise(F.array())
+    records = _screen(intake, families, all_fields, only_where)
+    checks = _ValueChecks(intake, families)
+
+    def describe(column: Column) -> Column:
+        return column.withField("is_blank", is_blank(_field_of(column))).dropFields("parser_no")
+
+    defects = F.transform(F.filter(checks.columns, checks.has_no_value), describe)
+    return with_costly_column(records, "defects", F.when(F.col("is_suspect"), defects).otherwise(F.array())).selectExpr(
+        "*",
+        "is_suspect AND (wrong_field_count OR array_contains(defects.is_blank, false)) AS is_malformed",
+        "NOT (is_suspect AND (wrong_field_count OR size(defects) > 0)) AS is_clean",
+    )
+
+
+def list_findings(intake: Intake, families: Collection[Family] = TYPED_FAMILIES) -> DataFrame:
+    """The same checks as rows to be counted, which unlike arrays of defects compile to a single loop.
+
+    Each record gives a row with the ``column_no`` ``WHOLE_RECORD`` and its ``wrong_field_count``.
+    Each blank or invalid value gives another, with its ``column_no`` and ``is_blank``.
+    """
+    checks, column = _ValueChecks(intake, families), F.col("checked")
+    to_check = F.when(F.col("is_suspect"), F.concat(checks.columns, F.array(F.lit(None))))
     return (
-        with_costly_column(records, "defects", defects)
-        .withColumn("wrong_field_count", is_suspect & (F.size("fields") != expected_field_count(intake)))
-        .selectExpr(
-            "*",
-            "is_suspect AND (wrong_field_count OR array_contains(defects.is_blank, false)) AS is_malformed",
-            "NOT (is_suspect AND (wrong_field_count OR size(defects) > 0)) AS is_clean",
+        _screen(intake, families)
+        .withColumn("checked", F.explode_outer(to_check))
+        .where(column.isNull() | checks.has_no_value(column))
+        .select(
+            "job_name",
+            F.coalesce(column["column_no"], F.lit(WHOLE_RECORD)).alias("column_no"),
+            "wrong_field_count",
+            F.when(column.isNotNull(), is_blank(_field_of(column))).alias("is_blank"),
         )
     )
 
@@ -72,6 +91,17 @@ def reject_reasons() -> Column:
     return F.when(F.col("wrong_field_count"), WRONG_FIELD_COUNT).otherwise(invalid)
 
 
+def _screen(
+    intake: Intake, families: Collection[Family], all_fields: bool = False, only_where: Column | None = None
+) -> DataFrame:
+    """The records with ``is_suspect``, ``fields`` and ``wrong_field_count``."""
+    doubtful, is_suspect = ~_is_surely_clean(intake, families), F.col("is_suspect")
+    records, fields = intake.record_texts(), intake.split(F.col("line_text"))
+    records = with_costly_column(records, "is_suspect", doubtful if only_where is None else only_where & doubtful)
+    records = with_costly_column(records, "fields", fields if all_fields else F.when(is_suspect, fields))
+    return records.withColumn("wrong_field_count", is_suspect & (F.size("fields") != expected_field_count(intake)))
+
+
 def _is_surely_clean(intake: Intake, families: Collection[Family]) -> Column:
     """Whether a line has the right number of fields and only everyday values. Equal layouts share a pattern."""
 
@@ -91,36 +121,30 @@ def _is_surely_clean(intake: Intake, families: Collection[Family]) -> Column:
     return F.coalesce(*branches, F.lit(False))
 
 
-def _defects(intake: Intake, families: Collection[Family]) -> Column:
-    """The columns to check are data, so there is one branch per distinct type rather than per column."""
-    parsers = list(
-        dict.fromkeys(
-            (column.data_type, feed.options.date_format)
-            for feed in intake.feeds
-            for column in feed.sheet.columns_of(families)
-        )
-    )
+class _ValueChecks:
+    """The ``columns`` to check in each row's feed. They are data, so a check has one branch per distinct type."""
 
-    def checked_columns(feed: Feed) -> list[dict]:
-        return [
-            {
-                "column_no": column.position,
-                "column_name": column.name,
-                "reason": f"{column.name}: Invalid {_REASON_WORDS[column.family]}",
-                "parser_no": parsers.index((column.data_type, feed.options.date_format)),
-            }
-            for column in feed.sheet.columns_of(families)
-        ]
+    def __init__(self, intake: Intake, families: Collection[Family]) -> None:
+        parsers = ((c.data_type, f.options.date_format) for f in intake.feeds for c in f.sheet.columns_of(families))
+        self._parsers = list(dict.fromkeys(parsers))
+        self.columns = intake.per_feed(
+            lambda feed: [self._describe(column, feed) for column in feed.sheet.columns_of(families)],
+            "array<struct<column_no: int, column_name: string, reason: string, parser_no: int>>",
+        )
 
-    def has_no_value(column: Column) -> Column:
-        text, parser_no = F.get("fields", column["column_no"]), column["parser_no"]
-        branches = (F.when(parser_no == n, F.isnull(typed_value(text, *parser))) for n, parser in enumerate(parsers))
+    def has_no_value(self, column: Column) -> Column:
+        text, parser_no = _field_of(column), column["parser_no"]
+        branches = (F.when(parser_no == n, F.isnull(typed_value(text, *how))) for n, how in enumerate(self._parsers))
         return F.coalesce(*branches, F.lit(False))
 
-    def describe(column: Column) -> Column:
-        return column.withField("is_blank", is_blank(F.get("fields", column["column_no"]))).dropFields("parser_no")
+    def _describe(self, column: SheetColumn, feed: Feed) -> dict:
+        return {
+            "column_no": column.position,
+            "column_name": column.name,
+            "reason": f"{column.name}: Invalid {_REASON_WORDS[column.family]}",
+            "parser_no": self._parsers.index((column.data_type, feed.options.date_format)),
+        }
 
-    checked = intake.per_feed(
-        checked_columns, "array<struct<column_no: int, column_name: string, reason: string, parser_no: int>>"
-    )
-    return F.transform(F.filter(checked, has_no_value), describe)
+
+def _field_of(column: Column) -> Column:
+    return F.get("fields", column["column_no"])

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.functions.text import is_non_numeric, named
-from tablegate.operators.checks import WHOLE_RECORD, declared_columns, with_column_counts
-from tablegate.operators.inspection import expected_field_count
+from tablegate.operators.checks import declared_columns, with_column_counts
+from tablegate.operators.inspection import WHOLE_RECORD, expected_field_count
 from tablegate.operators.relational import summarize_columns
 from tablegate.sources.intake import Intake
 

@@ -16,8 +16,10 @@ DEFAULT_CONCURRENCY = 8
 
 _JOB_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column expression triples the time to build a wide plan.
+    # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles a longer method, and a sheet of a few dozen columns would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

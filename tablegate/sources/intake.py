@@ -136,6 +136,9 @@ def assign_files(files: DataFrame, feeds: Iterable[Feed]) -> DataFrame:
 
 
 def _split(feeds: Mapping[int, Feed], line: Column) -> Column:
+    """If all feeds share a dialect its rules are constants, which makes the generated code much smaller."""
+    if len(options := {feed.options for feed in feeds.values()}) == 1:
+        return options.pop().split(line)
     return split_fields(line, _per_feed(feeds, lambda feed: feed.options.split_rules, SPLIT_RULES_TYPE))
 
 
