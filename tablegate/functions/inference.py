@@ -43,11 +43,12 @@ def common_type(fits: Column, tolerance: float = 0.0) -> Column:
     """
     fitting = {name: F.count_if(fits.bitwiseAND(bit) != 0) for name, bit in _BITS.items()}
     needed = F.greatest(F.count(fits) - F.floor(F.count(fits) * tolerance), F.lit(1))
-    candidates = (
-        F.when(count >= F.greatest(needed, fitting[_ALSO_FITS.get(name, (name,))[-1]]), name)
-        for name, count in fitting.items()
-    )
-    return F.coalesce(*candidates, F.lit("string"))
+
+    def is_good_enough(name: str) -> Column:
+        rivals = [fitting[wider] for wider in _ALSO_FITS.get(name, ())]
+        return fitting[name] == F.greatest(fitting[name], needed, *rivals)
+
+    return F.coalesce(*(F.when(is_good_enough(name), name) for name in fitting), F.lit("string"))
 
 
 def _with_wider_types(name: str) -> int:

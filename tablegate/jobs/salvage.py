@@ -58,6 +58,7 @@ def with_evidence(inspected: DataFrame, feed: Feed) -> DataFrame:
     return inspected.select(
         "file_id",
         "file_path",
+        "block_no",
         "line_no",
         F.col("line_text").alias("raw_line"),
         "header_ok",

@@ -19,7 +19,7 @@ def write_delimited(rows: DataFrame, folder: str, max_files: int | None = None,
 
     Null and the empty text are both written as an empty field. The returned table has the types of ``rows``.
     """
-    options = delimited_options(**overrides)
+    options = export_options(**overrides)
     if len(rows.columns) == 1:
         # Unquoted, a null in the only column would be an empty line, which readers skip.
         options.setdefault("quoteall", "true")
@@ -32,6 +32,11 @@ def write_gzip_delimited(rows: DataFrame, folder: str, max_files: int | None = N
     return write_delimited(rows, folder, max_files, **{"compression": "gzip", **overrides})
 
 
+def export_options(**overrides: str) -> dict[str, str]:
+    """Exports also name their line ending. A reader left to guess it would change carriage returns inside values."""
+    return delimited_options(**{"lineSep": "\n", **overrides})
+
+
 def _limit_files(rows: DataFrame, max_files: int | None) -> DataFrame:
     """Shuffle only if there are too many partitions. ``coalesce`` would also squeeze all upstream work."""
     if max_files is None or rows.rdd.getNumPartitions() <= max_files:

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from tablegate.frames import local_table
 from tablegate.sessions import map_concurrently
-from tablegate.sinks.files import delimited_options, write_delimited, write_parquet
+from tablegate.sinks.files import export_options, write_delimited, write_parquet
 from tablegate.sources.tables import StoredTable
 from tablegate.storage import Storage, escape_glob
 
@@ -105,14 +105,14 @@ class Warehouse:
         (
             in_order.select(*StructType.fromDDL(REJECT_SCHEMA).names)
             .write.partitionBy("job_name")
-            .options(**delimited_options(), partitionOverwriteMode="dynamic")
+            .options(**export_options(), partitionOverwriteMode="dynamic")
             .csv(self._rejects_folder, mode="overwrite")
         )
 
     def rejects(self) -> DataFrame:
         """The current rejects of all feeds."""
         folders = [escape_glob(self._rejects_folder)] if self._storage.exists(self._rejects_folder) else []
-        return self.spark.read.options(**delimited_options(), multiLine=True).csv(folders, REJECT_SCHEMA)
+        return self.spark.read.options(**export_options(), multiLine=True).csv(folders, REJECT_SCHEMA)
 
     def append_report(self, name: str, report: DataFrame, run_id: str) -> None:
         """Keep a report with those of other runs. Each has its own folder, so batches can run side by side."""

@@ -84,7 +84,7 @@ class FolderLanding(Landing):
     ``root`` is put in front of the manifest's directories, so one manifest serves several
     environments. A folder that is named like a file, which is how Spark and Hive export one, is
     read as one file: its parts follow each other in name order, and each repeats the header.
-    ``encoding`` is UTF-8, or another character set in which line endings are those of ASCII.
+    Lines end in LF or CRLF, and ``encoding`` is a character set that writes these as ASCII does.
     """
 
     def __init__(self, spark: SparkSession, root: str = "", encoding: str = "UTF-8") -> None:

@@ -22,7 +22,6 @@ _DELIMITED_DEFAULTS = {
     "sep": "|",
     "header": "true",
     "quote": '"',
-    "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

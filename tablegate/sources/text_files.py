@@ -71,8 +71,11 @@ def _scan(spark: SparkSession, files: Sequence[Entry], encoding: str, split_size
         "spark.sql.files.maxPartitionNum": str(2**31 - 1),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(math.ceil(len(files) / SMALL_FILES_PER_TASK)),
     }
-    lines = private_session(spark, one_split_per_partition).read.text([escape_glob(file.path) for file in files])
-    text = F.col("value") if encoding.upper() == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
+    reader = private_session(spark, one_split_per_partition).read
+    # A carriage return ends a line only before a line feed. Anywhere else it is text.
+    lines = reader.text([escape_glob(file.path) for file in files], lineSep="\n")
+    content = F.expr("left(CAST(value AS binary), octet_length(value) - IF(endswith(value, chr(13)), 1, 0))")
+    text = content.cast("string") if encoding.upper() == "UTF-8" else F.decode(content, encoding)
     return lines.select(
         F.expr("_metadata.file_path AS uri"),
         F.expr("_metadata.file_block_start AS split_start"),

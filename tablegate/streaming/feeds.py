@@ -1,7 +1,9 @@
 """Checks and loads of lines while they land.
 
 Each function takes an intake over an ``ArchiveLanding`` whose lines are a stream, and applies the
-very checks of the batch loads. The files and their headers are those listed when it was opened.
+very checks of the batch loads. The files and their headers are those listed when it was opened,
+and a line of any other file is passed over for good. So open a new intake for each run of a
+stream, and archive a file's lines only once every running stream knows the file.
 """
 
 from __future__ import annotations

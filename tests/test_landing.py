@@ -68,6 +68,7 @@ def test_permissive_scan_keeps_every_record(land):
 def test_lines_come_through_unchanged(land):
     lines = [
         "#not a comment",
+        "stray\rreturn",
         " padded ",
         '"open',
         "a\x1fb\x1fc",

@@ -15,7 +15,7 @@ from tablegate.frames import local_table
 from tablegate.sinks.files import write_delimited, write_gzip_delimited, write_parquet
 from tablegate.sources.tables import StoredTable, temporary_catalog
 from tablegate.storage import scratch_folder, shared_folder
-from tests.builders import in_any_order, rows_of
+from tests.builders import in_any_order, rows_of, write_lines
 
 AWKWARD_TEXT = st.none() | st.text(' a|;"\\\n\r\t#é😀', max_size=6)
 
@@ -45,6 +45,12 @@ def test_exports_keep_their_types_or_are_read_as_text(spark, tmp_path):
     assert gzip.decompress(file.read_bytes()).decode().splitlines() == ["n|d|day|at", "|".join(texts)]
 
 
+def test_an_export_from_elsewhere_may_have_windows_line_endings(spark, tmp_path):
+    write_lines(tmp_path / "part-0.csv", ["a|b", '1|"x|y"', "2|z"], "\r\n")
+    table = StoredTable.delimited(str(tmp_path)).read(spark)
+    assert (table.columns, rows_of(table)) == (["a", "b"], [("1", "x|y"), ("2", "z")])
+
+
 def test_the_file_limit_holds_whatever_the_layout(spark, configure, tmp_path):
     configure("spark.sql.files.maxRecordsPerFile", "5")
     for _ in range(2):
