@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from tablegate.feeds import FilePattern
 from tablegate.frames import local_table
 from tablegate.joins import MAX_BROADCAST_ROWS, Lookup
-from tablegate.sources.text_files import OFFSET_BITS, first_lines, later_lines
+from tablegate.sources.text_files import first_lines, later_lines
 from tablegate.storage import Entry, Storage, escape_glob
 
 ARCHIVED_FILE = "file_id bigint, file_path string, header_line string, line_ending string, arrived_at timestamp_ntz"
 ARCHIVED_LINE = "file_id bigint, line_no bigint, line_text string"
 
+# A split is numbered by its byte offset in these low bits, and by its part in the bits above.
+_OFFSET_BITS = 42
+
 
 class Listing(ABC):
     """The files that had landed at one moment. Later arrivals cannot slip in between a check and a load."""
@@ -85,6 +88,7 @@ class FolderLanding(Landing):
     environments. A folder that is named like a file, which is how Spark and Hive export one, is
     read as one file: its parts follow each other in name order, and each repeats the header.
     Lines end in LF or CRLF, and ``encoding`` is a character set that writes these as ASCII does.
+    Bytes that are not valid in it fail the read, rather than being replaced unnoticed.
     """
 
     def __init__(self, spark: SparkSession, root: str = "", encoding: str = "UTF-8") -> None:
@@ -115,7 +119,7 @@ class _FolderListing(Listing):
         return files.join(self._headers(), "file_id", "left") if headers else files
 
     def lines(self, file_ids: Collection[int] | None = None) -> DataFrame:
-        block_no = f"shiftleft(part_no, {OFFSET_BITS}) + split_start AS block_no"
+        block_no = f"shiftleft(part_no, {_OFFSET_BITS}) + split_start AS block_no"
         lines = self._read(later_lines, self._parts if file_ids is None else file_ids)
         return lines.selectExpr("file_id", block_no, "line_no", "line_text")
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +17,6 @@ from tablegate.frames import local_table, union_all
 from tablegate.sessions import private_session
 from tablegate.storage import Entry, escape_glob
 
-# No file is longer than 2 to this power, in bytes.
-OFFSET_BITS = 42
 # A file up to this size is read faster than a task is started for it.
 SMALL_FILE_BYTES = 4 * 1024 * 1024
 SMALL_FILES_PER_TASK = 32
@@ -31,43 +28,40 @@ _LINE = "uri string, split_start bigint, line_no bigint, line_text string"
 
 
 def first_lines(spark: SparkSession, files: Sequence[Entry], encoding: str) -> DataFrame:
-    """The ``uri`` and first ``line_text`` of each file that isn't empty.
-
-    For a large file, a task opens it and stops after one line, so the cost follows the number of
-    files rather than their size. The DataFrame API has no limit per partition, hence the RDD.
-    """
-    scans = _scan_small_files(spark, files, encoding)
-    if large := [file for file in files if file.size > SMALL_FILE_BYTES]:
-        unsplit = _scan(spark, large, encoding, split_size=str(2**OFFSET_BITS))
-        scans.append(spark.createDataFrame(unsplit.rdd.mapPartitions(lambda rows: islice(rows, 1)), _LINE))
-    return union_all(scans).where(_IS_FIRST_LINE).select("uri", "line_text")
+    """The ``uri`` and first ``line_text`` of each file that isn't empty. Other lines are scanned but not decoded."""
+    return _all_lines(spark, files, encoding).where(_IS_FIRST_LINE).select("uri", "line_text")
 
 
 def later_lines(spark: SparkSession, files: Sequence[Entry], encoding: str) -> DataFrame:
     """All other lines: ``uri``, the byte offset ``split_start``, ``line_no`` within the split, and ``line_text``."""
-    scans = _scan_small_files(spark, files, encoding)
-    if large := [file for file in files if file.size > SMALL_FILE_BYTES]:
-        scans.append(_scan(spark, large, encoding))
-    return union_all(scans).where(f"NOT ({_IS_FIRST_LINE})")
+    return _all_lines(spark, files, encoding).where(f"NOT ({_IS_FIRST_LINE})")
 
 
-def _scan_small_files(spark: SparkSession, files: Sequence[Entry], encoding: str) -> list[DataFrame]:
+def _all_lines(spark: SparkSession, files: Sequence[Entry], encoding: str) -> DataFrame:
     """Many small files share a task once their lines are numbered, so they don't become as many Parquet files.
 
-    The empty table in front makes a union of these scans belong to the caller's session.
+    The empty table in front makes the union belong to the caller's session.
     """
     scans = [local_table(spark, [], _LINE)]
     if small := [file for file in files if file.size <= SMALL_FILE_BYTES]:
         tasks = max(math.ceil(len(small) / SMALL_FILES_PER_TASK), spark.sparkContext.defaultParallelism)
-        scans.append(_scan(spark, small, encoding).coalesce(tasks))
-    return scans
+        scans.append(_scan(spark, small, encoding, SMALL_FILE_BYTES).coalesce(tasks))
+    if large := [file for file in files if file.size > SMALL_FILE_BYTES]:
+        scans.append(_scan(spark, large, encoding, _split_size(spark, large)))
+    return union_all(scans)
+
+
+def _split_size(spark: SparkSession, files: Sequence[Entry]) -> int:
+    """The session's largest split, or less if that would leave cores idle."""
+    largest = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    per_core = math.ceil(sum(file.size for file in files) / spark.sparkContext.defaultParallelism)
+    return min(largest, max(per_core, SMALL_FILE_BYTES))
 
 
-def _scan(spark: SparkSession, files: Sequence[Entry], encoding: str, split_size: str | None = None) -> DataFrame:
-    split_size = split_size or spark.conf.get("spark.sql.files.maxPartitionBytes")
+def _scan(spark: SparkSession, files: Sequence[Entry], encoding: str, split_size: int) -> DataFrame:
     one_split_per_partition = {
-        "spark.sql.files.maxPartitionBytes": split_size,
-        "spark.sql.files.openCostInBytes": split_size,
+        "spark.sql.files.maxPartitionBytes": str(split_size),
+        "spark.sql.files.openCostInBytes": str(split_size),
         "spark.sql.files.maxPartitionNum": str(2**31 - 1),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(math.ceil(len(files) / SMALL_FILES_PER_TASK)),
     }
@@ -75,7 +69,7 @@ def _scan(spark: SparkSession, files: Sequence[Entry], encoding: str, split_size
     # A carriage return ends a line only before a line feed. Anywhere else it is text.
     lines = reader.text([escape_glob(file.path) for file in files], lineSep="\n")
     content = F.expr("left(CAST(value AS binary), octet_length(value) - IF(endswith(value, chr(13)), 1, 0))")
-    text = content.cast("string") if encoding.upper() == "UTF-8" else F.decode(content, encoding)
+    text = F.validate_utf8(content.cast("string")) if encoding.upper() == "UTF-8" else F.decode(content, encoding)
     return lines.select(
         F.expr("_metadata.file_path AS uri"),
         F.expr("_metadata.file_block_start AS split_start"),

@@ -109,6 +109,14 @@ def test_a_file_that_throws_fails_only_its_own_feed(spark, tmp_path, warehouse):
     assert sound.passed and rows_of(warehouse.read("SALES")) == [GOOD_ROW]
 
 
+def test_a_file_in_the_wrong_encoding_is_not_published_with_damaged_text(spark, tmp_path, warehouse):
+    landing = folder_landing(spark, tmp_path, {"sales.csv": []})
+    (tmp_path / "in/sales.csv").write_bytes(f"{SALE_HEADER}\n1|1|2020-01-02|café\n".encode("latin-1"))
+    (verdict,) = Loader(landing, warehouse).load([feed()]).verdicts
+    assert "INVALID_UTF8_STRING" in verdict.problems[0]
+    assert warehouse.tables() == {}
+
+
 def test_tasks_that_die_midway_neither_lose_nor_double_records(spark, warehouse):
     def die_once(batches):
         yield from batches
