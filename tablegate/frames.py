@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
 from functools import reduce
 
 import pyarrow as pa
@@ -11,8 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablegate.sessions import temporary_setting
 from tablegate.storage import escape_glob, scratch_folder
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence | dict], schema: str) -> DataFrame:
     """A typed table from tuples or dicts, for control rows and reports. No rows give an empty table.
@@ -30,11 +34,15 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, which cuts their lineage and survives lost executors."""
+def materialize(rows: DataFrame, label: str, *, free_shuffles: bool = False) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, which cuts their lineage and survives lost executors.
+
+    With ``free_shuffles``, Spark drops the shuffle files of this write when it ends, not at some later time.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
+    with temporary_setting(spark, _FREE_SHUFFLES, "true") if free_shuffles else nullcontext():
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
