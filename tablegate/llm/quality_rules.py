@@ -1,19 +1,21 @@
 """Quality rules: plain counts reject stubs and loops, and a likelihood ratio rejects text unlike a trusted sample.
 
-The ratio compares two multinomials over hashed word n-grams, one counted on trusted documents and
-one on the raw corpus, as in Xie et al., "Data Selection for Language Models via Importance
-Resampling" (2023). Every document is held against one threshold, and nothing is drawn at random.
+The ratio compares two multinomials over hashed n-grams, one counted on trusted documents and one on
+the raw corpus, as in Xie et al., "Data Selection for Language Models via Importance Resampling"
+(2023). The n-grams run over a text's words, and separately over its runs of punctuation, which tell
+junk in any language. Every document is held against one threshold, and nothing is drawn at random.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.frames import with_costly_column
@@ -25,9 +27,10 @@ MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
 SYMBOLS = b"#*$%&|<>"
 # In nats per n-gram. Text like the trusted sample scores about 0, whatever share of the corpus it is.
-MIN_LOG_RATIO = -0.5
+MIN_LOG_RATIO = -1.0
 
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
+_NOT_PUNCTUATION = bytes(byte for byte in range(256) if chr(byte) not in string.punctuation)
 _VERDICT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
     " base_failed boolean, kept boolean, log_ratio double"
@@ -43,7 +46,7 @@ class LikelihoodRatio:
 
     @classmethod
     def fit(
-        cls, raw: DataFrame, trusted: DataFrame, *, order: int = 2, buckets: int = 2**18, prior: float = 0.5
+        cls, raw: DataFrame, trusted: DataFrame, *, order: int = 2, buckets: int = 2**18, prior: float = 1.0
     ) -> LikelihoodRatio:
         """Count every n-gram of the ``text`` of both tables. Only the totals per bucket are collected.
 
@@ -86,12 +89,12 @@ def keep_passing(docs: DataFrame, ratio: LikelihoodRatio, min_log_ratio: float =
     return with_costly_column(docs, name, _verdict(docs, ratio, min_log_ratio)["kept"]).where(name).drop(name)
 
 
-def _verdict(docs: DataFrame, ratio: LikelihoodRatio, min_log_ratio: float):
+def _verdict(docs: DataFrame, ratio: LikelihoodRatio, min_log_ratio: float) -> Column:
     shared, order = docs.sparkSession.sparkContext.broadcast(ratio.log_ratios), ratio.order
 
     def judge(texts: list[bytes]) -> dict:
         words = Words(texts)
-        owners, buckets = hashed_ngrams(words, words.hashes(), order, len(shared.value))
+        owners, buckets = _ngrams(texts, words, order, len(shared.value))
         n_grams = np.bincount(owners, minlength=len(texts))
         log_ratio = np.bincount(owners, shared.value[buckets], len(texts)) / n_grams.clip(1)
         repeats = _count_repeat_words(words)
@@ -110,12 +113,17 @@ def _verdict(docs: DataFrame, ratio: LikelihoodRatio, min_log_ratio: float):
     return map_texts(judge, _VERDICT, "text")
 
 
+def _ngrams(texts: list[bytes], words: Words, order: int, buckets: int) -> np.ndarray:
+    """Two rows: the text and the bucket of every n-gram."""
+    marks = Words(texts, _NOT_PUNCTUATION)
+    return np.hstack([hashed_ngrams(tokens, tokens.hashes(), order, buckets) for tokens in (words, marks)])
+
+
 def _count_ngrams(batches: Iterator[pa.RecordBatch], order: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """One task's counts, by side and bucket. However common an n-gram is, it leaves the task as one row."""
     counts = np.zeros(2 * buckets, np.int64)
     for rows, texts in row_slabs(batches):
-        words = Words(texts)
-        owners, found = hashed_ngrams(words, words.hashes(), order, buckets)
+        owners, found = _ngrams(texts, Words(texts), order, buckets)
         counts += np.bincount(rows["side"].to_numpy()[owners] * buckets + found, minlength=len(counts))
     cells = np.flatnonzero(counts)
     yield pa.record_batch({"cell": cells, "n": counts[cells]})
