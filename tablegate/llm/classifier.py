@@ -74,10 +74,10 @@ class Ftrl:
     Its state is ``z``, the sum of adjusted gradients, and ``n``, the sum of squared gradients.
     """
 
-    alpha: float = 0.5
+    alpha: float = 2.0
     beta: float = 0.1
-    l1: float = 0.05
-    l2: float = 0.1
+    l1: float = 0.02
+    l2: float = 0.01
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         shrunk = np.sign(z) * np.maximum(np.abs(z) - self.l1, 0)
