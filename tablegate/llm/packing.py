@@ -1,9 +1,10 @@
 """Pack documents into training sequences of fixed length, by best fit under conflicts.
 
 Only documents longer than a sequence are cut, as in Ding et al., "Fewer Truncations Improve Language
-Modeling" (2024). Pieces are placed longest first. The open bins are kept in order of their free
-room, and each carries a bitmap of its sources and one of its duplicate clusters. The search starts
-at the tightest bin with enough room and goes on through its successors until one has no conflict.
+Modeling" (2024). The open bins are kept in order of their free room, and each carries a bitmap of
+its sources and one of its duplicate clusters. The search starts at the tightest bin with enough
+room and goes on through its successors until one has no conflict. The pieces of the commonest
+source go first, as each needs a bin of its own that others can then fill; the rest go longest first.
 
 Pieces are dealt by the hash of their document into pools of bounded size, which are packed
 separately. A common source or a large cluster is thus spread over all pools.
@@ -12,6 +13,7 @@ separately. A common source or a large cluster is thus spread over all pools.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Hashable, Iterable, Iterator
 from itertools import pairwise
 
@@ -23,7 +25,7 @@ from tablegate.frames import materialize
 from tablegate.llm.batches import map_texts, utf8
 from tablegate.llm.words import Words
 
-CAPACITY = 2048
+CAPACITY = 1024
 PIECES_PER_POOL = 8192
 
 
@@ -68,10 +70,9 @@ def pack_documents(
         "pieces",
     )
     pools = pieces.count() // pool_size + 1
-    order = [("n_tokens", "descending"), *((name, "ascending") for name in pieces.columns if name != "n_tokens")]
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by(order)
+        pool = _in_packing_order(pool)
         items = zip(*(pool[name].to_pylist() for name in ("n_tokens", "source", "cluster")))
         bins, offsets = zip(*best_fit(items, capacity))
         first_bin = pool["pool"][0].as_py() << 32
@@ -134,3 +135,11 @@ def best_fit(items: Iterable[tuple[int, Hashable, Hashable]], capacity: int) ->
         yield number, capacity - room
         if room > size:
             insort(open_bins, (room - size, number, sources | source_bit, clusters | cluster_bit))
+
+
+def _in_packing_order(pool: pa.Table) -> pa.Table:
+    ties = [(name, "ascending") for name in ("doc_id", "piece", "text_hash", "source", "cluster")]
+    pool = pool.sort_by([("n_tokens", "descending"), *ties])
+    sources = pool["source"].to_pylist()
+    commonest = dict(Counter(source for source in sources if source is not None).most_common(1))
+    return pool.take(sorted(range(len(sources)), key=lambda row: sources[row] not in commonest))
