@@ -12,6 +12,7 @@ import heapq
 import json
 import os
 import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -25,12 +26,13 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tablegate.llm.batches import list_column, map_texts
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # How byte-level tokenizers cut a text into the words within which they merge.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WORD_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 SHORT_WORD_BYTES = 128
 CACHED_WORDS = 2**18
 
@@ -82,6 +84,17 @@ class Tokenizer:
         return F.arrow_udf(decode_all, "string")(ids)
 
 
+def split_words(text: str) -> list[str]:
+    """Cut a text by ``WORD_PATTERN``.
+
+    Regular expression engines disagree on whether Unicode's newest characters are letters. The rare
+    text that has one is cut by the slower engine that the vocabulary format comes with.
+    """
+    if text.replace("\n", " ").isprintable() or "Cn" not in map(unicodedata.category, set(text)):
+        return WORD_PATTERN.findall(text)
+    return [text[start:stop] for _, (start, stop) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
+
+
 def merge_short_word(parts: list[int], ranks: Ranks, merged_ids: list[int]) -> list[int]:
     """Merge token ids in place, lowest rank first and leftmost among equals. ``merged_ids`` is indexed by rank."""
     rank_of = ranks.get
@@ -128,11 +141,10 @@ class _Encoder:
             self.cached_word_ids = lru_cache(CACHED_WORDS)(self.word_ids)
         special = self.tables.value["special"]
         spelt_out = regex.compile(f"({'|'.join(map(regex.escape, sorted(special, key=len, reverse=True))) or '(?!)'})")
-        words_of = regex.compile(WORD_PATTERN).findall
 
         def text_ids(text: bytes) -> bytes:
             return b"".join(
-                pack("i", special[part]) if part in special else b"".join(map(self.cached_word_ids, words_of(part)))
+                pack("i", special[part]) if part in special else b"".join(map(self.cached_word_ids, split_words(part)))
                 for part in spelt_out.split(text.decode(errors="replace"))
             )
 
