@@ -1,7 +1,7 @@
 """Type inference as an aggregate, so that every value of a column has a say.
 
-Each value is mapped to the set of types that it fits, held as bits. A column's type follows
-from counting the values that fit each candidate, which combines map-side like any sum.
+Each value is mapped to the set of types that it fits, held as bits. A column's type is the
+first in the intersection of these sets, which combines map-side like any sum.
 """
 
 from __future__ import annotations
@@ -35,20 +35,10 @@ def fitting_types(text: Column) -> Column:
     return F.coalesce(*narrowest_first)
 
 
-def common_type(fits: Column, tolerance: float = 0.0) -> Column:
-    """Aggregate ``fitting_types`` to the name of the first type that fits all values. Without any it is 'string'.
-
-    ``tolerance`` is the share of stray values that may be of another kind altogether. It never
-    narrows a number: one fraction among integers still makes a column 'double'.
-    """
-    fitting = {name: F.count_if(fits.bitwiseAND(bit) != 0) for name, bit in _BITS.items()}
-    needed = F.greatest(F.count(fits) - F.floor(F.count(fits) * tolerance), F.lit(1))
-
-    def is_good_enough(name: str) -> Column:
-        rivals = [fitting[wider] for wider in _ALSO_FITS.get(name, ())]
-        return fitting[name] == F.greatest(fitting[name], needed, *rivals)
-
-    return F.coalesce(*(F.when(is_good_enough(name), name) for name in fitting), F.lit("string"))
+def common_type(fits: Column) -> Column:
+    """Aggregate ``fitting_types`` to the name of the first type that fits all values. Without any it is 'string'."""
+    shared = F.bit_and(fits)
+    return F.coalesce(*(F.when(shared.bitwiseAND(bit) != 0, name) for name, bit in _BITS.items()), F.lit("string"))
 
 
 def _with_wider_types(name: str) -> int:

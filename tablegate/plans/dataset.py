@@ -39,6 +39,7 @@ SCHEMAS = {
         " sent_at timestamp_ntz, received_at timestamp_ntz"
     ),
     "fund_workbooks": "workbook_id bigint, file_path string, xlsx_bytes binary",
+    "desk_workbooks": "workbook_id bigint, file_path string, xlsx_bytes binary",
     "json_exports": "export_id bigint, file_path string, json_text string",
 }
 # The feeds that earlier loads have published, with the table that each left behind.
@@ -77,6 +78,12 @@ class Dataset:
         names = {feed.job_name: feed.sheet.names for feed in self.control.named_feeds(PUBLISHED)}
         return {job: replace(self.stored(table), column_names=names.get(job, ())) for job, table in PUBLISHED.items()}
 
+    def published_rows(self, job_name: str) -> DataFrame:
+        """A published table to be copied: under its sheet's names or, if those repeat, under its stored ones."""
+        rows = self.published_tables()[job_name].read(self.spark)
+        is_writable = len({name.lower() for name in rows.columns}) == len(rows.columns)
+        return rows if is_writable else self.table(PUBLISHED[job_name])
+
     def checkable_feeds(self) -> list[Feed]:
         """The enabled feeds that have a usable sheet."""
         return [feed for feed in self.control.enabled_feeds() if feed.sheet.usable]

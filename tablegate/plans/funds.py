@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,7 @@ from tablegate.sources.excel import WorkbookScan
 
 MAIN_SHEET = "CORE"
 MAIN_RANGE = "A1:M1500"
-# Hand-kept sheets always hold a few remarks. Up to this share of them doesn't turn a column into text.
-STRAY_SHARE = 0.1
+DESK_RANGES = ("'CORE'!A1:M1500", "'Dealer''s book'!C4:AC1500", "GROWTH!A1:M1500")
 
 _VALUATION = "NAV_DATE timestamp_ntz, AMT string, FUND_CODE string"
 
@@ -32,7 +33,13 @@ def excel_sheet_range(
 
 def excel_inferred_sheet(spark: SparkSession, data_dir: str, sheet_name: str = MAIN_SHEET) -> DataFrame:
     """One named sheet of every workbook with all its columns, named from its header and typed by inference."""
-    return _scan(spark, data_dir, sheet_name).infer(STRAY_SHARE)
+    return _scan(spark, data_dir, sheet_name).infer()
+
+
+def excel_addressed_ranges(spark: SparkSession, data_dir: str, addresses: Sequence[str] = DESK_RANGES) -> DataFrame:
+    """Every cell of some ranges that name their sheet, from the hand-kept workbooks. Damaged ones are logged."""
+    workbooks = Dataset(spark, data_dir).table("desk_workbooks")
+    return WorkbookScan(workbooks, "workbook_id", "xlsx_bytes", cell_range=addresses).cells()
 
 
 def unreadable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark import cloudpickle
@@ -19,63 +18,38 @@ from tablegate.functions.inference import INFERRED_TYPES, common_type, fitting_t
 from tablegate.functions.values import typed_value
 from tablegate.sources import xlsx
 from tablegate.sources.loose_files import unique_names
+from tablegate.sources.xlsx import MAX_SHEET_COLUMNS, CellRange
 
 # Ship the unpacking code with the tasks, so that executors don't need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
-# The most columns that a worksheet can have.
-MAX_SHEET_COLUMNS = 16_384
-
-_RANGE = re.compile(r"([A-Z]+)([0-9]+)(?::([A-Z]+)([0-9]+))?")
-
-
-@dataclass(frozen=True)
-class CellRange:
-    """A block of cells whose first row names the columns. Columns count from 0 and rows from 1."""
-
-    first_column: int = 0
-    first_row: int = 1
-    last_column: int = MAX_SHEET_COLUMNS - 1
-    last_row: int | None = None
-
-    @classmethod
-    def of(cls, address: str) -> CellRange:
-        """The range ``A1:M1500``, or everything from a corner such as ``B3`` on."""
-        match = _RANGE.fullmatch(address.upper().replace("$", ""))
-        if match is None:
-            raise ValueError(f"{address!r} is not a cell range")
-        left, top, right, bottom = match.groups()
-        if right is None:
-            return cls(xlsx.column_index(left), int(top))
-        return cls(xlsx.column_index(left), int(top), xlsx.column_index(right), int(bottom))
-
 
 class WorkbookScan:
     """The rows below the header in one sheet, or in all sheets, of every workbook in a table.
 
     ``key`` names the column that identifies a workbook and ``content`` the one with its bytes.
-    ``rows`` holds the key, ``sheet_name``, ``row_no``, the sheet's ``header``, and the ``texts``
-    and ``kinds`` of the row's cells. A workbook that can't be opened stops nothing: it has one
-    row there, with an ``error``.
+    ``cell_range`` is one address or several, as ``CellRange.of`` takes them. ``rows`` holds the key,
+    ``sheet_name``, ``row_no``, the range's ``header``, and the ``texts`` and ``kinds`` of the row's
+    cells. A workbook that can't be read stops nothing: it has one row there, with an ``error``.
     """
 
     def __init__(
-        self, workbooks: DataFrame, key: str, content: str, sheet_name: str | None = None, cell_range: str = "A1"
+        self,
+        workbooks: DataFrame,
+        key: str,
+        content: str,
+        sheet_name: str | None = None,
+        cell_range: str | Sequence[str] = "A1",
     ) -> None:
-        cells = CellRange.of(cell_range)
-        unpack = partial(xlsx.unpack_batches, selection=xlsx.RowSelection(sheet_name, cells.first_row, cells.last_row))
+        addresses = [cell_range] if isinstance(cell_range, str) else cell_range
+        unpack = partial(xlsx.unpack_batches, ranges=[CellRange.of(address, sheet_name) for address in addresses])
         schema = T.StructType([workbooks.schema[key], *from_arrow_schema(xlsx.ROW_SCHEMA)])
-        width = cells.last_column - cells.first_column + 1
         self.key = key
-        self.rows = (
-            use_all_cores(workbooks.select(key, content))
-            .mapInArrow(unpack, schema)
-            .withColumns({name: F.slice(name, cells.first_column + 1, width) for name in ("header", "texts", "kinds")})
-        )
+        self.rows = use_all_cores(workbooks.select(key, content)).mapInArrow(unpack, schema)
 
     @classmethod
     def of_files(
-        cls, spark: SparkSession, glob: str, sheet_name: str | None = None, cell_range: str = "A1"
+        cls, spark: SparkSession, glob: str, sheet_name: str | None = None, cell_range: str | Sequence[str] = "A1"
     ) -> WorkbookScan:
         """Scan .xlsx files, each identified by its ``path``."""
         return cls(spark.read.format("binaryFile").load(glob), "path", "content", sheet_name, cell_range)
@@ -84,6 +58,23 @@ class WorkbookScan:
         """The workbooks that can't be opened, with the reason."""
         return self.rows.where(F.col("error").isNotNull()).select(self.key, "error")
 
+    def cells(self) -> DataFrame:
+        """One row per cell that isn't empty: its place in the sheet from 1, its ``heading``, ``kind`` and ``value``.
+
+        A date is shown as yyyy-MM-dd HH:mm:ss and a boolean in lower case. Other values are as the file has them.
+        """
+        cells = self.rows.select("*", F.posexplode("texts").alias("place", "text")).where("text IS NOT NULL")
+        kind = F.get("kinds", "place")
+        return cells.select(
+            self.key,
+            "sheet_name",
+            "row_no",
+            F.expr("first_column + place + 1 AS column_no"),
+            _shown_text(F.get("header", "place"), F.get("header_kinds", "place")).alias("heading"),
+            kind.alias("kind"),
+            _shown_text(F.col("text"), kind).alias("value"),
+        )
+
     def select(self, schema: str) -> DataFrame:
         """Stack the sheets under a schema, finding its columns by their exact header names.
 
@@ -96,26 +87,33 @@ class WorkbookScan:
         rows = self.rows.withColumns(found).where("array_max(texts) IS NOT NULL")
         return with_costly_column(rows, "typed", values).select(self.key, "sheet_name", "row_no", "typed.*")
 
-    def infer(self, tolerance: float = 0.0) -> DataFrame:
-        """Stack the sheets with every column that any header names, each as the narrowest type for its cells.
+    def infer(self) -> DataFrame:
+        """Stack the sheets with every column that any of them has, each as the narrowest type for all its cells.
 
-        Numbers that are formatted as dates count as timestamps. Cells that are stored as text
-        count as text, so codes keep their leading zeros. With a ``tolerance``, that share of a
-        column's cells may be strays, such as a remark among amounts. Those that don't fit the type
-        are null there, and are kept by heading in the JSON column ``stray_cells``.
+        No cell is lost. Columns are matched by heading, and equal headings in their order; one
+        without a heading is matched and named by its place, as ``_c2``. Numbers that are formatted
+        as dates count as timestamps. A cell that is stored as text counts as text, so codes keep
+        their leading zeros, and one remark among amounts makes their column text.
         """
-        shown = F.zip_with("texts", "kinds", _shown_text)
-        rows = materialize(self.rows.where(F.col("error").isNull()).withColumn("texts", shown), "sheet-rows")
-        types = dict(_column_types(rows, tolerance).take(MAX_SHEET_COLUMNS + 1))
-        if len(types) > MAX_SHEET_COLUMNS:
+        readable = self.rows.where(F.col("error").isNull())
+        shown = {"texts": F.zip_with("texts", "kinds", _shown_text), "header": _column_keys()}
+        rows = materialize(readable.withColumns(shown), "sheet-rows")
+        columns = _column_types(rows).take(MAX_SHEET_COLUMNS + 1)
+        if len(columns) > MAX_SHEET_COLUMNS:
             raise TablegateError("The sheets have too little in common to be read as one table")
-        values = {name: typed_value(_cell("texts", name), INFERRED_TYPES[types[name]]) for name in types}
-        columns = [*((name, F.col(name)) for name in (self.key, "sheet_name", "row_no")), *values.items()]
-        if tolerance:
-            strays = (F.when(value.isNull(), _cell("texts", name)).alias(name) for name, value in values.items())
-            columns.append(("stray_cells", F.nullif(F.to_json(F.struct(*strays)), F.lit("{}"))))
-        names, selected = zip(*columns, strict=True)
-        return rows.select(*selected).toDF(*unique_names(names))
+        values = (typed_value(_cell("texts", key), INFERRED_TYPES[type_name]) for key, type_name in columns)
+        place = (self.key, "sheet_name", "row_no")
+        return rows.select(*place, *values).toDF(*unique_names([*place, *(key.split(":", 1)[1] for key, _ in columns)]))
+
+
+def _column_keys() -> Column:
+    """For each column of a row, the number of equal headings before its own, a colon, and the heading."""
+
+    def key(heading: Column, place: Column) -> Column:
+        earlier = F.size(F.filter(F.slice("header", 1, place), lambda other: other == heading))
+        return F.coalesce(F.concat(earlier, F.lit(":"), heading), F.concat(F.lit(":_c"), place))
+
+    return F.transform(F.arrays_zip("header", "texts")["header"], key)
 
 
 def _cell(part: str, name: str) -> Column:
@@ -132,18 +130,19 @@ def _typed_cell(position: int, data_type: T.DataType) -> Column:
 
 
 def _shown_text(text: Column, kind: Column) -> Column:
-    return F.coalesce(F.when(kind == xlsx.DATE, serial_to_timestamp(text).cast("string")), text)
+    day = F.when(kind == xlsx.DATE, serial_to_timestamp(text).cast("string"))
+    return F.coalesce(day, F.when(kind == xlsx.BOOLEAN, F.lower(text)), text)
 
 
-def _column_types(rows: DataFrame, tolerance: float) -> DataFrame:
-    """Each header name with its inferred type, from left to right."""
+def _column_types(rows: DataFrame) -> DataFrame:
+    """The key and inferred type of each column that has a heading or a cell, from left to right."""
     cells = rows.select(F.posexplode(F.arrays_zip("header", "texts", "kinds")).alias("position", "cell"))
     evidence = F.when(F.col("cell.kinds") == xlsx.TEXT, xlsx.TEXT).otherwise(F.col("cell.texts"))
     return (
-        cells.select("position", F.col("cell.header").alias("name"), fitting_types(evidence).alias("fits"))
-        .where(F.col("name").isNotNull())
+        cells.where("cell.texts IS NOT NULL OR NOT startswith(cell.header, ':')")
+        .select("position", F.col("cell.header").alias("name"), fitting_types(evidence).alias("fits"))
         .groupBy("name")
-        .agg(F.avg("position").alias("position"), common_type(F.col("fits"), tolerance).alias("type_name"))
+        .agg(F.avg("position").alias("position"), common_type(F.col("fits")).alias("type_name"))
         .orderBy("position", "name")
         .select("name", "type_name")
     )

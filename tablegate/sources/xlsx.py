@@ -5,51 +5,76 @@ from __future__ import annotations
 import logging
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from decimal import Decimal
 from io import BytesIO
+from itertools import islice
 from typing import IO, NamedTuple
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
 import pyarrow as pa
 
-TEXT, NUMBER, DATE, BOOLEAN = "text", "number", "date", "boolean"
+TEXT, NUMBER, DATE, BOOLEAN, ERROR = "text", "number", "date", "boolean", "error"
 
 ROW_SCHEMA = pa.schema(
     {
         "sheet_name": pa.string(),
         "row_no": pa.int32(),
+        "first_column": pa.int32(),
         "header": pa.list_(pa.string()),
+        "header_kinds": pa.list_(pa.string()),
         "texts": pa.list_(pa.string()),
         "kinds": pa.list_(pa.string()),
         "error": pa.string(),
     }
 )
 
+# The most columns that a worksheet can have.
+MAX_SHEET_COLUMNS = 16_384
+
 _ROWS_PER_BATCH = 20_000
 # Some workbooks count their dates from 1904-01-01 rather than from 1899-12-30.
 _DAYS_BEFORE_1904 = 1462
-# The built-in number formats that show dates and times.
-_DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+# The built-in number formats that show dates.
+_DATE_FORMAT_IDS = set(range(14, 23))
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^]]*]|\\.')
+_RANGE = re.compile(r"([A-Z]+)([0-9]+)(?::([A-Z]+)([0-9]+))?")
 _ESCAPED_CHARACTER = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 log = logging.getLogger(__name__)
 
 
-class RowSelection(NamedTuple):
-    """The rows to unpack: those of one sheet or of all, from the header's row to ``last_row``."""
+class CellRange(NamedTuple):
+    """A block of cells in one sheet or in all, whose first row names the columns. Columns count from 0, rows from 1."""
 
-    sheet_name: str | None = None
-    header_row: int = 1
+    first_column: int = 0
+    first_row: int = 1
+    last_column: int = MAX_SHEET_COLUMNS - 1
     last_row: int | None = None
+    sheet_name: str | None = None
+
+    @classmethod
+    def of(cls, address: str, sheet_name: str | None = None) -> CellRange:
+        """The range ``A1:M1500``, or everything from a corner such as ``B3`` on.
+
+        An address may name its sheet, as in ``CORE!A1`` or ``'Dealer''s book'!C4:AC1500``.
+        """
+        sheet, _, cells = address.rpartition("!")
+        match = _RANGE.fullmatch(cells.upper().replace("$", ""))
+        if match is None:
+            raise ValueError(f"{address!r} is not a cell range")
+        if len(sheet) > 2 and sheet[0] == sheet[-1] == "'":
+            sheet = sheet[1:-1].replace("''", "'")
+        left, top, right, bottom = match.groups()
+        end = (column_index(right), int(bottom)) if right else ()
+        return cls(column_index(left), int(top), *end, sheet_name=sheet or sheet_name)
 
 
 class _Context(NamedTuple):
     """What the cells of a workbook refer to."""
 
-    strings: list[str]
+    strings: dict[int, str]
     date_styles: set[str]
     counts_from_1904: bool
 
@@ -62,31 +87,36 @@ def column_index(letters: str) -> int:
     return index - 1
 
 
-def unpack_batches(batches: Iterator[pa.RecordBatch], selection: RowSelection) -> Iterator[pa.RecordBatch]:
+def unpack_batches(batches: Iterator[pa.RecordBatch], ranges: Sequence[CellRange]) -> Iterator[pa.RecordBatch]:
     """Turn batches of (key, file content) into batches of the key and ``ROW_SCHEMA``.
 
-    A workbook that can't be read to its end gives a single row that holds the error.
+    A workbook with a damaged part, even a sheet that no range is in, gives a single row that holds
+    the error. So its rows are held back, packed as Arrow, until all of it has been read.
     """
     for batch in batches:
-        owners, rows = [], []
+        owners, packed = [], []
         for position, content in enumerate(batch.column(1)):
             try:
-                found = list(_workbook_rows(content.as_py(), selection))
+                found = _pack(_workbook_rows(content.as_py(), ranges))
             except MemoryError:
                 raise
             except Exception as error:
                 log.warning("Workbook %s can't be opened: %r", batch.column(0)[position], error)
-                found = [(None, None, None, None, None, f"{type(error).__name__}: {error}")]
-            owners += [position] * len(found)
-            rows += found
-            if rows and (len(rows) >= _ROWS_PER_BATCH or position == batch.num_rows - 1):
-                columns = [pa.array(values, field.type) for values, field in zip(zip(*rows), ROW_SCHEMA)]
-                names = [batch.schema.names[0], *ROW_SCHEMA.names]
-                yield pa.record_batch([batch.column(0).take(owners), *columns], names=names)
-                owners, rows = [], []
+                found = [pa.RecordBatch.from_pylist([{"error": f"{type(error).__name__}: {error}"}], ROW_SCHEMA)]
+            owners += [position] * sum(map(len, found))
+            packed += found
+            if owners and (len(owners) >= _ROWS_PER_BATCH or position == batch.num_rows - 1):
+                rows = pa.Table.from_batches(packed).add_column(0, batch.schema.names[0], batch.column(0).take(owners))
+                yield from rows.combine_chunks().to_batches(2 * _ROWS_PER_BATCH)
+                owners, packed = [], []
 
 
-def _workbook_rows(content: bytes, selection: RowSelection) -> Iterator[tuple]:
+def _pack(rows: Iterator[tuple]) -> list[pa.RecordBatch]:
+    chunks = iter(lambda: list(islice(rows, _ROWS_PER_BATCH)), [])
+    return [pa.record_batch(list(zip(*chunk)), schema=ROW_SCHEMA) for chunk in chunks]
+
+
+def _workbook_rows(content: bytes, ranges: Sequence[CellRange]) -> Iterator[tuple]:
     with ZipFile(BytesIO(content)) as package:
         links = ElementTree.fromstring(package.read("xl/_rels/workbook.xml.rels"))
         parts = {}
@@ -95,32 +125,37 @@ def _workbook_rows(content: bytes, selection: RowSelection) -> Iterator[tuple]:
             parts[link.get("Id")] = parts[posixpath.basename(link.get("Type"))] = part
 
         def optional_part(role: str) -> ElementTree.Element:
-            present = parts.get(role) in package.namelist()
-            return ElementTree.fromstring(package.read(parts[role])) if present else ElementTree.Element("none")
+            return ElementTree.fromstring(package.read(parts[role])) if role in parts else ElementTree.Element("none")
 
         workbook = ElementTree.fromstring(package.read("xl/workbook.xml"))
         context = _Context(
-            [_rich_text(item) for item in optional_part("sharedStrings").iterfind("{*}si")],
+            dict(enumerate(map(_rich_text, optional_part("sharedStrings").iterfind("{*}si")))),
             _date_styles(optional_part("styles")),
             any(settings.get("date1904") in ("1", "true") for settings in workbook.iterfind("{*}workbookPr")),
         )
         for sheet in workbook.iterfind("{*}sheets/{*}sheet"):
             name = sheet.get("name")
-            if selection.sheet_name in (None, name):
-                link_id = next(value for key, value in sheet.items() if key.endswith("}id"))
-                with package.open(parts[link_id]) as stream:
-                    for row in _sheet_rows(stream, context, selection):
-                        yield name, *row, None
-
-
-def _sheet_rows(stream: IO[bytes], context: _Context, selection: RowSelection) -> Iterator[tuple]:
-    header, row_no = [], 0
+            link_id = next(value for key, value in sheet.items() if key.endswith("}id"))
+            headers = {block: ((), None) for block in ranges if block.sheet_name in (None, name)}
+            with package.open(parts[link_id]) as stream:
+                for row_no, cells in _sheet_rows(stream, context):
+                    for block in headers:
+                        places = range(block.first_column, min(max(cells), block.last_column) + 1)
+                        if places and block.first_row <= row_no <= (block.last_row or row_no):
+                            texts, kinds = zip(*(cells.get(place, (None, None)) for place in places))
+                            if row_no == block.first_row:
+                                headers[block] = texts, kinds if {DATE, BOOLEAN} & set(kinds) else None
+                            elif any(texts):
+                                yield name, row_no, block.first_column, *headers[block], texts, kinds, None
+
+
+def _sheet_rows(stream: IO[bytes], context: _Context) -> Iterator[tuple[int, dict]]:
+    """The number of each row that isn't empty, and the text and kind of its cells by column."""
+    row_no = 0
     for _, row in ElementTree.iterparse(stream):
         if not row.tag.endswith("}row"):
             continue
         row_no = int(row.get("r", row_no + 1))
-        if selection.last_row is not None and row_no > selection.last_row:
-            return
         cells, position = {}, -1
         for cell in row:
             address = cell.get("r")
@@ -130,11 +165,7 @@ def _sheet_rows(stream: IO[bytes], context: _Context, selection: RowSelection) -
                 cells[position] = text, kind
         row.clear()
         if cells:
-            texts, kinds = zip(*(cells.get(place, (None, None)) for place in range(max(cells) + 1)))
-            if row_no == selection.header_row:
-                header = texts
-            elif row_no > selection.header_row:
-                yield row_no, header, texts, kinds
+            yield row_no, cells
 
 
 def _cell_value(cell: ElementTree.Element, context: _Context) -> tuple[str | None, str]:
@@ -150,7 +181,9 @@ def _cell_value(cell: ElementTree.Element, context: _Context) -> tuple[str | Non
         case "inlineStr":
             return "".join(map(_rich_text, cell.findall(f"{namespace}is"))), TEXT
         case "b":
-            return stored and ("TRUE" if stored == "1" else "FALSE"), BOOLEAN
+            return stored and ("TRUE" if stored in ("1", "true") else "FALSE"), BOOLEAN
+        case "e":
+            return stored, ERROR
     return stored, TEXT
 
 
@@ -166,7 +199,7 @@ def _date_styles(styles: ElementTree.Element) -> set[str]:
     date_formats = _DATE_FORMAT_IDS | {
         int(custom.get("numFmtId"))
         for custom in styles.iterfind("{*}numFmts/{*}numFmt")
-        if re.search("[ymdhs]", _FORMAT_LITERAL.sub("", custom.get("formatCode", "")), re.IGNORECASE)
+        if re.search("[dy]", _FORMAT_LITERAL.sub("", custom.get("formatCode", "")), re.IGNORECASE)
     }
     cell_styles = styles.iterfind("{*}cellXfs/{*}xf")
     return {str(number) for number, style in enumerate(cell_styles) if int(style.get("numFmtId", 0)) in date_formats}

@@ -80,12 +80,43 @@ def test_an_unfamiliar_sheet_is_typed_from_all_workbooks(spark):
     ]
 
 
-def test_a_few_stray_cells_are_kept_aside_and_never_narrow_a_type(spark):
-    cells = [1, 2, 3, 4, 5, 6, 7.5, " 8", "pending"]
-    sheet = {1: ["Amount"], **{row_no: [value] for row_no, value in enumerate(cells, start=2)}}
-    table = scan(spark, workbook({"S": sheet})).infer(tolerance=0.4).select("Amount", "stray_cells")
-    assert table.dtypes[0] == ("Amount", "double")
-    assert rows_of(table)[-3:] == [(7.5, None), (8.0, None), (None, '{"Amount":"pending"}')]
+@pytest.mark.parametrize("numbers", [1, 200])
+def test_one_remark_makes_a_column_text_among_any_number_of_amounts(spark, numbers):
+    sheet = {1: ["Amount"], 2: ["1443,79"], **{row_no: [7.5] for row_no in range(3, 3 + numbers)}}
+    table = scan(spark, workbook({"S": sheet})).infer().select("Amount")
+    assert rows_of(table) == [("1443,79",), *[("7.5",)] * numbers]
+
+
+def test_cells_under_repeated_and_blank_headings_are_kept(spark):
+    first = workbook({"S": {1: ["AMT", "AMT", None, "CODE"], 2: [1, 222, 333, "k", None, 4]}})
+    second = workbook({"S": {1: ["CODE", "AMT", "AMT"], 2: ["m", 5, 6]}, "Headless": {2: [7]}})
+    table = scan(spark, first, second).infer()
+    assert rows_of(table.select("AMT", "AMT_6", "CODE", "_c0", "_c2", "_c5")) == [
+        (1, 222, "k", None, 333, 4),
+        (5, 6, "m", None, None, None),
+        (None, None, None, 7, None, None),
+    ]
+    assert len(table.columns) == 3 + 6
+
+
+def test_ranges_may_name_their_sheets(spark):
+    book = {"It's a!": {2: [0, "X", None, Serial(1.5)], 3: [0, True, " t ", Serial(2), 0], 4: [0, 1]}, "B": {2: [1]}}
+    errors = workbook_from_xml({"B": '<row r="2"><c t="e"><f>1/0</f><v>#DIV/0!</v></c><c><f>1</f></c></row>'})
+    found = scan(spark, workbook(book), errors, cell_range=["'It''s a!'!B2:D3", "B!A1", "Absent!A1"]).cells()
+    assert rows_of(found) == [
+        (0, "It's a!", 3, 2, "X", "boolean", "true"),
+        (0, "It's a!", 3, 3, None, "text", " t "),
+        (0, "It's a!", 3, 4, "1899-12-31 12:00:00", "date", "1900-01-01 00:00:00"),
+        (0, "B", 2, 1, None, "number", "1"),
+        (1, "B", 2, 1, None, "error", "#DIV/0!"),
+    ]
+
+
+def test_damage_outside_the_range_still_makes_a_workbook_unreadable(spark):
+    cell, unknown_string = '<row r="2"><c><v>2</v></c></row>', '<row r="9"><c t="s"><v>-1</v></c></row>'
+    books = [{"S": cell, "T": "<row>"}, {"S": cell + unknown_string}]
+    found = scan(spark, *(workbook_from_xml(book, "<si><t>x</t></si>") for book in books), cell_range="S!A1:A2")
+    assert (found.cells().count(), found.unreadable().count()) == (0, 2)
 
 
 def test_workbooks_are_read_from_files(spark, tmp_path):
