@@ -1,11 +1,13 @@
 """Gated loads and data-quality checks on Spark."""
 
-from tablegate.errors import JobFailed, LoadInterrupted, TablegateError, UnreadableFeed
-from tablegate.feeds import Feed, ReadOptions
+from tablegate.errors import InvalidOption, JobFailed, LoadInterrupted, TablegateError, UnreadableFeed
+from tablegate.feeds import Feed, ReadOptions, TableFormat
 from tablegate.jobs.adhoc import check_file
 from tablegate.jobs.gate import Gate
+from tablegate.jobs.increments import DailyTable, IncrementalLoader
 from tablegate.jobs.load import Loader, load_batches, load_named_jobs
 from tablegate.jobs.nightly import run_nightly
+from tablegate.jobs.promotion import promote_batch
 from tablegate.jobs.rules import check_batches
 from tablegate.jobs.salvage import load_with_quarantine, merge_feed
 from tablegate.sheets import Sheet
@@ -19,11 +21,14 @@ from tablegate.sources.tables import Catalog, StoredTable
 __all__ = [
     "ArchiveLanding",
     "Catalog",
+    "DailyTable",
     "Feed",
     "FileControl",
     "FolderLanding",
     "Gate",
+    "IncrementalLoader",
     "Intake",
+    "InvalidOption",
     "JobFailed",
     "LoadInterrupted",
     "Loader",
@@ -31,6 +36,7 @@ __all__ = [
     "ReadOptions",
     "Sheet",
     "StoredTable",
+    "TableFormat",
     "TablegateError",
     "UnreadableFeed",
     "Warehouse",
@@ -41,5 +47,6 @@ __all__ = [
     "load_named_jobs",
     "load_with_quarantine",
     "merge_feed",
+    "promote_batch",
     "run_nightly",
 ]

@@ -9,22 +9,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablegate.errors import TablegateError
+from tablegate.errors import JobFailed, TablegateError
 from tablegate.jobs.adhoc import check_file
 from tablegate.jobs.gate import Gate
+from tablegate.jobs.increments import IncrementalLoader
 from tablegate.jobs.load import Loader, LoadReport, load_batches, load_named_jobs
 from tablegate.jobs.nightly import run_nightly
+from tablegate.jobs.promotion import promote_batch
 from tablegate.jobs.rules import RuleReport, check_batches
 from tablegate.jobs.salvage import load_with_quarantine, merge_feed
 from tablegate.plans.catalogue import all_plans
 from tablegate.sessions import DEFAULT_CONCURRENCY, job_session
 from tablegate.sinks.warehouse import Warehouse
-from tablegate.sources.control import Control, FileControl, ParquetControl
+from tablegate.sources.control import Control, FileControl, ParquetControl, batch_selection
 from tablegate.sources.landing import ArchiveLanding, FolderLanding, Landing
 from tablegate.sources.tables import StoredTable
 
 LOAD_AUDIT = "load_audit"
+REFUSED_FEEDS = "refused_feeds"
 RULE_REPORT = "rule_report"
+RULE_CHANGES = "rule_changes"
 
 _SHOWN_ROWS = 200
 
@@ -70,6 +74,27 @@ def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
     log.info("%s now has %d rows", feed.job_name, merged.read(spark).count())
 
 
+def _load_new(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Append the files that no earlier run has taken, gating each by itself."""
+    loader = IncrementalLoader(spark, f"{_warehouse(spark, arguments).root}/increments")
+    feeds = _control(spark, arguments).enabled_feeds(batch_selection(arguments.batch))
+    run_no = loader.run(_landing(spark, arguments), feeds)
+    taken = loader.register().where(f"run_no = {run_no}")
+    _show(taken)
+    if refused := taken.where("status = 'refused'").count():
+        raise JobFailed(f"Run {run_no} refused {refused} files")
+
+
+def _promote(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Put one batch's new tables live together, if none of its rules gets worse."""
+    control, loader = _control(spark, arguments), _loader(spark, arguments)
+    promotion = promote_batch(control, loader, arguments.batch, _standing_tables(control, arguments))
+    _keep(spark, arguments, RULE_CHANGES, promotion.table())
+    if promotion.promoted or promotion.loads.failures:
+        _record(spark, arguments, loads=promotion.loads)
+    promotion.raise_on_failure()
+
+
 def _check(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the enabled rules of batches against the published tables."""
     control = _control(spark, arguments)
@@ -85,7 +110,7 @@ def _nightly(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _check_file(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run named SQL checks over one .csv or .parquet file, which they call __TABLE__."""
+    """Run named SQL checks over the .csv or .parquet files that a path matches, which they call __TABLE__."""
     _show(check_file(_landing(spark, arguments), arguments.path, dict(arguments.check)))
 
 
@@ -105,11 +130,12 @@ def _record(
     checks: RuleReport | None = None,
 ) -> None:
     """Show and keep a run's reports, and only then fail the job if they call for it."""
-    reports = {LOAD_AUDIT: loads and loads.audit(), RULE_REPORT: checks and checks.table()}
-    for name, report in reports.items():
-        if report is not None:
-            _show(report)
-            _warehouse(spark, arguments).append_report(name, report, arguments.run_id)
+    if loads:
+        _keep(spark, arguments, LOAD_AUDIT, loads.audit())
+    if loads and loads.failures:
+        _keep(spark, arguments, REFUSED_FEEDS, loads.refusals())
+    if checks:
+        _keep(spark, arguments, RULE_REPORT, checks.table())
     if loads:
         loads.raise_on_failure()
     if checks and arguments.strict:
@@ -118,6 +144,11 @@ def _record(
         checks.raise_on_abort()
 
 
+def _keep(spark: SparkSession, arguments: argparse.Namespace, name: str, report: DataFrame) -> None:
+    _show(report)
+    _warehouse(spark, arguments).append_report(name, report, arguments.run_id)
+
+
 def _show(table: DataFrame) -> None:
     table.show(_SHOWN_ROWS, truncate=False)
 
@@ -161,7 +192,8 @@ def _loader(spark: SparkSession, arguments: argparse.Namespace) -> Loader:
 
 
 def _parser() -> argparse.ArgumentParser:
-    job, landing, batches, loading, checking, single = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    option_groups = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    job, landing, batches, loading, checking, standing, single = option_groups
 
     source = job.add_mutually_exclusive_group(required=True)
     source.add_argument("--manifest", metavar="FILE", help="pipe-delimited list of feeds")
@@ -184,7 +216,7 @@ def _parser() -> argparse.ArgumentParser:
 
     checking.add_argument("--strict", action="store_true", help="also exit with 1 if a rule fails")
     for kind in ("parquet", "delimited"):
-        checking.add_argument(
+        standing.add_argument(
             f"--{kind}-table",
             nargs=2,
             metavar=("NAME", "FOLDER"),
@@ -204,14 +236,16 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("load", _load, job, landing, batches, loading)
-    command("check", _check, job, batches, checking)
-    command("nightly", _nightly, job, landing, batches, loading, checking)
+    command("check", _check, job, batches, checking, standing)
+    command("nightly", _nightly, job, landing, batches, loading, checking, standing)
+    command("promote", _promote, job, landing, loading, standing).add_argument("batch", help="the batch's name")
+    command("load-new", _load_new, job, landing, batches)
     command("load-job", _load_job, single, job, landing)
     command("quarantine", _quarantine, single, job, landing)
     command("merge", _merge, single, job, landing).add_argument("--key", required=True, help="column to merge by")
 
     adhoc = command("check-file", _check_file, landing)
-    adhoc.add_argument("path")
+    adhoc.add_argument("path", help="may hold the wildcards * and ?")
     adhoc.add_argument("--check", nargs=2, metavar=("NAME", "SQL"), action="append", required=True)
 
     plan = command("plan", _plan)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from py4j.protocol import Py4JJavaError
 
+FILES_CHANGED = "Files changed during the load"
+
 
 class TablegateError(Exception):
     """Base class of every error that this library raises on purpose."""
@@ -21,6 +23,10 @@ class UnsupportedFormat(TablegateError):
     """A path or table names a file format that cannot be read."""
 
 
+class InvalidOption(TablegateError):
+    """A feed's reader option or table format is unknown, or has a value that can't work."""
+
+
 class JobFailed(TablegateError):
     """A load or a rule suite ran to its end, and at least one of its items failed."""
 

@@ -1,26 +1,64 @@
-"""What the manifest says about a feed: where its files land and how they are read."""
+"""What the manifest says about a feed: where its files land, how they are read and how its table is stored."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import re
+from dataclasses import dataclass, fields, replace
+from enum import StrEnum
 
+from pyspark.sql import Column
+
+from tablegate.errors import InvalidOption
 from tablegate.functions.dates import ISO_DATE
-from tablegate.functions.fields import Dialect
+from tablegate.functions.fields import Dialect, blank_out
 from tablegate.functions.text import regex_literal
 from tablegate.sheets import Sheet
 from tablegate.storage import escape_glob
 
+_WILDCARDS = {"*": "[^/]*", "?": "[^/]"}
+
 
 @dataclass(frozen=True)
 class ReadOptions(Dialect):
     """How the lines of a file become records.
 
-    With ``multi_line``, a quoted field may span lines. Without ``header``, the first line is a record too.
+    With ``multi_line``, a quoted field may span lines. Without ``header``, the first line is a
+    record too. Lines that start with ``comment`` are skipped, even before the header. A field that
+    is just the ``null_value``, quoted or not, is empty. The two formats are strptime formats or,
+    without any percent sign, Spark's datetime patterns.
     """
 
     header: bool = True
     multi_line: bool = False
+    comment: str | None = None
+    null_value: str | None = None
     date_format: str = ISO_DATE
+    timestamp_format: str | None = None
+
+    def __post_init__(self) -> None:
+        if not self.delimiter or len(self.quote) != 1 or len(self.escape or self.quote) != 1:
+            raise InvalidOption("The delimiter can't be empty, and the quote and the escape are one character each")
+        if self.comment and self.multi_line:
+            raise InvalidOption("The options comment and multi_line exclude each other")
+
+    @property
+    def formats(self) -> tuple[str, str | None]:
+        return self.date_format, self.timestamp_format
+
+    def overridden(self, **overrides: str | bool | None) -> ReadOptions:
+        """These options with some replaced. Spark's spellings, such as ``sep`` or ``nullValue``, work too."""
+        known = {option.name.replace("_", ""): option.name for option in fields(self)} | {"sep": "delimiter"}
+        changes = {}
+        for given, value in overrides.items():
+            name = known.get(given.replace("_", "").lower())
+            if name is None:
+                raise InvalidOption(f"Unknown reader option {given!r}. Known are {sorted(set(known.values()))}")
+            changes[name] = _flag(given, value) if isinstance(getattr(self, name), bool) else value
+        return replace(self, **changes)
+
+    def split_values(self, line: Column) -> Column:
+        """As ``split``, with the null marker made empty."""
+        return blank_out(self.split(line), self.null_value) if self.null_value else self.split(line)
 
 
 @dataclass(frozen=True)
@@ -30,6 +68,9 @@ class FilePattern:
     prefix: str
     suffix: str | None = None
 
+    # How many steps below ``folder`` the files lie.
+    depth = 1
+
     @property
     def folder(self) -> str:
         """The folder that all matching files are in, with its closing slash."""
@@ -51,6 +92,47 @@ class FilePattern:
         return (self.prefix,) if self.suffix is None else (self.prefix, self.suffix)
 
 
+@dataclass(frozen=True)
+class WildcardPath:
+    """A path in which ``*`` is any text or none and ``?`` one character, neither a slash. All else is literal."""
+
+    path: str
+
+    @property
+    def folder(self) -> str:
+        """The deepest folder that all matching files are below, with its closing slash."""
+        return re.match(r"([^*?]*/)?", self.path)[0]
+
+    @property
+    def depth(self) -> int:
+        return self.path.removeprefix(self.folder).count("/") + 1
+
+    @property
+    def glob(self) -> str:
+        return "".join(character if character in _WILDCARDS else escape_glob(character) for character in self.path)
+
+    @property
+    def regex(self) -> str:
+        return "^" + "".join(_WILDCARDS.get(character) or regex_literal(character) for character in self.path) + r"\z"
+
+
+Pattern = FilePattern | WildcardPath
+
+
+class TableFormat(StrEnum):
+    """How a table is published: as Snappy Parquet, or as gzip-compressed, pipe-delimited text with headers."""
+
+    PARQUET = "parquet"
+    GZIP = "gzip"
+
+    @classmethod
+    def named(cls, name: str | None) -> TableFormat:
+        try:
+            return cls((name or cls.PARQUET).lower())
+        except ValueError:
+            raise InvalidOption(f"Unknown table format {name!r}. Known are {', '.join(cls)}") from None
+
+
 @dataclass(frozen=True)
 class Feed:
     """A set of delimited files that together make one table, named ``job_name``."""
@@ -63,11 +145,18 @@ class Feed:
     sheet: Sheet
     enabled: bool = True
     options: ReadOptions = ReadOptions()
+    table_format: TableFormat = TableFormat.PARQUET
 
     @property
     def pattern(self) -> FilePattern:
         return FilePattern(f"{self.source_directory}/{self.file_name}", f".{self.file_type}")
 
-    def with_options(self, **overrides: str | bool) -> Feed:
+    def with_options(self, **overrides: str | bool | None) -> Feed:
         """The same feed, read with the caller's options in place of the manifest's and the defaults."""
-        return replace(self, options=replace(self.options, **overrides))
+        return replace(self, options=self.options.overridden(**overrides))
+
+
+def _flag(name: str, value: str | bool | None) -> bool:
+    if str(value).lower() not in ("true", "false"):
+        raise InvalidOption(f"The reader option {name!r} is true or false, not {value!r}")
+    return str(value).lower() == "true"

@@ -64,6 +64,13 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < 2 * cores else rows
 
 
+def limit_each_partition(rows: DataFrame, limit: int) -> DataFrame:
+    """Stop reading each partition after ``limit`` rows. This is the first half of ``DataFrame.limit``, by itself."""
+    spark = rows.sparkSession
+    first_half = rows.limit(limit)._jdf.queryExecution().analyzed().child()
+    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, first_half), spark)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack one or more tables by column name, keeping repeats."""
     return reduce(DataFrame.unionByName, tables)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 from operator import or_
 
@@ -25,8 +25,9 @@ _DIRECTIVES = {
     "%b": ("[A-Za-z]{3}", "MMM"),
     "%B": ("[A-Za-z]{3,9}", "MMMM"),
 }
+_TIME_DIRECTIVES = {"%H": ("[0-9]{2}", "HH"), "%M": ("[0-9]{2}", "mm"), "%S": ("[0-9]{2}", "ss")}
 # In a format without separators, only fixed widths tell where the month ends and the day begins.
-_PACKED_DIRECTIVES = {**_DIRECTIVES, "%m": ("[0-9]{2}", "MM"), "%d": ("[0-9]{2}", "dd")}
+_PACKED_DIRECTIVES = {"%m": ("[0-9]{2}", "MM"), "%d": ("[0-9]{2}", "dd")}
 
 _SECONDS_PER_MINUTE = 60
 _SECONDS_PER_HOUR = 3600
@@ -36,21 +37,39 @@ _SPREADSHEET_EPOCH = date(1899, 12, 30)
 
 
 def parse_date(text: Column, date_format: str = ISO_DATE) -> Column:
-    """The day that the whole of ``text`` names in a strptime format, or null. Nothing is trimmed."""
-    parts = re.findall(r"%.?|[^%]+", date_format)
-    directives = _PACKED_DIRECTIVES if all(part.startswith("%") for part in parts) else _DIRECTIVES
-    if unknown := [part for part in parts if part.startswith("%") and part not in directives]:
-        raise ValueError(f"Date format {date_format!r} uses {unknown}; supported are {list(directives)}")
-    shapes, patterns = zip(*(directives.get(part) or _literal_part(part) for part in parts), strict=True)
+    """The day that the whole of ``text`` names in a strptime format or a Spark pattern, or null. Nothing is trimmed."""
+    shape, pattern = _translate(date_format, _DIRECTIVES)
     # The cast is much faster than a formatter, and is strict once the shape is known to be right.
-    parsed = text.try_cast("date") if date_format == ISO_DATE else F.try_to_date(text, "".join(patterns))
-    return F.when(text.rlike(rf"^{''.join(shapes)}\z"), parsed)
+    parsed = text.try_cast("date") if date_format == ISO_DATE else F.try_to_date(text, pattern)
+    return F.when(text.rlike(shape), parsed)
+
+
+def parse_timestamp(text: Column, timestamp_format: str) -> Column:
+    """As ``parse_date``, for a day and a time without a zone."""
+    shape, pattern = _translate(timestamp_format, _DIRECTIVES | _TIME_DIRECTIVES)
+    # Only the parser for instants has a form that doesn't raise. In UTC, no clock time is skipped or repeated.
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.when(text.rlike(shape), utc_clock_time(instant))
+
+
+def utc_clock_time(instant: Column) -> Column:
+    """What a clock in UTC shows at an instant, as a timestamp without zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+
+
+def clock_time(moment: datetime) -> Column:
+    """A constant timestamp without zone. ``lit`` would take it for a time in the machine's zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(' ')}'")
+
+
+def batch_day(text: Column, default: str = DEFAULT_BATCH_DATE) -> Column:
+    """The day of a batch date. A missing date takes the default, and an invalid one gives null."""
+    return parse_date(F.coalesce(text, F.lit(default)))
 
 
 def batch_stamp(text: Column, default: str = DEFAULT_BATCH_DATE) -> Column:
-    """A batch date as yyyyMMdd. A missing date takes the default, and an invalid one gives null."""
-    day = parse_date(F.coalesce(text, F.lit(default)))
-    return F.replace(day.cast("string"), F.lit("-"))
+    """``batch_day`` as yyyyMMdd."""
+    return F.replace(batch_day(text, default).cast("string"), F.lit("-"))
 
 
 def in_years(day: Column, years: Iterable[int | str]) -> Column:
@@ -103,5 +122,18 @@ def _day(value: date) -> Column:
     return F.expr(f"DATE '{value.isoformat()}'")
 
 
+def _translate(text_format: str, directives: dict[str, tuple[str, str]]) -> tuple[str, str]:
+    """A regular expression for the texts of a format, and its Spark pattern. Without a percent sign it is one."""
+    if "%" not in text_format:
+        return "^", text_format
+    parts = re.findall(r"%.?|[^%]+", text_format)
+    if re.search("%[md]%|%.%[md]", text_format):
+        directives = directives | _PACKED_DIRECTIVES
+    if unknown := [part for part in parts if part.startswith("%") and part not in directives]:
+        raise ValueError(f"Date format {text_format!r} uses {unknown}; supported are {list(directives)}")
+    shapes, patterns = zip(*(directives.get(part) or _literal_part(part) for part in parts), strict=True)
+    return rf"^{''.join(shapes)}\z", "".join(patterns)
+
+
 def _literal_part(text: str) -> tuple[str, str]:
     return regex_literal(text), "'" + text.replace("'", "''") + "'"

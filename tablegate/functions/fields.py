@@ -4,8 +4,9 @@ Spark's CSV reader hides how many fields a line had and drops the line once it i
 checks need both, so lines are split here with built-in expressions instead.
 
 A field that starts with the quote character runs to its closing quote, or else to the end of the
-text. It may hold the delimiter, and a doubled quote inside it is one quote. Any other quote, and
-every backslash, is plain text. Text that follows a closing quote is appended to the field.
+text. It may hold the delimiter, and a doubled quote inside it is one quote. Any other quote is
+plain text. Text that follows a closing quote is appended to the field. A dialect may also have an
+escape character, which inside quotes makes a following quote or escape character plain text.
 
 The patterns never backtrack into a field, so one of any length costs linear time and no stack.
 """
@@ -29,13 +30,20 @@ _CUT = "\N{INFORMATION SEPARATOR ONE}"
 
 @dataclass(frozen=True)
 class Dialect:
-    """The delimiter and quote character of a file."""
+    """The delimiter, quote character and escape character of a file."""
 
     delimiter: str = "|"
     quote: str = '"'
+    escape: str | None = None
+
+    @property
+    def has_escapes(self) -> bool:
+        return self.escape not in (None, "", self.quote)
 
     def split(self, line: Column) -> Column:
         """All fields of a line, without their quoting. Empty fields are empty strings."""
+        if self.has_escapes:
+            return self._split_escaped(line)
         return split_fields(line, F.struct(*(F.lit(rule).alias(name) for name, rule in self.split_rules.items())))
 
     def ends_inside_quotes(self, line: Column) -> Column:
@@ -61,6 +69,18 @@ class Dialect:
             "piece_pattern": f"{quoted_piece}|{separator}({plain})",
         }
 
+    def _split_escaped(self, line: Column) -> Column:
+        mark, escape = self._mark, regex_literal(self.escape)
+        field = f"{self._separator}((?:{mark}{self._quoted_text}{mark}?+)?+{self._plain_text})"
+        quoted = f"(?s)^{mark}({self._quoted_text}){mark}?+(.*)"
+
+        def unquote(text: Column) -> Column:
+            inside, after = (F.regexp_extract(text, quoted, group) for group in (1, 2))
+            unescaped = F.regexp_replace(inside, f"{escape}([{mark}{escape}])|{mark}({mark})", "$1$2")
+            return F.when(text.startswith(self.quote), F.concat(unescaped, after)).otherwise(text)
+
+        return F.transform(F.regexp_extract_all(F.concat(F.lit(self.delimiter), line), F.lit(field)), unquote)
+
     @property
     def _separator(self) -> str:
         return regex_literal(self.delimiter)
@@ -75,6 +95,9 @@ class Dialect:
 
     @property
     def _quoted_text(self) -> str:
+        if self.has_escapes:
+            escape = regex_literal(self.escape)
+            return f"(?:[^{self._mark}{escape}]++|{escape}[{self._mark}{escape}]?+|{self._mark}{self._mark})*+"
         return f"(?>[^{self._mark}]*)(?:{self._mark}{self._mark}[^{self._mark}]*)*+"
 
     @property
@@ -105,7 +128,16 @@ def is_record(line: Column) -> Column:
 
 
 def drop_byte_order_mark(line: Column) -> Column:
-    return F.regexp_replace(line, f"^{BYTE_ORDER_MARK}", "")
+    return F.when(line.startswith(BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
+
+
+def is_comment(line: Column, comment: str) -> Column:
+    return line.startswith(comment) | line.startswith(BYTE_ORDER_MARK + comment)
+
+
+def blank_out(fields: Column, marker: Column | str) -> Column:
+    """Make the fields that equal a null marker empty."""
+    return F.transform(fields, lambda text: F.when(text == marker, "").otherwise(text))
 
 
 def field_at(position: int | str) -> Column:

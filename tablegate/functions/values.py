@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablegate.functions.dates import ISO_DATE, parse_date
+from tablegate.functions.dates import ISO_DATE, parse_date, parse_timestamp
 
 AMOUNT = T.DecimalType(18, 2)
 AMOUNT_TOTAL = T.DecimalType(38, 2)
@@ -55,13 +55,17 @@ def is_blank(text: Column) -> Column:
     return F.coalesce(F.ltrim(text), F.lit("")) == ""
 
 
-def typed_value(text: Column, data_type: T.DataType, date_format: str = ISO_DATE) -> Column:
+def typed_value(
+    text: Column, data_type: T.DataType, date_format: str = ISO_DATE, timestamp_format: str | None = None
+) -> Column:
     """The value of a field, or null if it is blank or invalid. Text is kept as it is; other types may be padded."""
     match data_type:
         case T.StringType():
             return text
         case T.DateType():
             return parse_date(F.trim(text), date_format)
+        case T.TimestampNTZType() if timestamp_format:
+            return parse_timestamp(F.trim(text), timestamp_format)
         case T.DecimalType():
             return _decimal(text, data_type)
         case T.DoubleType():
@@ -71,7 +75,7 @@ def typed_value(text: Column, data_type: T.DataType, date_format: str = ISO_DATE
             return F.when(_has_form(text, _FORMS[type(data_type)]), text.try_cast(data_type.simpleString()))
 
 
-def surely_valid_form(data_type: T.DataType, date_format: str = ISO_DATE) -> str:
+def surely_valid_form(data_type: T.DataType, date_format: str = ISO_DATE, timestamp_format: str | None = None) -> str:
     """A pattern for the everyday texts of a type: all that match are valid, but not all valid ones match.
 
     A match holds only letters, digits and ``VALUE_PUNCTUATION``.
@@ -82,6 +86,8 @@ def surely_valid_form(data_type: T.DataType, date_format: str = ISO_DATE) -> str
             return rf"-?{whole}(?:\.[0-9]{{0,{scale}}}+)?"
         case T.DateType() if date_format != ISO_DATE:
             return _NOTHING
+        case T.TimestampNTZType() if timestamp_format:
+            return _NOTHING
         case _:
             return _SURELY_VALID_FORMS[type(data_type)]
 

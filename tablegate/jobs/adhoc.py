@@ -1,10 +1,10 @@
-"""Quick, named SQL checks over one file that has no feed or sheet."""
+"""Quick, named SQL checks over files that have no feed or sheet."""
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -12,21 +12,45 @@ from tablegate.errors import describe_error
 from tablegate.frames import local_table
 from tablegate.sessions import map_concurrently
 from tablegate.sources.landing import Landing
-from tablegate.sources.loose_files import open_file
+from tablegate.sources.loose_files import find_files, open_file
 
 # In a check's SQL, this stands for the file.
 TABLE_PLACEHOLDER = "__TABLE__"
 
+_RESULT = "check_name string, value string, error string"
+
 log = logging.getLogger(__name__)
 
 
 def check_file(landing: Landing, path: str, checks: Mapping[str, str]) -> DataFrame:
-    """Run named SQL templates over a delimited or Parquet file. Raises if the file itself can't be read."""
+    """Run named SQL templates over the delimited or Parquet files that a path matches. Raises if they can't be read."""
     return run_checks(open_file(landing, path), checks)
 
 
+def check_paths(landing: Landing, paths: Iterable[str], checks: Mapping[str, str]) -> DataFrame:
+    """As ``check_file`` for each ``path``, with its number of ``files``. An unreadable path fails alone."""
+
+    def check(path: str) -> list[tuple]:
+        matches = 0
+        try:
+            files = find_files(landing, path)
+            matches = files.count
+            results = _results(files.read(infer_types=True), checks)
+        except Exception as error:
+            log.warning("%s can't be checked: %s", path, describe_error(error))
+            results = [(name, None, describe_error(error)) for name in checks]
+        return [(path, matches, *result) for result in results]
+
+    rows = [row for own in map_concurrently(landing.spark, check, paths) for row in own]
+    return local_table(landing.spark, rows, f"path string, files bigint, {_RESULT}")
+
+
 def run_checks(table: DataFrame, checks: Mapping[str, str]) -> DataFrame:
     """One row per ``check_name``: the first cell of its result as the text ``value``, or else its ``error``."""
+    return local_table(table.sparkSession, _results(table, checks), _RESULT)
+
+
+def _results(table: DataFrame, checks: Mapping[str, str]) -> list[tuple]:
     spark = table.sparkSession
     view = f"checked_{uuid.uuid4().hex}"
 
@@ -41,7 +65,6 @@ def run_checks(table: DataFrame, checks: Mapping[str, str]) -> DataFrame:
 
     table.createTempView(view)
     try:
-        rows = map_concurrently(spark, run, checks)
+        return map_concurrently(spark, run, checks)
     finally:
         spark.catalog.dropTempView(view)
-    return local_table(spark, rows, "check_name string, value string, error string")

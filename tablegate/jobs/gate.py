@@ -6,15 +6,19 @@ from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tablegate.errors import FILES_CHANGED
 from tablegate.feeds import Feed
 from tablegate.frames import local_table
+from tablegate.functions.fields import field_at
 from tablegate.functions.status import status_text
-from tablegate.operators.checks import WHOLE_RECORD, header_differences, tally_defects
+from tablegate.functions.values import is_blank
+from tablegate.operators.checks import WHOLE_RECORD, tally_defects
 from tablegate.sheets import TYPED_FAMILIES, Family
 from tablegate.sources.intake import Intake
+from tablegate.sources.scans import typed_columns
 
 # The audit's check id and wording. Consumers of the audit match on them.
 STRUCTURE_CHECK_ID = "DQ000001"
@@ -22,6 +26,11 @@ PASSED_MESSAGE = "DDL Decimal/Int/Date Data Type Structure Checks Passed."
 BAD_NUMBERS_MESSAGE = "Invalid {name} values (containing only non-numeric characters). Total count: {count}"
 BAD_DATES_MESSAGE = "Invalid {name} values (not in '{date_format}' format). Total count: {count}"
 FIELD_COUNT_MESSAGE = "Wrong field count. Total count: {count}"
+UNDECODABLE_MESSAGE = "Undecodable text. Total count: {count}"
+NO_SHEET_MESSAGE = "No usable schema sheet"
+NO_FILES_MESSAGE = "No files found"
+MISMATCH_MESSAGE = "Mismatched columns: [%s]"
+MISMATCH_ITEM = "{'Position': %d, 'CSV Header': %s, 'Schema Header': %s}"
 # The record count that the audit shows for a feed that was not published.
 NOT_PUBLISHED = -1
 
@@ -82,27 +91,59 @@ def judge(intake: Intake, gate: Gate = STRICT) -> list[Verdict]:
     ]
 
 
+def admitted_rows(intake: Intake, feed: Feed, gate: Gate, *lineage: Column) -> DataFrame:
+    """The typed records of a feed that has passed. One that the gate would refuse now fails the job that reads it.
+
+    So nothing unchecked gets out, even if the input has changed since its check.
+    """
+    changed = F.raise_error(f"{FILES_CHANGED}: a record of {feed.job_name} no longer passes")
+    records, columns = intake.only([feed]).records(), typed_columns(feed)
+    if gate.check_field_counts:
+        records = records.where(F.when(F.size("fields") == len(columns), True).otherwise(changed))
+    for column in feed.sheet.columns_of(gate.families):
+        refusal = F.when(~is_blank(field_at(column.position)), changed) if gate.allow_blanks else changed
+        columns[column.position] = F.coalesce(columns[column.position], refusal).alias(column.name)
+    return records.select(*columns, *lineage)
+
+
 def readability_problems(intake: Intake) -> dict[str, tuple[str, ...]]:
-    """By job name, why a feed can't be read at all: its sheet, a lack of files, or wrong headers."""
+    """By job name, why a feed can't be read at all: its sheet, a lack of files, or wrong headers.
+
+    Of wrong headers, the first is spelt out here and all of them in ``refusal_audit``.
+    """
     unreadable = [feed for feed in intake.feeds if not intake.is_readable(feed)]
-    misheaded = [feed for feed in unreadable if feed.sheet.usable and intake.arrivals[feed.job_name].files]
-    examples = _first_header_differences(intake.only(misheaded)) if misheaded else {}
+    examples = {}
+    if misheaded := list(filter(intake.has_values, unreadable)):
+        first = F.min(F.struct("path", "message"))
+        examples = dict(_header_messages(intake.only(misheaded)).groupBy("job_name").agg(first).collect())
 
     def problems(feed: Feed) -> tuple[str, ...]:
-        landed = intake.arrivals[feed.job_name]
-        if not feed.sheet.usable:
-            return tuple(feed.sheet.problems)
-        if not landed.files:
-            return (f"No file matches {feed.pattern}",)
-        file_path, column_no, found, expected = examples[feed.job_name]
-        return (
-            f"Mismatched columns in {landed.wrong_headers} of {landed.files} files."
-            f" {file_path} has {found!r} at position {column_no}, where {expected!r} is expected",
-        )
+        if not intake.has_values(feed):
+            return _lack(feed), *feed.sheet.problems
+        landed, (path, message) = intake.arrivals[feed.job_name], examples[feed.job_name]
+        return f"Wrong header in {landed.wrong_headers} of {landed.files} files, first in {path}", message
 
     return {feed.job_name: problems(feed) for feed in unreadable}
 
 
+def refusal_audit(intake: Intake) -> DataFrame:
+    """The audit of the feeds that are refused before their values are checked.
+
+    A feed without a usable sheet or without files has one row, whose ``path`` is its pattern. Any
+    other has a row for each file with a wrong header, whose ``message`` lists every differing position.
+    """
+    lacking = [(feed.job_name, str(feed.pattern), _lack(feed)) for feed in intake.feeds if not intake.has_values(feed)]
+    messages = _header_messages(intake.only(filter(intake.has_values, intake.feeds)))
+    return messages.union(local_table(intake.spark, lacking, "job_name string, path string, message string")).select(
+        "job_name",
+        "path",
+        F.lit(STRUCTURE_CHECK_ID).alias("dq_id"),
+        F.lit(NOT_PUBLISHED).cast("bigint").alias("count_records"),
+        "message",
+        F.lit(status_text(False)).alias("status"),
+    )
+
+
 def audit_table(spark: SparkSession, verdicts: Iterable[Verdict]) -> DataFrame:
     """One row per feed: the records published, or -1 and what is wrong with it, and the records checked."""
     rows = [
@@ -141,9 +182,24 @@ def _judge_values(feed: Feed, tally: dict[int, Row], gate: Gate) -> Verdict:
     whole = tally[WHOLE_RECORD]
     if gate.check_field_counts and whole.wrong_field_counts:
         problems.append(FIELD_COUNT_MESSAGE.format(count=whole.wrong_field_counts))
+    if whole.undecodable:
+        problems.append(UNDECODABLE_MESSAGE.format(count=whole.undecodable))
     return Verdict(feed, tuple(problems), whole.records, bad_values)
 
 
-def _first_header_differences(intake: Intake) -> dict[str, Row]:
-    first = F.min(F.struct("file_path", "column_no", "found_name", "expected_name"))
-    return dict(header_differences(intake).groupBy("job_name").agg(first).collect())
+def _lack(feed: Feed) -> str:
+    return NO_FILES_MESSAGE if feed.sheet.usable else NO_SHEET_MESSAGE
+
+
+def _header_messages(intake: Intake) -> DataFrame:
+    def shown(name: Column) -> Column:
+        return F.when(name != "", F.concat(F.lit("'"), name, F.lit("'"))).otherwise("None")
+
+    def item(pair: Column, position: Column) -> Column:
+        found, expected = pair["found_names"], pair["expected_names"]
+        text = F.format_string(MISMATCH_ITEM, position, shown(found), shown(expected))
+        return F.when(~found.eqNullSafe(expected), text)
+
+    items = F.array_join(F.transform(F.arrays_zip("found_names", "expected_names"), item), ", ")
+    message = F.format_string(MISMATCH_MESSAGE, items).alias("message")
+    return intake.headers().where("NOT header_ok").select("job_name", F.col("file_path").alias("path"), message)

@@ -10,22 +10,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablegate.errors import JobFailed, LoadInterrupted, TablegateError, describe_error
+from tablegate.errors import FILES_CHANGED, JobFailed, LoadInterrupted, TablegateError, describe_error
 from tablegate.feeds import Feed
-from tablegate.frames import local_table
-from tablegate.jobs.gate import DECIMALS_ONLY, STRICT, Gate, Verdict, audit_table, judge
+from tablegate.frames import local_table, union_all
+from tablegate.jobs.gate import DECIMALS_ONLY, STRICT, Gate, Verdict, admitted_rows, audit_table, judge, refusal_audit
 from tablegate.operators.samples import sample_bad_values, sample_rejects
 from tablegate.sessions import DEFAULT_CONCURRENCY, map_concurrently
 from tablegate.sinks.warehouse import Warehouse
 from tablegate.sources.control import Control, batch_selection
 from tablegate.sources.intake import Intake
 from tablegate.sources.landing import Landing
-from tablegate.sources.scans import typed_columns
+from tablegate.sources.tables import StoredTable
 
 # The most files that a table loaded by job name is published in.
 NAMED_JOB_MAX_FILES = 60
 BAD_VALUES_REPORT = "bad_values"
 
+_REFUSAL_SCHEMA = "job_name string, path string, dq_id string, count_records bigint, message string, status string"
+
 log = logging.getLogger(__name__)
 
 
@@ -35,6 +37,7 @@ class LoadReport:
 
     spark: SparkSession
     verdicts: Sequence[Verdict]
+    intakes: Sequence[Intake] = ()
 
     @property
     def failures(self) -> list[Verdict]:
@@ -43,6 +46,10 @@ class LoadReport:
     def audit(self) -> DataFrame:
         return audit_table(self.spark, self.verdicts)
 
+    def refusals(self) -> DataFrame:
+        """The part of the audit that has a row per file: why feeds were refused before their values were checked."""
+        return union_all([local_table(self.spark, [], _REFUSAL_SCHEMA), *map(refusal_audit, self.intakes)])
+
     def by_batch(self, batch_names: Iterable[str] | None = None) -> DataFrame:
         """One row per batch, with the exit code that loading it alone would give. An empty batch succeeds."""
         rows = []
@@ -59,6 +66,17 @@ class LoadReport:
             raise JobFailed("Feeds failed: " + ", ".join(verdict.feed.job_name for verdict in self.failures))
 
 
+@dataclass(frozen=True)
+class CheckedFeeds:
+    """The gate's verdicts, and the intake from which the feeds that passed can be published."""
+
+    intake: Intake
+    verdicts: Sequence[Verdict]
+
+    def report(self, verdicts: Sequence[Verdict]) -> LoadReport:
+        return LoadReport(self.intake.spark, verdicts, [self.intake.only(verdict.feed for verdict in verdicts)])
+
+
 def write_rejects(warehouse: Warehouse, failed: Intake, run_id: str) -> None:
     """Evidence for failed feeds: a sample of their malformed records."""
     warehouse.write_rejects(sample_rejects(failed))
@@ -90,43 +108,55 @@ class Loader:
         feeds, run_id = list(feeds), run_id or uuid.uuid4().hex
         done = [feed for feed in feeds if self.warehouse.published_by(feed.job_name, run_id)]
         verdicts = [Verdict(feed, records=self.warehouse.read(feed.job_name).count()) for feed in done]
-        verdicts += self._load_together([feed for feed in feeds if feed not in done], run_id)
+        reports = self._load_together([feed for feed in feeds if feed not in done], run_id)
+        verdicts += [verdict for report in reports for verdict in report.verdicts]
         for verdict in verdicts:
             outcome = "; ".join(verdict.problems) or f"{verdict.records} records published"
             log.info("Feed %s: %s. %s", verdict.feed.job_name, verdict.status, outcome)
         by_name = {verdict.feed.job_name: verdict for verdict in verdicts}
-        return LoadReport(self.warehouse.spark, [by_name[feed.job_name] for feed in feeds])
+        intakes = [intake for report in reports for intake in report.intakes]
+        return LoadReport(self.warehouse.spark, [by_name[feed.job_name] for feed in feeds], intakes)
+
+    def check(self, feeds: Iterable[Feed]) -> CheckedFeeds:
+        """Take feeds through the gate. From then on, each can be read without reading the others."""
+        intake = Intake.open(self.landing, feeds, check_headers=self.gate.check_headers).routed()
+        return CheckedFeeds(intake, judge(intake, self.gate))
 
-    def _load_together(self, feeds: list[Feed], run_id: str) -> list[Verdict]:
+    def stage(self, intake: Intake, verdict: Verdict) -> StoredTable:
+        """Write the table of a feed that has passed, in the feed's format, where no reader looks yet."""
+        feed = verdict.feed
+        rows = admitted_rows(intake, feed, self.gate)
+        staged = self.warehouse.stage(feed.job_name, rows, self.max_files, feed.table_format)
+        written = staged.read(intake.spark).count()
+        if written != verdict.records:
+            raise TablegateError(f"{FILES_CHANGED}: {verdict.records} records became {written}")
+        return staged
+
+    def _load_together(self, feeds: list[Feed], run_id: str) -> list[LoadReport]:
         if not feeds:
             return []
         try:
-            intake = Intake.open(self.landing, feeds, check_headers=self.gate.check_headers)
-            verdicts = judge(intake, self.gate)
+            checked = self.check(feeds)
             self.warehouse.clear_rejects([feed.job_name for feed in feeds])
         except Exception as error:
             if len(feeds) == 1:
-                return [_with_error(Verdict(feeds[0]), error)]
+                return [LoadReport(self.warehouse.spark, [_with_error(Verdict(feeds[0]), error)])]
             # One unreadable file fails the shared scan. Halve the feeds until only its own is left to fail.
             middle = len(feeds) // 2
             return self._load_together(feeds[:middle], run_id) + self._load_together(feeds[middle:], run_id)
 
+        intake, verdicts = checked.intake, checked.verdicts
         steps = [partial(self._publish, intake, verdict, run_id) for verdict in verdicts if verdict.passed]
         steps.append(partial(self._document, intake, [verdict for verdict in verdicts if not verdict.passed], run_id))
         results = map_concurrently(intake.spark, lambda step: step(), steps, self.concurrency)
-        return [verdict for result in results for verdict in result]
+        return [checked.report([verdict for result in results for verdict in result])]
 
     def _publish(self, intake: Intake, verdict: Verdict, run_id: str) -> list[Verdict]:
-        feed = verdict.feed
         try:
             self._stop_if_asked(run_id)
-            rows = intake.only([feed]).records().select(*typed_columns(feed))
-            staged = self.warehouse.stage(feed.job_name, rows, self.max_files)
-            written = staged.read(intake.spark).count()
-            if written != verdict.records:
-                raise TablegateError(f"Files changed during the load: {verdict.records} records became {written}")
+            staged = self.stage(intake, verdict)
             self._stop_if_asked(run_id)
-            self.warehouse.commit(feed.job_name, staged, run_id)
+            self.warehouse.commit(verdict.feed.job_name, staged, run_id)
         except LoadInterrupted:
             raise
         except Exception as error:
@@ -135,7 +165,7 @@ class Loader:
 
     def _document(self, intake: Intake, failures: list[Verdict], run_id: str) -> list[Verdict]:
         self._stop_if_asked(run_id)
-        feeds = [v.feed for v in failures if v.feed.sheet.usable and intake.arrivals[v.feed.job_name].files]
+        feeds = [verdict.feed for verdict in failures if intake.has_values(verdict.feed)]
         try:
             if feeds:
                 self.evidence(self.warehouse, intake.only(feeds), run_id)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.errors import TablegateError, UnreadableFeed
@@ -21,6 +21,11 @@ from tablegate.sources.landing import Landing
 from tablegate.sources.scans import typed_columns
 from tablegate.sources.tables import StoredTable
 
+EVIDENCE_SCHEMA = (
+    "file_id bigint, file_path string, line_no bigint, raw_line string, header_ok boolean, wrong_field_count boolean,"
+    " is_undecodable boolean, is_malformed boolean, bad_columns array<string>"
+)
+
 _RECENCY = ("arrived_at", "file_id", "block_no", "line_no")
 
 
@@ -29,13 +34,16 @@ def load_with_quarantine(landing: Landing, warehouse: Warehouse, feed: Feed) ->
 
     Raises ``UnreadableFeed``, and writes nothing, if the sheet or a header is wrong or no file has landed.
     """
-    records = _inspect_readable(landing, feed)
+    records = inspect_records(_open_readable(landing, feed).with_line_numbers(), all_fields=True)
     accepted = records.where("is_clean").select(*typed_columns(feed))
-    refused = with_evidence(records.where("NOT is_clean"), feed)
-    clean, others = map_concurrently(landing.spark, partial(warehouse.stage, feed.job_name), [accepted, refused])
-    # The quarantine goes first, so that a table never lacks records that are not accounted for.
-    quarantine = warehouse.commit_quarantine(feed.job_name, others)
-    return warehouse.commit(feed.job_name, clean), quarantine
+    refused = records.where("NOT is_clean").select(*evidence_columns(), F.struct(*typed_columns(feed)).alias("record"))
+    writes = [
+        partial(warehouse.stage, feed.job_name, accepted, table_format=feed.table_format),
+        partial(warehouse.stage, feed.job_name, refused),
+    ]
+    staged = map_concurrently(landing.spark, lambda write: write(), writes)
+    table, quarantine = warehouse.commit_with_quarantine(feed.job_name, *staged)
+    return table, quarantine
 
 
 def merge_feed(landing: Landing, warehouse: Warehouse, feed: Feed, key: str) -> StoredTable:
@@ -46,30 +54,26 @@ def merge_feed(landing: Landing, warehouse: Warehouse, feed: Feed, key: str) ->
     """
     if not warehouse.has_table(feed.job_name):
         raise TablegateError(f"There is no table {feed.job_name} to merge into")
-    records = _inspect_readable(landing, feed).where("is_clean")
+    records = inspect_records(_open_readable(landing, feed), all_fields=True).where("is_clean")
     target = warehouse.read(feed.job_name)
     changes = records.select(F.struct(*_RECENCY), *typed_columns(feed)).toDF("_recency", *target.columns)
     winners = latest_per_key(changes.where(named(key).isNotNull()), key, ["_recency"])
-    return warehouse.publish(feed.job_name, upsert(target, materialize(winners, "winners"), key))
+    merged = upsert(target, materialize(winners, "winners"), key)
+    return warehouse.commit(feed.job_name, warehouse.stage(feed.job_name, merged, table_format=feed.table_format))
 
 
-def with_evidence(inspected: DataFrame, feed: Feed) -> DataFrame:
-    """Inspected records as quarantine rows: where each came from, what is wrong, and its typed ``record``."""
-    return inspected.select(
-        "file_id",
-        "file_path",
-        "block_no",
-        "line_no",
+def evidence_columns() -> list[Column]:
+    """Where an inspected record came from and what is wrong with it, as ``EVIDENCE_SCHEMA``."""
+    return [
+        *map(F.col, ("file_id", "file_path", "line_no")),
         F.col("line_text").alias("raw_line"),
-        "header_ok",
-        "wrong_field_count",
+        *map(F.col, ("header_ok", "wrong_field_count", "is_undecodable", "is_malformed")),
         F.col("defects.column_name").alias("bad_columns"),
-        F.struct(*typed_columns(feed)).alias("record"),
-    )
+    ]
 
 
-def _inspect_readable(landing: Landing, feed: Feed) -> DataFrame:
+def _open_readable(landing: Landing, feed: Feed) -> Intake:
     intake = Intake.open(landing, [feed])
     if problems := readability_problems(intake).get(feed.job_name):
         raise UnreadableFeed("; ".join(problems))
-    return inspect_records(intake, all_fields=True)
+    return intake

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,9 @@ from tablegate.functions.text import named
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+# This many rows are held in memory without being written first, and this many keys are listed in a filter.
+FEW_ROWS = 1000
+KEY_RANGES = 64
 HOT_SHARE = 0.02
 SALTS = 256
 ROWS_PER_RUN = 100_000
@@ -21,32 +25,71 @@ _TRACKED_KEYS = 1000
 
 @dataclass(frozen=True)
 class Lookup:
-    """The lesser side of a join, computed and measured once. A large one is kept in the shared folder."""
+    """The lesser side of a join, computed once. It is broadcast only if it has been measured as small."""
 
     rows: DataFrame
     is_small: bool
 
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
-        head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-        if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-            return cls(materialize(rows, "lookup"), is_small=False)
-        return cls(rows.sparkSession.createDataFrame(head, rows.schema), is_small=True)
+        """For cheap rows, usually few. Tasks measure each before sending it, and many or long ones are stored."""
+        few, schema = min(FEW_ROWS, MAX_BROADCAST_ROWS), rows.schema.toNullable()
+        if_short = F.when(_row_bytes(rows) <= MAX_BROADCAST_BYTES // FEW_ROWS, F.struct("*").cast(schema))
+        head = rows.select(if_short.alias("row")).limit(few + 1).toArrow()["row"].combine_chunks()
+        if len(head) > few or head.null_count:
+            return cls.stored(rows)
+        return cls(rows.sparkSession.createDataFrame(pa.Table.from_struct_array(head), schema), is_small=True)
+
+    @classmethod
+    def stored(cls, rows: DataFrame) -> Lookup:
+        """For rows that are costly to compute: they are written to the shared folder and measured there."""
+        return cls._measured(materialize(rows, "lookup"))
+
+    @classmethod
+    def _measured(cls, rows: DataFrame) -> Lookup:
+        count, size = rows.agg(F.count("*"), F.sum(_row_bytes(rows))).first()
+        return cls(rows, is_small=count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES)
 
     def where(self, condition: Column) -> Lookup:
-        return replace(self, rows=self.rows.where(condition))
+        return self._narrowed(self.rows.where(condition))
+
+    def select(self, *columns: str | Column) -> Lookup:
+        return self._narrowed(self.rows.select(*columns))
+
+    def _narrowed(self, rows: DataFrame) -> Lookup:
+        """A part of a large lookup may be small."""
+        return replace(self, rows=rows) if self.is_small else self._measured(rows)
 
     def join(self, table: DataFrame, key: str, *, even_keys: bool = False) -> DataFrame:
         """The inner join of ``table`` with the lookup: by broadcast if that is small, and otherwise by shuffle.
 
-        The shuffle is salted, unless the caller knows that no key is hot or ``table`` is a stream.
+        The shuffle is salted, unless the caller knows that no key is hot.
         """
         if self.is_small:
             return table.join(F.broadcast(self.rows), key)
-        if even_keys or table.isStreaming:
+        if even_keys:
             return table.join(self.rows, key)
         return salted_join(table, self.rows, key, "inner")
 
+    def join_many(self, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """As ``join``, for very many rows per key. All keys are salted, which saves looking for hot ones."""
+        if self.is_small:
+            return table.join(F.broadcast(self.rows), key, how)
+        return _join_with_salt(table, self.rows, key, how, is_hot=F.lit(True))
+
+
+def covering_filter(rows: DataFrame, key: str) -> Column:
+    """A filter that a scan can push down, and that every value of an integer ``key`` of ``rows`` passes.
+
+    Few values are listed. More are covered by a bounded number of ranges, which let some others through.
+    """
+    values = [value for (value,) in rows.select(key).take(FEW_ROWS + 1)]
+    if len(values) <= FEW_ROWS:
+        return F.expr(f"{key} IN ({', '.join(map(str, sorted(set(values)))) or 'NULL'})")
+    least, greatest = rows.agg(F.min(key), F.max(key)).first()
+    ranges = rows.groupBy(F.expr(f"{key} DIV {(greatest - least) // KEY_RANGES + 1}")).agg(F.min(key), F.max(key))
+    return F.expr(" OR ".join(f"{key} >= {low} AND {key} <= {high}" for _, low, high in sorted(ranges.collect())))
+
 
 def hot_keys(rows: DataFrame, key: Column) -> list:
     """The keys that hold more than about ``HOT_SHARE`` of the rows, found by a sketch of fixed size."""
@@ -64,6 +107,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: lis
     """
     value = named(key)
     is_hot = value.isNull() | value.isin(hot_keys(rows, value) if hot is None else hot)
+    return _join_with_salt(rows, lookup, key, how, is_hot)
+
+
+def _join_with_salt(rows: DataFrame, lookup: DataFrame, key: str, how: str, is_hot: Column) -> DataFrame:
     dealt = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
     joined = dealt.join(repeated, [key, "_salt"], how)
@@ -81,3 +128,7 @@ def repeat_rows(rows: DataFrame, times: str, rows_per_run: int = ROWS_PER_RUN) -
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), run_length)))
         .drop(times, "_done", "_copy")
     )
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    return F.octet_length(F.struct(*map(named, rows.columns)).cast("string")) + 8 * len(rows.columns)

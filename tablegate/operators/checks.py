@@ -45,7 +45,7 @@ def tally_defects(intake: Intake, families: Collection[Family] = TYPED_FAMILIES)
     """Counts by ``job_name`` and ``column_no``.
 
     A column with defects has its ``blank_count`` and ``invalid_count``. The row for
-    ``WHOLE_RECORD`` has the feed's ``records`` and ``wrong_field_counts``.
+    ``WHOLE_RECORD`` has the feed's ``records``, ``wrong_field_counts`` and ``undecodable`` records.
     """
     return (
         list_findings(intake, families)
@@ -53,6 +53,7 @@ def tally_defects(intake: Intake, families: Collection[Family] = TYPED_FAMILIES)
         .agg(
             F.expr("count(*) AS records"),
             F.expr("count_if(wrong_field_count) AS wrong_field_counts"),
+            F.expr("count_if(is_undecodable) AS undecodable"),
             F.expr("count_if(is_blank) AS blank_count"),
             F.expr("count_if(NOT is_blank) AS invalid_count"),
         )

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tablegate.feeds import Feed
 from tablegate.frames import with_costly_column
+from tablegate.functions.text import regex_literal
 from tablegate.functions.values import VALUE_PUNCTUATION, is_blank, surely_valid_form, typed_value
 from tablegate.sheets import TYPED_FAMILIES, Family, SheetColumn
 from tablegate.sources.intake import Intake
 
 WRONG_FIELD_COUNT = "Wrong field count"
+UNDECODABLE = "Undecodable text"
 # The ``column_no`` of a row that is about whole records rather than one column.
 WHOLE_RECORD = -1
 
@@ -39,7 +41,8 @@ def inspect_records(
     - ``defects``: for each blank or invalid value, in sheet order, its ``column_no``,
       ``column_name``, ``is_blank`` and the ``reason`` to give if it is invalid.
     - ``wrong_field_count``: the record has more or fewer fields than its sheet.
-    - ``is_malformed``: it has a wrong field count or an invalid value.
+    - ``is_undecodable``: it has bytes that aren't valid UTF-8, which its text now shows as U+FFFD.
+    - ``is_malformed``: it has either of these faults or an invalid value.
     - ``is_clean``: it is not malformed and has no blank value.
 
     One pattern over the whole line clears most records. Only the others are split and cast, so
@@ -54,15 +57,16 @@ def inspect_records(
     defects = F.transform(F.filter(checks.columns, checks.has_no_value), describe)
     return with_costly_column(records, "defects", F.when(F.col("is_suspect"), defects).otherwise(F.array())).selectExpr(
         "*",
-        "is_suspect AND (wrong_field_count OR array_contains(defects.is_blank, false)) AS is_malformed",
-        "NOT (is_suspect AND (wrong_field_count OR size(defects) > 0)) AS is_clean",
+        "is_suspect AND (wrong_field_count OR is_undecodable OR array_contains(defects.is_blank, false))"
+        " AS is_malformed",
+        "NOT (is_suspect AND (wrong_field_count OR is_undecodable OR size(defects) > 0)) AS is_clean",
     )
 
 
 def list_findings(intake: Intake, families: Collection[Family] = TYPED_FAMILIES) -> DataFrame:
     """The same checks as rows to be counted, which unlike arrays of defects compile to a single loop.
 
-    Each record gives a row with the ``column_no`` ``WHOLE_RECORD`` and its ``wrong_field_count``.
+    Each record gives a row with the ``column_no`` ``WHOLE_RECORD``, ``wrong_field_count`` and ``is_undecodable``.
     Each blank or invalid value gives another, with its ``column_no`` and ``is_blank``.
     """
     checks, column = _ValueChecks(intake, families), F.col("checked")
@@ -75,6 +79,7 @@ def list_findings(intake: Intake, families: Collection[Family] = TYPED_FAMILIES)
             "job_name",
             F.coalesce(column["column_no"], F.lit(WHOLE_RECORD)).alias("column_no"),
             "wrong_field_count",
+            "is_undecodable",
             F.when(column.isNotNull(), is_blank(_field_of(column))).alias("is_blank"),
         )
     )
@@ -88,15 +93,19 @@ def expected_field_count(intake: Intake) -> Column:
 def reject_reasons() -> Column:
     """Why an inspected record is malformed. After a wrong field count, values may be shifted and aren't blamed."""
     invalid = F.expr("array_join(filter(defects, defect -> NOT defect.is_blank).reason, ', ')")
-    return F.when(F.col("wrong_field_count"), WRONG_FIELD_COUNT).otherwise(invalid)
+    undecodable = F.when(F.col("is_undecodable"), UNDECODABLE)
+    return undecodable.when(F.col("wrong_field_count"), WRONG_FIELD_COUNT).otherwise(invalid)
 
 
 def _screen(
     intake: Intake, families: Collection[Family], all_fields: bool = False, only_where: Column | None = None
 ) -> DataFrame:
-    """The records with ``is_suspect``, ``fields`` and ``wrong_field_count``."""
-    doubtful, is_suspect = ~_is_surely_clean(intake, families), F.col("is_suspect")
-    records, fields = intake.record_texts(), intake.split(F.col("line_text"))
+    """The records with ``is_undecodable``, ``is_suspect``, ``fields`` and ``wrong_field_count``."""
+    doubtful, is_suspect = F.col("is_undecodable") | ~_is_surely_clean(intake, families), F.col("is_suspect")
+    fields = intake.split(F.col("line_text"))
+    records = intake.record_texts().withColumns(
+        {"is_undecodable": ~F.is_valid_utf8("line_text"), "line_text": F.make_valid_utf8("line_text")}
+    )
     records = with_costly_column(records, "is_suspect", doubtful if only_where is None else only_where & doubtful)
     records = with_costly_column(records, "fields", fields if all_fields else F.when(is_suspect, fields))
     return records.withColumn("wrong_field_count", is_suspect & (F.size("fields") != expected_field_count(intake)))
@@ -109,8 +118,9 @@ def _is_surely_clean(intake: Intake, families: Collection[Family]) -> Column:
         options = feed.options
         if any(c.isalnum() or c in VALUE_PUNCTUATION for c in options.delimiter + options.quote):
             return None
+        no_null = f"(?!{regex_literal(options.null_value)})" if options.null_value else ""
         forms = [
-            surely_valid_form(column.data_type, options.date_format) if column.family in families else None
+            no_null + surely_valid_form(column.data_type, *options.formats) if column.family in families else None
             for column in feed.sheet.columns
         ]
         return options.record_pattern(forms) if forms else None
@@ -125,7 +135,7 @@ class _ValueChecks:
     """The ``columns`` to check in each row's feed. They are data, so a check has one branch per distinct type."""
 
     def __init__(self, intake: Intake, families: Collection[Family]) -> None:
-        parsers = ((c.data_type, f.options.date_format) for f in intake.feeds for c in f.sheet.columns_of(families))
+        parsers = ((c.data_type, *f.options.formats) for f in intake.feeds for c in f.sheet.columns_of(families))
         self._parsers = list(dict.fromkeys(parsers))
         self.columns = intake.per_feed(
             lambda feed: [self._describe(column, feed) for column in feed.sheet.columns_of(families)],
@@ -142,7 +152,7 @@ class _ValueChecks:
             "column_no": column.position,
             "column_name": column.name,
             "reason": f"{column.name}: Invalid {_REASON_WORDS[column.family]}",
-            "parser_no": self._parsers.index((column.data_type, feed.options.date_format)),
+            "parser_no": self._parsers.index((column.data_type, *feed.options.formats)),
         }
 
 

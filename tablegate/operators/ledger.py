@@ -87,4 +87,5 @@ def flag_suspect_amounts(entries: DataFrame, min_entries: int = 10, tolerance: f
     """Add each account's learned ``rate``, and ``is_suspect`` where a ratio is off by over ``tolerance`` of it."""
     ratios = conversion_ratios(entries)
     is_suspect = F.abs(F.col("ratio") - F.col("rate")) > F.abs("rate") * tolerance
-    return Lookup.of(learn_rates(ratios, min_entries)).join(ratios, "coa").withColumn("is_suspect", is_suspect)
+    rates = Lookup.stored(learn_rates(ratios, min_entries))
+    return rates.join(ratios, "coa").withColumn("is_suspect", is_suspect)

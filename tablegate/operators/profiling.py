@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.functions.text import is_non_numeric, named
+from tablegate.frames import local_table, union_all
+from tablegate.functions.text import is_non_numeric, named, quote_name
 from tablegate.operators.checks import declared_columns, with_column_counts
 from tablegate.operators.inspection import WHOLE_RECORD, expected_field_count
 from tablegate.operators.relational import summarize_columns
@@ -66,6 +67,25 @@ def estimate_cardinalities(table: DataFrame, sketch_bits: int = SKETCH_BITS) ->
     return summarize_columns(table, {name: measures(named(name)) for name in table.columns})
 
 
+def count_distinct_values(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The exact ``distinct_count`` of non-null values per ``table_name`` and ``column_name``, in one scan of each."""
+
+    def cells(name: str) -> DataFrame:
+        # Adding zero makes a negative zero equal to zero as text too.
+        values = (quote_name(column) + " + 0D" * (kind == "double") for column, kind in tables[name].dtypes)
+        texts = ", ".join(f"string({value})" for value in values)
+        return tables[name].select(F.lit(name).alias("table_name"), F.expr(f"posexplode(array({texts}))"))
+
+    columns = [(name, *column) for name, table in tables.items() for column in enumerate(table.columns)]
+    values = union_all([local_table(spark, [], "table_name string, pos int, col string"), *map(cells, tables)])
+    counts = values.groupBy("table_name", "pos").agg(F.count_distinct("col").alias("values"))
+    return (
+        local_table(spark, columns, "table_name string, pos int, column_name string")
+        .join(counts, ["table_name", "pos"], "left")
+        .selectExpr("table_name", "column_name", "coalesce(`values`, 0) AS distinct_count")
+    )
+
+
 def count_non_numeric(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per text column, with its ``non_null`` values and those that hold no digit or dot at all."""
 

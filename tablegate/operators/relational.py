@@ -49,12 +49,12 @@ def count_by(table: DataFrame, key: str, count_column: str = "cnt") -> DataFrame
 def rank_by_count(table: DataFrame, key: str) -> DataFrame:
     """Each value's ``cnt`` and its dense rank, ``ranked``, from the commonest down.
 
-    Only the distinct counts are ranked and broadcast, not the values. Different counts that add up
-    to at most n rows are fewer than sqrt(2n), which is 1.4 million for a trillion rows.
+    Only the distinct counts are ranked, not the values. Different counts that add up to at most
+    n rows are fewer than sqrt(2n), which is 1.4 million for a trillion rows.
     """
     counts = count_by(table, key)
     ranks = counts.select("cnt").distinct().withColumn("ranked", F.dense_rank().over(Window.orderBy(F.desc("cnt"))))
-    return counts.join(F.broadcast(ranks), "cnt").select(named(key), "cnt", "ranked")
+    return counts.join(ranks, "cnt").select(named(key), "cnt", "ranked")
 
 
 def count_with_total(table: DataFrame, key: str) -> DataFrame:

@@ -54,12 +54,12 @@ def sample_bad_values(intake: Intake, families: Collection[Family], size: int =
 def estimate_defect_rates(intake: Intake, fraction: float, seed: int = 0) -> DataFrame:
     """Per feed: its exact ``records``, how many were ``sampled``, and the share of those that aren't clean.
 
-    A hash of a record's position decides whether it is drawn, so retries draw the same sample.
+    A hash of a record's path and line number decides whether it is drawn, so the same input gives the same sample.
     Only drawn records are split and checked.
     """
-    is_drawn = F.xxhash64(*_POSITION, F.lit(seed)) / 2.0**64 + 0.5 < fraction
+    is_drawn = F.xxhash64("file_path", "line_no", F.lit(seed)) / 2.0**64 + 0.5 < fraction
     counts = (
-        inspect_records(intake, only_where=is_drawn)
+        inspect_records(intake.with_line_numbers(), only_where=is_drawn)
         .withColumn("is_defective", F.when(is_drawn, F.expr("CAST(NOT is_clean AS int)")))
         .groupBy("job_name")
         .agg(
@@ -75,13 +75,13 @@ def estimate_defect_rates(intake: Intake, fraction: float, seed: int = 0) -> Dat
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
     """The first ``size`` rows of each group, with their ``sample_no`` from 1 and the group's ``total_count``.
 
-    One group may hold most rows, so it is first counted and cut down in shards, which follow the
-    input's partitions. Only the few survivors of each shard meet in one task.
+    One group may hold most rows, so each task counts and cuts it before anything is shuffled. The
+    tasks' rows are cut again in shards, and only the few survivors of those meet in one task.
     """
-    shard = Window.partitionBy(*group, "shard")
+    shard = Window.partitionBy(*group, F.col("task") % _SHARDS)
     survivors = (
-        rows.withColumn("shard", F.spark_partition_id() % _SHARDS)
-        .withColumns({"place": F.row_number().over(shard.orderBy(*order)), "shard_rows": F.count("*").over(shard)})
+        first_per_task(rows, group, order, size)
+        .withColumns({"place": F.row_number().over(shard.orderBy(*order)), "shard_rows": F.sum("share").over(shard)})
         .where(F.col("place") <= size)
     )
     whole = Window.partitionBy(*group)
@@ -91,3 +91,20 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str],
         F.sum(F.expr("IF(place = 1, shard_rows, 0)")).over(whole).alias("total_count"),
     )
     return numbered.where(F.col("sample_no") <= size)
+
+
+def first_per_task(rows: DataFrame, group: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
+    """The first ``size`` rows of each ``task`` and group, with a ``share`` that adds up to the group's rows.
+
+    A task deals its sorted rows onto ``size`` piles in turn, so a group's first rows are each the
+    first of it on their pile. A pile's first row and its height are aggregates, which Spark
+    combines before the shuffle. So one pass gives both the sample and the exact total.
+    """
+    others = [name for name in rows.columns if name not in (*group, *order)]
+    return (
+        rows.sortWithinPartitions(*group, *order)
+        .withColumns({"task": F.spark_partition_id(), "pile": F.monotonically_increasing_id() % size})
+        .groupBy(*group, "task", "pile")
+        .agg(F.min(F.struct(*order, *others)).alias("first"), F.count("*").alias("share"))
+        .select(*group, "first.*", "task", "share")
+    )

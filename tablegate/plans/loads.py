@@ -6,24 +6,37 @@ import logging
 from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.errors import LoadInterrupted, UnreadableFeed
+from tablegate.feeds import TableFormat
 from tablegate.frames import local_table, union_all
+from tablegate.functions.dates import batch_day, clock_time
 from tablegate.functions.status import status_text
+from tablegate.functions.values import amount, amount_total
+from tablegate.jobs.increments import SOURCE_FILE, DailyTable, IncrementalLoader
 from tablegate.jobs.load import Loader, load_batches, load_named_jobs
 from tablegate.jobs.nightly import run_nightly
+from tablegate.jobs.promotion import COMPARISON_SCHEMA, promote_batch
 from tablegate.jobs.salvage import load_with_quarantine, merge_feed
+from tablegate.operators.profiling import count_distinct_values
 from tablegate.plans.dataset import CUSTOMER, PUBLISHED, SCHEMAS, Dataset, column_names
 from tablegate.sessions import map_concurrently
 from tablegate.sinks.warehouse import Warehouse
 from tablegate.sources.control import batch_selection
+from tablegate.sources.tables import temporary_catalog
+from tablegate.storage import scratch_folder
 
 NAMED_JOBS = ("Resellers", "ACCOUNT_HOLDERS", "JOURNAL", "ACCRUALS", "LAPSED")
 SELECTED_BATCHES = "DAILY_CORE, MONTH_END,RETIRED,NO_SUCH_BATCH,DAILY_CORE"
 RESTARTED_BATCHES = ("DAILY_CORE", "DAILY_HOLDERS", "WEEKLY_PARTNERS")
+PARQUET_TABLES = ("PEOPLE",)
+# Each incremental run sees the files that arrived before its time, and the last one all.
+FILE_CUT_OFFS = (datetime(2025, 3, 30, 12), datetime(2025, 3, 31, 12), None)
+LEDGER_CUT_OFF = datetime(2025, 3, 1)
 
 _ROUTED_LEDGER_LINE = (
     "destination string, coa string, amt_rpt decimal(18,2), description string, amt_org decimal(18,2),"
@@ -125,6 +138,78 @@ def load_then_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_nightly(data.control, loader, standing_tables=data.published_tables()).table()
 
 
+def gzip_load_then_check(
+    spark: SparkSession, data_dir: str, parquet_tables: Sequence[str] = PARQUET_TABLES
+) -> DataFrame:
+    """The nightly chain with most tables published as gzip text: each new column's distinct values, and the rules."""
+    data = Dataset(spark, data_dir)
+    control, warehouse = data.control, data.new_warehouse()
+    control.set_formats({f.job_name: TableFormat.GZIP for f in control.feeds if f.job_name not in parquet_tables})
+    report = run_nightly(control, Loader(data.landing, warehouse), standing_tables=data.published_tables())
+
+    checks = report.checks.table().select(F.lit("check"), "batch_name", "dqc_id", "result", "status")
+    with temporary_catalog(spark) as catalog:
+        registered = {name: catalog.replace(name, table) for name, table in warehouse.tables().items()}
+    loads = count_distinct_values(spark, registered).select(F.lit("load"), "*", F.lit(status_text(True)))
+    return loads.union(checks).toDF("stage", "owner", "item", "result", "status")
+
+
+def rule_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer each batch's new tables to its own copy of the site, and compare its rules before and after.
+
+    ``live_rows`` counts what the batch's tables then hold, whether it was promoted or held back.
+    """
+    data = Dataset(spark, data_dir)
+    control, standing = data.control, data.published_tables()
+    checked = Loader(data.landing, data.new_warehouse()).check(control.enabled_feeds())
+
+    def offer(batch_name: str) -> DataFrame:
+        warehouse = data.new_warehouse()
+        promotion = promote_batch(control, Loader(data.landing, warehouse), batch_name, standing, checked)
+        live = warehouse.tables_over(standing) if promotion.changes else {}
+        own = live.keys() & {feed.job_name.lower() for feed in control.enabled_feeds([batch_name])}
+        live_rows = sum(live[name].read(spark).count() for name in own)
+        return promotion.table().withColumn("live_rows", F.lit(live_rows).cast("bigint"))
+
+    reports = map_concurrently(spark, offer, dict.fromkeys(feed.batch_name for feed in control.enabled_feeds()))
+    return union_all([local_table(spark, [], f"{COMPARISON_SCHEMA}, live_rows bigint"), *reports])
+
+
+def incremental_file_load(
+    spark: SparkSession, data_dir: str, cut_offs: Sequence[datetime | None] = FILE_CUT_OFFS
+) -> DataFrame:
+    """Append the files of all feeds as they arrive, over several runs, and show what became of each file."""
+    data = Dataset(spark, data_dir)
+    loader, feeds = IncrementalLoader(spark, scratch_folder(spark, "increments")), data.checkable_feeds()
+    for cut_off in cut_offs:
+        loader.run(data.landing, feeds, cut_off)
+
+    origins = (loader.table(feed).select(F.lit(feed.job_name).alias("job_name"), SOURCE_FILE) for feed in feeds)
+    rows = union_all([local_table(spark, [], f"job_name string, {SOURCE_FILE} string"), *origins])
+    counts = rows.groupBy("job_name", F.col(SOURCE_FILE).alias("file_path")).count()
+    files = loader.register().join(counts, ["job_name", "file_path"], "left")
+    return files.selectExpr("job_name", "file_path", "run_no", "status", "coalesce(`count`, 0) AS published_rows")
+
+
+def backdated_ledger_load(spark: SparkSession, data_dir: str, cut_off: datetime = LEDGER_CUT_OFF) -> DataFrame:
+    """Publish the ledger by batch date in two runs, and show which days the late entries added or changed."""
+    entries = Dataset(spark, data_dir).table("ledger_entries")
+    table = DailyTable(spark, scratch_folder(spark, "ledger"), entries.schema, key="entry_id")
+    is_early, day = F.col("received_at") < clock_time(cut_off), batch_day(F.col("batch_date"))
+    table.add(entries.where(is_early), day)
+    first = table.read().select("batch_day", F.lit(True).alias("is_first"), F.lit(None).alias("value"))
+    table.add(entries.where(~is_early), day)
+    final = table.read().select("batch_day", F.lit(False), amount(F.col("amt_rpt")))
+
+    days = first.union(final).groupBy("batch_day").agg(
+        F.expr("count_if(is_first) AS first_rows"),
+        F.expr("count_if(NOT is_first) AS final_rows"),
+        amount_total(F.col("value")).alias("rpt_total"),
+    )
+    action = "CASE first_rows WHEN 0 THEN 'added' WHEN final_rows THEN 'kept' ELSE 'backdated' END AS action"
+    return days.selectExpr("batch_day", "first_rows", "final_rows", action, "rpt_total")
+
+
 def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the journal's clean records and quarantine the rest, then list every record with its destination."""
     data = Dataset(spark, data_dir)
@@ -153,6 +238,7 @@ def subscriber_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _warehouse_holding(data: Dataset, *job_names: str) -> Warehouse:
     """A new warehouse that starts out with copies of published tables."""
-    warehouse, tables = data.new_warehouse(), data.published_tables()
-    map_concurrently(data.spark, lambda name: warehouse.publish(name, tables[name].read(data.spark)), job_names)
+    warehouse = data.new_warehouse()
+    rows = {name: data.published_rows(name) for name in job_names}
+    map_concurrently(data.spark, lambda name: warehouse.publish(name, rows[name]), job_names)
     return warehouse

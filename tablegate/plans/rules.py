@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablegate.frames import local_table
 from tablegate.functions.dates import in_years
 from tablegate.functions.status import status_column
-from tablegate.jobs.adhoc import check_file
+from tablegate.jobs.adhoc import check_file, check_paths
 from tablegate.jobs.rules import check_batches, run_rules
 from tablegate.operators import dependencies
 from tablegate.operators.relational import measure_left_join
@@ -32,6 +32,24 @@ MEASURE_CHECKS = {
     "Sum of column c": "SELECT sum(c) FROM __TABLE__",
     "Sum of column d": "SELECT sum(d) FROM __TABLE__",
 }
+WILDCARD_PATHS = (
+    "/landing/hr/people/people_*.csv",
+    "/landing/crm/subscribers/subscribers_00?.csv",
+    "/landing/finance/*/payouts*.csv",
+    "/landing/adhoc/part*.csv",
+)
+# A cast alone would let words such as NaN through, so the sum insists on an inferred number type.
+_STRICT_SUM = """
+    SELECT sum(IF({0} IS NULL OR typeof({0}) IN ('int', 'bigint', 'double'),
+                  CAST({0} AS double), raise_error('{0} is not numeric')))
+    FROM __TABLE__
+"""
+DELIVERY_CHECKS = {
+    "Total Record Count": "SELECT count(*) FROM __TABLE__",
+    "Distinct Email": "SELECT count(DISTINCT Email) FROM __TABLE__",
+    "Sum of AMT_RPT": _STRICT_SUM.format("AMT_RPT"),
+    "Sum of AMT_ORG": _STRICT_SUM.format("AMT_ORG"),
+}
 
 
 def rule_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +74,7 @@ def mixed_format_rule_suite(spark: SparkSession, data_dir: str, batch_name: str
     """Run one batch's rules with the subscribers published as gzip text and the other tables as Parquet."""
     data = Dataset(spark, data_dir)
     tables = data.published_tables()
-    exported = write_gzip_delimited(tables["SUBSCRIBERS"].read(spark), scratch_folder(spark, "export"))
+    exported = write_gzip_delimited(data.published_rows("SUBSCRIBERS"), scratch_folder(spark, "export"))
     tables["SUBSCRIBERS"] = replace(exported, schema=data.feed_like("SUBSCRIBERS", CUSTOMER).sheet.schema)
     return check_batches(data.control, tables, [batch_name]).table().select("dqc_id", "result", "status", "is_error")
 
@@ -74,6 +92,22 @@ def adhoc_file_checks(
     return local_table(spark, verdicts, "check_name string, value double, is_error boolean")
 
 
+def adhoc_glob_checks(
+    spark: SparkSession,
+    data_dir: str,
+    paths: Iterable[str] = WILDCARD_PATHS,
+    checks: Mapping[str, str] = DELIVERY_CHECKS,
+) -> DataFrame:
+    """Run named checks over all files that each wildcard path matches, read as one table with inferred types."""
+    return check_paths(Dataset(spark, data_dir).landing, paths, checks).selectExpr(
+        "path AS path_pattern",
+        "check_name",
+        "files",
+        "try_cast(value AS double) AS value",
+        "error IS NOT NULL AS is_error",
+    )
+
+
 def birth_year_rule(spark: SparkSession, data_dir: str, years: Iterable[int | str] = LISTED_YEARS) -> DataFrame:
     """Count the people born in the listed years, as a rule that passes only at zero."""
     people = Dataset(spark, data_dir).table("people")

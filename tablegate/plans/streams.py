@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablegate.feeds import Feed
 from tablegate.plans.dataset import CUSTOMER, Dataset, column_names
-from tablegate.sources.intake import Intake
-from tablegate.sources.landing import ArchiveLanding
 from tablegate.storage import scratch_folder
-from tablegate.streaming.feeds import route_records, running_defect_counts
+from tablegate.streaming.feeds import FeedMonitor, GrowingArchive, QuarantineStream
 from tablegate.streaming.ledger import daily_quality, first_arrivals
 from tablegate.streaming.replay import Replay, StartQueries
 from tablegate.streaming.sinks import StreamTarget
@@ -23,16 +22,13 @@ from tablegate.streaming.state import large_state_session, small_state_session
 def stream_quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the account holders' clean records to a table and the rest to quarantine, each exactly once."""
     data = Dataset(spark, data_dir)
-    replay, landing = _replay_lines(data)
     feed = data.feed_like("ACCOUNT_HOLDERS", CUSTOMER)
-    accepted, refused = route_records(Intake.open(landing, [feed]), feed)
-    table, quarantine = _new_target(spark, "account_holders"), _new_target(spark, "quarantine")
-    _run_with_restart(replay, lambda: [table.append(accepted), quarantine.append(refused)])
+    replay, archive = _replay_lines(data, [feed])
+    stream = QuarantineStream(spark, feed, _new_target(spark, "account_holders"))
+    _run_with_restart(replay, lambda: [stream.start(archive)])
 
-    published = table.read(spark, accepted.schema).select("*", F.lit("published"), F.lit(None))
-    set_aside = quarantine.read(spark, refused.schema).select(
-        "file_id", "line_no", "record.*", F.lit("quarantine"), "raw_line"
-    )
+    published = stream.published().select("*", F.lit("published"), F.lit(None))
+    set_aside = stream.quarantine().select("file_id", "line_no", "record.*", F.lit("quarantine"), "raw_line")
     return (
         set_aside.union(published)
         .toDF("file_id", "line_no", *column_names(CUSTOMER), "destination", "raw_line")
@@ -42,12 +38,11 @@ def stream_quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running defect counts per feed, so that a failing load is known before it starts."""
-    data = Dataset(small_state_session(spark), data_dir)
-    replay, landing = _replay_lines(data)
-    counts = running_defect_counts(Intake.open(landing, data.checkable_feeds()))
-    target = _new_target(spark, "feed_defects")
-    replay.run(lambda: [target.keep_current(counts)])
-    return target.read(spark, counts.schema)
+    data = Dataset(spark, data_dir)
+    replay, archive = _replay_lines(data, data.checkable_feeds())
+    monitor = FeedMonitor(spark, data.checkable_feeds(), _new_target(spark, "feed_defects"))
+    replay.run(lambda: [monitor.start(archive)])
+    return monitor.counts()
 
 
 def stream_daily_ledger_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +63,10 @@ def stream_distinct_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(spark, new_entries.schema)
 
 
-def _replay_lines(data: Dataset) -> tuple[Replay, ArchiveLanding]:
-    replay = Replay(data.table("feed_lines"), ["file_id", "line_no"])
-    return replay, ArchiveLanding(data.table("feed_files"), replay.stream)
+def _replay_lines(data: Dataset, feeds: list[Feed]) -> tuple[Replay, GrowingArchive]:
+    listing = data.landing.listing(feed.pattern for feed in feeds)
+    replay = Replay(listing.lines(listing.files()), ["file_id", "line_no"])
+    return replay, GrowingArchive(replay.stream, data.stored("feed_files").read)
 
 
 def _run_with_restart(replay: Replay, start: StartQueries) -> None:

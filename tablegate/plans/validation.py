@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.jobs.gate import audit_table, flatten_audit, judge
+from tablegate.jobs.gate import audit_table, flatten_audit, judge, refusal_audit
 from tablegate.operators import checks, samples
 from tablegate.operators.deliveries import file_pickups, find_resent_files
 from tablegate.operators.matching import learn_columns, suggest_columns
@@ -59,6 +59,12 @@ def audit_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_audit(audit_table(spark, judge(_readable(spark, data_dir))))
 
 
+def refused_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the load audit says about each enabled feed that lacks a sheet or files, and about every wrong header."""
+    data = Dataset(spark, data_dir)
+    return refusal_audit(Intake.open(data.landing, data.control.enabled_feeds()))
+
+
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's malformed records, counted by their combination of reasons."""
     return checks.summarize_rejects(_readable(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections import Counter
 from collections.abc import Iterable
@@ -35,6 +36,8 @@ _PLAIN_TYPES = {
 _DECLARATION = re.compile(r"(?P<name>[a-z]+)(?:\((?P<arguments>[^()]*)\))?")
 _DECIMAL_ARGUMENTS = re.compile(r"(?P<precision>[0-9]+)(?:,(?P<scale>[0-9]+))?")
 
+log = logging.getLogger(__name__)
+
 
 class Family(StrEnum):
     """Types that are checked and reported alike."""
@@ -141,9 +144,14 @@ class Sheet:
         return [column for column in self.columns if column.family in wanted]
 
     def completed_from(self, schema: T.StructType) -> Sheet:
-        """Give each column that declares no type at all the one that a table has in the same position."""
+        """Give each column that declares no type at all the one that a table has in the same position, and warn."""
         known = dict(enumerate(field.dataType for field in schema))
-        columns = (c if c.declared else replace(c, data_type=known.get(c.position)) for c in self.columns)
+        columns = list(self.columns)
+        for column in self.columns:
+            if column.declared is None and (data_type := known.get(column.position)):
+                message = "Schema sheet '%s' gives column '%s' no type, so it is read as %s"
+                log.warning(message, self.name, column.name, data_type.simpleString())
+                columns[column.position] = replace(column, data_type=data_type)
         return replace(self, columns=tuple(columns))
 
 

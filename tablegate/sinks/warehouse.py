@@ -1,20 +1,27 @@
 """The folder that loads publish to.
 
-    tables/<name>              the published tables, as plain Snappy Parquet folders
+    tables/<name>              the published tables, as plain folders of Snappy Parquet or gzip text
     quarantine/<name>          records that were set aside, with their evidence
     rejects/job_name=<name>    a sample of malformed records, as one pipe-delimited file
     reports/<name>             load audits and rule reports, appended run after run
-    staging/                   writes that have not finished
+    staging/                   writes that are not committed, and the emptied folders of commits
+    committed/<version>/       finished versions that are on their way into place
     replaced/                  earlier versions of tables
 
+Any number of staged tables are committed by one rename, into ``committed``, and only then moved into
+place. Readers look there first, so after a crash at any point they find all old versions or all
+new ones. The next commit of one of those tables finishes the moves.
+
 Nothing under ``staging`` or ``replaced`` is ever read or removed here. Expire both with the
 storage system's retention rules.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Collection, Iterable, Mapping
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 from urllib.parse import quote, unquote
@@ -23,9 +30,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablegate.feeds import TableFormat
 from tablegate.frames import local_table
 from tablegate.sessions import map_concurrently
-from tablegate.sinks.files import export_options, write_delimited, write_parquet
+from tablegate.sinks.files import export_options, write_delimited, write_gzip_delimited, write_parquet
 from tablegate.sources.tables import StoredTable
 from tablegate.storage import Storage, escape_glob
 
@@ -33,6 +41,8 @@ REJECT_SCHEMA = (
     "reject_no int, malformed_total bigint, file_path string, raw_line string, reasons string, error_details string,"
     " job_name string"
 )
+# Text can't describe itself, so a gzip table keeps its names and types in this file.
+_SCHEMA_FILE = "_SCHEMA.json"
 
 
 class Warehouse:
@@ -45,18 +55,21 @@ class Warehouse:
         self._storage = Storage(spark)
 
     def location(self, name: str) -> str:
-        return self._path("tables", name)
+        """Where the last committed version of a table is."""
+        unplaced = self._unplaced(f"tables/{folder_name(name)}")
+        return unplaced[-1] if unplaced else self._path("tables", name)
 
     def has_table(self, name: str) -> bool:
         return self._storage.exists(self.location(name))
 
     def read(self, name: str) -> DataFrame:
-        return StoredTable(self.location(name)).read(self.spark)
+        return self._stored(self.location(name)).read(self.spark)
 
     def tables(self) -> dict[str, StoredTable]:
-        """Every published table, by name."""
-        folders = self._storage.children(f"{self.root}/tables")
-        return {unquote(folder.name): StoredTable(folder.path) for folder in folders}
+        """Every published table, by name, each in its own format."""
+        unplaced = self._unplaced("tables/*")
+        paths = (*self._storage.children(f"{self.root}/tables").values(), *unplaced)
+        return {unquote(path.rpartition("/")[2]): self._stored(path) for path in paths}
 
     def tables_over(self, others: Mapping[str, StoredTable]) -> dict[str, StoredTable]:
         """The published tables, and those of ``others`` whose name none of them has, by name in lower case."""
@@ -70,15 +83,26 @@ class Warehouse:
 
         return dict(map_concurrently(self.spark, count, names))
 
-    def stage(self, name: str, rows: DataFrame, max_files: int | None = None) -> StoredTable:
+    def stage(
+        self, name: str, rows: DataFrame, max_files: int | None = None, table_format: TableFormat = TableFormat.PARQUET
+    ) -> StoredTable:
         """Write the next version of a table where no reader looks. ``rows`` may be derived from the current one."""
-        return write_parquet(rows, f"{self._path('staging', name)}-{_new_version()}", max_files)
+        folder = f"{self._path('staging', name)}-{_new_version()}"
+        if table_format == TableFormat.PARQUET:
+            return write_parquet(rows, folder, max_files)
+        staged = write_gzip_delimited(rows, folder, max_files)
+        self._storage.write_text(f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
+        return staged
 
     def commit(self, name: str, staged: StoredTable, run_id: str | None = None) -> StoredTable:
         """Put a staged version in the table's place, noting the run that made it."""
         if run_id is not None:
-            self._storage.touch(f"{staged.location}/{_run_marker(run_id)}")
-        return self._swap("tables", name, staged)
+            self._storage.write_text(f"{staged.location}/{_run_marker(run_id)}")
+        return self.commit_together({name: staged})[0]
+
+    def commit_together(self, staged: Mapping[str, StoredTable]) -> list[StoredTable]:
+        """Put staged versions of several tables in place, so that no reader finds a new one beside an old one."""
+        return self._commit({f"tables/{folder_name(name)}": table for name, table in staged.items()})
 
     def publish(self, name: str, rows: DataFrame, max_files: int | None = None) -> StoredTable:
         """Replace a table as a whole. If the write fails, the old table is untouched."""
@@ -88,14 +112,14 @@ class Warehouse:
         """Whether the table's current version was made by this run."""
         return self._storage.exists(f"{self.location(name)}/{_run_marker(run_id)}")
 
-    def commit_quarantine(self, name: str, staged: StoredTable) -> StoredTable:
-        """Make staged rows the ones that are set aside for a table."""
-        return self._swap("quarantine", name, staged)
+    def commit_with_quarantine(self, name: str, staged: StoredTable, set_aside: StoredTable) -> list[StoredTable]:
+        """Put a table in place together with the rows that are set aside for it. Returns both."""
+        return self._commit({f"tables/{folder_name(name)}": staged, f"quarantine/{folder_name(name)}": set_aside})
 
     def clear_rejects(self, job_names: Collection[str]) -> None:
         """Overwrite the rejects that earlier runs left for these feeds with a file that has only its header."""
         folders = self._storage.children(self._rejects_folder)
-        if stale := [folder.path for folder in folders if unquote(folder.name.removeprefix("job_name=")) in job_names]:
+        if stale := [path for name, path in folders.items() if unquote(name.removeprefix("job_name=")) in job_names]:
             no_rejects = local_table(self.spark, [], REJECT_SCHEMA).drop("job_name")
             map_concurrently(self.spark, partial(write_delimited, no_rejects), stale)
 
@@ -122,24 +146,45 @@ class Warehouse:
     def reports(self, name: str) -> DataFrame:
         return StoredTable(self._path("reports", name), options={"recursiveFileLookup": "true"}).read(self.spark)
 
-    def _swap(self, area: str, name: str, staged: StoredTable) -> StoredTable:
-        target = self._path(area, name)
-        replaced = f"{self._path(f'replaced/{area}', name)}/{_new_version()}" if self._storage.exists(target) else None
-        if replaced:
-            self._storage.move(target, replaced)
-        try:
-            self._storage.move(staged.location, target)
-        except Exception:
-            if replaced:
-                self._storage.move(replaced, target)
-            raise
-        return StoredTable(target, schema=staged.schema)
+    def _commit(self, staged: Mapping[str, StoredTable]) -> list[StoredTable]:
+        """``staged`` gives each table by its place below the root."""
+        for place in staged:
+            for path in self._unplaced(place):
+                self._move_into_place(path.split("/")[-3])
+        version = _new_version()
+        for place, table in staged.items():
+            self._storage.move(table.location, f"{self.root}/staging/{version}/{place}")
+        if staged:
+            self._storage.move(f"{self.root}/staging/{version}", f"{self.root}/committed/{version}")
+            self._move_into_place(version)
+        return [replace(table, location=f"{self.root}/{place}") for place, table in staged.items()]
+
+    def _move_into_place(self, version: str) -> None:
+        """All old versions leave before a new one comes, for the sake of those who read the folders directly."""
+        folder = f"{self.root}/committed/{version}"
+        places = ["/".join(path.split("/")[-2:]) for path in self._storage.glob(f"{escape_glob(folder)}/*/*")]
+        for place in places:
+            if self._storage.exists(f"{self.root}/{place}"):
+                self._storage.move(f"{self.root}/{place}", f"{self.root}/replaced/{place}/{version}")
+        for place in places:
+            self._storage.move(f"{folder}/{place}", f"{self.root}/{place}")
+        self._storage.move(folder, f"{self.root}/staging/{version}")
+
+    def _unplaced(self, place: str) -> list[str]:
+        """The committed versions that have not reached a place yet, oldest first."""
+        return self._storage.glob(f"{escape_glob(self.root)}/committed/*/{place}")
+
+    def _stored(self, folder: str) -> StoredTable:
+        if not self._storage.exists(f"{folder}/{_SCHEMA_FILE}"):
+            return StoredTable(folder)
+        schema = StructType.fromJson(json.loads(self._storage.read_text(f"{folder}/{_SCHEMA_FILE}")))
+        return StoredTable.delimited(folder, schema, **export_options())
 
     def _path(self, area: str, name: str) -> str:
-        return f"{self.root}/{area}/{_folder_name(name)}"
+        return f"{self.root}/{area}/{folder_name(name)}"
 
 
-def _folder_name(name: str) -> str:
+def folder_name(name: str) -> str:
     """Names come from the manifest, so encode whatever could lead out of the folder or hide it."""
     if not name:
         raise ValueError("A table needs a name")

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Collection, Iterable
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.errors import TablegateError
-from tablegate.feeds import Feed, ReadOptions
+from tablegate.errors import InvalidOption, TablegateError
+from tablegate.feeds import Feed, ReadOptions, TableFormat
 from tablegate.functions.text import named
 from tablegate.sheets import Sheet
 from tablegate.sources.landing import FolderLanding
@@ -25,7 +26,7 @@ MAX_CONTROL_ROWS = 1_000_000
 _SCHEMAS = {
     "feed_manifest": (
         "job_name string, batch_name string, source_directory string, file_name string, file_type string,"
-        " flag int, field_delimiter string"
+        " flag int, field_delimiter string, reader_options string, table_format string"
     ),
     "schema_sheets": "sheet_name string, column_no int, column_name string, data_type string",
     "quality_rules": "dqc_id string, batch_name string, scripts string, run int, ref_table string, sp int",
@@ -41,7 +42,10 @@ _MANIFEST_HEADINGS = {
     "FileType": ("file_type", "string"),
     "Flag": ("flag", "int"),
     "Delimiter": ("field_delimiter", "string"),
+    "ReaderOptions": ("reader_options", "string"),
+    "TableFormat": ("table_format", "string"),
 }
+_OPTIONAL_HEADINGS = ("ReaderOptions", "TableFormat")
 _RULE_HEADINGS = {
     "BatchName": ("batch_name", "string"),
     "DqcId": ("dqc_id", "string"),
@@ -107,11 +111,16 @@ class Control(ABC):
                 file_type=row.file_type,
                 sheet=Sheet.declare(row.file_name, declarations[row.file_name]),
                 enabled=row.flag == 1,
-                options=ReadOptions(row.field_delimiter) if row.field_delimiter else ReadOptions(),
+                options=_read_options(row),
+                table_format=TableFormat.named(row.table_format),
             )
             for row in _configuration(self.manifest)
         ]
 
+    def set_formats(self, formats: Mapping[str, TableFormat]) -> None:
+        """From now on, publish the tables with these job names in another format than the manifest's."""
+        self.feeds = [replace(f, table_format=formats.get(f.job_name, f.table_format)) for f in self.feeds]
+
     def feed(self, job_name: str) -> Feed:
         for feed in self.named_feeds([job_name]):
             return feed
@@ -209,6 +218,8 @@ class FileControl(Control):
 
     def _read(self, path: str, headings: dict[str, tuple[str, str]]) -> DataFrame:
         rows = self.spark.read.csv(escape_glob(path), sep="|", escape='"', header=True, multiLine=True)
+        present = {heading.lower() for heading in rows.columns}
+        rows = rows.withColumns({name: F.lit(None) for name in _OPTIONAL_HEADINGS if name.lower() not in present})
         return rows.select(*(named(heading).try_cast(kind).alias(name) for heading, (name, kind) in headings.items()))
 
 
@@ -218,6 +229,15 @@ def batch_selection(names: str | Iterable[str] | None) -> list[str] | None:
     return list(dict.fromkeys(filter(None, (name.strip(" ") for name in listed)))) or None
 
 
+def _read_options(feed: Row) -> ReadOptions:
+    """A manifest row's delimiter, and the further options that it may give as a JSON object."""
+    options = ReadOptions(feed.field_delimiter) if feed.field_delimiter else ReadOptions()
+    try:
+        return options.overridden(**json.loads(feed.reader_options or "{}"))
+    except (InvalidOption, TypeError, ValueError) as error:
+        raise InvalidOption(f"Feed {feed.job_name} has unusable reader options: {error}") from error
+
+
 def _configuration(table: DataFrame) -> list[Row]:
     rows = table.take(MAX_CONTROL_ROWS + 1)
     if len(rows) > MAX_CONTROL_ROWS:

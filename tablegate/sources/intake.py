@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
+from copy import copy
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -11,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.feeds import Feed, ReadOptions
-from tablegate.frames import constant, local_table, union_all, with_costly_column
-from tablegate.functions.fields import SPLIT_RULES_TYPE, split_fields
+from tablegate.frames import constant, local_table, union_all
+from tablegate.functions.fields import SPLIT_RULES_TYPE, blank_out, split_fields
 from tablegate.functions.text import folder_of
 from tablegate.joins import Lookup
 from tablegate.sources.landing import Landing, Listing
-from tablegate.sources.records import header_names, read_record_texts
+from tablegate.sources.records import header_names, read_record_texts, with_fields
+from tablegate.storage import escape_glob, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -37,54 +39,92 @@ class Intake:
     ``arrived_at`` and ``header_ok``.
     """
 
-    def __init__(self, listing: Listing, feeds: Mapping[int, Feed], files: Lookup) -> None:
+    def __init__(
+        self, listing: Listing, feeds: Mapping[int, Feed], files: Lookup, routed: DataFrame | None = None
+    ) -> None:
         self.listing = listing
-        self.files = files.rows
         self.spark = files.rows.sparkSession
         self._file_lookup = files
         self._feeds = feeds
+        self._routed = routed
 
     @classmethod
     def open(cls, landing: Landing, feeds: Iterable[Feed], *, check_headers: bool = True) -> Intake:
-        """List the feeds' files. Without ``check_headers``, no header is read and all count as right."""
+        """List the feeds' files. Without ``check_headers``, all headers count as right."""
         numbered = dict(enumerate(feeds))
         listing = landing.listing(feed.pattern for feed in numbered.values())
         header_ok = F.lit(True)
         if check_headers:
             has_none = _is_among(feed_no for feed_no, feed in numbered.items() if not feed.options.header)
             header_ok = has_none | (header_names(partial(_split, numbered)) == _sheet_names(numbered))
-        files = assign_files(listing.files(headers=check_headers), numbered.values()).select(
-            "feed_no", "job_name", "file_id", "file_path", "arrived_at", header_ok.alias("header_ok")
+        files = union_all(
+            assign_files(listing.files(headers=check_headers, comment=comment), numbered.values()).where(is_theirs)
+            for comment, is_theirs in _alike(numbered, lambda options: options.comment)
         )
-        return cls(listing, numbered, Lookup.of(files))
+        described = ("feed_no", "job_name", "file_id", "file_path", "arrived_at", header_ok.alias("header_ok"))
+        return cls(listing, numbered, Lookup.of(files.select(*described)))
 
     @property
     def feeds(self) -> list[Feed]:
         return list(self._feeds.values())
 
+    @property
+    def files(self) -> DataFrame:
+        return self._file_lookup.rows
+
     @cached_property
     def arrivals(self) -> Mapping[str, Arrivals]:
         """The number of files and of wrong headers, by job name."""
         counts = self.files.groupBy("job_name").agg(F.count("*"), F.expr("count_if(NOT header_ok)")).collect()
         return defaultdict(Arrivals, {job_name: Arrivals(files, wrong) for job_name, files, wrong in counts})
 
+    def has_values(self, feed: Feed) -> bool:
+        """Whether the feed has a usable sheet and at least one file."""
+        return feed.sheet.usable and self.arrivals[feed.job_name].files > 0
+
     def is_readable(self, feed: Feed) -> bool:
         """Whether the feed has a usable sheet, at least one file and no wrong header."""
-        landed = self.arrivals[feed.job_name]
-        return feed.sheet.usable and landed.files > 0 and landed.wrong_headers == 0
+        return self.has_values(feed) and self.arrivals[feed.job_name].wrong_headers == 0
 
     def readable(self) -> Intake:
         return self.only(filter(self.is_readable, self.feeds))
 
     def only(self, feeds: Iterable[Feed]) -> Intake:
-        """The same listing, narrowed to some of the feeds."""
+        """The same listing, narrowed to some of the feeds. Their arrivals are not counted again."""
         names = {feed.job_name for feed in feeds}
-        kept = {feed_no: feed for feed_no, feed in self._feeds.items() if feed.job_name in names}
-        return Intake(self.listing, kept, self._file_lookup.where(_is_among(kept)))
+        narrowed = copy(self)
+        narrowed._feeds = {feed_no: feed for feed_no, feed in self._feeds.items() if feed.job_name in names}
+        narrowed._file_lookup = self._file_lookup.where(_is_among(narrowed._feeds))
+        return narrowed
 
     def where(self, condition: Column) -> Intake:
         """The same feeds, narrowed to the files that meet a condition."""
-        return Intake(self.listing, self._feeds, self._file_lookup.where(condition))
+        routed = None if self._routed is None else self._routed.where(condition)
+        return Intake(self.listing, self._feeds, self._file_lookup.where(condition), routed)
+
+    def among(self, files: DataFrame) -> Intake:
+        """The same feeds, narrowed to the files that a table names by ``job_name`` and ``file_path``."""
+        file = ["job_name", "file_path"]
+        routed = None if self._routed is None else self._routed.join(files, file, "left_semi")
+        return Intake(self.listing, self._feeds, Lookup.of(self.files.join(files, file, "left_semi")), routed)
+
+    def with_line_numbers(self) -> Intake:
+        """The same intake, in which ``line_no`` is a line's number in its file however that is split."""
+        return Intake(self.listing.with_line_numbers(), self._feeds, self._file_lookup, self._routed)
+
+    def routed(self) -> Intake:
+        """The same intake, prepared so that reading one feed with values costs only that feed's records.
+
+        Separate files are so already. An archive is read once, and copied to a folder for each feed.
+        """
+        feeds = list(filter(self.has_values, self.feeds))
+        if not self.listing.mixes_files or len(feeds) < 2:
+            return self
+        records, folder = self.only(feeds).record_texts(), scratch_folder(self.spark, "routed")
+        records.write.partitionBy("feed_no").parquet(folder)
+        routed = copy(self)
+        routed._routed = self.spark.read.schema(records.schema).parquet(escape_glob(folder))
+        return routed
 
     def per_feed(self, describe: Callable[[Feed], object], data_type: str) -> Column:
         """A column that holds, in each row, what ``describe`` returns for the row's feed."""
@@ -92,29 +132,35 @@ class Intake:
 
     def headers(self) -> DataFrame:
         """``files``, with the names that each header holds (``found_names``) and should hold (``expected_names``)."""
-        header_lines = self.listing.files().select("file_id", "header_line")
-        return self._file_lookup.join(header_lines, "file_id").withColumns(
-            {"found_names": header_names(self.split), "expected_names": _sheet_names(self._feeds)}
+
+        def with_header_lines(comment: str | None, is_theirs: Column) -> DataFrame:
+            header_lines = self.listing.files(comment=comment).select("file_id", "header_line")
+            return self._file_lookup.join(header_lines, "file_id", even_keys=True).where(is_theirs)
+
+        files = union_all(with_header_lines(*group) for group in _alike(self._feeds, lambda options: options.comment))
+        return files.withColumns(
+            {"found_names": header_names(partial(_split, self._feeds)), "expected_names": _sheet_names(self._feeds)}
         )
 
     def records(self) -> DataFrame:
         """One row per feed and record: the columns of ``files``, its position, ``line_text`` and ``fields``."""
-        return with_costly_column(self.record_texts(), "fields", self.split(F.col("line_text")))
+        return with_fields(self.record_texts(), self.split)
 
     def record_texts(self) -> DataFrame:
-        """``records`` without the cost of splitting them. Feeds whose lines are their records share one scan."""
-        scans = defaultdict(list)
-        for feed_no, feed in self._feeds.items():
-            is_line_by_line = feed.options.header and not feed.options.multi_line
-            scans[ReadOptions() if is_line_by_line else feed.options].append(feed_no)
+        """``records`` without the cost of splitting them. Feeds that make records of lines alike share one scan."""
+        if self._routed is not None:
+            return self._routed.where(_is_among(self._feeds))
         return union_all(
-            read_record_texts(self.listing, self._file_lookup.where(_is_among(feed_nos)), options)
-            for options, feed_nos in (scans or {ReadOptions(): []}).items()
+            read_record_texts(self.listing, self._file_lookup.where(is_theirs), options)
+            for options, is_theirs in _alike(self._feeds, _line_options)
         )
 
     def split(self, line: Column) -> Column:
-        """The fields of a line, in the dialect of the row's feed."""
-        return _split(self._feeds, line)
+        """The fields of a record, in the dialect of the row's feed. Its null marker becomes an empty field."""
+        fields = _split(self._feeds, line)
+        if any(feed.options.null_value for feed in self.feeds):
+            return blank_out(fields, self.per_feed(lambda feed: feed.options.null_value, "string"))
+        return fields
 
 
 def assign_files(files: DataFrame, feeds: Iterable[Feed]) -> DataFrame:
@@ -135,11 +181,28 @@ def assign_files(files: DataFrame, feeds: Iterable[Feed]) -> DataFrame:
     )
 
 
+def _alike(feeds: Mapping[int, Feed], trait: Callable[[ReadOptions], Hashable]) -> list[tuple]:
+    """Each distinct trait of the feeds' options, with the condition for its feeds' rows. There is at least one."""
+    groups = defaultdict(list)
+    for feed_no, feed in feeds.items():
+        groups[trait(feed.options)].append(feed_no)
+    return [(value, _is_among(feed_nos)) for value, feed_nos in (groups or {trait(ReadOptions()): []}).items()]
+
+
+def _line_options(options: ReadOptions) -> ReadOptions:
+    """Only the options that decide which lines make a record."""
+    return options if options.multi_line else ReadOptions(header=options.header, comment=options.comment)
+
+
 def _split(feeds: Mapping[int, Feed], line: Column) -> Column:
     """If all feeds share a dialect its rules are constants, which makes the generated code much smaller."""
-    if len(options := {feed.options for feed in feeds.values()}) == 1:
-        return options.pop().split(line)
-    return split_fields(line, _per_feed(feeds, lambda feed: feed.options.split_rules, SPLIT_RULES_TYPE))
+    if len({feed.options for feed in feeds.values()}) == 1:
+        return next(iter(feeds.values())).options.split(line)
+    fields = split_fields(line, _per_feed(feeds, lambda feed: feed.options.split_rules, SPLIT_RULES_TYPE))
+    for options, is_theirs in _alike(feeds, lambda options: options if options.has_escapes else None):
+        if options:
+            fields = F.when(is_theirs, options.split(line)).otherwise(fields)
+    return fields
 
 
 def _is_among(feed_nos: Iterable[int]) -> Column:

@@ -6,17 +6,20 @@ Both kinds present the same two tables, so every check and load runs on either.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Iterable
-from datetime import UTC, datetime
+from collections.abc import Iterable
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablegate.feeds import FilePattern
+from tablegate.errors import FILES_CHANGED
+from tablegate.feeds import Pattern
 from tablegate.frames import local_table
-from tablegate.joins import MAX_BROADCAST_ROWS, Lookup
-from tablegate.sources.text_files import first_lines, later_lines
-from tablegate.storage import Entry, Storage, escape_glob
+from tablegate.functions.dates import utc_clock_time
+from tablegate.functions.fields import is_comment
+from tablegate.joins import Lookup, covering_filter
+from tablegate.sources.text_files import first_uncommented_lines, later_lines, list_files
+from tablegate.storage import Storage, escape_glob
 
 ARCHIVED_FILE = "file_id bigint, file_path string, header_line string, line_ending string, arrived_at timestamp_ntz"
 ARCHIVED_LINE = "file_id bigint, line_no bigint, line_text string"
@@ -26,20 +29,30 @@ _OFFSET_BITS = 42
 
 
 class Listing(ABC):
-    """The files that had landed at one moment. Later arrivals cannot slip in between a check and a load."""
+    """The files that had landed at one moment. Later arrivals cannot slip in between a check and a load.
+
+    Given a ``comment``, the lines that start with it are left out, and a file's first other line is its header.
+    """
+
+    # Whether reading some files can cost as much as reading all of them.
+    mixes_files = False
 
     @abstractmethod
-    def files(self, *, headers: bool = True) -> DataFrame:
+    def files(self, *, headers: bool = True, comment: str | None = None) -> DataFrame:
         """One row per file: ``file_id``, ``file_path``, ``arrived_at`` and, if asked for, ``header_line``."""
 
     @abstractmethod
-    def lines(self, file_ids: Collection[int] | None = None) -> DataFrame:
+    def lines(self, files: DataFrame | None = None, comment: str | None = None) -> DataFrame:
         """One row per line after a header: ``file_id``, ``block_no``, ``line_no`` and ``line_text``.
 
         Within a file, lines are ordered by ``block_no`` and then ``line_no``. Both may have gaps.
-        Without ``file_ids``, lines of files outside the listing may be included.
+        The scan is narrowed to the ``file_id`` values of ``files``, but may still include others.
         """
 
+    def with_line_numbers(self) -> Listing:
+        """The same files, with ``block_no`` 0 and each line's number in its file. That may cost another scan."""
+        return self
+
 
 class Landing(ABC):
     """A place that senders deliver delimited files to."""
@@ -47,17 +60,26 @@ class Landing(ABC):
     spark: SparkSession
 
     @abstractmethod
-    def listing(self, patterns: Iterable[FilePattern]) -> Listing:
+    def listing(self, patterns: Iterable[Pattern]) -> Listing:
         """The files that match any of the patterns now."""
 
 
+def matches_any(patterns: Iterable[Pattern]) -> Column:
+    """Whether ``file_path`` matches one of the patterns."""
+    any_pattern = "|".join(pattern.regex for pattern in patterns)
+    return F.col("file_path").rlike(any_pattern) if any_pattern else F.lit(False)
+
+
 class ArchiveLanding(Landing, Listing):
-    """Landed files kept as a table of files and a table of their lines. The lines may be a stream."""
+    """Landed files kept as a table of files and a table of their lines."""
+
+    mixes_files = True
 
     def __init__(self, files: DataFrame, lines: DataFrame) -> None:
         self.spark = files.sparkSession
         self._files = files
         self._lines = lines
+        self._late_headers: dict[str, DataFrame] = {}
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> ArchiveLanding:
@@ -66,19 +88,37 @@ class ArchiveLanding(Landing, Listing):
         lines = spark.read.schema(ARCHIVED_LINE).parquet(f"{escape_glob(folder)}/feed_lines.parquet")
         return cls(files, lines)
 
-    def listing(self, patterns: Iterable[FilePattern]) -> ArchiveLanding:
-        any_pattern = "|".join(pattern.regex for pattern in patterns)
-        matches = F.col("file_path").rlike(any_pattern) if any_pattern else F.lit(False)
-        return ArchiveLanding(self._files.where(matches), self._lines)
-
-    def files(self, *, headers: bool = True) -> DataFrame:
-        return self._files if headers else self._files.drop("header_line")
-
-    def lines(self, file_ids: Collection[int] | None = None) -> DataFrame:
-        lines = self._lines.selectExpr("file_id", "0L AS block_no", "line_no", "line_text")
-        if file_ids is None:
-            return lines
-        return lines.where(f"file_id IN ({', '.join(map(str, sorted(file_ids))) or 'NULL'})")
+    def listing(self, patterns: Iterable[Pattern]) -> ArchiveLanding:
+        return ArchiveLanding(self._files.where(matches_any(patterns)), self._lines)
+
+    def files(self, *, headers: bool = True, comment: str | None = None) -> DataFrame:
+        if not headers:
+            return self._files.drop("header_line")
+        if not comment:
+            return self._files
+        header = F.when(is_comment(F.col("header_line"), comment), F.col("line_text")).otherwise(F.col("header_line"))
+        files = self._files.join(self._headers_after(comment), "file_id", "left")
+        return files.withColumn("header_line", header).select(*self._files.columns)
+
+    def lines(self, files: DataFrame | None = None, comment: str | None = None) -> DataFrame:
+        lines = self._lines if files is None else self._lines.where(covering_filter(files, "file_id"))
+        if comment:
+            lines = lines.where(~is_comment(F.col("line_text"), comment))
+            lines = lines.join(self._headers_after(comment), ["file_id", "line_no"], "left_anti")
+        return lines.selectExpr("file_id", "0L AS block_no", "line_no", "line_text")
+
+    def _headers_after(self, comment: str) -> DataFrame:
+        """The first other line of each file that opens with a comment."""
+        if comment not in self._late_headers:
+            commented = self._files.where(is_comment(F.col("header_line"), comment))
+            firsts = (
+                self.lines(commented)
+                .where(~is_comment(F.col("line_text"), comment))
+                .groupBy("file_id")
+                .agg(F.min("line_no").alias("line_no"), F.min_by("line_text", "line_no").alias("line_text"))
+            )
+            self._late_headers[comment] = Lookup.stored(firsts.join(commented, "file_id", "left_semi")).rows
+        return self._late_headers[comment]
 
 
 class FolderLanding(Landing):
@@ -88,7 +128,7 @@ class FolderLanding(Landing):
     environments. A folder that is named like a file, which is how Spark and Hive export one, is
     read as one file: its parts follow each other in name order, and each repeats the header.
     Lines end in LF or CRLF, and ``encoding`` is a character set that writes these as ASCII does.
-    Bytes that are not valid in it fail the read, rather than being replaced unnoticed.
+    A file arrived when it was last written; for an empty one that time is unknown.
     """
 
     def __init__(self, spark: SparkSession, root: str = "", encoding: str = "UTF-8") -> None:
@@ -96,46 +136,89 @@ class FolderLanding(Landing):
         self._root = root.rstrip("/")
         self._encoding = encoding
 
-    def listing(self, patterns: Iterable[FilePattern]) -> Listing:
-        storage = Storage(self.spark)
-        landed = {
-            pattern.folder + entry.name: entry
-            for pattern in patterns
-            for entry in storage.glob(escape_glob(self._root) + pattern.glob)
-        }
-        return _FolderListing(self.spark, storage, dict(sorted(landed.items())), self._encoding)
-
-
-class _FolderListing(Listing):
-    def __init__(self, spark: SparkSession, storage: Storage, landed: dict[str, Entry], encoding: str) -> None:
-        self._spark = spark
-        self._storage = storage
-        self._files = [(file_id, path, _arrival(entry)) for file_id, (path, entry) in enumerate(landed.items())]
-        self._parts = dict(enumerate(map(storage.files_below, landed.values())))
-        self._encoding = encoding
-
-    def files(self, *, headers: bool = True) -> DataFrame:
-        files = local_table(self._spark, self._files, "file_id bigint, file_path string, arrived_at timestamp_ntz")
-        return files.join(self._headers(), "file_id", "left") if headers else files
-
-    def lines(self, file_ids: Collection[int] | None = None) -> DataFrame:
-        block_no = f"shiftleft(part_no, {_OFFSET_BITS}) + split_start AS block_no"
-        lines = self._read(later_lines, self._parts if file_ids is None else file_ids)
-        return lines.selectExpr("file_id", block_no, "line_no", "line_text")
+    def listing(self, patterns: Iterable[Pattern]) -> Listing:
+        patterns, storage = list(patterns), Storage(self.spark)
+        folders = local_table(
+            self.spark,
+            {(storage.qualify(self._root + p.folder or ".").rstrip("/"), p.folder, p.depth) for p in patterns},
+            "ancestor string, folder string, depth int",
+        )
+        # A part belongs to the file that is named by the next few steps of its path below a pattern's folder.
+        ancestors = "transform(split(path, '/'), (step, n) -> substring_index(path, '/', n))"
+        file_path = "folder || substring_index(substr(path, length(ancestor) + 2), '/', depth)"
+        parts = (
+            list_files(self.spark, [escape_glob(self._root) + pattern.glob for pattern in patterns], self._encoding)
+            .withColumn("ancestor", F.explode(F.expr(ancestors)))
+            .join(folders, "ancestor")
+            .withColumn("file_path", F.expr(file_path))
+            .where(matches_any(patterns))
+            .drop(*folders.columns)
+        )
+        whole = Window.partitionBy("file_path")
+        described = parts.withColumns(
+            {"file_id": F.min("place").over(whole), "arrived_at": utc_clock_time(F.max("stamp.modified").over(whole))}
+        )
+        return PartListing.of(described.distinct(), self._encoding)
+
+
+@dataclass(frozen=True)
+class PartListing(Listing):
+    """Files that each consist of one or more text files. Reading one that has changed since raises an error."""
+
+    parts: Lookup
+    encoding: str
+    numbers_lines: bool = False
+    late_headers: dict[str, DataFrame] = field(default_factory=dict)
 
-    def _headers(self) -> DataFrame:
-        """The first line of each file, or null if its parts disagree about it."""
-        agreed = F.expr("CASE WHEN min(line_text) = max(line_text) THEN min(line_text) END AS header_line")
-        return self._read(first_lines, self._parts).groupBy("file_id").agg(agreed)
-
-    def _read(self, scan: Callable[..., DataFrame], file_ids: Collection[int]) -> DataFrame:
-        """Scan the parts of some files, and tell for each line which file and part it is from."""
-        parts = [(part, file_id, part_no) for file_id in file_ids for part_no, part in enumerate(self._parts[file_id])]
-        numbers = [(self._storage.uri(part.path), file_id, part_no) for part, file_id, part_no in parts]
-        numbering = local_table(self._spark, numbers, "uri string, file_id bigint, part_no bigint")
-        lines = scan(self._spark, [part for part, _, _ in parts], self._encoding)
-        return Lookup(numbering, is_small=len(parts) <= MAX_BROADCAST_ROWS).join(lines, "uri")
-
-
-def _arrival(entry: Entry) -> datetime:
-    return datetime.fromtimestamp(entry.modified_millis / 1000, UTC).replace(tzinfo=None)
+    @classmethod
+    def of(cls, parts: DataFrame, encoding: str) -> PartListing:
+        """``parts`` are rows of ``list_files`` with their file's ``file_id``, ``file_path`` and ``arrived_at``."""
+        part_no = F.row_number().over(Window.partitionBy("file_path", "file_id").orderBy("place")).cast("bigint") - 1
+        return cls(Lookup.of(parts.withColumn("part_no", part_no)), encoding)
+
+    def with_line_numbers(self) -> Listing:
+        return replace(self, numbers_lines=True)
+
+    def files(self, *, headers: bool = True, comment: str | None = None) -> DataFrame:
+        """A file whose parts disagree about their header has none."""
+        parts, file = self.parts.rows, ("file_id", "file_path", "arrived_at")
+        if not headers:
+            return parts.where("part_no = 0").select(*file)
+        if comment:
+            parts = parts.join(self._headers_after(comment), "uri", "left").withColumn("first_line", F.col("line_text"))
+        agreed = F.expr("CASE WHEN min(first_line) = max(first_line) THEN min(first_line) END AS header_line")
+        return parts.groupBy(*file).agg(agreed)
+
+    def lines(self, files: DataFrame | None = None, comment: str | None = None) -> DataFrame:
+        parts = self.parts if files is None else self.parts.where(covering_filter(files, "file_id"))
+        owners = parts.select("uri", "file_id", "part_no", F.col("stamp").alias("listed_stamp"))
+        changed = F.raise_error(F.concat(F.lit(f"{FILES_CHANGED}: "), "uri"))
+        lines = owners.join_many(later_lines(parts.rows, self.encoding), "uri").withColumns(
+            {
+                "block_no": F.expr(f"shiftleft(part_no, {_OFFSET_BITS}) + split_start"),
+                "line_text": F.when(F.col("stamp") == F.col("listed_stamp"), F.col("line_text")).otherwise(changed),
+            }
+        )
+        position = ["block_no", "line_no"]
+        if self.numbers_lines:
+            lines, position = _with_split_offsets(lines), ["0L AS block_no", "line_no + split_offset AS line_no"]
+        if comment:
+            headers = self._headers_after(comment).withColumn("split_start", F.lit(0))
+            lines = lines.where(~is_comment(F.col("line_text"), comment))
+            lines = lines.join(headers, ["uri", "split_start", "line_no"], "left_anti")
+        return lines.selectExpr("file_id", *position, "line_text")
+
+    def _headers_after(self, comment: str) -> DataFrame:
+        if comment not in self.late_headers:
+            found = first_uncommented_lines(self.parts.rows, self.encoding, comment)
+            self.late_headers[comment] = Lookup.of(found).rows
+        return self.late_headers[comment]
+
+
+def _with_split_offsets(lines: DataFrame) -> DataFrame:
+    """Count the lines of each split, to find what turns a number within it into one within the file."""
+    lines = lines.withColumn("split", F.struct("file_id", "block_no"))
+    sizes = lines.groupBy("split").agg(F.count("*").alias("size"), F.max("line_no").alias("last"))
+    lines_so_far = 1 + F.sum("size").over(Window.partitionBy("split.file_id").orderBy("split.block_no"))
+    offsets = Lookup.stored(sizes.select("split", (lines_so_far - F.col("last")).alias("split_offset")))
+    return offsets.join_many(lines, "split")

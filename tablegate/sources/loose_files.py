@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.errors import UnsupportedFormat
-from tablegate.feeds import FilePattern, ReadOptions
-from tablegate.frames import local_table, union_all
+from tablegate.feeds import FilePattern, ReadOptions, WildcardPath
+from tablegate.frames import local_table, materialize, union_all
 from tablegate.functions.fields import empty_to_null, field_at
 from tablegate.functions.inference import INFERRED_TYPES, common_type, fitting_types
 from tablegate.functions.text import quote_name
@@ -17,8 +18,8 @@ from tablegate.functions.values import typed_value
 from tablegate.joins import Lookup
 from tablegate.sessions import map_concurrently
 from tablegate.sources.landing import Landing
-from tablegate.sources.records import header_names, read_records
-from tablegate.storage import Storage, escape_glob
+from tablegate.sources.records import header_names, read_record_texts, read_records
+from tablegate.storage import Storage
 
 UNSUPPORTED = "unsupported"
 
@@ -30,48 +31,81 @@ def file_format(path: str) -> str:
     return next((name for name in _FORMATS if path.endswith(f".{name}")), UNSUPPORTED)
 
 
-def open_file(
-    landing: Landing, path: str, *, infer_types: bool = True, options: ReadOptions = ReadOptions()
-) -> DataFrame:
-    """Read a delimited or Parquet file according to its ending.
+class DelimitedFiles:
+    """The ``count`` delimited files that a path matches, bound by position to the first header in path order."""
+
+    def __init__(self, landing: Landing, path: str, options: ReadOptions) -> None:
+        self._listing, self._options = landing.listing([WildcardPath(path)]), options
+        files = self._listing.files(comment=options.comment)
+        header = F.when(F.col("header_line").isNotNull(), F.struct("file_path", header_names(options.split)))
+        self.count, first = files.agg(F.count("*"), F.min(header)).first()
+        self.names = unique_names(name if options.header else None for name in (first[1] if first else ()))
+        self._files = Lookup.of(self._listing.files(headers=False).select("file_id"))
+
+    def unparsed(self) -> DataFrame:
+        """One row per record, for counting."""
+        return read_record_texts(self._listing, self._files, self._options)
+
+    def read(self, infer_types: bool) -> DataFrame:
+        """To infer types, the text is parsed once into Parquet, which the inference and all later queries read."""
+        records = read_records(self._listing, self._files, self._options)
+        columns = [f"text_{position}" for position in range(len(self.names))]
+        texts = records.select(*map(field_at, range(len(columns)))).toDF(*columns)
+        if not infer_types or not columns:
+            return texts.toDF(*self.names)
+        texts = materialize(texts, "parsed")
+        inferred = _infer(texts.select(F.array(*columns).alias("fields")))
+        types = dict(inferred.select("column_no", "inferred_type").collect())
+        values = (typed_value(F.col(name), INFERRED_TYPES[types.get(n, "string")]) for n, name in enumerate(columns))
+        return texts.select(*values).toDF(*self.names)
+
+
+class ParquetFiles:
+    """The ``count`` Parquet files or folders that a path matches."""
 
-    Raises ``UnsupportedFormat`` for any other ending, and ``FileNotFoundError`` if nothing is there.
+    def __init__(self, landing: Landing, path: str) -> None:
+        self._spark, self._glob = landing.spark, WildcardPath(path).glob
+        self.count = Storage(landing.spark).count(self._glob)
+
+    @cached_property
+    def _table(self) -> DataFrame:
+        return self._spark.read.parquet(self._glob)
+
+    @property
+    def names(self) -> list[str]:
+        return self._table.columns
+
+    def unparsed(self) -> DataFrame:
+        return self._table
+
+    def read(self, infer_types: bool) -> DataFrame:
+        return self._table
+
+
+def find_files(landing: Landing, path: str, options: ReadOptions = ReadOptions()) -> DelimitedFiles | ParquetFiles:
+    """The files that a path with or without the wildcards ``*`` and ``?`` matches, in the format of its ending.
+
+    Raises ``UnsupportedFormat`` for an ending other than .csv or .parquet, and ``FileNotFoundError`` without a match.
     """
-    match file_format(path):
-        case "csv":
-            return read_delimited_file(landing, path, infer_types=infer_types, options=options)
-        case "parquet" if Storage(landing.spark).exists(path):
-            return landing.spark.read.parquet(escape_glob(path))
-        case "parquet":
-            raise FileNotFoundError(path)
-    raise UnsupportedFormat(f"{path} ends in neither .csv nor .parquet")
+    if file_format(path) == UNSUPPORTED:
+        raise UnsupportedFormat(f"{path} ends in neither .csv nor .parquet")
+    files = DelimitedFiles(landing, path, options) if file_format(path) == "csv" else ParquetFiles(landing, path)
+    if not files.count:
+        raise FileNotFoundError(f"No file matches {path}")
+    return files
 
 
-def read_delimited_file(
+def open_file(
     landing: Landing, path: str, *, infer_types: bool = True, options: ReadOptions = ReadOptions()
 ) -> DataFrame:
-    """One delimited file under its header's names. Without ``infer_types``, every column is text."""
-    listing = landing.listing([FilePattern(path)])
-    files = Lookup.of(listing.files().select("file_id", header_names(options.split).alias("names")))
-    file = files.rows.first()
-    if file is None:
-        raise FileNotFoundError(path)
-    records = read_records(listing, files, options)
-    type_names = {}
-    if infer_types:
-        named_fields = records.select(F.slice("fields", 1, len(file.names)).alias("fields"))
-        type_names = dict(_infer(named_fields).select("column_no", "inferred_type").collect())
-    columns = [
-        typed_value(field_at(position), INFERRED_TYPES[type_names.get(position, "string")]).alias(name)
-        for position, name in enumerate(unique_names(file.names))
-    ]
-    return records.select(*columns)
+    """What ``find_files`` finds, as one table. Without ``infer_types``, every delimited column is text."""
+    return find_files(landing, path, options).read(infer_types)
 
 
 def infer_file_types(landing: Landing, pattern: FilePattern, options: ReadOptions = ReadOptions()) -> DataFrame:
     """One row per matching file and header name, with the narrowest type that fits all of the column's values."""
     listing = landing.listing([pattern])
-    files = listing.files()
+    files = listing.files(comment=options.comment)
     names = files.select("file_id", "file_path", F.posexplode(header_names(options.split)).alias("column_no", "name"))
     types = _infer(read_records(listing, Lookup.of(files.select("file_id")), options), "file_id")
     return names.join(types, ["file_id", "column_no"], "left").select(
@@ -102,11 +136,12 @@ def measure_files(landing: Landing, paths: Mapping[str, str]) -> DataFrame:
     def measure(label: str) -> DataFrame:
         described = (F.lit(label).alias("path"), F.lit(file_format(paths[label])).alias("file_format"))
         try:
-            table = open_file(landing, paths[label], infer_types=False)
+            files = find_files(landing, paths[label])
         except (UnsupportedFormat, FileNotFoundError):
             unknown = local_table(landing.spark, [(None, None)], "column_count int, row_count bigint")
             return unknown.select(*described, "*")
-        return table.agg(*described, F.lit(len(table.columns)).alias("column_count"), F.count("*").alias("row_count"))
+        width = F.lit(len(files.names)).alias("column_count")
+        return files.unparsed().agg(*described, width, F.count("*").alias("row_count"))
 
     return union_all(map_concurrently(landing.spark, measure, paths))
 

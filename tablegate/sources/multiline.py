@@ -11,22 +11,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tablegate.errors import UnreadableFeed
 from tablegate.feeds import ReadOptions
 from tablegate.frames import materialize
 from tablegate.joins import Lookup
 
 LINES_PER_CHUNK = 1 << 18
+# One task holds a whole record. A longer one is taken for a quote that was never closed.
+MAX_RECORD_BYTES = 128 * 1024 * 1024
 
 _LINE = ("file_id", "block_no", "line_no", "line_text")
 
 
-def join_continued_lines(lines: DataFrame, options: ReadOptions, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+def join_continued_lines(
+    lines: DataFrame, options: ReadOptions, lines_per_chunk: int = LINES_PER_CHUNK, *, files: DataFrame | None = None
+) -> DataFrame:
     """Merge each line that ends inside quotes with the following lines of its file, joined by line feeds.
 
     A merged record takes the position of its first line. A quote that is never closed runs to the file's end.
+    A record too long to hold raises ``UnreadableFeed``, with its line and with its path from ``files``.
     """
     scanned = materialize(_scan_chunks(lines, options, lines_per_chunk), "multiline")
-    starts = Lookup.of(_chunk_starts(scanned))
+    starts = Lookup.stored(_chunk_starts(scanned))
     placed = starts.join(scanned, "chunk", even_keys=True).select(
         *_LINE,
         _actual("starts_open").alias("starts_open"),
@@ -34,6 +40,7 @@ def join_continued_lines(lines: DataFrame, options: ReadOptions, lines_per_chunk
         (F.col("records_before_chunk") + _actual("records_before")).alias("record_no"),
     )
     is_fragment = F.col("starts_open") | F.col("ends_open")
+    _refuse_endless_records(placed.where(is_fragment), scanned, files)
     merged = (
         placed.where(is_fragment)
         .groupBy("file_id", "record_no")
@@ -48,6 +55,19 @@ def join_continued_lines(lines: DataFrame, options: ReadOptions, lines_per_chunk
     return placed.where(~is_fragment).select(*_LINE).unionByName(merged)
 
 
+def _refuse_endless_records(fragments: DataFrame, lines: DataFrame, files: DataFrame | None) -> None:
+    sizes = fragments.groupBy("file_id", "record_no").agg(
+        F.min(F.struct("block_no", "line_no")).alias("start"), F.sum(F.octet_length("line_text")).alias("bytes")
+    )
+    for file_id, _, (block_no, line_no), size in sizes.where(F.col("bytes") > MAX_RECORD_BYTES).take(1):
+        own = F.col("file_id") == file_id
+        if block_no:
+            is_earlier = f"block_no < {block_no} OR block_no = {block_no} AND line_no < {line_no}"
+            line_no = 2 + lines.where(own).where(is_earlier).count()
+        name = f"file {file_id}" if files is None else files.where(own).first().file_path
+        raise UnreadableFeed(f"The record at line {line_no} of {name} has {size} bytes. Is a quote left open?")
+
+
 def _scan_chunks(lines: DataFrame, options: ReadOptions, lines_per_chunk: int) -> DataFrame:
     """Describe each line twice: as if its chunk began outside quotes, and as if it began inside."""
     text = F.col("line_text")

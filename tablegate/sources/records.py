@@ -17,30 +17,30 @@ from tablegate.sources.multiline import join_continued_lines
 
 def read_records(listing: Listing, files: Lookup, options: ReadOptions) -> DataFrame:
     """One row per record of ``files``: the file's columns, the record's position, ``line_text`` and ``fields``."""
-    return with_costly_column(read_record_texts(listing, files, options), "fields", options.split(F.col("line_text")))
+    return with_fields(read_record_texts(listing, files, options), options.split_values)
 
 
 def read_record_texts(listing: Listing, files: Lookup, options: ReadOptions = ReadOptions()) -> DataFrame:
-    """As ``read_records``, without the fields."""
-    lines = lines_of(listing, files)
+    """As ``read_records``, without the fields. A text may hold bytes that are not valid UTF-8."""
+    lines = listing.lines(files.rows, options.comment)
     if not options.header:
-        first_lines = listing.files().join(files.rows, "file_id", "left_semi").where("header_line IS NOT NULL")
+        headed = listing.files(comment=options.comment).where("header_line IS NOT NULL")
+        first_lines = headed.join(files.rows, "file_id", "left_semi")
         lines = lines.union(first_lines.select("file_id", F.lit(0), F.lit(1), _first_line()))
     if options.multi_line:
-        lines = join_continued_lines(lines, options)
-    return files.join(lines.where(is_record(F.col("line_text"))), "file_id")
+        lines = join_continued_lines(lines, options, files=listing.files(headers=False))
+    return files.join_many(lines.where(is_record(F.col("line_text"))), "file_id")
 
 
-def header_names(split: Callable[[Column], Column]) -> Column:
-    """The names in a file's ``header_line``. A file without a header has none."""
-    return F.coalesce(split(_first_line()), F.array())
+def with_fields(records: DataFrame, split: Callable[[Column], Column]) -> DataFrame:
+    """Add ``fields``. Undecodable bytes fail the read, rather than being replaced unnoticed."""
+    decodable = records.withColumn("line_text", F.validate_utf8("line_text"))
+    return with_costly_column(decodable, "fields", split(F.col("line_text")))
 
 
-def lines_of(listing: Listing, files: Lookup) -> DataFrame:
-    """A scan that covers ``files``, and is narrowed to them unless they are too many to name."""
-    if not files.is_small:
-        return listing.lines()
-    return listing.lines({row.file_id for row in files.rows.select("file_id").collect()})
+def header_names(split: Callable[[Column], Column]) -> Column:
+    """The names in a file's ``header_line``. A file without a header has none."""
+    return F.coalesce(split(F.make_valid_utf8(_first_line())), F.array())
 
 
 def _first_line() -> Column:

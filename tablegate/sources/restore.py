@@ -4,48 +4,60 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablegate.feeds import FilePattern
+from tablegate.feeds import Pattern
 from tablegate.joins import Lookup
-from tablegate.sources.landing import ArchiveLanding, FolderLanding
-from tablegate.sources.records import lines_of
-from tablegate.storage import Storage
+from tablegate.sources.landing import ArchiveLanding, Landing, Listing, PartListing, matches_any
+from tablegate.sources.text_files import list_files
+from tablegate.storage import escape_glob
 
 LINES_PER_PART = 250_000
 
 
+class RestoredLanding(Landing):
+    """Files kept as ``<root>/file_id=<id>/part=<n>``, and a table that gives each id its path and time of arrival.
+
+    A sender's name never becomes a path, so it may hold anything, even what a file system refuses.
+    """
+
+    def __init__(self, files: DataFrame, root: str) -> None:
+        self.spark = files.sparkSession
+        self.files = files.select("file_id", "file_path", "arrived_at")
+        self.root = root
+
+    def listing(self, patterns: Iterable[Pattern]) -> Listing:
+        parts = list_files(self.spark, [escape_glob(self.root)], "UTF-8")
+        file_id = F.regexp_extract("path", "/file_id=([^/]+)/part=[^/]+/[^/]+$", 1).cast("bigint")
+        wanted = self.files.where(matches_any(patterns))
+        return PartListing.of(parts.withColumn("file_id", file_id).join(wanted, "file_id"), "UTF-8")
+
+
 def restore_files(
-    archive: ArchiveLanding, patterns: Iterable[FilePattern], root: str, lines_per_part: int = LINES_PER_PART
-) -> FolderLanding:
-    """Restore the matching files under the new folder ``root``, with their paths, headers and line endings.
+    archive: ArchiveLanding, patterns: Iterable[Pattern], root: str, lines_per_part: int = LINES_PER_PART
+) -> RestoredLanding:
+    """Restore the matching files under the new folder ``root``, with their headers and line endings.
 
     No task could write a huge file alone, so each file becomes a folder of ordered parts that
     all start with its header.
     """
     listing = archive.listing(patterns)
-    files = Lookup.of(listing.files().select("file_id", "file_path", "header_line", "line_ending"))
-    if files.rows.where(F.col("file_path").rlike(r"(^|/)\.\.(/|$)")).take(1):
-        raise ValueError(f"An archived path leads out of {root}")
-
+    files = Lookup.of(listing.files())
+    layouts = files.select("file_id", "header_line", "line_ending")
     # One extra row per file makes sure that a file without lines is restored too.
-    rows = files.join(lines_of(listing, files), "file_id").unionByName(files.rows, allowMissingColumns=True)
-    line_end = F.when(F.col("line_ending") == "CRLF", "\r").otherwise("")
-    header = F.coalesce("header_line", F.lit(""))
+    lines = listing.lines(files.rows).unionByName(files.rows.select("file_id"), allowMissingColumns=True)
+    part = F.expr(f"lpad(CAST(coalesce(line_no, 0) DIV {lines_per_part} AS string), 19, '0')")
     opens_part = F.row_number().over(Window.partitionBy("file_id", "part").orderBy("line_no")) == 1
-    text = F.concat_ws("\n", F.when(opens_part, F.concat(header, line_end)), F.concat("line_text", line_end))
-
-    unplaced = f"{root}/_unplaced"
+    line_end = F.when(F.col("line_ending") == "CRLF", "\r").otherwise("")
+    header = F.concat(F.coalesce("header_line", F.lit("")), line_end)
     (
-        rows.withColumn("part", F.expr(f"lpad(CAST(coalesce(line_no, 0) DIV {lines_per_part} AS string), 19, '0')"))
-        .withColumn("text", text)
+        layouts.join_many(lines, "file_id")
+        .withColumn("part", part)
+        .withColumn("text", F.concat_ws("\n", F.when(opens_part, header), F.concat("line_text", line_end)))
         .sortWithinPartitions("file_id", "part", "line_no")
         .select("file_id", "part", "text")
         .write.partitionBy("file_id", "part")
-        .text(unplaced)
+        .text(root)
     )
-    storage = Storage(archive.spark)
-    for file_id, file_path in files.rows.select("file_id", "file_path").collect():
-        storage.move(f"{unplaced}/file_id={file_id}", f"{root}/{file_path}/{file_id}")
-    return FolderLanding(archive.spark, root)
+    return RestoredLanding(files.rows, root)

@@ -24,7 +24,7 @@ def typed_columns(feed: Feed) -> list[Column]:
     """
     feed.sheet.require_usable()
     return [
-        typed_value(field_at(column.position), column.data_type, feed.options.date_format).alias(column.name)
+        typed_value(field_at(column.position), column.data_type, *feed.options.formats).alias(column.name)
         for column in feed.sheet.columns
     ]
 

@@ -3,6 +3,8 @@
 Spark's CSV reader can skip headers, but it also drops blank lines, even inside quoted fields. The
 text reader keeps every line but can't tell which is a file's first. So these scans put each split
 of a file in a partition of its own, where a row's number in the partition is its place in the split.
+
+Lists of files are tables. They pass to and from Spark's own file index in one call, not file by file.
 """
 
 from __future__ import annotations
@@ -10,12 +12,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.frames import local_table, union_all
+from tablegate.frames import limit_each_partition, local_table, union_all
+from tablegate.functions.fields import is_comment
 from tablegate.sessions import private_session
-from tablegate.storage import Entry, escape_glob
+from tablegate.storage import GLOB_CHARACTER, Storage
 
 # A file up to this size is read faster than a task is started for it.
 SMALL_FILE_BYTES = 4 * 1024 * 1024
@@ -23,56 +26,107 @@ SMALL_FILES_PER_TASK = 32
 
 # ``monotonically_increasing_id`` counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
-_IS_FIRST_LINE = "split_start = 0 AND line_no = 1"
-_LINE = "uri string, split_start bigint, line_no bigint, line_text string"
+_UNSPLIT_BYTES = 2**42
+_STAMP = "stamp struct<size: bigint, modified: timestamp>"
+_LINE = f"uri string, {_STAMP}, split_start bigint, line_no bigint, line_text string"
 
 
-def first_lines(spark: SparkSession, files: Sequence[Entry], encoding: str) -> DataFrame:
-    """The ``uri`` and first ``line_text`` of each file that isn't empty. Other lines are scanned but not decoded."""
-    return _all_lines(spark, files, encoding).where(_IS_FIRST_LINE).select("uri", "line_text")
+def list_files(spark: SparkSession, globs: Sequence[str], encoding: str) -> DataFrame:
+    """Each visible file that a glob matches or that lies below a match. Tasks read one line of each.
 
+    The columns are its ``uri``, its decoded ``path``, its ``place`` in name order, its ``first_line``,
+    and the ``stamp`` of its size and time. An empty file has neither line nor stamp.
+    """
+    storage = Storage(spark)
+    matching = [glob for glob in dict.fromkeys(globs) if storage.count(glob)]
+    if not matching:
+        return local_table(spark, [], f"uri string, path string, place bigint, {_STAMP}, first_line string")
+    scan = _scan(spark, spark._jvm.PythonUtils.toSeq(matching), encoding, _UNSPLIT_BYTES)
+    by_name = spark._jvm.scala.math.Ordering.comparatorToOrdering(spark._jvm.java.util.Comparator.naturalOrder())
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles()).sorted(by_name)
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, _strings(spark)).toDF(), spark)
+    # A scan leaves an empty authority out of its paths. Unlike in a web address, a plus is no space.
+    files = listed.selectExpr("regexp_replace(value, '^([^/]*:)///', '$1/') AS uri").selectExpr(
+        "uri", "url_decode(replace(uri, '+', '%2B')) AS path", "monotonically_increasing_id() AS place"
+    )
+    # A file that two globs match is scanned twice.
+    heads = _first_of_each_file(scan, uris.size()).selectExpr("uri", "stamp", "line_text AS first_line").distinct()
+    return files.join(heads, "uri", "left")
 
-def later_lines(spark: SparkSession, files: Sequence[Entry], encoding: str) -> DataFrame:
-    """All other lines: ``uri``, the byte offset ``split_start``, ``line_no`` within the split, and ``line_text``."""
-    return _all_lines(spark, files, encoding).where(f"NOT ({_IS_FIRST_LINE})")
 
+def first_uncommented_lines(files: DataFrame, encoding: str, comment: str) -> DataFrame:
+    """The ``uri``, ``line_no`` and ``line_text`` of each listed file's first line that is no comment."""
+    spark, paths = files.sparkSession, _paths(files)
+    lines = _scan(spark, paths, encoding, _UNSPLIT_BYTES).where(~is_comment(F.col("line_text"), comment))
+    return _in_session(spark, [_first_of_each_file(lines, len(paths))]).select("uri", "line_no", "line_text")
 
-def _all_lines(spark: SparkSession, files: Sequence[Entry], encoding: str) -> DataFrame:
-    """Many small files share a task once their lines are numbered, so they don't become as many Parquet files.
 
-    The empty table in front makes the union belong to the caller's session.
+def later_lines(files: DataFrame, encoding: str) -> DataFrame:
+    """All but the first lines of listed files, whose bytes are kept as they are even if they aren't valid UTF-8.
+
+    The columns are ``uri``, ``stamp``, the byte offset ``split_start``, ``line_no`` within the
+    split, and ``line_text``. Many small files share a task once their lines are numbered, so they
+    don't become as many Parquet files.
     """
-    scans = [local_table(spark, [], _LINE)]
-    if small := [file for file in files if file.size <= SMALL_FILE_BYTES]:
-        tasks = max(math.ceil(len(small) / SMALL_FILES_PER_TASK), spark.sparkContext.defaultParallelism)
-        scans.append(_scan(spark, small, encoding, SMALL_FILE_BYTES).coalesce(tasks))
-    if large := [file for file in files if file.size > SMALL_FILE_BYTES]:
-        scans.append(_scan(spark, large, encoding, _split_size(spark, large)))
-    return union_all(scans)
+    spark, scans = files.sparkSession, []
+    is_small = F.col("stamp.size") <= SMALL_FILE_BYTES
+    if small := _paths(files.where(is_small)):
+        scans.append(_scan(spark, small, encoding, SMALL_FILE_BYTES).coalesce(_tasks(spark, len(small))))
+    if large := _paths(files.where(~is_small)):
+        scans.append(_scan(spark, large, encoding, _split_size(files.where(~is_small))))
+    return _in_session(spark, scans).where("NOT (split_start = 0 AND line_no = 1)")
+
+
+def _first_of_each_file(lines: DataFrame, files: int) -> DataFrame:
+    return limit_each_partition(lines, 1).coalesce(_tasks(lines.sparkSession, files)).where("split_start = 0")
+
+
+def _in_session(spark: SparkSession, scans: Sequence[DataFrame]) -> DataFrame:
+    """The empty table in front makes the union belong to the caller's session."""
+    return union_all([local_table(spark, [], _LINE), *scans])
+
 
+def _tasks(spark: SparkSession, small_files: int) -> int:
+    return max(math.ceil(small_files / SMALL_FILES_PER_TASK), spark.sparkContext.defaultParallelism)
 
-def _split_size(spark: SparkSession, files: Sequence[Entry]) -> int:
+
+def _split_size(files: DataFrame) -> int:
     """The session's largest split, or less if that would leave cores idle."""
+    spark = files.sparkSession
     largest = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    per_core = math.ceil(sum(file.size for file in files) / spark.sparkContext.defaultParallelism)
+    per_core = math.ceil(files.agg(F.sum("stamp.size")).first()[0] / spark.sparkContext.defaultParallelism)
     return min(largest, max(per_core, SMALL_FILE_BYTES))
 
 
-def _scan(spark: SparkSession, files: Sequence[Entry], encoding: str, split_size: int) -> DataFrame:
+def _strings(spark: SparkSession):
+    return spark._jvm.org.apache.spark.sql.Encoders.STRING()
+
+
+def _paths(files: DataFrame):
+    """The files' paths as the JVM array that a reader takes."""
+    globs = files.select(F.regexp_replace("path", GLOB_CHARACTER, r"\\$0"))
+    return getattr(globs._jdf, "as")(_strings(files.sparkSession)).collect()
+
+
+def _scan(spark: SparkSession, paths, encoding: str, split_size: int) -> DataFrame:
     one_split_per_partition = {
         "spark.sql.files.maxPartitionBytes": str(split_size),
         "spark.sql.files.openCostInBytes": str(split_size),
         "spark.sql.files.maxPartitionNum": str(2**31 - 1),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(math.ceil(len(files) / SMALL_FILES_PER_TASK)),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
     }
-    reader = private_session(spark, one_split_per_partition).read
+    session = private_session(spark, one_split_per_partition)
     # A carriage return ends a line only before a line feed. Anywhere else it is text.
-    lines = reader.text([escape_glob(file.path) for file in files], lineSep="\n")
-    content = F.expr("left(CAST(value AS binary), octet_length(value) - IF(endswith(value, chr(13)), 1, 0))")
-    text = F.validate_utf8(content.cast("string")) if encoding.upper() == "UTF-8" else F.decode(content, encoding)
+    lines = DataFrame(session.read.options(lineSep="\n", recursiveFileLookup=True)._jreader.text(paths), session)
     return lines.select(
         F.expr("_metadata.file_path AS uri"),
+        F.expr("struct(_metadata.file_size AS size, _metadata.file_modification_time AS modified) AS stamp"),
         F.expr("_metadata.file_block_start AS split_start"),
         F.expr(f"(monotonically_increasing_id() & {2**_ROW_BITS - 1}) + 1 AS line_no"),
-        text.alias("line_text"),
+        _decoded(encoding).alias("line_text"),
     )
+
+
+def _decoded(encoding: str) -> Column:
+    content = F.expr("left(CAST(value AS binary), octet_length(value) - IF(endswith(value, chr(13)), 1, 0))")
+    return content.cast("string") if encoding.upper() == "UTF-8" else F.decode(content, encoding)

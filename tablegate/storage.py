@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from dataclasses import dataclass
+from contextlib import closing
 from threading import Lock
 
 from pyspark.sql import SparkSession
@@ -13,9 +13,9 @@ from pyspark.sql import SparkSession
 from tablegate.errors import TablegateError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+GLOB_CHARACTER = r"[\\*?\[\]{}]"
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _shared_folder_lock = Lock()
 
 
@@ -44,26 +44,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def escape_glob(path: str) -> str:
     """Make every character of ``path`` stand for itself when Spark reads it."""
-    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
-
-
-@dataclass(frozen=True)
-class Entry:
-    """A file or folder in a listing."""
-
-    path: str
-    is_folder: bool
-    size: int
-    modified_millis: int
-
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
-
-    @property
-    def is_hidden(self) -> bool:
-        """Spark takes such names for bookkeeping and never reads them as data."""
-        return self.name.startswith(("_", "."))
+    return re.sub(GLOB_CHARACTER, r"\\\g<0>", path)
 
 
 class Storage:
@@ -77,24 +58,18 @@ class Storage:
         file_system, target = self._resolve(path)
         return file_system.exists(target)
 
-    def glob(self, pattern: str) -> list[Entry]:
-        """Whatever matches a Hadoop glob, in name order."""
-        file_system, target = self._resolve(pattern)
-        entries = [
-            Entry(status.getPath().toString(), status.isDirectory(), status.getLen(), status.getModificationTime())
-            for status in file_system.globStatus(target) or ()
-        ]
-        return sorted(entries, key=lambda entry: entry.path)
-
-    def children(self, folder: str) -> list[Entry]:
-        """The visible entries of a folder, in name order. A missing folder has none."""
-        return [entry for entry in self.glob(f"{escape_glob(folder)}/*") if not entry.is_hidden]
-
-    def files_below(self, entry: Entry) -> list[Entry]:
-        """The entry itself if it is a file, otherwise every visible file under it, in name order."""
-        if not entry.is_folder:
-            return [entry]
-        return [file for child in self.children(entry.path) for file in self.files_below(child)]
+    def count(self, pattern: str) -> int:
+        """How many files and folders match a Hadoop glob."""
+        return len(self._matches(pattern))
+
+    def glob(self, pattern: str) -> list[str]:
+        """The paths that match a Hadoop glob, in name order. Each costs a call, so this is for short lists."""
+        return sorted(status.getPath().toString() for status in self._matches(pattern))
+
+    def children(self, folder: str) -> dict[str, str]:
+        """The path of each entry of a folder by its name, but for those that Spark hides. A missing folder has none."""
+        named = {path.rpartition("/")[2]: path for path in self.glob(f"{escape_glob(folder)}/*")}
+        return {name: path for name, path in named.items() if not name.startswith(("_", "."))}
 
     def qualify(self, path: str) -> str:
         """The absolute form of ``path``, with its scheme."""
@@ -105,9 +80,15 @@ class Storage:
         """A path in the percent-encoded form that a scan reports as ``_metadata.file_path``."""
         return self._path(qualified_path).toUri().toString()
 
-    def touch(self, path: str) -> None:
+    def write_text(self, path: str, text: str = "") -> None:
+        file_system, target = self._resolve(path)
+        with closing(file_system.create(target)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, path: str) -> str:
         file_system, target = self._resolve(path)
-        file_system.create(target).close()
+        with closing(file_system.open(target)) as stream:
+            return stream.readAllBytes().decode()
 
     def move(self, source: str, destination: str) -> None:
         """Rename ``source`` to a path that does not exist yet."""
@@ -118,6 +99,10 @@ class Storage:
         if not file_system.rename(self._path(source), target):
             raise OSError(f"Could not move {source} to {destination}")
 
+    def _matches(self, pattern: str):
+        file_system, target = self._resolve(pattern)
+        return file_system.globStatus(target) or ()
+
     def _resolve(self, path: str):
         target = self._path(path)
         return target.getFileSystem(self._settings), target

@@ -1,49 +1,139 @@
-"""Checks and loads of lines while they land.
+"""Checks and loads of lines while they land, by the very checks of the batch loads.
 
-Each function takes an intake over an ``ArchiveLanding`` whose lines are a stream, and applies the
-very checks of the batch loads. The files and their headers are those listed when it was opened,
-and a line of any other file is passed over for good. So open a new intake for each run of a
-stream, and archive a file's lines only once every running stream knows the file.
+Every micro-batch reads the table of files afresh. Lines of a file that it doesn't list yet are
+parked, and tried again with each later micro-batch, so a file and its lines may land in any order.
+A micro-batch commits its results and its parked lines in one step, which a restart never repeats.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tablegate.feeds import Feed
 from tablegate.functions.status import status_column
-from tablegate.jobs.salvage import with_evidence
+from tablegate.functions.text import named
+from tablegate.jobs.salvage import EVIDENCE_SCHEMA, evidence_columns
+from tablegate.joins import Lookup
 from tablegate.operators.inspection import inspect_records
+from tablegate.sinks.commits import CommitLog
 from tablegate.sources.intake import Intake
+from tablegate.sources.landing import ARCHIVED_FILE, ARCHIVED_LINE, ArchiveLanding
 from tablegate.sources.scans import typed_columns
+from tablegate.storage import escape_glob
+from tablegate.streaming.sinks import StreamTarget
+
+_LINE = ("file_id", "line_no", "line_text")
+_DEFECT_COUNTS = {
+    "records": "true",
+    "header_records": "NOT header_ok",
+    "malformed": "header_ok AND is_malformed",
+    "blank_only": "header_ok AND NOT is_malformed AND NOT is_clean",
+}
+_COUNTS_SCHEMA = ", ".join(["job_name string", *(f"{name} bigint" for name in _DEFECT_COUNTS)])
+
+
+@dataclass(frozen=True)
+class GrowingArchive:
+    """A stream of archived ``lines``, and a way to read the table of ``files`` as it is now."""
+
+    lines: DataFrame
+    files: Callable[[SparkSession], DataFrame]
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str) -> GrowingArchive:
+        """The archive that senders append to in the folders ``feed_files.parquet`` and ``feed_lines.parquet``.
+
+        Each newly listed file adds a row without a text to the stream, so that its parked lines are tried at once.
+        """
+        files, lines = (f"{escape_glob(folder)}/feed_{name}.parquet" for name in ("files", "lines"))
+        announcements = spark.readStream.schema("file_id bigint").parquet(files)
+        stream = spark.readStream.schema(ARCHIVED_LINE).parquet(lines)
+        return cls(
+            stream.unionByName(announcements, allowMissingColumns=True),
+            lambda session: session.read.schema(ARCHIVED_FILE).parquet(files),
+        )
+
+
+class FeedStream(ABC):
+    """A job that takes in every record of some feeds exactly once."""
 
+    def __init__(self, spark: SparkSession, feeds: Sequence[Feed], target: StreamTarget) -> None:
+        self._feeds = feeds
+        self._target = target
+        self._log = CommitLog(spark, target.table)
 
-def route_records(intake: Intake, feed: Feed) -> tuple[DataFrame, DataFrame]:
-    """Split a feed into the typed records to publish and the rows to quarantine. Neither stream keeps state.
+    def start(self, archive: GrowingArchive) -> StreamingQuery:
+        def take_in(batch: DataFrame, batch_no: int) -> None:
+            if self._log.has(batch_no):
+                return
+            lines = self.parked().unionByName(batch.select(*_LINE).where("line_text IS NOT NULL"))
+            files = Lookup.of(archive.files(self._log.spark))
+            with self._log.writing(batch_no) as folder:
+                files.select("file_id").join_many(lines, "file_id", "left_anti").write.parquet(f"{folder}/parked")
+                self._write(Intake.open(ArchiveLanding(files.rows, lines), self._feeds), folder)
 
-    A record is published if it is clean and its own file's header matches. It keeps its origin in
-    ``_file_id`` and ``_line_no``.
-    """
-    records = inspect_records(intake.only([feed]), all_fields=True)
-    accepted = F.col("is_clean") & F.col("header_ok")
-    origin = (F.col("file_id").alias("_file_id"), F.col("line_no").alias("_line_no"))
-    return records.where(accepted).select(*origin, *typed_columns(feed)), with_evidence(records.where(~accepted), feed)
+        return self._target.for_each_batch(archive.lines, take_in)
 
+    def parked(self) -> DataFrame:
+        """The lines that are waiting for their file to be listed."""
+        return self._log.read_last("parked", ARCHIVED_LINE)
 
-def running_defect_counts(intake: Intake) -> DataFrame:
-    """Per feed: its records so far, by what is wrong with them, and the status that a load would now end with.
+    @abstractmethod
+    def _write(self, intake: Intake, folder: str) -> None:
+        """Write the results of one micro-batch below the folder of its step."""
 
-    Records under a wrong header count as ``header_records`` and as nothing else. The state is one row per feed.
-    """
-    return (
-        inspect_records(intake)
-        .groupBy("job_name")
-        .agg(
-            F.expr("count(*) AS records"),
-            F.expr("count_if(NOT header_ok) AS header_records"),
-            F.expr("count_if(header_ok AND is_malformed) AS malformed"),
-            F.expr("count_if(header_ok AND NOT is_malformed AND NOT is_clean) AS blank_only"),
+
+class QuarantineStream(FeedStream):
+    """Publishes each record that is clean and whose own file's header matches, and quarantines the others."""
+
+    def __init__(self, spark: SparkSession, feed: Feed, target: StreamTarget) -> None:
+        super().__init__(spark, [feed], target)
+        self._feed = feed
+        self._schema = StructType([*StructType.fromDDL("_file_id bigint, _line_no bigint"), *feed.sheet.schema])
+
+    def published(self) -> DataFrame:
+        """The typed records, each with its origin in ``_file_id`` and ``_line_no``."""
+        return self._log.read_all("records/_destination=published", self._schema)
+
+    def quarantine(self) -> DataFrame:
+        """The other records, with the columns of a batch load's quarantine."""
+        schema = StructType([*self._schema]).add("_evidence", StructType.fromDDL(EVIDENCE_SCHEMA))
+        rows = self._log.read_all("records/_destination=quarantine", schema)
+        return rows.select("_evidence.*", F.struct(*map(named, self._feed.sheet.names)).alias("record"))
+
+    def _write(self, intake: Intake, folder: str) -> None:
+        """Both tables come out of one write, so each record is checked once."""
+        accepted = F.col("is_clean") & F.col("header_ok")
+        records = inspect_records(intake, all_fields=True).select(
+            F.col("file_id").alias("_file_id"),
+            F.col("line_no").alias("_line_no"),
+            *typed_columns(self._feed),
+            F.when(~accepted, F.struct(*evidence_columns())).alias("_evidence"),
+            F.when(accepted, "published").otherwise("quarantine").alias("_destination"),
         )
-        .select("*", status_column(F.expr("header_records + malformed + blank_only = 0")))
-    )
+        records.write.partitionBy("_destination").parquet(f"{folder}/records", compression="snappy")
+
+
+class FeedMonitor(FeedStream):
+    """Keeps running counts of each feed's records. A micro-batch shuffles only its tasks' counts."""
+
+    def counts(self) -> DataFrame:
+        """Per feed: its records so far, by what is wrong with them, and the status that a load would now end with.
+
+        Records under a wrong header count as ``header_records`` and as nothing else.
+        """
+        counts = self._log.read_last("counts", _COUNTS_SCHEMA)
+        return counts.select("*", status_column(F.expr("header_records + malformed + blank_only = 0")))
+
+    def _write(self, intake: Intake, folder: str) -> None:
+        flags = (f"bigint({condition}) AS {name}" for name, condition in _DEFECT_COUNTS.items())
+        counts = inspect_records(intake).selectExpr("job_name", *flags).unionByName(self.counts().drop("status"))
+        totals = counts.groupBy("job_name").agg(*(F.sum(name).alias(name) for name in _DEFECT_COUNTS))
+        totals.write.parquet(f"{folder}/counts")

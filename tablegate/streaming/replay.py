@@ -28,9 +28,9 @@ class Replay:
         self._inbox = f"{folder}/inbox"
         increment = F.pmod(F.xxhash64(*keys), F.lit(increments))
         rows.withColumn("increment", increment).write.partitionBy("increment").parquet(f"{folder}/waiting")
-        self._waiting = self._storage.children(f"{folder}/waiting")
-        files_per_increment = max((len(self._storage.files_below(entry)) for entry in self._waiting), default=1)
-        self._storage.touch(f"{self._inbox}/_OPEN")
+        self._waiting = list(self._storage.children(f"{folder}/waiting").values())
+        files_per_increment = max((self._storage.count(f"{escape_glob(path)}/*") for path in self._waiting), default=1)
+        self._storage.write_text(f"{self._inbox}/_OPEN")
         reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_increment)
         self.stream = reader.schema(rows.schema).parquet(escape_glob(self._inbox))
 
@@ -39,8 +39,8 @@ class Replay:
 
         The queries resume from their saved progress, and take about one increment per micro-batch.
         """
-        for entry in self._waiting[:increments]:
-            self._storage.move(entry.path, f"{self._inbox}/{entry.name.removeprefix('increment=')}")
+        for path in self._waiting[:increments]:
+            self._storage.move(path, f"{self._inbox}/{path.rpartition('=')[2]}")
         del self._waiting[:increments]
         queries = start()
         try:

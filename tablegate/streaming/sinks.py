@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablegate.functions.text import named
+from tablegate.sinks.commits import CommitLog
 from tablegate.sinks.files import write_parquet
-from tablegate.storage import Storage, escape_glob
 
 
 @dataclass(frozen=True)
 class StreamTarget:
     """A Parquet table that a stream maintains, and the shared folder in which the stream keeps its progress.
 
+    Each micro-batch is a step of a ``CommitLog``, so the table is whole whenever it is read.
     Without an ``interval`` such as '1 minute', a query takes in all that has arrived and then stops.
     """
 
@@ -29,31 +30,31 @@ class StreamTarget:
         """The table ``name`` in a folder that also holds the progress of its streams."""
         return cls(f"{folder}/{name}", f"{folder}/progress/{name}", interval)
 
-    def append(self, rows: DataFrame) -> StreamingQuery:
-        """Add a stream's rows. Spark's file sink commits each micro-batch exactly once."""
-        return self._writer(rows).format("parquet").option("compression", "snappy").start(self.table)
+    def for_each_batch(
+        self, rows: DataFrame, action: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> StreamingQuery:
+        writer = rows.writeStream.option("checkpointLocation", self.progress).outputMode(mode).foreachBatch(action)
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        return writer.trigger(**trigger).start()
 
     def append_updates(self, updates: DataFrame) -> StreamingQuery:
-        """Add the rows that an aggregate changes. Each micro-batch has its own folder, which a retry replaces."""
-
-        def write(batch: DataFrame, batch_no: int) -> None:
-            write_parquet(batch, f"{self.table}/batch_no={batch_no}")
-
-        return self._writer(updates).outputMode("update").foreachBatch(write).start()
+        """Add the rows that an aggregate changes."""
+        return self.for_each_batch(updates, lambda batch, number: self._commit(batch, number, "added"), "update")
 
     def keep_current(self, totals: DataFrame) -> StreamingQuery:
-        """Rewrite the table with the whole of a small aggregate after each micro-batch."""
+        """Write a new version of the whole of a small aggregate after each micro-batch."""
 
-        def write(batch: DataFrame, _batch_no: int) -> None:
-            write_parquet(batch.hint("rebalance"), self.table)
+        def write(batch: DataFrame, batch_no: int) -> None:
+            self._commit(batch.hint("rebalance"), batch_no, "current")
 
-        return self._writer(totals).outputMode("complete").foreachBatch(write).start()
+        return self.for_each_batch(totals, write, "complete")
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The table as it stands, which is empty until the first micro-batch has been written."""
-        folders = [escape_glob(self.table)] if Storage(spark).exists(self.table) else []
-        return spark.read.schema(schema).parquet(*folders).select(*map(named, schema.names))
-
-    def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        writer = rows.writeStream.option("checkpointLocation", self.progress)
-        return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
+        """The table as either method has left it, which is empty until the first micro-batch has been written."""
+        log = CommitLog(spark, self.table)
+        return log.read_last("current", schema).union(log.read_all("added", schema))
+
+    def _commit(self, batch: DataFrame, batch_no: int, part: str) -> None:
+        """A repeated micro-batch is computed again, because that is what saves the aggregate's state."""
+        with CommitLog(batch.sparkSession, self.table).writing(batch_no) as folder:
+            write_parquet(batch, f"{folder}/{part}")

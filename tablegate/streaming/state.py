@@ -17,7 +17,7 @@ _ON_DISK = {
 
 
 def small_state_session(spark: SparkSession) -> SparkSession:
-    """For a row per feed or day. Each state partition writes files in every micro-batch, even if it is empty."""
+    """For a row per day. Each state partition writes files in every micro-batch, even if it is empty."""
     return private_session(spark, _FEW_PARTITIONS)
 
 

@@ -161,6 +161,16 @@ def test_the_first_rows_of_a_huge_group(spark):
     assert rows_of(found) == [("cold", 19999, 1, 1), ("hot", 0, 1, 19999), ("hot", 1, 2, 19999)]
 
 
+def test_a_task_cuts_its_sample_before_the_shuffle(spark):
+    rows = spark.range(20_000, numPartitions=5).selectExpr("id % 2 AS name", "hash(id) AS id")
+    cut = samples.first_per_task(rows, ["name"], ["id"], 100)
+    found = cut.collect()
+    assert sum(row.share for row in found) == 20_000
+    assert sorted(row.id for row in found)[:100] == [row.id for row in rows.orderBy("id").take(100)]
+    stage = cut._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves().head()
+    assert stage.shuffle().metrics().apply("shuffleRecordsWritten").value() == 5 * 2 * 100
+
+
 def test_sampling_all_or_nothing(intake):
     everything = [("IDLE", 0, 0, None), ("ROOMS", 2, 2, 0.5), ("SALES", 7, 7, 5 / 7)]
     assert rows_of(samples.estimate_defect_rates(intake, 1.0)) == everything

@@ -1,9 +1,9 @@
 import pytest
 
-from tablegate.cli import LOAD_AUDIT, RULE_REPORT, main
+from tablegate.cli import LOAD_AUDIT, REFUSED_FEEDS, RULE_REPORT, main
 from tablegate.frames import local_table
 from tablegate.sinks.files import write_gzip_delimited
-from tests.builders import SALE_HEADER, file_control, folder_landing, rows_of
+from tests.builders import SALE_HEADER, file_control, folder_landing, rows_of, write_lines
 
 
 @pytest.fixture
@@ -66,3 +66,22 @@ def test_checking_one_file(run, tmp_path, capsys):
 def test_running_a_plan(spark, tmp_path, data_root):
     assert main(["plan", "limit_preview", str(data_root / "sf0.001"), f"--output={tmp_path}/preview"]) == 0
     assert spark.read.parquet(f"{tmp_path}/preview").count() == 100
+
+
+def test_incremental_loads_and_promotions(run, warehouse):
+    assert [run("load-new"), run("load-new")] == [1, 0]
+    assert [run("promote", "CLEAN"), run("promote", "DIRTY")] == [0, 1]
+    assert list(warehouse.tables()) == ["SALES"]
+
+
+def test_the_manifest_may_give_reader_options_and_a_format(run, tmp_path, warehouse):
+    headings = "BatchName|JobName|SourceDirectory|FileName|FileType|Flag|Delimiter|ReaderOptions|TableFormat"
+    write_lines(tmp_path / "manifest.csv", [headings, 'CLEAN|SALES|/in|sales|csv|1|"|"|{"comment": "#"}|gzip'])
+    write_lines(tmp_path / "in/sales_2.csv", ["# late", SALE_HEADER, "2|1|2020-1-1|"])
+    assert run("nightly", "--batch=CLEAN") == 0
+    assert warehouse.tables()["SALES"].format == "csv"
+    assert rows_of(warehouse.reports(RULE_REPORT).select("result")) == [(2,)]
+
+    write_lines(tmp_path / "in/sales_3.csv", ["Id"])
+    assert run("load") == 1
+    assert rows_of(warehouse.reports(REFUSED_FEEDS).select("path")) == [("/in/sales_3.csv",)]

@@ -2,7 +2,7 @@
 
 import gzip
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -10,11 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablegate import joins
-from tablegate.errors import UnsupportedFormat, UnusableSheet
+from tablegate.errors import InvalidOption, UnreadableFeed, UnsupportedFormat, UnusableSheet
 from tablegate.feeds import FilePattern, ReadOptions
-from tablegate.sources import text_files
+from tablegate.frames import materialize
+from tablegate.jobs.adhoc import check_paths
+from tablegate.operators.checks import header_differences, score_files
+from tablegate.operators.samples import estimate_defect_rates
+from tablegate.sources import multiline, text_files
 from tablegate.sources.intake import Intake
-from tablegate.sources.landing import FolderLanding
+from tablegate.sources.landing import ArchiveLanding, FolderLanding
 from tablegate.sources.loose_files import infer_file_types, measure_files, open_file, register_file_views, unique_names
 from tablegate.sources.multiline import join_continued_lines
 from tablegate.sources.restore import restore_files
@@ -241,10 +245,105 @@ def test_restored_files_read_like_the_archive(spark, tmp_path):
     assert rows_of(headers[0]) == rows_of(headers[1])
 
 
-def test_restoring_never_leaves_its_folder(spark, tmp_path):
-    archive = archive_landing(spark, {"../../escaped.csv": ["h"]})
-    with pytest.raises(ValueError, match="leads out"):
-        restore_files(archive, [FilePattern("/in/../../escaped.csv")], str(tmp_path / "restored"))
+def test_a_restored_file_may_have_any_name_and_stays_in_its_folder(spark, tmp_path):
+    names = ["sales_10:30.csv", "../../escaped.csv"]
+    archive = archive_landing(spark, {name: ["A|B", "1|2"] for name in names})
+    restored = restore_files(archive, [FilePattern(f"/in/{name}") for name in names], str(tmp_path / "deep/restored"))
+    assert rows_of(scan_text(restored, feed(columns=PAIR), ["file_path"])) == [("/in/sales_10:30.csv", "1", "2")]
+    assert rows_of(open_file(restored, "/in/../../escaped.csv")) == [(1, 2)]
+    assert [str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/*")] == ["deep/restored"]
+
+
+def test_line_numbers_and_samples_do_not_depend_on_how_a_file_is_split(spark, configure, monkeypatch, tmp_path):
+    monkeypatch.setattr(text_files, "SMALL_FILE_BYTES", 100)
+    parts = {"sales.csv/part-0": range(2, 300), "sales.csv/part-1": range(300, 400)}
+    landing = folder_landing(spark, tmp_path, {name: ["A|B", *(f"{n}|x" for n in own)] for name, own in parts.items()})
+    samples = []
+    for split_size in ("150", "1000"):
+        configure("spark.sql.files.maxPartitionBytes", split_size)
+        intake = Intake.open(landing, [feed(columns=PAIR)])
+        numbered = intake.with_line_numbers().records().selectExpr("line_no", "int(fields[0])")
+        assert sorted(numbered.collect()) == [(n, n) for n in range(2, 400)]
+        samples.append(rows_of(estimate_defect_rates(intake, 0.5)))
+    assert samples[0] == samples[1]
+
+
+def test_a_header_check_reads_one_line_of_each_file_once(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    # The archive is cut off, so reading on to its end would raise.
+    packed = gzip.compress("\n".join(["B|A", *map(str, range(500_000))]).encode())
+    (tmp_path / "in/sales.gz").write_bytes(packed[:-1000])
+    intake = Intake.open(FolderLanding(spark, str(tmp_path)), [replace(feed(columns=PAIR), file_type="gz")])
+    (tmp_path / "in/sales.gz").write_bytes(b"unreadable from now on")
+    assert rows_of(header_differences(intake).select("column_no", "found_name")) == [(0, "B"), (1, "A")]
+
+
+@pytest.mark.parametrize(("few_rows", "pushed"), [(1000, "In(file_id, [1,2,3])"), (2, "LessThanOrEqual(file_id,3)")])
+def test_a_scan_is_narrowed_to_a_feeds_files_however_many(spark, monkeypatch, configure, capsys, few_rows, pushed):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "FEW_ROWS", few_rows)
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    archive = archive_landing(spark, {f"{name}.csv": ["A|B", "1|2"] for name in ("a1", "b1", "b2", "b3", "a2")})
+    feeds = [feed("a", PAIR), feed("b", PAIR)]
+    intake = Intake.open(ArchiveLanding(archive.files(), materialize(archive.lines(), "lines")), feeds)
+    records = intake.only(feeds[1:]).record_texts()
+    records.explain()
+    assert pushed in capsys.readouterr().out and records.count() == 3
+
+
+def test_a_record_too_long_to_hold_is_reported_with_its_place(land, monkeypatch):
+    monkeypatch.setattr(multiline, "MAX_RECORD_BYTES", 20)
+    landing = land({"sales.csv": ["A|B", '1|"a', 'b"', '2|"open', *["3|and on"] * 3]})
+    with pytest.raises(UnreadableFeed, match="line 4 of /in/sales.csv"):
+        scan_text(landing, feed(columns=PAIR, multi_line=True))
+
+
+def test_each_feed_reads_with_its_own_options(land):
+    columns = {"N": "int", "At": "datetime", "Note": "char"}
+    options = {"sep": ";", "escape": "\\", "nullValue": "-1", "comment": "#", "timestampFormat": "dd/MM/yyyy HH:mm"}
+    lines = [r'1;14/03/2021 02:30;"a\";#\\"', '# "odd', r'-1;14/03/2021 02:30;"-1"', r"2;2021-03-14 02:30:00;b\\"]
+    landing = land(
+        {
+            "sales_1.csv": ["\N{BYTE ORDER MARK}# sent", "#", "N;At;Note", *lines],
+            "sales_2.csv": ["N;At;Note", "# none"],
+            "plain.csv": ["N|At|Note", r'-1|2021-03-14 02:30:00|"c\"', "#"],
+        }
+    )
+    own, plain = feed(columns=columns).with_options(**options), feed("plain", columns)
+    at = datetime(2021, 3, 14, 2, 30)
+    assert rows_of(scan_typed(landing, own)) == [(1, at, 'a";#\\'), (2, None, "b\\\\"), (None, at, None)]
+    assert rows_of(score_files(Intake.open(landing, [own, plain])).drop("job_name", "passes")) == [
+        ("/in/plain.csv", True, 2, 1, 0, 1),
+        ("/in/sales_1.csv", True, 3, 1, 1, 1),
+        ("/in/sales_2.csv", True, 0, 0, 0, 0),
+    ]
+
+
+@pytest.mark.parametrize("option", [{"nullvalues": "x"}, {"header": "yes"}, {"escape": "ab"}])
+def test_an_unusable_option_is_refused_by_name(option):
+    with pytest.raises(InvalidOption, match=next(iter(option))):
+        feed().with_options(**option)
+
+
+def test_wildcards_match_within_steps_and_all_files_decide_the_types(land):
+    files = {"a/part0.csv": [], "a/part1.csv": ["n", "1"], "b/part2.csv": ["other", "2.5"], "b/part33.csv": ["n", "x"]}
+    landing = land({**files, "a/deeper/part4.csv": ["n", "x"]})
+    table = open_file(landing, "/in/*/part?.csv")
+    assert (table.dtypes, rows_of(table)) == ([("n", "double")], [(1.0,), (2.5,)])
+    checks = {"sum": "SELECT sum(n) FROM __TABLE__", "broken": "SELECT m FROM __TABLE__"}
+    results = check_paths(landing, ["/in/*/part?.csv", "/in/[ab]/*.csv"], checks)
+    assert rows_of(results.selectExpr("files", "check_name", "value", "error IS NOT NULL")) == [
+        (0, "broken", None, True),
+        (0, "sum", None, True),
+        (3, "broken", None, True),
+        (3, "sum", "3.5", False),
+    ]
+
+
+def test_a_loose_file_is_parsed_once_for_all_queries(spark, tmp_path):
+    table = open_file(folder_landing(spark, tmp_path, {"m.csv": ["n", "1"]}), "/in/m.csv")
+    write_lines(tmp_path / "in/m.csv", ["changed"])
+    assert rows_of(table) == [(1,)]
 
 
 def test_loose_files_take_names_from_the_header_and_types_from_all_values(land):

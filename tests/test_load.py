@@ -1,5 +1,6 @@
 """Gated, quarantining and merging loads. The damaged files here are made up."""
 
+import gzip
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -9,13 +10,18 @@ from pathlib import Path
 import pyarrow.parquet
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
+from tablegate import joins
 from tablegate.errors import JobFailed, LoadInterrupted, UnreadableFeed
+from tablegate.feeds import TableFormat
 from tablegate.frames import local_table
 from tablegate.jobs.gate import PASSED_MESSAGE, Gate, flatten_audit
 from tablegate.jobs.load import BAD_VALUES_REPORT, Loader, load_batches, load_named_jobs
 from tablegate.jobs.salvage import load_with_quarantine, merge_feed
+from tablegate.plans import loads
 from tablegate.sources.landing import ArchiveLanding
+from tablegate.sources.scans import scan_typed
 from tests.builders import SALE_HEADER, archive_landing, feed, file_control, folder_landing, rows_of, write_lines
 
 GOOD = "1|2.50|2020-01-02|longer than declared"
@@ -41,27 +47,35 @@ def test_feeds_pass_and_fail_independently_with_reasons(land, warehouse):
             "bare.csv": [SALE_HEADER],
             "dirty.csv": [SALE_HEADER, GOOD, "x||2020|", "1"],
             "drifted_1.csv": [SALE_HEADER, "x"],
-            "drifted_2.csv": ["id|Amount|Day|Note", GOOD],
+            "drifted_2.csv": ["id|Amount|Day", GOOD],
+            "drifted_3.csv": [f"{SALE_HEADER}|It's"],
             "untyped.csv": ["A", "1"],
         }
     )
     feeds = [feed("absent"), feed("bare"), feed("dirty"), feed("drifted"), feed("untyped", {"A": "point"})]
     report = Loader(landing, warehouse).load(feeds)
+    renamed = (
+        "Mismatched columns: [{'Position': 0, 'CSV Header': 'id', 'Schema Header': 'Id'},"
+        " {'Position': 3, 'CSV Header': None, 'Schema Header': 'Note'}]"
+    )
 
     assert rows_of(flatten_audit(report.audit()).select("job_name", "count_records", "message_no", "message")) == [
-        ("ABSENT", -1, 0, "No file matches /in/absent*.csv"),
+        ("ABSENT", -1, 0, "No files found"),
         ("BARE", 0, 0, PASSED_MESSAGE),
         ("DIRTY", -1, 0, "Invalid Id values (containing only non-numeric characters). Total count: 1"),
         ("DIRTY", -1, 1, "Invalid Amount values (containing only non-numeric characters). Total count: 2"),
         ("DIRTY", -1, 2, "Invalid Day values (not in '%Y-%m-%d' format). Total count: 2"),
         ("DIRTY", -1, 3, "Wrong field count. Total count: 1"),
-        (
-            "DRIFTED",
-            -1,
-            0,
-            "Mismatched columns in 1 of 2 files. /in/drifted_2.csv has 'id' at position 0, where 'Id' is expected",
-        ),
-        ("UNTYPED", -1, 0, "Schema sheet 'untyped' gives column 'A' the unknown type 'point'"),
+        ("DRIFTED", -1, 0, "Wrong header in 2 of 3 files, first in /in/drifted_2.csv"),
+        ("DRIFTED", -1, 1, renamed),
+        ("UNTYPED", -1, 0, "No usable schema sheet"),
+        ("UNTYPED", -1, 1, "Schema sheet 'untyped' gives column 'A' the unknown type 'point'"),
+    ]
+    assert rows_of(report.refusals().select("path", "message")) == [
+        ("/in/absent*.csv", "No files found"),
+        ("/in/drifted_2.csv", renamed),
+        ("/in/drifted_3.csv", "Mismatched columns: [{'Position': 4, 'CSV Header': 'It's', 'Schema Header': None}]"),
+        ("/in/untyped*.csv", "No usable schema sheet"),
     ]
     assert list(warehouse.tables()) == ["BARE"]
     assert warehouse.read("BARE").schema == feed().sheet.schema
@@ -113,8 +127,20 @@ def test_a_file_in_the_wrong_encoding_is_not_published_with_damaged_text(spark,
     landing = folder_landing(spark, tmp_path, {"sales.csv": []})
     (tmp_path / "in/sales.csv").write_bytes(f"{SALE_HEADER}\n1|1|2020-01-02|café\n".encode("latin-1"))
     (verdict,) = Loader(landing, warehouse).load([feed()]).verdicts
-    assert "INVALID_UTF8_STRING" in verdict.problems[0]
+    assert verdict.problems == ("Undecodable text. Total count: 1",)
+    assert rows_of(warehouse.rejects().select("reasons")) == [("Undecodable text",)]
     assert warehouse.tables() == {}
+    with pytest.raises(Exception, match="INVALID_UTF8_STRING"):
+        scan_typed(landing, feed()).collect()
+
+
+def test_an_undecodable_line_goes_to_quarantine(spark, tmp_path, warehouse):
+    landing = folder_landing(spark, tmp_path, {"sales.csv": []})
+    (tmp_path / "in/sales.csv").write_bytes(f"{SALE_HEADER}\n{GOOD}\n1|1|2020-01-02|café\n".encode("latin-1"))
+    published, quarantine = load_with_quarantine(landing, warehouse, feed())
+    assert rows_of(published.read(spark)) == [GOOD_ROW]
+    evidence = quarantine.read(spark).select("line_no", "raw_line", "is_undecodable")
+    assert rows_of(evidence) == [(3, "1|1|2020-01-02|caf\N{REPLACEMENT CHARACTER}", True)]
 
 
 def test_tasks_that_die_midway_neither_lose_nor_double_records(spark, warehouse):
@@ -143,6 +169,73 @@ def test_a_file_that_grows_after_its_check_is_not_published(spark, tmp_path, war
     assert warehouse.tables() == {}
 
 
+@pytest.mark.parametrize("changed", [[SALE_HEADER, "x" + GOOD[1:]], ["Amount|Id|Day|Note", GOOD]])
+def test_a_file_that_changes_at_the_same_size_is_not_published(spark, tmp_path, warehouse, changed):
+    def deliver_again() -> bool:
+        write_lines(tmp_path / "in/sales.csv", changed)
+        return False
+
+    landing = folder_landing(spark, tmp_path, {"sales.csv": [SALE_HEADER, GOOD]})
+    (verdict,) = Loader(landing, warehouse, concurrency=1, should_stop=deliver_again).load([feed()]).verdicts
+    assert "Files changed during the load" in verdict.problems[0]
+    assert warehouse.tables() == {}
+
+
+@pytest.mark.parametrize("changed", ["x|1|2020-1-1|", "|1|2020-1-1|", GOOD + "|"])
+def test_the_write_itself_refuses_a_record_that_was_not_the_one_checked(spark, tmp_path, warehouse, changed):
+    switch = tmp_path / "switch"
+    current = F.udf(lambda text: changed if switch.exists() else text)
+    archive = archive_landing(spark, {"sales.csv": [SALE_HEADER, GOOD]})
+    landing = ArchiveLanding(archive.files(), archive.lines().withColumn("line_text", current("line_text")))
+    (verdict,) = Loader(landing, warehouse, concurrency=1, should_stop=switch.touch).load([feed()]).verdicts
+    assert "Files changed during the load" in verdict.problems[0]
+    assert warehouse.tables() == {}
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+@pytest.mark.parametrize("feeds", [1, 2, 20])
+def test_a_load_reads_the_archive_twice_at_most(spark, warehouse, monkeypatch, feeds, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    lines_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            lines_read.add(batch.num_rows)
+            yield batch
+
+    archive = archive_landing(spark, {f"f{n}_.csv": [SALE_HEADER, "bad" if n == 1 else GOOD] for n in range(feeds)})
+    counted = ArchiveLanding(archive.files(), archive.lines().mapInArrow(counting, archive.lines().schema))
+    report = Loader(counted, warehouse).load(feed(f"f{n}_") for n in range(feeds))
+    assert [verdict.passed for verdict in report.verdicts] == [n != 1 for n in range(feeds)]
+    assert feeds <= lines_read.value <= 2 * feeds
+
+
+def test_a_table_may_change_its_format_without_changing_a_value(spark, warehouse):
+    columns = {"A `b.": "char", "N": "bigint", "F": "float", "Day": "date", "At": "datetime", "On": "bit"}
+    lines = [' #a"\\\r |-1|1e-300|0001-1-1|1582-10-10 02:30:00|1', '"|"|2|-0|2020-2-29|2021-03-14 02:30:00|false']
+    loader = Loader(archive_landing(spark, {"sales.csv": ["|".join(columns), *lines]}), warehouse)
+    tables = []
+    for table_format in (TableFormat.PARQUET, TableFormat.GZIP):
+        loader.load([replace(feed(columns=columns), table_format=table_format)]).raise_on_failure()
+        table = warehouse.tables()["SALES"].read(spark)
+        tables.append((table.dtypes, rows_of(table)))
+    assert tables[0] == tables[1] and len(tables[0][1]) == 2
+    parts = list(Path(warehouse.location("SALES")).glob("part-*"))
+    assert {gzip.decompress(part.read_bytes()).split(b"\n")[0] for part in parts} == {"|".join(columns).encode()}
+
+
+def test_a_sheet_that_names_a_column_twice_leaves_the_old_rows(spark, tmp_path, data_root):
+    for table in (data_root / "sf0.001").glob("*.parquet"):
+        if table.stem != "schema_sheets":
+            (tmp_path / table.name).symlink_to(table)
+    sheets = spark.read.parquet(str(data_root / "sf0.001/schema_sheets.parquet"))
+    sheets.replace("City", "COUNTRY").write.parquet(str(tmp_path / "schema_sheets.parquet"))
+    old = spark.read.parquet(str(tmp_path / "subscribers.parquet"))
+    assert rows_of(loads.subscriber_upsert(spark, str(tmp_path))) == rows_of(old)
+    reloaded = loads.gated_reload(spark, str(tmp_path)).where("job_name = 'SUBSCRIBERS' AND status = 'Failed'")
+    assert rows_of(reloaded.select("row_index", "email")) == rows_of(old.select("row_index", "email"))
+
+
 @pytest.mark.parametrize("stop_at", range(4))
 def test_a_stopped_run_resumes_to_the_same_tables(spark, warehouse, stop_at):
     landing = archive_landing(spark, {"a.csv": [SALE_HEADER, GOOD], "b.csv": [SALE_HEADER, GOOD, GOOD]})

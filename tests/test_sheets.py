@@ -49,3 +49,10 @@ def test_an_existing_table_supplies_only_the_types_that_are_left_out():
     sheet = Sheet.declare("s", [("A", "int"), ("B", None)]).completed_from(table)
     assert sheet.schema.simpleString() == "struct<A:int,B:date>"
     assert not Sheet.declare("s", [("A", "point")]).completed_from(table).usable
+
+
+def test_each_filled_in_type_is_warned_about(caplog):
+    sheet = Sheet.declare("s", [("A", None), ("B", "int"), ("C", "point")])
+    completed = sheet.completed_from(T.StructType([T.StructField(name, T.DateType()) for name in "abc"]))
+    assert [column.data_type for column in completed.columns] == [T.DateType(), T.IntegerType(), None]
+    assert caplog.messages == ["Schema sheet 's' gives column 'A' no type, so it is read as date"]

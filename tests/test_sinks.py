@@ -3,6 +3,7 @@
 import gzip
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,7 +15,7 @@ from tablegate.errors import TablegateError
 from tablegate.frames import local_table
 from tablegate.sinks.files import write_delimited, write_gzip_delimited, write_parquet
 from tablegate.sources.tables import StoredTable, temporary_catalog
-from tablegate.storage import scratch_folder, shared_folder
+from tablegate.storage import Storage, scratch_folder, shared_folder
 from tests.builders import in_any_order, rows_of, write_lines
 
 AWKWARD_TEXT = st.none() | st.text(' a|;"\\\n\r\t#é😀', max_size=6)
@@ -103,6 +104,26 @@ def test_a_replaced_table_is_kept(spark, warehouse):
     assert (spark.read.parquet(str(old)).count(), warehouse.read("T").count()) == (3, 1)
 
 
+@pytest.mark.parametrize("moves", range(8))
+def test_a_crash_in_a_commit_leaves_all_old_tables_or_all_new_ones(spark, warehouse, monkeypatch, moves):
+    def commit(size: int) -> None:
+        warehouse.commit_together({name: warehouse.stage(name, spark.range(size)) for name in "AB"})
+
+    def move_or_crash(*arguments, move=Storage.move, done=count()):
+        if next(done) == moves:
+            raise OSError("lost")
+        move(*arguments)
+
+    commit(1)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
+        patch.setattr(Storage, "move", move_or_crash)
+        commit(2)
+    size = 1 if moves < 3 else 2
+    assert {name: table.read(spark).count() for name, table in warehouse.tables().items()} == {"A": size, "B": size}
+    warehouse.publish("A", spark.range(3))
+    assert warehouse.row_counts("AB") == {"A": 3, "B": size}
+
+
 def test_table_names_cannot_lead_out_of_the_warehouse(spark, warehouse):
     names = ["..", "../up", "_hidden", "a b*%"]
     for name in names:

@@ -7,13 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tablegate import joins
 from tablegate.frames import local_table
 from tablegate.plans.dataset import SCHEMAS
 from tablegate.sinks.files import write_parquet
-from tablegate.sources.intake import Intake
-from tablegate.sources.landing import ArchiveLanding
+from tablegate.storage import Storage
 from tablegate.streaming import sinks
-from tablegate.streaming.feeds import route_records, running_defect_counts
+from tablegate.streaming.feeds import FeedMonitor, GrowingArchive, QuarantineStream
 from tablegate.streaming.ledger import ENTRY_CONTENT, daily_quality, first_arrivals
 from tablegate.streaming.replay import Replay
 from tablegate.streaming.sinks import StreamTarget
@@ -73,26 +73,75 @@ def test_a_stream_without_rows_has_an_empty_table(spark, tmp_path, entries):
     assert rows_of(target.read(spark, days.schema)) == []
 
 
+PAIRS = feed(columns={"Id": "int", "Name": "char"})
+
+
 def test_feed_streams(spark, tmp_path):
-    pairs = feed(columns={"Id": "int", "Name": "char"})
-    archive = archive_landing(
+    stored = archive_landing(
         spark, {"sales_1.csv": ["Id|Name", "1|a", "1|a", "|b", "", "x|c"], "sales_2.csv": ["id|name", "2|d"]}
     )
-    replay = Replay(archive.lines().coalesce(1), ["file_id", "line_no"])
-    intake = Intake.open(ArchiveLanding(archive.files(), replay.stream), [pairs])
-    (accepted, refused), counts = route_records(intake, pairs), running_defect_counts(intake)
-    table, quarantine, monitor = (
-        StreamTarget.under(str(tmp_path), name) for name in ("table", "quarantine", "monitor")
-    )
+    replay = Replay(stored.lines().coalesce(1), ["file_id", "line_no"])
+    archive = GrowingArchive(replay.stream, lambda _: stored.files())
+    load = QuarantineStream(spark, PAIRS, StreamTarget.under(str(tmp_path), "sales"))
+    monitor = FeedMonitor(spark, [PAIRS], StreamTarget.under(str(tmp_path), "monitor"))
 
     for _ in range(3):
-        replay.run(lambda: [table.append(accepted), quarantine.append(refused), monitor.keep_current(counts)], 1)
+        replay.run(lambda: [load.start(archive), monitor.start(archive)], 1)
 
-    assert rows_of(table.read(spark, accepted.schema)) == [(0, 2, 1, "a"), (0, 3, 1, "a")]
-    set_aside = quarantine.read(spark, refused.schema)
-    assert rows_of(set_aside.select("raw_line", "header_ok", "bad_columns", "record.Id")) == [
+    assert rows_of(load.published()) == [(0, 2, 1, "a"), (0, 3, 1, "a")]
+    assert rows_of(load.quarantine().select("raw_line", "header_ok", "bad_columns", "record.Id")) == [
         ("2|d", False, [], 2),
         ("x|c", True, ["Id"], None),
         ("|b", True, ["Id"], None),
     ]
-    assert rows_of(monitor.read(spark, counts.schema)) == [("SALES", 5, 1, 1, 1, "Failed")]
+    assert rows_of(monitor.counts()) == [("SALES", 5, 1, 1, 1, "Failed")]
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Append the listing or the lines of a file, by its id, to an archive folder."""
+    stored = archive_landing(spark, {f"sales_{n}.csv": ["Id|Name", f"{n}|a"] for n in range(3)})
+
+    def append(file_id: int, *names: str) -> None:
+        for name in names:
+            rows = (stored.files() if name == "files" else stored.lines()).where(f"file_id = {file_id}")
+            rows.write.mode("append").parquet(f"{tmp_path}/feed_{name}.parquet")
+
+    return append
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_a_file_and_its_lines_may_land_late_and_in_any_order(spark, tmp_path, monkeypatch, deliver, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    deliver(0, "files", "lines")
+    archive = GrowingArchive.in_folder(spark, str(tmp_path))
+    load = QuarantineStream(spark, PAIRS, StreamTarget.under(str(tmp_path), "sales"))
+    deliver(1, "files", "lines")
+    deliver(2, "lines")
+    load.start(archive).awaitTermination()
+    assert (rows_of(load.published().select("Id")), rows_of(load.parked())) == ([(0,), (1,)], [(2, 2, "2|a")])
+
+    deliver(2, "files")
+    load.start(archive).awaitTermination()
+    assert (rows_of(load.published().select("Id")), rows_of(load.parked())) == ([(0,), (1,), (2,)], [])
+
+
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_the_monitor_is_readable_and_counts_once_through_a_crash(spark, tmp_path, monkeypatch, deliver, after_commit):
+    def move_and_crash(*arguments, move=Storage.move):
+        if after_commit:
+            move(*arguments)
+        raise RuntimeError("lost")
+
+    deliver(0, "files", "lines")
+    archive = GrowingArchive.in_folder(spark, str(tmp_path))
+    monitor = FeedMonitor(spark, [PAIRS], StreamTarget.under(str(tmp_path), "monitor"))
+    monitor.start(archive).awaitTermination()
+    deliver(1, "files", "lines")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Storage, "move", move_and_crash)
+        monitor.start(archive).awaitTermination()
+    assert monitor.counts().first().records == 1 + after_commit
+
+    monitor.start(archive).awaitTermination()
+    assert rows_of(monitor.counts()) == [("SALES", 2, 0, 0, 0, "Successful")]
