@@ -35,7 +35,8 @@ def test_shards_learn_one_sparse_model_whatever_the_partitioning(spark):
     weights = models[0].weights.value
     assert (weights == models[1].weights.value).all()
     assert 0 < np.count_nonzero(weights) < len(set(models[0].features.of([t.encode() for t in TEXTS])[1])) / 4
-    scores = evaluate(spark, models[0].probability, [prose(200, 300_000), prose(201, 30), junk(202, 30), junk(204, 900)])
+    unseen = [prose(200, 300_000), prose(201, 30), junk(202, 30), junk(204, 900)]
+    scores = evaluate(spark, models[0].probability, unseen)
     assert [score > 0.5 for score in scores] == [True, True, False, False]
 
 

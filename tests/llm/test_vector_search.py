@@ -24,7 +24,7 @@ def top_k(queries: list[tuple], rows: list[tuple], k: int) -> list[tuple]:
 @pytest.mark.parametrize(("spread", "cells", "block_components"), [(2, 256, 10**6), (1000, 4, 300), (10**9, 256, 900)])
 def test_results_are_exact_with_ties_and_a_very_common_vector(spark, spread, cells, block_components):
     chooser = random.Random(spread)
-    rows = [(key, [chooser.randint(-spread, spread) if key % 3 else spread for _ in range(6)]) for key in range(-9, 300)]
+    rows = [(n, [chooser.randint(-spread, spread) if n % 3 else spread for _ in range(6)]) for n in range(-9, 300)]
     rows += [(300, [0] * 6), (301, []), (302, [spread])]
     queries = [*rows[::5], *rows[-3:], (1000, [1] * 9)]
     queries = list(dict(queries).items())
