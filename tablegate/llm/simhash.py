@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.frames import materialize
-from tablegate.joins import salted_join
+from tablegate.joins import Lookup, salted_join
 from tablegate.llm.batches import map_texts, row_digest, spare_name, utf8
 from tablegate.operators.graph import connected_components
 
@@ -118,9 +118,10 @@ def _links(prints: DataFrame, max_distance: int, tile: int) -> DataFrame:
         ),
         "segments",
     )
-    # Few segments need more than one block, and adaptive execution splits the join where they are very common.
+    segment = F.struct("shift", "value").alias("segment")
+    crowded = Lookup.of(segments.where("blocks > 1").select(segment, "blocks"))
     blocks = (
-        members.join(segments.where("blocks > 1").select("shift", "value", "blocks"), ["shift", "value"], "left")
+        crowded.join_many(members.select("*", segment), "segment", "left")
         .groupBy("shift", "value", F.expr("pmod(xxhash64(fingerprint), coalesce(blocks, 1)) AS block"))
         .agg(F.collect_list("fingerprint").alias("ones"))
     )
