@@ -115,6 +115,13 @@ def with_piece_texts(placed: DataFrame, docs: DataFrame, capacity: int = CAPACIT
     return joined.select(*placed.columns, F.col("bytes").cast("string").alias("text"))
 
 
+def assemble_sequences(pieces: DataFrame) -> DataFrame:
+    """One row per bin of ``with_piece_texts``: its ``bin_id``, ``n_tokens``, and ``doc_ids`` and ``texts`` in order."""
+    in_order = F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", "text")))
+    bins = pieces.groupBy("bin_id").agg(F.sum("n_tokens").alias("n_tokens"), in_order.alias("pieces"))
+    return bins.selectExpr("bin_id", "n_tokens", "pieces.doc_id AS doc_ids", "pieces.text AS texts")
+
+
 def best_fit(items: Iterable[tuple[int, Hashable, Hashable]], capacity: int) -> Iterator[tuple[int, int]]:
     """The bin number and offset of each (size, source, cluster) in turn: the tightest bin that lacks both."""
     source_bits, cluster_bits = {None: 0}, {None: 0}

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablegate.llm import plans
-from tablegate.llm.packing import CAPACITY, best_fit, pack_documents, with_piece_texts
+from tablegate.llm.packing import CAPACITY, assemble_sequences, best_fit, pack_documents, with_piece_texts
 from tests.builders import rows_of
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
@@ -64,6 +64,12 @@ def test_pieces_add_up_to_their_texts(spark):
         assert (last.doc_offset, last.n_tokens) == (8 * len(whole), len(words_of(last.text)) + 1)
 
 
+def test_sequences_hold_their_pieces_in_order(spark):
+    docs = documents(spark, ["a b c d e", "f", "g h"])
+    sequences = assemble_sequences(with_piece_texts(pack_documents(docs, 4), docs, 4)).drop("bin_id")
+    assert rows_of(sequences) == [(3, [2], ["g h"]), (4, [0, 1], ["e", "f"]), (4, [0], ["a b c d "])]
+
+
 def test_odd_tables(spark):
     docs = corpus.with_clashing_columns(corpus.table(spark, [(None, "a"), (1, "b"), (1, "b"), (1, "c")]))
     placed = with_piece_texts(pack_documents(docs.withColumn("source", F.lit(None))), docs)
