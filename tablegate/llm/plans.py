@@ -54,7 +54,7 @@ def fit_quality_classifier(spark: SparkSession, folder: str) -> TextClassifier:
 
 def fit_likelihood_ratio(spark: SparkSession, docs: DataFrame, folder: str) -> LikelihoodRatio:
     """Compare all of ``docs`` with those among them that the dataset's labels mark as good."""
-    good = Lookup.of(read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct())
+    good = Lookup.stored(read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct())
     return LikelihoodRatio.fit(docs, good.join(docs.select("doc_id", "text"), "doc_id", even_keys=True))
 
 
@@ -158,3 +158,20 @@ def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
+
+
+PLANS = {
+    plan.__name__: plan
+    for plan in (
+        quality_rules,
+        substring_dedup,
+        sharding,
+        bpe_tokens,
+        simhash_groups,
+        exact_top_k,
+        language_model_scores,
+        license_scan,
+        quality_classifier,
+        best_fit_packing,
+    )
+}
