@@ -3,10 +3,14 @@
 Each stage takes a session, the documents that the stage before it kept, and the dataset folder,
 which holds the labels. All but the last return the columns that they were given, whatever their
 names. An empty table passes through every stage.
+
+``spark-submit corpus_pipeline.py DATASET OUTPUT`` writes the result to a new Parquet folder.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from tablegate.llm.plans import MIN_QUALITY_SCORE, fit_likelihood_ratio, fit_qua
 from tablegate.llm.quality_rules import keep_passing
 from tablegate.llm.simhash import drop_near_duplicates
 from tablegate.llm.substring_dedup import remove_repeats
+from tablegate.sessions import job_session
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name, free_shuffles=True)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack the documents of a dataset folder.")
+    parser.add_argument("dataset", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(job_session("tablegate corpus pipeline"), arguments.dataset).write.parquet(arguments.output)
