@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import partial
 
@@ -18,11 +19,33 @@ from tablegate.functions.inference import INFERRED_TYPES, common_type, fitting_t
 from tablegate.functions.values import typed_value
 from tablegate.sources import xlsx
 from tablegate.sources.loose_files import unique_names
-from tablegate.sources.xlsx import MAX_SHEET_COLUMNS, CellRange
+from tablegate.sources.xlsx import MAX_SHEET_COLUMNS
 
 # Ship the unpacking code with the tasks, so that executors don't need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
+_RANGE = re.compile(r"([A-Z]+)([0-9]+)(?::([A-Z]+)([0-9]+))?")
+
+
+class CellRange(xlsx.Block):
+    """A block of cells that is given by its address."""
+
+    @classmethod
+    def of(cls, address: str, sheet_name: str | None = None) -> CellRange:
+        """The range ``A1:M1500``, or everything from a corner such as ``B3`` on.
+
+        An address may name its sheet, as in ``CORE!A1`` or ``'Dealer''s book'!C4:AC1500``.
+        """
+        sheet, _, cells = address.rpartition("!")
+        match = _RANGE.fullmatch(cells.upper().replace("$", ""))
+        if match is None:
+            raise ValueError(f"{address!r} is not a cell range")
+        if len(sheet) > 2 and sheet[0] == sheet[-1] == "'":
+            sheet = sheet[1:-1].replace("''", "'")
+        left, top, right, bottom = match.groups()
+        end = (xlsx.column_index(right), int(bottom)) if right else ()
+        return cls(xlsx.column_index(left), int(top), *end, sheet_name=sheet or sheet_name)
+
 
 class WorkbookScan:
     """The rows below the header in one sheet, or in all sheets, of every workbook in a table.
@@ -42,7 +65,8 @@ class WorkbookScan:
         cell_range: str | Sequence[str] = "A1",
     ) -> None:
         addresses = [cell_range] if isinstance(cell_range, str) else cell_range
-        unpack = partial(xlsx.unpack_batches, ranges=[CellRange.of(address, sheet_name) for address in addresses])
+        blocks = [xlsx.Block(*CellRange.of(address, sheet_name)) for address in addresses]
+        unpack = partial(xlsx.unpack_batches, blocks=blocks)
         schema = T.StructType([workbooks.schema[key], *from_arrow_schema(xlsx.ROW_SCHEMA)])
         self.key = key
         self.rows = use_all_cores(workbooks.select(key, content)).mapInArrow(unpack, schema)

@@ -39,14 +39,13 @@ _DAYS_BEFORE_1904 = 1462
 # The built-in number formats that show dates.
 _DATE_FORMAT_IDS = set(range(14, 23))
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^]]*]|\\.')
-_RANGE = re.compile(r"([A-Z]+)([0-9]+)(?::([A-Z]+)([0-9]+))?")
 _ESCAPED_CHARACTER = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 log = logging.getLogger(__name__)
 
 
-class CellRange(NamedTuple):
-    """A block of cells in one sheet or in all, whose first row names the columns. Columns count from 0, rows from 1."""
+class Block(NamedTuple):
+    """Cells of one sheet or of all, whose first row names the columns. Columns count from 0 and rows from 1."""
 
     first_column: int = 0
     first_row: int = 1
@@ -54,22 +53,6 @@ class CellRange(NamedTuple):
     last_row: int | None = None
     sheet_name: str | None = None
 
-    @classmethod
-    def of(cls, address: str, sheet_name: str | None = None) -> CellRange:
-        """The range ``A1:M1500``, or everything from a corner such as ``B3`` on.
-
-        An address may name its sheet, as in ``CORE!A1`` or ``'Dealer''s book'!C4:AC1500``.
-        """
-        sheet, _, cells = address.rpartition("!")
-        match = _RANGE.fullmatch(cells.upper().replace("$", ""))
-        if match is None:
-            raise ValueError(f"{address!r} is not a cell range")
-        if len(sheet) > 2 and sheet[0] == sheet[-1] == "'":
-            sheet = sheet[1:-1].replace("''", "'")
-        left, top, right, bottom = match.groups()
-        end = (column_index(right), int(bottom)) if right else ()
-        return cls(column_index(left), int(top), *end, sheet_name=sheet or sheet_name)
-
 
 class _Context(NamedTuple):
     """What the cells of a workbook refer to."""
@@ -87,17 +70,17 @@ def column_index(letters: str) -> int:
     return index - 1
 
 
-def unpack_batches(batches: Iterator[pa.RecordBatch], ranges: Sequence[CellRange]) -> Iterator[pa.RecordBatch]:
+def unpack_batches(batches: Iterator[pa.RecordBatch], blocks: Sequence[Block]) -> Iterator[pa.RecordBatch]:
     """Turn batches of (key, file content) into batches of the key and ``ROW_SCHEMA``.
 
-    A workbook with a damaged part, even a sheet that no range is in, gives a single row that holds
+    A workbook with a damaged part, even a sheet that no block is in, gives a single row that holds
     the error. So its rows are held back, packed as Arrow, until all of it has been read.
     """
     for batch in batches:
         owners, packed = [], []
         for position, content in enumerate(batch.column(1)):
             try:
-                found = _pack(_workbook_rows(content.as_py(), ranges))
+                found = _pack(_workbook_rows(content.as_py(), blocks))
             except MemoryError:
                 raise
             except Exception as error:
@@ -116,7 +99,7 @@ def _pack(rows: Iterator[tuple]) -> list[pa.RecordBatch]:
     return [pa.record_batch(list(zip(*chunk)), schema=ROW_SCHEMA) for chunk in chunks]
 
 
-def _workbook_rows(content: bytes, ranges: Sequence[CellRange]) -> Iterator[tuple]:
+def _workbook_rows(content: bytes, blocks: Sequence[Block]) -> Iterator[tuple]:
     with ZipFile(BytesIO(content)) as package:
         links = ElementTree.fromstring(package.read("xl/_rels/workbook.xml.rels"))
         parts = {}
@@ -136,17 +119,24 @@ def _workbook_rows(content: bytes, ranges: Sequence[CellRange]) -> Iterator[tupl
         for sheet in workbook.iterfind("{*}sheets/{*}sheet"):
             name = sheet.get("name")
             link_id = next(value for key, value in sheet.items() if key.endswith("}id"))
-            headers = {block: ((), None) for block in ranges if block.sheet_name in (None, name)}
+            wanted = [block for block in blocks if block.sheet_name in (None, name)]
             with package.open(parts[link_id]) as stream:
-                for row_no, cells in _sheet_rows(stream, context):
-                    for block in headers:
-                        places = range(block.first_column, min(max(cells), block.last_column) + 1)
-                        if places and block.first_row <= row_no <= (block.last_row or row_no):
-                            texts, kinds = zip(*(cells.get(place, (None, None)) for place in places))
-                            if row_no == block.first_row:
-                                headers[block] = texts, kinds if {DATE, BOOLEAN} & set(kinds) else None
-                            elif any(texts):
-                                yield name, row_no, block.first_column, *headers[block], texts, kinds, None
+                for row in _rows_within(wanted, _sheet_rows(stream, context)):
+                    yield name, *row, None
+
+
+def _rows_within(blocks: Sequence[Block], rows: Iterator[tuple[int, dict]]) -> Iterator[tuple]:
+    """Each block's rows with its header. That has kinds only if they change how a heading is shown."""
+    headers = dict.fromkeys(blocks, ((), None))
+    for row_no, cells in rows:
+        for block in headers:
+            places = range(block.first_column, min(max(cells), block.last_column) + 1)
+            if places and block.first_row <= row_no <= (block.last_row or row_no):
+                texts, kinds = zip(*(cells.get(place, (None, None)) for place in places))
+                if row_no == block.first_row:
+                    headers[block] = texts, kinds if {DATE, BOOLEAN} & set(kinds) else None
+                elif any(texts):
+                    yield row_no, block.first_column, *headers[block], texts, kinds
 
 
 def _sheet_rows(stream: IO[bytes], context: _Context) -> Iterator[tuple[int, dict]]:
