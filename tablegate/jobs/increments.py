@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tablegate.feeds import Feed
 from tablegate.functions.dates import clock_time
+from tablegate.functions.text import named
 from tablegate.jobs.gate import STRICT, admitted_rows
 from tablegate.operators.checks import score_files
 from tablegate.sessions import map_concurrently
@@ -87,8 +88,13 @@ class DailyTable:
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def add(self, rows: DataFrame, day: Column) -> None:
-        """Store the rows whose key is new under their day. Null is a day of its own."""
-        new = rows.join(self.read(), self._key, "left_anti").withColumn("batch_day", day)
+        """Store each row under its day, unless that day has its key. Null is a day of its own."""
+        dated = rows.withColumn("batch_day", day)
+        # The calendar bounds this list. With it, the folders of other days are not even read.
+        days = [value for (value,) in dated.select(F.unix_date("batch_day")).distinct().collect()]
+        is_affected = F.when(F.isnull("batch_day"), None in days).otherwise(F.unix_date("batch_day").isin(days))
+        stored = self.read().where(is_affected).select(F.struct(named(self._key), "batch_day").alias("_stored"))
+        new = dated.join(stored, F.struct(named(self._key), "batch_day") == F.col("_stored"), "left_anti")
         # Rebalancing gives a day few files, yet splits a day that has much of the data.
         new.hint("rebalance", "batch_day").write.partitionBy("batch_day").parquet(self._folder, mode="append")
 
