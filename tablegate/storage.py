@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from contextlib import closing
@@ -23,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach and that outlives any of them.
 
     A cluster names it in ``spark.checkpoint.dir``. Only a single-machine session may leave it
-    unset, and then gets a temporary folder.
+    unset, and then gets a new temporary folder, which is removed when the process ends.
     """
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if configured:
@@ -33,7 +35,9 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not _LOCAL_MASTER.fullmatch(context.master):
                 raise TablegateError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="tablegate-"))
+            own_folder = tempfile.mkdtemp(prefix="tablegate-")
+            atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+            context.setCheckpointDir(own_folder)
         return context.getCheckpointDir()
 
 
