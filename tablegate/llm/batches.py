@@ -14,8 +14,8 @@ from pyspark.sql.types import DataType
 
 from tablegate.functions.text import named
 
-# A task needs about twenty times a slab's bytes for its working arrays.
-SLAB_BYTES = 2 * 1024 * 1024
+# A task needs about forty times a slab's bytes for its working arrays.
+SLAB_BYTES = 1024 * 1024
 
 
 def utf8(text: Column | str = "text") -> Column:
@@ -32,6 +32,8 @@ def slabs(texts: pa.Array, limit: int = SLAB_BYTES) -> Iterator[tuple[slice, lis
         stop = max(start + 1, int(np.searchsorted(ends, limit + (ends[start - 1] if start else 0), "right")))
         yield slice(start, stop), texts[start:stop].to_pylist()
         start = stop
+    # Arrow would keep what the slabs have freed for as long as the worker lives, even while it is idle.
+    pa.default_memory_pool().release_unused()
 
 
 def row_slabs(batches: Iterable[pa.RecordBatch], limit: int = SLAB_BYTES) -> Iterator[tuple[pa.RecordBatch, list]]:

@@ -32,7 +32,7 @@ WINDOW = 20
 # The number of buckets follows the corpus, so that one bucket's entries always fit in a task.
 TEXT_BYTES_PER_BUCKET = 16 * 1024 * 1024
 
-_SLAB_BYTES = 4 * 1024 * 1024
+_SLAB_BYTES = 2 * 1024 * 1024
 # The roles of entries: an indexed block, a key to look up, and a finding that a slab made by itself.
 _BLOCK, _OPEN, _SETTLED = range(3)
 _ANCHORS = "bucket int, role int, doc_id array<long>, key array<int>"
