@@ -32,6 +32,7 @@ WINDOW = 20
 # The number of buckets follows the corpus, so that one bucket's entries always fit in a task.
 TEXT_BYTES_PER_BUCKET = 16 * 1024 * 1024
 
+_MAX_TASKS = 2**17
 _SLAB_BYTES = 2 * 1024 * 1024
 # The roles of entries: an indexed block, a key to look up, and a finding that a slab made by itself.
 _BLOCK, _OPEN, _SETTLED = range(3)
@@ -109,7 +110,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, bucket_bytes: int = TE
 
 
 def _by_bucket(entries: DataFrame, buckets: int, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    return entries.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(function, schema)
+    """Buckets are dealt to tasks in turn, not by hash, so all tasks get equally many. Each is held by itself."""
+    return entries.repartitionById(min(buckets, _MAX_TASKS), "bucket").groupBy("bucket").applyInArrow(function, schema)
 
 
 def _emit_anchors(batches: Iterator[pa.RecordBatch], block: int, buckets: int) -> Iterator[pa.RecordBatch]:
