@@ -13,9 +13,8 @@ import json
 import os
 import sys
 import unicodedata
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 from struct import pack
@@ -43,7 +42,10 @@ Ranks = dict[tuple[int, int], int]
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """Column functions for one vocabulary, which is broadcast once. Neither of them shuffles."""
+    """Column functions for one vocabulary, which is broadcast once. None of them shuffles.
+
+    They read one column and give one value per row, so other columns and repeated rows don't matter.
+    """
 
     tables: Broadcast
 
@@ -62,7 +64,13 @@ class Tokenizer:
         No special token is added, but one that is spelt out in the text gets its own id. Bytes
         that are not UTF-8 are read as U+FFFD.
         """
-        return map_texts(_Encoder(self.tables), "array<int>", text)
+        codec = _Codec(self.tables)
+
+        def encode_slab(texts: list[bytes]) -> pa.Array:
+            ids = [codec.encode(text) for text in texts]
+            return list_column([len(own) for own in ids], np.concatenate(ids).astype(np.int32))
+
+        return map_texts(encode_slab, "array<int>", text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of token ids, special tokens included.
@@ -70,18 +78,27 @@ class Tokenizer:
         Null and unknown ids are skipped, and a null list gives the empty text. Ids that cut a
         character apart give U+FFFD in its place.
         """
-        tables = self.tables
+        codec = _Codec(self.tables)
+
+        @F.arrow_udf("string")
+        def decode_all(lists: pa.Array) -> pa.Array:
+            texts = (codec.decode(row.values.drop_null().to_numpy()) if row.is_valid else "" for row in lists)
+            return pa.array(texts, pa.string())
+
+        return decode_all(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """``encode`` and ``decode`` in one worker: a struct of the ``ids`` and the text that is ``decoded`` from them.
+
+        The ids are packed as little-endian unsigned 32-bit integers, as token files hold them.
+        """
+        codec = _Codec(self.tables)
 
-        def decode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            spellings = np.array([*tables.value["spellings"], b""], object)
-            for batch in batches:
-                texts = []
-                for row in batch:
-                    known = row.values.fill_null(-1).to_numpy().clip(-1, len(spellings) - 1) if row.is_valid else []
-                    texts.append(b"".join(spellings[known].tolist()).decode(errors="replace"))
-                yield pa.array(texts, pa.string())
+        def encode_and_decode(texts: list[bytes]) -> dict:
+            ids = [codec.encode(text) for text in texts]
+            return {"ids": [own.tobytes() for own in ids], "decoded": [codec.decode(own) for own in ids]}
 
-        return F.arrow_udf(decode_all, "string")(ids)
+        return map_texts(encode_and_decode, "ids binary, decoded string", text)
 
 
 def split_words(text: str) -> list[str]:
@@ -129,35 +146,45 @@ def merge_long_word(parts: list[int], ranks: Ranks, merged_ids: list[int]) -> li
     return [part for part in linked if part is not None]
 
 
-class _Encoder:
-    """Encodes the slabs of one task, and remembers the ids of the words that it met last."""
+class _Codec(dict):
+    """Encodes and decodes for one task. As a mapping it gives any word's packed ids, and remembers short ones."""
 
     def __init__(self, tables: Broadcast) -> None:
         self.tables = tables
-        self.cached_word_ids = None
-
-    def __call__(self, texts: list[bytes]) -> pa.Array:
-        if self.cached_word_ids is None:
-            self.cached_word_ids = lru_cache(CACHED_WORDS)(self.word_ids)
-        special = self.tables.value["special"]
-        spelt_out = regex.compile(f"({'|'.join(map(regex.escape, sorted(special, key=len, reverse=True))) or '(?!)'})")
 
-        def text_ids(text: bytes) -> bytes:
-            return b"".join(
-                pack("i", special[part]) if part in special else b"".join(map(self.cached_word_ids, split_words(part)))
-                for part in spelt_out.split(text.decode(errors="replace"))
-            )
-
-        packed = [text_ids(text) for text in texts]
-        return list_column(np.array([len(ids) // 4 for ids in packed]), np.frombuffer(b"".join(packed), np.int32))
-
-    def word_ids(self, word: str) -> bytes:
+    def __missing__(self, word: str) -> bytes:
         tables = self.tables.value
         byte_ids = tables["byte_ids"]
         parts = [byte_ids[byte] for byte in word.encode()]
-        merge = merge_short_word if len(parts) <= SHORT_WORD_BYTES else merge_long_word
-        ids = merge(parts, tables["ranks"], tables["merged_ids"])
-        return pack(f"{len(ids)}i", *ids)
+        is_short = len(parts) <= SHORT_WORD_BYTES
+        ids = (merge_short_word if is_short else merge_long_word)(parts, tables["ranks"], tables["merged_ids"])
+        packed = pack(f"<{len(ids)}I", *ids)
+        if len(self) == CACHED_WORDS:
+            self.clear()
+        if is_short:
+            self[word] = packed
+        return packed
+
+    def encode(self, text: bytes) -> np.ndarray:
+        special = self.tables.value["special"]
+        packed = b"".join(
+            pack("<I", special[part]) if part in special else b"".join(map(self.__getitem__, split_words(part)))
+            for part in self._special_pattern.split(text.decode(errors="replace"))
+        )
+        return np.frombuffer(packed, "<u4")
+
+    def decode(self, ids: np.ndarray) -> str:
+        known = ids[(ids >= 0) & (ids < len(self._spellings))]
+        return b"".join(self._spellings[known].tolist()).decode(errors="replace")
+
+    @cached_property
+    def _special_pattern(self) -> regex.Pattern:
+        longest_first = sorted(self.tables.value["special"], key=len, reverse=True)
+        return regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+
+    @cached_property
+    def _spellings(self) -> np.ndarray:
+        return np.array(self.tables.value["spellings"], object)
 
 
 def _read_tables(spec: dict) -> dict:

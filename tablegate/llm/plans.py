@@ -6,9 +6,6 @@ operator's real output is bulky, its plan reports digests, by which two runs can
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,18 +85,12 @@ def sharding(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(ids: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids], pa.string())
-
-    tokenizer = Tokenizer.load(spark)
-    encoded = _texts(spark, folder).select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
+    coded = _texts(spark, folder).select("doc_id", Tokenizer.load(spark).round_trip("text").alias("coded"))
+    return coded.selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        "octet_length(coded.ids) div 4 AS n_tokens",
+        "sha2(coded.ids, 256) AS ids_sha256",
+        "sha2(coded.decoded, 256) AS decoded_sha256",
     )
 
 
