@@ -16,21 +16,27 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each node's parent is its smallest neighbour below it. A pass links every node to its
     grandparent instead, and moves all other links to the parents of their ends. That keeps the
-    components as they are while about halving their depth, until each is a star.
+    components as they are while about halving their depth, until each is a star. A star whose
+    centre no moved link has reached is finished, and takes no part in later passes.
     """
-    edges = materialize(_downward(links.toDF("one", "other").withColumn("moved", F.lit(True))), "links")
+    fresh = links.toDF("one", "other").selectExpr("*", "true AS moved", "false AS finished")
+    edges, stars = materialize(_downward(fresh), "links"), []
     while not edges.where("moved").isEmpty():
-        hubs = hot_keys(edges, F.explode(F.array("high", "low")))
+        ends = edges.selectExpr("stack(2, high, low, low, NULL) AS (node, below)", "moved")
+        hubs = hot_keys(ends, F.col("node"))
         parents = edges.groupBy("high").agg(F.min("low").alias("high_parent"))
-        with_parents = salted_join(edges, parents, "high", "inner", hubs)
-        with_parents = salted_join(with_parents, parents.toDF("low", "low_parent"), "low", "left", hubs)
+        lows = ends.groupBy("node").agg(F.min("below"), F.bool_or("moved")).toDF("low", "low_parent", "low_reached")
+        with_parents = salted_join(salted_join(edges, parents, "high", "inner", hubs), lows, "low", "inner", hubs)
         shortened = with_parents.selectExpr(
             "IF(low = high_parent, high, high_parent) AS one",
             "coalesce(low_parent, low) AS other",
             "low <> high_parent OR low_parent IS NOT NULL AS moved",
+            "NOT low_reached AS finished",
         )
-        edges = materialize(_downward(shortened), "links")
-    return edges.selectExpr("high AS node", "low AS root")
+        written = materialize(_downward(shortened), "links")
+        stars.append(written.where("finished"))
+        edges = written.where("NOT finished")
+    return union_all([*stars, edges]).selectExpr("high AS node", "low AS root")
 
 
 def shortest_distances(links: DataFrame) -> DataFrame:
@@ -58,5 +64,5 @@ def _downward(links: DataFrame) -> DataFrame:
     return (
         links.where("one <> other")
         .groupBy(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
-        .agg(F.bool_or("moved").alias("moved"))
+        .agg(F.bool_or("moved").alias("moved"), F.bool_and("finished").alias("finished"))
     )

@@ -9,7 +9,7 @@ import pytest
 from tablegate import joins
 from tablegate.frames import local_table
 from tablegate.joins import repeat_rows, salted_join
-from tablegate.operators import ledger, reconcile, relational
+from tablegate.operators import graph, ledger, reconcile, relational
 from tablegate.operators.customers import group_customers
 from tablegate.operators.graph import connected_components, shortest_distances
 from tablegate.operators.matching import learn_columns, suggest_columns
@@ -188,3 +188,16 @@ def test_a_suggestion_follows_the_values_not_the_position(spark):
     found = rows_of(suggest_columns(local_table(spark, unseen, "file_path string, fields array<string>"), model))
     assert found[:3] == [("f", 0, 20, "Day"), ("f", 1, 20, "Mail"), ("f", 2, 20, "No")]
     assert found[3][:3] == ("f", 4, 20) and found[3][3] in ("No", "Mail", "Day")
+
+
+def test_finished_groups_are_not_written_again_in_every_pass(spark, monkeypatch):
+    def counting(rows, label, materialize=graph.materialize):
+        sizes.append((written := materialize(rows, label)).count())
+        return written
+
+    sizes = []
+    monkeypatch.setattr(graph, "materialize", counting)
+    links = [*((n, n + 1) for n in range(12)), *((n, n + 1) for n in range(100, 300, 2))]
+    roots = dict(graph.connected_components(local_table(spark, links, "a int, b int")).collect())
+    assert roots == {high: low if low >= 100 else 0 for low, high in links}
+    assert sizes[0] == 112 and set(sizes[3:]) == {12}
