@@ -16,6 +16,7 @@ from tablegate.functions.fields import field_at
 from tablegate.functions.status import status_text
 from tablegate.functions.values import is_blank
 from tablegate.operators.checks import WHOLE_RECORD, tally_defects
+from tablegate.sessions import run_together
 from tablegate.sheets import TYPED_FAMILIES, Family
 from tablegate.sources.intake import Intake
 from tablegate.sources.scans import typed_columns
@@ -78,10 +79,14 @@ class Verdict:
 
 def judge(intake: Intake, gate: Gate = STRICT) -> list[Verdict]:
     """Check all feeds of an intake in one scan. One that is unreadable fails without its values being read."""
-    refusals = readability_problems(intake)
-    readable = intake.only(feed for feed in intake.feeds if feed.job_name not in refusals)
+    readable = intake.readable()
+    refusals, counts = run_together(
+        intake.spark,
+        lambda: readability_problems(intake),
+        lambda: tally_defects(readable, gate.families).collect() if readable.feeds else (),
+    )
     tallies = defaultdict(dict)
-    for row in tally_defects(readable, gate.families).collect() if readable.feeds else ():
+    for row in counts:
         tallies[row.job_name][row.column_no] = row
     return [
         Verdict(feed, refusals[feed.job_name])

@@ -15,7 +15,7 @@ from tablegate.feeds import Feed
 from tablegate.frames import local_table, union_all
 from tablegate.jobs.gate import DECIMALS_ONLY, STRICT, Gate, Verdict, admitted_rows, audit_table, judge, refusal_audit
 from tablegate.operators.samples import sample_bad_values, sample_rejects
-from tablegate.sessions import DEFAULT_CONCURRENCY, map_concurrently
+from tablegate.sessions import DEFAULT_CONCURRENCY, map_concurrently, run_together
 from tablegate.sinks.warehouse import Warehouse
 from tablegate.sources.control import Control, batch_selection
 from tablegate.sources.intake import Intake
@@ -119,8 +119,8 @@ class Loader:
 
     def check(self, feeds: Iterable[Feed]) -> CheckedFeeds:
         """Take feeds through the gate. From then on, each can be read without reading the others."""
-        intake = Intake.open(self.landing, feeds, check_headers=self.gate.check_headers).routed()
-        return CheckedFeeds(intake, judge(intake, self.gate))
+        intake = Intake.open(self.landing, feeds, check_headers=self.gate.check_headers)
+        return CheckedFeeds(*run_together(intake.spark, intake.routed, partial(judge, intake, self.gate)))
 
     def stage(self, intake: Intake, verdict: Verdict) -> StoredTable:
         """Write the table of a feed that has passed, in the feed's format, where no reader looks yet."""
@@ -145,11 +145,14 @@ class Loader:
             middle = len(feeds) // 2
             return self._load_together(feeds[:middle], run_id) + self._load_together(feeds[middle:], run_id)
 
-        intake, verdicts = checked.intake, checked.verdicts
-        steps = [partial(self._publish, intake, verdict, run_id) for verdict in verdicts if verdict.passed]
-        steps.append(partial(self._document, intake, [verdict for verdict in verdicts if not verdict.passed], run_id))
+        intake = checked.intake
+        failures = [verdict for verdict in checked.verdicts if not verdict.passed and intake.has_values(verdict.feed)]
+        unread = [verdict for verdict in checked.verdicts if not intake.has_values(verdict.feed)]
+        # The evidence has the most stages, so it starts first.
+        steps = [partial(self._document, intake, failures, run_id)] if failures else []
+        steps += [partial(self._publish, intake, verdict, run_id) for verdict in checked.verdicts if verdict.passed]
         results = map_concurrently(intake.spark, lambda step: step(), steps, self.concurrency)
-        return [checked.report([verdict for result in results for verdict in result])]
+        return [checked.report([verdict for result in (unread, *results) for verdict in result])]
 
     def _publish(self, intake: Intake, verdict: Verdict, run_id: str) -> list[Verdict]:
         try:
@@ -165,12 +168,10 @@ class Loader:
 
     def _document(self, intake: Intake, failures: list[Verdict], run_id: str) -> list[Verdict]:
         self._stop_if_asked(run_id)
-        feeds = [verdict.feed for verdict in failures if intake.has_values(verdict.feed)]
         try:
-            if feeds:
-                self.evidence(self.warehouse, intake.only(feeds), run_id)
+            self.evidence(self.warehouse, intake.only(verdict.feed for verdict in failures), run_id)
         except Exception as error:
-            return [_with_error(verdict, error) if verdict.feed in feeds else verdict for verdict in failures]
+            return [_with_error(verdict, error) for verdict in failures]
         return failures
 
     def _stop_if_asked(self, run_id: str) -> None:

@@ -14,7 +14,7 @@ from tablegate.functions.text import named
 from tablegate.jobs.gate import readability_problems
 from tablegate.operators.inspection import inspect_records
 from tablegate.operators.reconcile import latest_per_key, upsert
-from tablegate.sessions import map_concurrently
+from tablegate.sessions import run_together
 from tablegate.sinks.warehouse import Warehouse
 from tablegate.sources.intake import Intake
 from tablegate.sources.landing import Landing
@@ -37,11 +37,11 @@ def load_with_quarantine(landing: Landing, warehouse: Warehouse, feed: Feed) ->
     records = inspect_records(_open_readable(landing, feed).with_line_numbers(), all_fields=True)
     accepted = records.where("is_clean").select(*typed_columns(feed))
     refused = records.where("NOT is_clean").select(*evidence_columns(), F.struct(*typed_columns(feed)).alias("record"))
-    writes = [
+    staged = run_together(
+        landing.spark,
         partial(warehouse.stage, feed.job_name, accepted, table_format=feed.table_format),
         partial(warehouse.stage, feed.job_name, refused),
-    ]
-    staged = map_concurrently(landing.spark, lambda write: write(), writes)
+    )
     table, quarantine = warehouse.commit_with_quarantine(feed.job_name, *staged)
     return table, quarantine
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -50,6 +51,13 @@ class Lookup:
         count, size = rows.agg(F.count("*"), F.sum(_row_bytes(rows))).first()
         return cls(rows, is_small=count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES)
 
+    def counts(self, *columns: str) -> Counter[tuple]:
+        """The number of rows for each of a few combinations of values. Rows held in memory need no job for it."""
+        head = self.rows.select(*columns).take(FEW_ROWS + 1)
+        if len(head) <= FEW_ROWS:
+            return Counter(map(tuple, head))
+        return Counter({tuple(values): count for *values, count in self.rows.groupBy(*columns).count().collect()})
+
     def where(self, condition: Column) -> Lookup:
         return self._narrowed(self.rows.where(condition))
 

@@ -75,8 +75,9 @@ class Intake:
     @cached_property
     def arrivals(self) -> Mapping[str, Arrivals]:
         """The number of files and of wrong headers, by job name."""
-        counts = self.files.groupBy("job_name").agg(F.count("*"), F.expr("count_if(NOT header_ok)")).collect()
-        return defaultdict(Arrivals, {job_name: Arrivals(files, wrong) for job_name, files, wrong in counts})
+        counts = self._file_lookup.counts("job_name", "header_ok")
+        landed = {name: Arrivals(counts[name, True] + counts[name, False], counts[name, False]) for name, _ in counts}
+        return defaultdict(Arrivals, landed)
 
     def has_values(self, feed: Feed) -> bool:
         """Whether the feed has a usable sheet and at least one file."""

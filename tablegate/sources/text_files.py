@@ -35,7 +35,8 @@ def list_files(spark: SparkSession, globs: Sequence[str], encoding: str) -> Data
     """Each visible file that a glob matches or that lies below a match. Tasks read one line of each.
 
     The columns are its ``uri``, its decoded ``path``, its ``place`` in name order, its ``first_line``,
-    and the ``stamp`` of its size and time. An empty file has neither line nor stamp.
+    and the ``stamp`` of its size and time. An empty file has neither line nor stamp. A file that
+    two globs match may be listed twice.
     """
     storage = Storage(spark)
     matching = [glob for glob in dict.fromkeys(globs) if storage.count(glob)]
@@ -49,8 +50,7 @@ def list_files(spark: SparkSession, globs: Sequence[str], encoding: str) -> Data
     files = listed.selectExpr("regexp_replace(value, '^([^/]*:)///', '$1/') AS uri").selectExpr(
         "uri", "url_decode(replace(uri, '+', '%2B')) AS path", "monotonically_increasing_id() AS place"
     )
-    # A file that two globs match is scanned twice.
-    heads = _first_of_each_file(scan, uris.size()).selectExpr("uri", "stamp", "line_text AS first_line").distinct()
+    heads = _first_of_each_file(scan, uris.size()).selectExpr("uri", "stamp", "line_text AS first_line")
     return files.join(heads, "uri", "left")
 
 
