@@ -36,6 +36,7 @@ def pack_documents(
     length: Column | None = None,
     source: Column | None = None,
     cluster: Column | None = None,
+    per_source: int = 1,
     pool_size: int = PIECES_PER_POOL,
 ) -> DataFrame:
     """Place every token of every row in a bin of ``capacity`` tokens that has no source and no cluster twice.
@@ -43,16 +44,17 @@ def pack_documents(
     ``length`` is a row's number of tokens, by default its words and one end token. ``source`` is by
     default the column of that name, and ``cluster`` the same for equal texts. A null source or
     cluster conflicts with nothing, so ``F.lit(None)`` lifts either rule. A source with more pieces
-    than the tokens would need bins leaves some bins part empty.
+    than the tokens need bins leaves bins part empty, unless ``per_source`` lets more share a bin.
 
     Returns one row per piece and no other input columns: ``doc_id``, ``text_hash``, ``source``,
     ``cluster``, the ``piece`` number from 0, its ``doc_offset`` and ``n_tokens``, and its ``bin_id``
     and ``bin_offset``. Bin ids have gaps. A null or empty text is one end token, and a null or
     negative length is an empty piece. Repeated rows and rows without an id are packed like any
     other. Ties go to the smaller id and the older bin, so partitioning does not change the result.
+    An empty table gives no rows.
     """
-    if capacity < 1:
-        raise ValueError("A bin holds at least one token")
+    if capacity < 1 or per_source < 1:
+        raise ValueError("A bin holds at least one token, and at least one piece of a source")
     if length is None:
         length = map_texts(lambda texts: Words(texts).counts + 1, "long", "text")
     measured = docs.select(
@@ -74,7 +76,7 @@ def pack_documents(
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = _in_packing_order(pool)
         items = zip(*(pool[name].to_pylist() for name in ("n_tokens", "source", "cluster")))
-        bins, offsets = zip(*best_fit(items, capacity))
+        bins, offsets = zip(*best_fit(items, capacity, per_source))
         first_bin = pool["pool"][0].as_py() << 32
         placed = pool.append_column("bin_id", pa.array([first_bin + number for number in bins], pa.int64()))
         return placed.append_column("bin_offset", pa.array(offsets, pa.int64())).drop_columns("pool")
@@ -122,18 +124,24 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return bins.selectExpr("bin_id", "n_tokens", "pieces.doc_id AS doc_ids", "pieces.text AS texts")
 
 
-def best_fit(items: Iterable[tuple[int, Hashable, Hashable]], capacity: int) -> Iterator[tuple[int, int]]:
-    """The bin number and offset of each (size, source, cluster) in turn: the tightest bin that lacks both."""
+def best_fit(
+    items: Iterable[tuple[int, Hashable, Hashable]], capacity: int, per_source: int = 1
+) -> Iterator[tuple[int, int]]:
+    """The bin number and offset of each (size, source, cluster) in turn: the tightest bin without a conflict.
+
+    A source has ``per_source`` bits in a bitmap. Each of its pieces sets the next, and the last means a conflict.
+    """
     source_bits, cluster_bits = {None: 0}, {None: 0}
     # Each is (free room, number, source bitmap, cluster bitmap).
     open_bins: list[tuple[int, int, int, int]] = []
     opened = 0
     for size, source, cluster in items:
-        source_bit = source_bits.setdefault(source, 1 << len(source_bits))
+        source_bit = source_bits.setdefault(source, 1 << per_source * len(source_bits))
+        last_source_bit = source_bit << (per_source - 1)
         cluster_bit = cluster_bits.setdefault(cluster, 1 << len(cluster_bits))
         for at in range(bisect_left(open_bins, (size,)), len(open_bins)):
             room, number, sources, clusters = open_bins[at]
-            if not (sources & source_bit or clusters & cluster_bit):
+            if not (sources & last_source_bit or clusters & cluster_bit):
                 del open_bins[at]
                 break
         else:
@@ -141,7 +149,7 @@ def best_fit(items: Iterable[tuple[int, Hashable, Hashable]], capacity: int) ->
             opened += 1
         yield number, capacity - room
         if room > size:
-            insort(open_bins, (room - size, number, sources | source_bit, clusters | cluster_bit))
+            insort(open_bins, (room - size, number, sources | (sources + source_bit), clusters | cluster_bit))
 
 
 def _in_packing_order(pool: pa.Table) -> pa.Table:

@@ -25,14 +25,17 @@ def valid_bins(pieces: list, capacity: int) -> dict:
 
 
 @settings(max_examples=300)
-@given(st.lists(st.tuples(st.integers(1, 10), NAMES, NAMES), max_size=40))
-def test_each_item_takes_the_tightest_compatible_bin(items):
+@given(st.lists(st.tuples(st.integers(1, 10), NAMES, NAMES), max_size=40), st.integers(1, 3))
+def test_each_item_takes_the_tightest_compatible_bin(items, per_source):
+    def times(item: tuple, held: list, rule: int) -> int:
+        return sum(item[rule] is not None and item[rule] == other[rule] for other in held)
+
     bins = defaultdict(list)
-    for item, placed in zip(items, best_fit(items, 10)):
+    for item, placed in zip(items, best_fit(items, 10, per_source)):
         loads = {
             number: sum(other[0] for other in held)
             for number, held in bins.items()
-            if not any(item[rule] is not None and item[rule] == other[rule] for other in held for rule in (1, 2))
+            if times(item, held, 1) < per_source and not times(item, held, 2)
         }
         expected = max((number for number in loads if loads[number] + item[0] <= 10), key=loads.get, default=len(bins))
         assert placed == (expected, loads.get(expected, 0))
