@@ -127,7 +127,8 @@ class ClassBigramModel:
         - ``base_score``: the log10 probability of the text under a smoothed unigram model, for comparison;
         - ``score``: its log10 probability under this model, and the ``perplexity`` per token.
 
-        A null or empty text is just the end token.
+        A null or empty text is just the end token, and a long one is read whole. Repeated rows get
+        equal scores, and an empty table gives no rows.
         """
         class_tokens = self.clustering.transitions.sum(axis=1)
         tokens, distinct = int(class_tokens.sum()), self.class_words.sum() + (class_tokens[0] > 0)

@@ -104,8 +104,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = (*MENT
     Here a word is a run of ASCII letters, digits and non-ASCII characters. A match has a ``label``,
     a ``start`` and an exclusive ``end`` in words from 0, and its ``wording``: how many of its words
     the template spells out. Matches are ordered by start, end and label, and may overlap; of those
-    of one template that end together only the longest is given. A null or empty text has none. No
-    other column is read.
+    of one template that end together only the longest is given. A null or empty text has none, and
+    a long one is read whole. No other column is read; one with a result's name is replaced.
+    Repeated rows get equal matches, and an empty table gives no rows.
     """
     automata = [Automaton.compile(label, template) for label, template in templates]
 

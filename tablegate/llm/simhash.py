@@ -50,7 +50,11 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
 def group_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``fingerprint`` and ``component_id``, as ``group_fingerprints`` gives it."""
+    """One row per input row: ``doc_id``, ``fingerprint`` and ``component_id``, as ``group_fingerprints`` gives it.
+
+    Null and empty texts share the fingerprint 0, and long ones are read whole. Repeated rows get
+    equal results, other columns are ignored, and an empty table gives no rows.
+    """
     prints = docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint"))
     return group_fingerprints(materialize(prints, "fingerprints"), max_distance)
 

@@ -90,7 +90,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, bucket_bytes: int = TE
     between kept words is unchanged, and a text without repeats, or a null one, is returned as it
     is. Repeated rows are one document and don't erase each other. Different texts under one id are
     ordered by their hash. A row without an id has no place in the order: it is left whole, and
-    removes nothing elsewhere.
+    removes nothing elsewhere. Texts of any length are read whole, a column with a result's name is
+    replaced, and an empty table gives no rows.
     """
     found = spare_name(docs, "found")
     repeats = find_repeats(docs, window, bucket_bytes).select(F.struct("*").alias(found))

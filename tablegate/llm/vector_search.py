@@ -82,7 +82,8 @@ class ApproximationFile:
         Queries have the columns of the indexed table, and are left out for the same reasons. A
         query never finds a row with its own id. Ties go to the smaller id. A repeated row is found
         once per copy; of queries that share an id, that with the smallest vector is answered. A
-        score that doesn't fit 64 bits raises an error. Other columns are ignored.
+        score that doesn't fit 64 bits raises an error. Other columns are ignored. Without rows or
+        without queries, the result is empty.
         """
         if k < 1:
             raise ValueError("A search returns at least one row per query")
