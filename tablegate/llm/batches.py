@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tablegate.frames import with_costly_column
 from tablegate.functions.text import named
 
 # A task needs about forty times a slab's bytes for its working arrays.
@@ -74,9 +75,9 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
-    """Add each field of a struct as a column, in place of any column of the same name."""
+    """Add each field of a struct as a column, in place of any of the same name. Filters won't compute it again."""
     name = spare_name(rows, "result")
-    computed = rows.withColumn(name, result)
+    computed = with_costly_column(rows, name, result)
     fields = computed.schema[name].dataType.names
     return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 

@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.frames import with_costly_column
-from tablegate.llm.batches import map_texts, row_slabs, spare_name, utf8, with_fields
+from tablegate.llm.batches import map_texts, row_slabs, utf8, with_fields
 from tablegate.llm.words import WHITE_SPACE, Words, covered, dense_ids, hashed_ngrams
 
 MIN_WORDS = 50
@@ -78,15 +77,16 @@ def judge_quality(docs: DataFrame, ratio: LikelihoodRatio, min_log_ratio: float
     - ``log_ratio``: the mean over its n-grams, or 0 if it has none;
     - ``kept``: it has not failed, and its ratio is at least ``min_log_ratio``.
 
-    A null or empty text has counts of 0 and fails. No other column is read, so any may be null.
+    A null or empty text has counts of 0 and fails, and a long one is read whole. No other column is
+    read, so any may be null; one with a result's name is replaced. Repeated rows get equal
+    verdicts, and an empty table gives no rows.
     """
     return with_fields(docs, _verdict(docs, ratio, min_log_ratio))
 
 
 def keep_passing(docs: DataFrame, ratio: LikelihoodRatio, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with their own columns only."""
-    name = spare_name(docs, "kept")
-    return with_costly_column(docs, name, _verdict(docs, ratio, min_log_ratio)["kept"]).where(name).drop(name)
+    """The rows that ``judge_quality`` keeps, with their own columns only, whatever their names."""
+    return docs.where(_verdict(docs, ratio, min_log_ratio)["kept"])
 
 
 def _verdict(docs: DataFrame, ratio: LikelihoodRatio, min_log_ratio: float) -> Column:

@@ -45,6 +45,11 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, dataset):
     assert corpus.keeps_clashing_columns(docs, replaced=[])
 
 
+def test_dropping_emptied_documents_does_not_cut_the_texts_twice(spark, dataset, capsys):
+    corpus_pipeline.cut_repeated_passages(spark, spark.read.parquet(f"{dataset}/documents.parquet"), dataset).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_the_packed_pieces_are_the_clean_texts(spark, dataset):
     texts = defaultdict(str)
     for piece in corpus_pipeline.run(spark, dataset).orderBy("piece").collect():
