@@ -48,8 +48,7 @@ def exchange_clustering(bigrams: DataFrame, units: int, classes: int, sweeps: in
         raise ValueError("There are at least two classes: one for the boundary and one for words")
     both_ways = bigrams.selectExpr("stack(2, first, second, true, second, first, false) AS (unit, other, follows)", "n")
     contexts = materialize(
-        both_ways.repartition(bigrams.sparkSession.sparkContext.defaultParallelism, "unit")
-        .groupBy("unit")
+        both_ways.groupBy("unit")
         .agg(F.collect_list(F.struct("other", "follows", "n")).alias("context"))
         .select("unit", "context.other", "context.follows", "context.n"),
         "contexts",
