@@ -29,6 +29,8 @@ from tablegate.llm.words import Words, hashed_ngrams
 MAX_EXAMPLES = 20_000
 EXAMPLES_PER_SHARD = 2_500
 
+# Shards report their changes as whole multiples of this, which add up to the same sum in any order.
+_STATE_UNIT = 2.0**-32
 # A word's shape is the kind of its first and of its last byte, and whether it repeats the word before.
 # Bytes in none of these kinds are lower-case letters or parts of non-ASCII characters.
 _BYTE_KINDS = (string.ascii_uppercase, string.digits, ".,;:", "!?", "\"'()-", string.punctuation)
@@ -134,19 +136,24 @@ class TextClassifier:
         for epoch in range(epochs if shards else 0):
             start = spark.sparkContext.broadcast(state)
             dealt = examples.withColumn("shard", F.pmod("key", F.lit(shards)).cast("int"))
-            states = (
+            changes = (
                 dealt.repartitionById(shards, "shard")
                 .groupBy("shard")
-                .applyInArrow(_shard_trainer(start, features, optimizer, epoch), "shard int, state binary")
+                .applyInArrow(_shard_trainer(start, features, optimizer, epoch), "column long, z long, n long")
+                .groupBy("column")
+                .agg(F.sum("z").alias("z"), F.sum("n").alias("n"))
                 .toArrow()
-                .sort_by("shard")
             )
-            state = sum(np.frombuffer(own.as_buffer()) for own in states["state"]).reshape(2, -1) / states.num_rows
+            state = state.copy()
+            state[:, changes["column"].to_numpy()] += np.array([changes["z"], changes["n"]]) * _STATE_UNIT / shards
             start.destroy()
         return cls(spark.sparkContext.broadcast(optimizer.weights(*state)), features)
 
     def probability(self, text: Column | str = "text") -> Column:
-        """How likely a whole text is to have label 1. A null or empty text is scored by the intercept alone."""
+        """How likely a whole text is to have label 1. A null or empty text is scored by the intercept alone.
+
+        It depends on no other column and no other row, so repeated texts tie exactly.
+        """
         weights, features = self.weights, self.features
 
         def score(texts: list[bytes]) -> np.ndarray:
@@ -161,7 +168,7 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
 
 
 def _shard_trainer(start: Broadcast, features: Features, optimizer: Ftrl, epoch: int):
-    def train(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = {}
         for slab, texts in row_slabs(batches):
             rows, columns, values = features.of(texts)
@@ -171,6 +178,8 @@ def _shard_trainer(start: Broadcast, features: Features, optimizer: Ftrl, epoch:
         state = start.value.copy()
         for key in sorted(examples, key=lambda key: xxhash.xxh3_64_intdigest(b"%d" % key, epoch)):
             optimizer.update(*state, *examples[key])
-        yield pa.record_batch({"shard": pa.array([shard[0].as_py()], pa.int32()), "state": [state.tobytes()]})
+        z, n = np.rint((state - start.value) / _STATE_UNIT).astype(np.int64)
+        changed = np.flatnonzero(z | n)
+        yield pa.record_batch({"column": changed, "z": z[changed], "n": n[changed]})
 
     return train
