@@ -21,7 +21,7 @@ from tablegate.llm.batches import row_digest, spare_name
 
 VIRTUAL_NODES = 128
 MAX_RING_NODES = 2**17
-# Rows are ranked in this many cells at most, each a slice of one node's rows. It bounds what is broadcast.
+# Rows are ranked in this many cells at most, each a slice of one node's rows.
 RANKING_CELLS = 2**17
 
 _RING_BITS = 48
@@ -39,7 +39,9 @@ def assign_shards(
 
     Rows of one node are ranked by the hash of their ``doc_id``, in many tasks, so ``key`` may be
     a column with a very common value. Null is a key and an id like any other. Repeated rows each
-    get a slot of their own. The result does not depend on how the input is partitioned.
+    get a slot of their own, and rows that tie in their id are ordered by a hash of all columns, so
+    the result does not depend on how the input is partitioned. A column with a result's name is
+    replaced, and an empty table gives no rows.
     """
     if shards < 1 or virtual_nodes < 1 or shards * virtual_nodes > MAX_RING_NODES or slack < 0:
         raise ValueError(f"A ring has 1 to {MAX_RING_NODES} virtual nodes in all, and no negative slack")
@@ -59,13 +61,15 @@ def assign_shards(
     runs = _walk_clockwise(owners, arrivals, _capacities(sum(arrivals.values()), shards, slack))
 
     rows_before = F.sum("n").over(Window.partitionBy("node").orderBy("lane")) - F.col("n")
-    offsets = cells.select(F.struct("node", "lane", rows_before.alias("before")).alias(cell))
+    # Ranking leaves the rows sorted by cell, so merging the offsets in costs no further shuffle of them.
+    offsets = cells.select(F.struct("node", "lane", rows_before.alias("before")).alias(cell)).hint("merge")
+    # There are no more runs than nodes and shards, so they can be broadcast.
     run_table = rows.sparkSession.range(1).select(
         F.explode(constant(runs, "array<struct<node:int,start:long,stop:long,shard:int,slot:long>>")).alias(run)
     )
     return (
         homed.withColumn(rank, F.row_number().over(Window.partitionBy(node, lane).orderBy(priority, row_digest(rows))))
-        .join(F.broadcast(offsets), F.expr(f"{node} = {cell}.node AND {lane} = {cell}.lane"))
+        .join(offsets, F.expr(f"{node} = {cell}.node AND {lane} = {cell}.lane"))
         .withColumn(rank, F.expr(f"{cell}.before + {rank} - 1"))
         .join(F.broadcast(run_table), F.expr(f"{node} = {run}.node AND {rank} >= {run}.start AND {rank} < {run}.stop"))
         .withColumns(
