@@ -3,7 +3,7 @@
 A text's tokens are its words, with A to Z lower-cased, and then one end token, which also stands
 before the first word. Every word of the training text keeps its own exact count, in a table that
 grows with the corpus. The frequent words, whose number is bounded, are broadcast. The others are
-joined, and none of those is common enough in the training text to skew the join.
+joined, with salt for any that is common in the scored text though rare in the training text.
 
 The commonest words move between classes one by one. The rest have too few neighbours to go by, and
 move together with the words that end alike. That gives a word never seen before a class as well.
@@ -11,6 +11,7 @@ move together with the words that end alike. That gives a word never seen before
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -23,15 +24,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.frames import materialize
+from tablegate.joins import hot_keys, salted_join
 from tablegate.llm.batches import list_column, map_texts, row_slabs, utf8
 from tablegate.llm.word_classes import Clustering, exchange_clustering
 from tablegate.llm.words import Words
 
 # Added to every count: of words, of one unseen word per class, and of class transitions.
 PRIOR = 0.5
-# A frequent word has at least one in this many tokens and at most this many bytes: 32 MB of words at worst.
+# A frequent word has at least one in this many tokens: 32 MB of words at worst.
 MAX_FREQUENT_WORDS = 2**19
-MAX_FREQUENT_WORD_BYTES = 64
+# A longer word is stored, shuffled and broadcast as a digest.
+MAX_WORD_BYTES = 64
 ENDINGS = 509
 
 _ENDING_BYTES = 3
@@ -55,7 +58,7 @@ class Lexicon:
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each word's row among the frequent words, or -1, and its unit."""
-        codes, distinct = words.encoded()
+        codes, distinct = _spellings(words)
         rows = pc.index_in(distinct, self.frequent.value["word"].cast(distinct.type)).fill_null(-1).to_numpy()
         units = np.where((rows >= 0) & (rows < self.solo_words), 1 + ENDINGS + rows, 1 + _endings(distinct))
         return rows[codes], units[codes]
@@ -93,8 +96,7 @@ class ClassBigramModel:
         )
         by_ending = vocabulary.groupBy("ending").agg(F.count("*").alias("words"), F.sum("n").alias("n")).toArrow()
         is_frequent = F.col("n") >= float(by_ending["n"].to_numpy().sum() / max_frequent_words)
-        frequent = vocabulary.where(is_frequent & (F.length("word") <= MAX_FREQUENT_WORD_BYTES)).toArrow()
-        frequent = frequent.sort_by([("n", "descending"), ("word", "ascending")])
+        frequent = vocabulary.where(is_frequent).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
         solo = frequent.filter(pc.field("n") >= min_solo_count)[:solo_words]
         lexicon = Lexicon(docs.sparkSession.sparkContext.broadcast(frequent), solo.num_rows)
 
@@ -135,9 +137,10 @@ class ClassBigramModel:
         # The row numbers are fixed by being written, so that a retried task can't change them.
         parts = docs.select("doc_id", self._partial_score().alias("part")).select("doc_id", "part.*")
         parts = materialize(parts.withColumn("row_no", F.monotonically_increasing_id()), "scores")
+        rare_words = parts.select("row_no", F.explode("rare").alias("word"))
+        hot = [bytes.fromhex(word) for word in hot_keys(rare_words, F.hex("word"))]
         rare = (
-            parts.select("row_no", F.explode("rare").alias("word"))
-            .join(self.vocabulary, "word")
+            salted_join(rare_words, self.vocabulary, "word", "inner", hot)
             .groupBy("row_no")
             .agg(
                 F.count("*").alias("rare_known"),
@@ -172,7 +175,7 @@ class ClassBigramModel:
         def score_slab(texts: list[bytes]) -> dict:
             words = Words(texts, lower=True)
             rows, units = lexicon.look_up(words)
-            codes, distinct = words.encoded()
+            codes, distinct = _spellings(words)
             log_counts = np.log10(np.append(lexicon.frequent.value["n"].to_numpy(), 0) + PRIOR)
             n_rare = np.bincount(words.owner[rows < 0], minlength=len(texts))
             path = class_of[_with_boundaries(words, units)]
@@ -188,6 +191,16 @@ class ClassBigramModel:
         return map_texts(score_slab, _PARTIAL_SCORE, "text")
 
 
+def _spellings(words: Words) -> tuple[np.ndarray, pa.Array]:
+    """As ``Words.encoded``, but a long word is spelt as a space, which no word holds, its SHA-256 and its ending."""
+    codes, distinct = words.encoded()
+    is_long = pc.greater(pc.binary_length(distinct), MAX_WORD_BYTES)
+    if long_words := distinct.filter(is_long).to_pylist():
+        digests = [b" " + hashlib.sha256(word).digest() + word[-_ENDING_BYTES:] for word in long_words]
+        distinct = pc.replace_with_mask(distinct, is_long, pa.array(digests, distinct.type))
+    return codes, distinct
+
+
 def _endings(distinct: pa.Array) -> np.ndarray:
     """A number below ``ENDINGS`` for the last few bytes of each word."""
     tails = pc.binary_slice(distinct, -_ENDING_BYTES, 2**31 - 1).dictionary_encode()
@@ -202,7 +215,7 @@ def _with_boundaries(words: Words, units: np.ndarray) -> np.ndarray:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, texts in row_slabs(batches, _COUNTING_SLAB_BYTES):
-        codes, distinct = Words(texts, lower=True).encoded()
+        codes, distinct = _spellings(Words(texts, lower=True))
         counts = np.bincount(codes)
         yield pa.record_batch({"word": distinct.cast(pa.binary()), "ending": _endings(distinct), "n": counts})
 

@@ -78,6 +78,21 @@ def test_scores_follow_from_the_counts_and_classes(spark, max_frequent_words):
         assert found[doc_id][4] == pytest.approx(sum(map(log_probability, path, path[1:], tokens_of(text))), rel=1e-9)
 
 
+def test_no_common_word_crowds_the_join_with_the_vocabulary(spark, capsys):
+    long_word = "é" * 500
+    training = [f"{long_word} {long_word} {seed}{long_word} {prose(seed, 9)}" for seed in range(12)]
+    model = ClassBigramModel.fit(documents(spark, training), classes=3, sweeps=0, max_frequent_words=20)
+    assert model.lexicon.frequent.value["n"][0].as_py() == 24
+    assert max(len(row.word) for row in model.vocabulary.collect()) <= 64
+
+    texts = [f"{text} {f'unseen 3{long_word} ' * 50}" for text in training]
+    scores = model.score(documents(spark, texts))
+    scores.explain()
+    assert b"unseen".hex().upper() in capsys.readouterr().out
+    counts = Counter(token for text in training for token in tokens_of(text))
+    assert by_id(scores, *BASE) == {n: base_of(text, counts, counts.total()) for n, text in enumerate(texts)}
+
+
 def test_odd_tables(spark):
     docs = corpus.with_clashing_columns(corpus.table(spark, [(None, None), (1, "a b"), (1, "a b")]))
     untrained = ClassBigramModel.fit(docs.limit(0), classes=10)
