@@ -42,7 +42,10 @@ def to_fixed_point(vector: Column, scale: int) -> Column:
 
 @dataclass(frozen=True)
 class ApproximationFile:
-    """``rows`` of ``vec_id``, ``vector`` and ``cells``. Cell ``c`` of dimension ``d`` spans ``marks[d, c : c + 2]``."""
+    """``rows`` of ``vec_id``, ``vector`` and ``cells``. Cell ``c`` of dimension ``d`` spans ``marks[d, c : c + 2]``.
+
+    Each row also has a stored ``row_no`` of its own, by which blocks come out even however often an id is repeated.
+    """
 
     rows: DataFrame
     marks: np.ndarray
@@ -74,7 +77,7 @@ class ApproximationFile:
             found = [np.searchsorted(own[1:-1], values, "right") for own, values in zip(marks, components)]
             return pa.array([row.tobytes() for row in np.array(found, np.uint8).T], pa.binary())
 
-        return cls(materialize(usable.withColumn("cells", cells_of("vector")), "approximations"), marks)
+        return cls(_numbered(usable.withColumn("cells", cells_of("vector")), "approximations"), marks)
 
     def search(self, queries: DataFrame, k: int, block_components: int = BLOCK_COMPONENTS) -> DataFrame:
         """The ``k`` highest inner products of each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
@@ -88,12 +91,12 @@ class ApproximationFile:
         if k < 1:
             raise ValueError("A search returns at least one row per query")
         marks = self.marks
-        asked = materialize(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")), "queries")
+        asked = _numbered(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")), "queries")
         row_blocks, query_blocks = (table.count() * len(marks) // block_components + 1 for table in (self.rows, asked))
 
         def tiled(table: DataFrame, own: str, own_count: int, other: str, other_count: int):
-            dealt = table.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(own_count)))
-            repeated = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+            dealt = table.withColumn(own, F.pmod(F.hash("row_no"), F.lit(own_count)))
+            repeated = dealt.drop("row_no").withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
             tile = ("row_block", "query_block")
             return repeated.repartition(min(row_blocks * query_blocks, 2**20), *tile).groupBy(*tile)
 
@@ -124,6 +127,11 @@ def read_until_certain(
     return candidates[: len(scores)], scores
 
 
+def _numbered(rows: DataFrame, label: str) -> DataFrame:
+    """The row numbers are fixed by being written, so that a retried task can't change them."""
+    return materialize(rows.withColumn("row_no", F.monotonically_increasing_id()), label)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     return typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tablegate.frames import local_table
-from tablegate.llm import plans
+from tablegate.llm import plans, vector_search
 from tablegate.llm.vector_search import ApproximationFile, read_until_certain, to_fixed_point
 from tests.builders import evaluate, in_any_order, rows_of
 from tests.llm import corpus
@@ -32,6 +32,18 @@ def test_results_are_exact_with_ties_and_a_very_common_vector(spark, spread, cel
     assert rows_of(index.search(local_table(spark, queries, VECTORS), 10, block_components)) == top_k(queries, rows, 10)
 
 
+def test_rows_that_share_an_id_are_spread_over_blocks(spark, monkeypatch):
+    def search_small_tile(queries, rows, *settings, search=vector_search._search_tile):
+        if rows.num_rows > 100:
+            raise MemoryError("The tile is too large")
+        return search(queries, rows, *settings)
+
+    monkeypatch.setattr(vector_search, "_search_tile", search_small_tile)
+    rows = [(n, [n % 17, n % 5]) if n % 3 else (0, [3, 3]) for n in range(600)]
+    index = ApproximationFile.build(local_table(spark, rows, VECTORS))
+    assert rows_of(index.search(local_table(spark, rows[:3], VECTORS), 10, 100)) == top_k(rows[:3], rows, 10)
+
+
 def test_reading_stops_once_the_kth_score_is_certain():
     vectors = np.arange(0, 10_000, 10)[:, None]
     scores = vectors[:, 0].astype(float)
