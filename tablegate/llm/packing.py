@@ -7,7 +7,8 @@ room and goes on through its successors until one has no conflict. The pieces of
 source go first, as each needs a bin of its own that others can then fill; the rest go longest first.
 
 Pieces are dealt by the hash of their document into pools of bounded size, which are packed
-separately. A common source or a large cluster is thus spread over all pools.
+separately. A common source or a large cluster is thus spread over all pools. The copies of a
+repeated row are counted first, and dealt to the pools in turn.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections import Counter
 from collections.abc import Hashable, Iterable, Iterator
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,16 +67,19 @@ def pack_documents(
         F.greatest(length.cast("long"), F.lit(0)).alias("length"),
     )
     pieces = materialize(
-        measured.withColumn("piece", F.expr(f"explode(sequence(0, int(greatest(length - 1, 0) div {capacity})))"))
+        measured.groupBy(*measured.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("piece", F.expr(f"explode(sequence(0, int(greatest(length - 1, 0) div {capacity})))"))
         .withColumn("doc_offset", F.col("piece").cast("long") * capacity)
         .withColumn("n_tokens", F.least(F.col("length") - F.col("doc_offset"), F.lit(capacity)))
         .drop("length"),
         "pieces",
     )
-    pools = pieces.count() // pool_size + 1
+    pools = (pieces.agg(F.sum("copies")).first()[0] or 0) // pool_size + 1
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = _in_packing_order(pool)
+        each_copy = np.repeat(np.arange(pool.num_rows), pool["copies"].to_numpy())
+        pool = _in_packing_order(pool.drop_columns("copies").take(each_copy))
         items = zip(*(pool[name].to_pylist() for name in ("n_tokens", "source", "cluster")))
         bins, offsets = zip(*best_fit(items, capacity, per_source))
         first_bin = pool["pool"][0].as_py() << 32
@@ -84,10 +89,13 @@ def pack_documents(
     # Pools are small in bytes but not in work, so adaptive execution must not merge them all into one task.
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, pools // 16)
     return (
-        pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text_hash", "piece"), F.lit(pools)))
+        pieces.withColumn("turn", F.expr(f"explode(sequence(0L, least(copies, {pools}) - 1))"))
+        .withColumn("pool", F.expr(f"(pmod(xxhash64(doc_id, text_hash, piece, source), {pools}) + turn) % {pools}"))
+        .withColumn("copies", F.expr(f"(copies - turn - 1) div {pools} + 1"))
+        .drop("turn")
         .repartition(tasks, "pool")
         .groupBy("pool")
-        .applyInArrow(pack_pool, f"{pieces.schema.toDDL()}, bin_id long, bin_offset long")
+        .applyInArrow(pack_pool, f"{pieces.drop('copies').schema.toDDL()}, bin_id long, bin_offset long")
     )
 
 

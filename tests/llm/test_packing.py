@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -55,6 +55,19 @@ def test_a_hot_source_and_a_hot_cluster_are_spread_over_pools(spark):
     assert sum(piece.n_tokens for piece in pieces) > 0.95 * 100 * len(valid_bins(pieces, 100))
 
 
+def test_the_copies_of_one_row_are_spread_over_pools(spark):
+    def packed(partitions: int) -> list:
+        ids = spark.range(3001, numPartitions=partitions).selectExpr("IF(id % 3 = 0, -1, id) AS doc_id")
+        docs = ids.selectExpr("doc_id", "string(doc_id) AS text", "doc_id % 29 AS source")
+        return pack_documents(docs, 10, pool_size=250).collect()
+
+    pieces = packed(1)
+    assert sorted(pieces) == sorted(packed(7))
+    assert Counter(piece.doc_id for piece in pieces) == Counter(n if n % 3 else -1 for n in range(3001))
+    assert max(Counter(piece.bin_id >> 32 for piece in pieces).values()) < 300
+    valid_bins(pieces, 10)
+
+
 def test_pieces_add_up_to_their_texts(spark):
     texts = [*ODD_TEXTS, *(f" {prose(n, n)}\n" for n in (7, 8, 9, 16, 20_001))]
     docs = documents(spark, texts)
