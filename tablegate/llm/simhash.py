@@ -65,13 +65,8 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, tile
     Fingerprints are linked if they differ in ``max_distance`` bits or fewer. A row without an id
     links like any other, and a group in which no row has one gets a null ``component_id``.
     """
-    if not 0 <= max_distance < 64:
-        raise ValueError("The distance between fingerprints is 0 to 63 bits")
     prints = prints.select("doc_id", "fingerprint")
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
-    roots = connected_components(_links(distinct.select("fingerprint"), max_distance, tile))
-    rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "components")
+    rooted = _components(prints, max_distance, tile)
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     labels = salted_join(rooted, smallest, "root", "inner").select("fingerprint", "component_id")
     return salted_join(prints, labels, "fingerprint", "left")
@@ -80,17 +75,32 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, tile
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep the document with the smallest id of each group, with its own columns only.
+    """Keep exactly one row of each group, that with the smallest id, with its own columns only.
 
-    Of repeated rows one stays. Different texts under one id stay or go together. Rows without an
-    id are not compared, and all stay.
+    Every row is judged by its own text, even if its id is shared or null. A null id ranks last, and
+    ties go by a hash of the text and then of the whole row. Null and empty texts form one group, and
+    an empty table gives no rows.
     """
-    named_docs = docs.where("doc_id IS NOT NULL")
-    leaders = group_near_duplicates(named_docs, shingle_words, max_distance).where("doc_id = component_id")
-    copy = spare_name(docs, "copy")
-    same_text = Window.partitionBy("doc_id", F.xxhash64(utf8())).orderBy(row_digest(docs))
-    kept = named_docs.join(leaders, "doc_id", "left_semi").withColumn(copy, F.row_number().over(same_text))
-    return docs.where("doc_id IS NULL").unionByName(kept.where(F.col(copy) == 1).drop(copy))
+    identity = F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", F.xxhash64(utf8()).alias("text_hash"))
+    key, copy = spare_name(docs, "key"), spare_name(docs, "copy")
+    prints = docs.select(identity.alias("doc_id"), simhash("text", shingle_words).alias("fingerprint"))
+    leaders = _components(prints, max_distance, TILE).groupBy("root").agg(F.min("first_id").alias(key)).select(key)
+    # A task sends one copy of a repeated row. That leaves the texts sorted by key, so the merge moves them no
+    # further, as long as both keys have the very same type.
+    keyed = docs.withColumn(key, identity.cast(leaders.schema[key].dataType))
+    number = F.row_number().over(Window.partitionBy(key).orderBy(row_digest(docs)))
+    single = keyed.withColumn(copy, number).where(F.col(copy) == 1)
+    return single.join(leaders.hint("merge"), key).drop(key, copy)
+
+
+def _components(prints: DataFrame, max_distance: int, tile: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its ``first_id``, and the smallest fingerprint that it reaches as ``root``."""
+    if not 0 <= max_distance < 64:
+        raise ValueError("The distance between fingerprints is 0 to 63 bits")
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
+    roots = connected_components(_links(distinct.select("fingerprint"), max_distance, tile))
+    rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+    return materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "components")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

@@ -1,10 +1,11 @@
 import random
+import re
 
 import numpy as np
 import pytest
 import xxhash
 
-from tablegate.frames import local_table
+from tablegate.frames import local_table, materialize
 from tablegate.llm import plans
 from tablegate.llm.simhash import drop_near_duplicates, group_fingerprints, group_near_duplicates, simhash
 from tests.builders import evaluate, in_any_order, rows_of
@@ -66,10 +67,19 @@ def test_one_document_of_each_group_stays_in_odd_tables(spark):
     docs = corpus.with_clashing_columns(corpus.table(spark, [*rows, (7, None), (8, " "), (None, original)]))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes and corpus.keeps_clashing_columns(kept, replaced=[])
-    assert rows_of(kept.select("doc_id")) == [(3,), (6,), (7,), (None,)]
+    assert rows_of(kept.select("doc_id")) == [(3,), (6,), (7,)]
     assert drop_near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_one_row_of_each_group_stays_when_ids_are_missing_or_shared(spark, capsys):
+    rows = [*[(None, "a")] * 3, (None, "b"), (2, "b"), (2, "c"), (1, "c"), (1, "d"), (None, "e")]
+    kept = drop_near_duplicates(materialize(corpus.table(spark, rows), "documents"))
+    kept.explain()
+    physical = capsys.readouterr().out
+    assert re.search(r"WindowGroupLimit .*, Partial", physical) and physical.count("Exchange") == 3
+    assert rows_of(kept.select("text", "doc_id")) == [("a", None), ("b", 2), ("c", 1), ("d", 1), ("e", None)]
+
+
 def test_rows_without_an_id_or_sharing_one_are_grouped_by_their_own_text(spark):
     docs = corpus.table(spark, [(None, "a"), (None, "b"), (2, "b"), (2, "c"), (1, "c")])
     found = group_near_duplicates(docs).select("doc_id", "component_id")
