@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from tablegate.frames import constant, materialize
 from tablegate.functions.text import named
+from tablegate.joins import hot_keys
 from tablegate.llm.batches import row_digest, spare_name
 
 VIRTUAL_NODES = 128
 MAX_RING_NODES = 2**17
-# Rows are ranked in this many cells at most, each a slice of one node's rows.
+# Rows are ranked in this many cells, each a slice of one node's rows, and in 2**HOT_ID_BITS more for a common id.
 RANKING_CELLS = 2**17
+HOT_ID_BITS = 12
 
 _RING_BITS = 48
 _SECTOR_BITS = 10
@@ -39,9 +41,9 @@ def assign_shards(
 
     Rows of one node are ranked by the hash of their ``doc_id``, in many tasks, so ``key`` may be
     a column with a very common value. Null is a key and an id like any other. Repeated rows each
-    get a slot of their own, and rows that tie in their id are ordered by a hash of all columns, so
-    the result does not depend on how the input is partitioned. A column with a result's name is
-    replaced, and an empty table gives no rows.
+    get a slot of their own. Rows that tie in their id are ordered, and if they are many also split
+    over tasks, by a hash of all columns, so the result does not depend on how the input is
+    partitioned. A column with a result's name is replaced, and an empty table gives no rows.
     """
     if shards < 1 or virtual_nodes < 1 or shards * virtual_nodes > MAX_RING_NODES or slack < 0:
         raise ValueError(f"A ring has 1 to {MAX_RING_NODES} virtual nodes in all, and no negative slack")
@@ -51,10 +53,11 @@ def assign_shards(
     node, priority, lane, rank, cell, run = (
         spare_name(rows, name) for name in ("node", "priority", "lane", "rank", "cell", "run")
     )
-    lane_width = 2**_RING_BITS // (RANKING_CELLS // len(ring)) + 1
     homed = rows.withColumns(
         {node: _successor(points, _ring_hash(key, "position")), priority: _ring_hash("doc_id", "priority")}
-    ).withColumn(lane, F.expr(f"{priority} div {lane_width}"))
+    )
+    hot = hot_keys(homed, F.col(priority))
+    homed = homed.withColumn(lane, _lane(priority, row_digest(rows), RANKING_CELLS // len(ring), hot))
 
     cells = materialize(homed.groupBy(node, lane).count().toDF("node", "lane", "n"), "ring")
     arrivals = dict(cells.groupBy("node").sum("n").collect())
@@ -110,6 +113,14 @@ def _successor(points: list[int], position: Column) -> Column:
     return (sector["first"] + F.size(F.filter(sector["points"], lambda point: point < position))) % len(points)
 
 
+def _lane(priority: str, digest: Column, lanes: int, hot: list[int]) -> Column:
+    """A number that never falls as priority and then digest rise. The digest is computed for hot priorities only."""
+    extra = 2**HOT_ID_BITS
+    hot_before = F.size(F.filter(constant(hot, "array<long>"), lambda other: other < F.col(priority)))
+    within = F.when(F.col(priority).isin(hot), F.shiftright(digest, 64 - HOT_ID_BITS) + extra // 2).otherwise(0)
+    return F.expr(f"{priority} div {2**_RING_BITS // lanes + 1}") + hot_before * extra + within
+
+
 def _capacities(total: int, shards: int, slack: float) -> list[int]:
     if slack:
         return [math.ceil((1 + slack) * total / shards)] * shards

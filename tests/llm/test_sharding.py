@@ -56,6 +56,16 @@ def test_a_hot_key_overflows_clockwise_within_the_bound(spark):
     assert (max(loads.values()), sum(loads.values())) == (450, 3000)
 
 
+def test_rows_that_share_an_id_are_ranked_in_many_tasks_with_the_same_result(spark, configure, monkeypatch):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(6000).selectExpr("CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 7 ELSE id END AS doc_id", "id")
+    found = assign_shards(rows, 4).select("id", "shard", "slot", F.spark_partition_id()).collect()
+    assert max(Counter(task for *_, task in found).values()) < 1200
+    assert_balanced_and_gapless([row[1:3] for row in found], 4)
+    monkeypatch.setattr(sharding, "hot_keys", lambda *_: [])
+    assert sorted(row[:3] for row in found) == sorted(assign_shards(rows, 4).select("id", "shard", "slot").collect())
+
+
 def test_odd_tables(spark):
     docs = corpus.with_clashing_columns(corpus.table(spark, [(None, None), (None, "a"), *[(1, "x" * 10**6)] * 3]))
     assigned = assign_shards(docs, 16)
