@@ -27,7 +27,9 @@ from tablegate.llm.batches import map_texts, row_slabs, utf8
 from tablegate.llm.words import Words, hashed_ngrams
 
 MAX_EXAMPLES = 20_000
+# A task holds the sparse vectors of its shard, so shards are limited both in examples and in text.
 EXAMPLES_PER_SHARD = 2_500
+BYTES_PER_SHARD = 64 * 1024 * 1024
 
 # Shards report their changes as whole multiples of this, which add up to the same sum in any order.
 _STATE_UNIT = 2.0**-32
@@ -109,6 +111,7 @@ class TextClassifier:
         *,
         max_examples: int = MAX_EXAMPLES,
         examples_per_shard: int = EXAMPLES_PER_SHARD,
+        bytes_per_shard: int = BYTES_PER_SHARD,
         epochs: int = 3,
         features: Features = Features(),
         optimizer: Ftrl = Ftrl(),
@@ -130,7 +133,9 @@ class TextClassifier:
         )
         labelled = docs.select("doc_id", utf8().alias("text")).join(F.broadcast(sample), "doc_id")
         examples = materialize(labelled.select(F.xxhash64("doc_id", "text").alias("key"), "label", "text"), "examples")
-        shards = math.ceil(examples.select("key").distinct().count() / examples_per_shard)
+        sizes = examples.select("key", F.octet_length("text").alias("size")).distinct()
+        count, size = sizes.agg(F.count("*"), F.sum("size")).first()
+        shards = math.ceil(max(count / examples_per_shard, (size or 0) / bytes_per_shard))
 
         state = np.zeros((2, features.buckets + 1))
         for epoch in range(epochs if shards else 0):

@@ -40,6 +40,15 @@ def test_shards_learn_one_sparse_model_whatever_the_partitioning(spark):
     assert [score > 0.5 for score in scores] == [True, True, False, False]
 
 
+def test_long_examples_are_dealt_into_more_shards(spark):
+    third = len("".join(TEXTS).encode()) // 3 + 1
+    by_bytes, by_count = (
+        TextClassifier.fit(documents(spark, TEXTS), labels(spark), epochs=1, **limit).weights.value
+        for limit in ({"bytes_per_shard": third}, {"examples_per_shard": 40})
+    )
+    assert (by_bytes == by_count).all()
+
+
 def test_word_order_counts(spark):
     texts = ["dog bites man", "man bites dog"] * 20
     model = TextClassifier.fit(documents(spark, texts), labels(spark, [(n, n % 2) for n in range(40)]))
