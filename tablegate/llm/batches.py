@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tablegate.frames import with_costly_column
+from tablegate.frames import materialize, with_costly_column
 from tablegate.functions.text import named
 
 # A task needs about forty times a slab's bytes for its working arrays.
 SLAB_BYTES = 1024 * 1024
+# A task is done with fewer texts than this sooner than they could be dealt out to others.
+WORTH_SPREADING = 2_000
 
 
 def utf8(text: Column | str = "text") -> Column:
@@ -25,6 +27,17 @@ def utf8(text: Column | str = "text") -> Column:
     return F.coalesce(column.cast("string"), F.lit("")).cast("binary")
 
 
+def spread_row_groups(scan: DataFrame, min_rows: int = WORTH_SPREADING) -> DataFrame:
+    """The rows of a Parquet table, written anew with one file per core if reading it would leave most cores idle.
+
+    A row group is read by a single task, however many splits its file has. Finding that out reads no column.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    busy, rows = scan.select(F.spark_partition_id().alias("task")).agg(F.count_distinct("task"), F.count("*")).first()
+    is_cramped = 2 * busy < cores and rows > busy * min_rows
+    return materialize(scan.repartition(cores), "spread", free_shuffles=True) if is_cramped else scan
+
+
 def slabs(texts: pa.Array, limit: int = SLAB_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
     """Cut a column of texts into runs of at most ``limit`` bytes. A longer text is a run by itself."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.joins import Lookup
-from tablegate.llm.batches import utf8
+from tablegate.llm.batches import spread_row_groups, utf8
 from tablegate.llm.bpe import Tokenizer
 from tablegate.llm.classifier import TextClassifier
 from tablegate.llm.language_model import ClassBigramModel
@@ -46,7 +46,7 @@ def is_in_fold(fold: int) -> Column:
 def fit_quality_classifier(spark: SparkSession, folder: str) -> TextClassifier:
     """Learn the dataset's quality labels, but for those of fold 0, which are kept for judging the result."""
     labels = read_table(spark, folder, "labels").where(~is_in_fold(0)).selectExpr("doc_id", "quality AS label")
-    return TextClassifier.fit(_texts(spark, folder), labels)
+    return TextClassifier.fit(read_table(spark, folder, "documents"), labels)
 
 
 def fit_likelihood_ratio(spark: SparkSession, docs: DataFrame, folder: str) -> LikelihoodRatio:
@@ -75,7 +75,7 @@ def sharding(spark: SparkSession, folder: str) -> DataFrame:
     The law that holds is ``rows``: counts are at most one apart. Bounded loads make a shard depend
     on the other rows too, so there is no ``grown_shard`` that a key alone would decide.
     """
-    measured = _texts(spark, folder).select(
+    measured = read_table(spark, folder, "documents").select(
         "doc_id", (F.octet_length(utf8()).cast("long") + 1).alias("size"), F.crc32(utf8()).alias("text_crc32")
     )
     return assign_shards(measured, SHARDS).selectExpr(
@@ -148,7 +148,7 @@ def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "documents").select("doc_id", "text")
+    return spread_row_groups(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
 PLANS = {

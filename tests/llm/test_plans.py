@@ -2,10 +2,11 @@
 
 import duckdb
 import pytest
-from pyspark import TaskContext
+from pyspark import SparkContext, TaskContext
 
 from tablegate.llm import equivalents, plans
 from tablegate.llm.__main__ import main
+from tablegate.llm.batches import spread_row_groups
 from tests.builders import rows_of
 from tests.duck import bag
 
@@ -36,6 +37,17 @@ def test_a_plan_that_judges_single_documents_reads_each_once_and_shuffles_none(s
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in physical
 
 
+def test_only_a_table_that_would_leave_cores_idle_is_spread(spark, tmp_path, monkeypatch):
+    def stored(rows: int, files: int):
+        spark.range(rows, numPartitions=files).write.parquet(folder := str(tmp_path / f"{rows}-{files}"))
+        return spark.read.parquet(folder)
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    spread = spread_row_groups(stored(500, 1), min_rows=100)
+    assert len(spread.inputFiles()) == 4 and sorted(row.id for row in spread.collect()) == list(range(500))
+    assert all(spread_row_groups(scan, min_rows=100) is scan for scan in (stored(500, 4), stored(50, 1), stored(0, 1)))
+
+
 @pytest.mark.parametrize("name", ["substring_dedup", "sharding", "language_model_scores", "best_fit_packing"])
 def test_tasks_that_die_midway_change_no_result(spark, data_root, monkeypatch, name):
     def die_once(batches):
