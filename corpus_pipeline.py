@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.frames import materialize
+from tablegate.llm.batches import spread_row_groups
 from tablegate.llm.packing import pack_documents, with_piece_texts
 from tablegate.llm.plans import MIN_QUALITY_SCORE, fit_likelihood_ratio, fit_quality_classifier, read_table
 from tablegate.llm.quality_rules import keep_passing
@@ -64,7 +65,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the dataset's documents. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spread_row_groups(read_table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name, free_shuffles=True)
     return docs
