@@ -35,7 +35,7 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, once. Rows without an id stay."""
+    """Keep one row of each group of near duplicates: the smallest id, with a null id last. Null text is empty."""
     return drop_near_duplicates(docs)
 
 
