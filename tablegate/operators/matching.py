@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.frames import constant
+from tablegate.joins import salted_join
 
 # Traits are hashed into this many buckets, which bounds the model however much data it learns from.
 TRAIT_BUCKETS = 1 << 18
@@ -34,7 +35,7 @@ def suggest_columns(records: DataFrame, model: DataFrame) -> DataFrame:
     # The sum is exact, in decimals, so that the order of addition can never break a tie differently.
     overlap = F.expr("sum(CAST(sqrt(CAST(times AS double) * learned) AS decimal(28,6))) FILTER (WHERE trait >= 0)")
     scores = (
-        observed.join(model.withColumnRenamed("times", "learned"), "trait", "left")
+        salted_join(observed, model.withColumnRenamed("times", "learned"), "trait", "left", hot=[_ANY_VALUE])
         .groupBy(*position, "label")
         .agg(
             F.expr(f"max(times) FILTER (WHERE trait = {_ANY_VALUE}) AS non_null"),
