@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
-from contextlib import nullcontext
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from functools import reduce
 
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablegate.sessions import temporary_setting
-from tablegate.storage import escape_glob, scratch_folder
+from tablegate.storage import escape_glob, scratch_folder, temporary_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -46,6 +46,16 @@ def materialize(rows: DataFrame, label: str, *, free_shuffles: bool = False) ->
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """As ``materialize`` with ``free_shuffles``, for bulky rows that nothing reads after the block."""
+    spark = rows.sparkSession
+    with temporary_folder(spark) as folder:
+        with temporary_setting(spark, _FREE_SHUFFLES, "true"):
+            rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(escape_glob(f"{folder}/rows"))
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is evaluated once per row, however often later steps use it.
 

@@ -5,16 +5,17 @@ before the first word. Every word of the training text keeps its own exact count
 grows with the corpus. The frequent words, whose number is bounded, are broadcast. The others are
 joined, with salt for any that is common in the scored text though rare in the training text.
 
-The commonest words move between classes one by one. The rest have too few neighbours to go by, and
-move together with the words that end alike. That gives a word never seen before a class as well.
+Every word that is seen often enough moves between classes by itself, however many such words there
+are, and whether it is broadcast or joined. The rest have too few neighbours to go by, and move
+together with the words that end alike. That gives a word never seen before a class as well.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,12 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from tablegate.frames import materialize
+from tablegate.frames import constant, materialize, temporary_table
 from tablegate.joins import hot_keys, salted_join
-from tablegate.llm.batches import list_column, map_texts, row_slabs, utf8
+from tablegate.llm.batches import list_column, map_texts, row_slabs, slabs, utf8
 from tablegate.llm.word_classes import Clustering, exchange_clustering
 from tablegate.llm.words import Words
 
@@ -39,29 +42,56 @@ ENDINGS = 509
 
 _ENDING_BYTES = 3
 _COUNTING_SLAB_BYTES = 8 * 1024 * 1024
-_PARTIAL_SCORE = "n_tokens long, n_known long, log_counts double, log_classes double, rare array<binary>"
+_READING = "n_tokens long, n_frequent long, log_counts double, path binary, rare array<struct<place:int,word:binary>>"
+# A monotonically increasing id is its partition's number times this, plus the row's place in the partition.
+_IDS_PER_PARTITION = 2**33
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The frequent words, commonest first, as a broadcast table of ``word`` and ``n``.
+    """The frequent words, commonest first, as a broadcast table of ``word`` and ``n``, and a table of the ``rare``.
 
-    Unit 0 is the end token, the next ``ENDINGS`` units are endings, and the first ``solo_words`` words follow.
+    Unit 0 is the end token, the next ``ENDINGS`` units are endings, and the ``solo_words`` words that
+    are units by themselves follow, commonest first. Those among the rare have a ``unit`` that isn't null.
     """
 
     frequent: Broadcast
+    rare: DataFrame
     solo_words: int
 
     @property
     def units(self) -> int:
         return 1 + ENDINGS + self.solo_words
 
-    def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's row among the frequent words, or -1, and its unit."""
-        codes, distinct = _spellings(words)
-        rows = pc.index_in(distinct, self.frequent.value["word"].cast(distinct.type)).fill_null(-1).to_numpy()
-        units = np.where((rows >= 0) & (rows < self.solo_words), 1 + ENDINGS + rows, 1 + _endings(distinct))
-        return rows[codes], units[codes]
+    def read(self, docs: DataFrame, *kept: str, class_of: Broadcast | None = None) -> DataFrame:
+        """The ``kept`` columns, what the frequent words tell of each ``text``, and its ``rare`` words by place.
+
+        The ``path`` holds the unit of each token in 32 bits, or its class if classes are given. It takes
+        all rare words for unseen, and so does ``log_counts``, the sum of the log10 of the smoothed counts.
+        """
+        frequent, solo_words = self.frequent, self.solo_words
+
+        def read_slab(texts: list[bytes]) -> dict:
+            words = Words(texts, lower=True)
+            codes, distinct = _spellings(words)
+            rows = pc.index_in(distinct, frequent.value["word"].cast(distinct.type)).fill_null(-1).to_numpy()
+            units = np.where((rows >= 0) & (rows < solo_words), 1 + ENDINGS + rows, 1 + _endings(distinct))
+            labels = units.astype(np.int32) if class_of is None else class_of.value[units]
+            path = np.insert(labels[codes], words.first[1:], 0)
+            log_counts = np.log10(np.append(frequent.value["n"].to_numpy(), 0)[rows] + PRIOR)
+            rare = np.flatnonzero(rows[codes] < 0)
+            n_rare = np.bincount(words.owner[rare], minlength=len(texts))
+            placed = pa.StructArray.from_arrays([words.positions(rare), distinct.take(codes[rare])], ["place", "word"])
+            return {
+                "n_tokens": words.counts + 1,
+                "n_frequent": words.counts - n_rare,
+                "log_counts": words.sum_by_text(log_counts[codes]),
+                "path": [own.tobytes() for own in np.split(path, np.cumsum(words.counts + 1)[:-1])],
+                "rare": list_column(n_rare, placed),
+            }
+
+        readings = docs.select(*kept, map_texts(read_slab, _READING, "text").alias("reading"))
+        return readings.select(*kept, "reading.*").withColumn("row_no", F.monotonically_increasing_id())
 
 
 @dataclass(frozen=True)
@@ -79,14 +109,14 @@ class ClassBigramModel:
         docs: DataFrame,
         *,
         classes: int = 64,
-        solo_words: int = 4096,
         min_solo_count: int = 20,
         sweeps: int = 3,
         max_frequent_words: int = MAX_FREQUENT_WORDS,
     ) -> ClassBigramModel:
         """Learn from every token of the ``text`` of ``docs``. Each row counts, repeated or not.
 
-        Up to ``solo_words`` words seen ``min_solo_count`` times or more are clustered one by one.
+        All words seen ``min_solo_count`` times or more are clustered one by one. ``max_frequent_words``
+        only decides which words are broadcast and which are joined; the model is the same.
         Without rows, the model knows no word and finds all classes equally likely.
         """
         texts = docs.select(utf8().alias("text"))
@@ -94,33 +124,38 @@ class ClassBigramModel:
         vocabulary = materialize(
             word_counts.groupBy("word", "ending").agg(F.sum("n").alias("n")), "vocabulary", free_shuffles=True
         )
-        by_ending = vocabulary.groupBy("ending").agg(F.count("*").alias("words"), F.sum("n").alias("n")).toArrow()
-        is_frequent = F.col("n") >= float(by_ending["n"].to_numpy().sum() / max_frequent_words)
+        is_solo = F.col("n") >= min_solo_count
+        by_ending = vocabulary.groupBy("ending").agg(F.count_if(~is_solo).alias("words"), F.sum("n").alias("n"))
+        by_ending = by_ending.toArrow()
+        words = int(by_ending["n"].to_numpy().sum())
+        is_frequent = F.col("n") >= words / max_frequent_words
         frequent = vocabulary.where(is_frequent).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-        solo = frequent.filter(pc.field("n") >= min_solo_count)[:solo_words]
-        lexicon = Lexicon(docs.sparkSession.sparkContext.broadcast(frequent), solo.num_rows)
-
-        bigrams = texts.mapInArrow(partial(_count_bigrams, lexicon=lexicon), "pair long, n long")
-        bigrams = bigrams.groupBy("pair").agg(F.sum("n").alias("n"))
-        bigrams = bigrams.selectExpr(
-            f"int(pair div {lexicon.units}) AS first", f"int(pair % {lexicon.units}) AS second", "n"
+        broadcast_solo = frequent.filter(pc.field("n") >= min_solo_count).num_rows
+        rare = vocabulary.where(~is_frequent).select("word", "n")
+        rare_solo, joined_solo = _with_units(rare.where(is_solo), 1 + ENDINGS + broadcast_solo)
+        lexicon = Lexicon(
+            docs.sparkSession.sparkContext.broadcast(frequent),
+            rare_solo.unionByName(rare.where(~is_solo), allowMissingColumns=True),
+            broadcast_solo + joined_solo,
         )
-        clustering = exchange_clustering(bigrams, lexicon.units, classes, sweeps)
 
-        ending_words = np.bincount(by_ending["ending"].to_numpy(), by_ending["words"].to_numpy(), ENDINGS)
-        ending_words = ending_words - np.bincount(solo["ending"].to_numpy(), minlength=ENDINGS)
-        unit_words = np.concatenate([[0], ending_words, np.ones(solo.num_rows)])
-        return cls(vocabulary, lexicon, clustering, np.bincount(clustering.class_of, unit_words, classes))
+        with ExitStack() as stack:
+            paths = lexicon.read(texts)
+            if joined_solo:
+                joined = _join_rare_words(stack.enter_context(temporary_table(paths)), rare_solo)
+                paths = joined.select(_map_paths(np.ndarray.tobytes, "binary").alias("path"))
+                paths = stack.enter_context(temporary_table(paths))
+            clustering = exchange_clustering(paths.select("path"), words, lexicon.units, classes, sweeps)
 
-    def classes_of(self, text: Column | str) -> Column:
-        """The class of each word of a text."""
-        lexicon, class_of = self.lexicon, self.clustering.class_of
+        ending_classes = clustering.class_of[1 + by_ending["ending"].to_numpy()]
+        class_words = np.bincount(ending_classes, by_ending["words"].to_numpy(), classes)
+        class_words = class_words + np.bincount(clustering.class_of[1 + ENDINGS :], minlength=classes)
+        return cls(vocabulary, lexicon, clustering, class_words)
 
-        def classify(texts: list[bytes]) -> pa.Array:
-            words = Words(texts, lower=True)
-            return list_column(words.counts, class_of[lexicon.look_up(words)[1]])
-
-        return map_texts(classify, "array<int>", text)
+    def classes_of(self, docs: DataFrame) -> DataFrame:
+        """One row per input row, with its ``doc_id`` and the ``classes`` of the words of its ``text``."""
+        parts = self._read_classes(docs, "classes", lambda path: path[:-1].astype(np.int32), "array<int>")
+        return parts.select("doc_id", "classes")
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row, with its ``doc_id``, which may be null or repeated, and no other input column.
@@ -134,61 +169,84 @@ class ClassBigramModel:
         """
         class_tokens = self.clustering.transitions.sum(axis=1)
         tokens, distinct = int(class_tokens.sum()), self.class_words.sum() + (class_tokens[0] > 0)
-        # The row numbers are fixed by being written, so that a retried task can't change them.
-        parts = docs.select("doc_id", self._partial_score().alias("part")).select("doc_id", "part.*")
-        parts = materialize(parts.withColumn("row_no", F.monotonically_increasing_id()), "scores")
-        rare_words = parts.select("row_no", F.explode("rare").alias("word"))
-        hot = [bytes.fromhex(word) for word in hot_keys(rare_words, F.hex("word"))]
-        rare = (
-            salted_join(rare_words, self.vocabulary, "word", "inner", hot)
-            .groupBy("row_no")
-            .agg(
-                F.count("*").alias("rare_known"),
-                # Decimals add up to the same sum in any order.
-                F.sum(F.log10(1 + F.col("n") / PRIOR).cast("decimal(14,12)")).cast("double").alias("rare_gain"),
-            )
-        )
-        log_counts = F.col("log_counts") + F.coalesce("rare_gain", F.lit(0.0))
+        smoothed = self.clustering.transitions + PRIOR
+        emitted = class_tokens + PRIOR * (self.class_words + 1)
+        log_steps = np.log10(smoothed / smoothed.sum(axis=1, keepdims=True) / emitted)
+
+        def log_classes(path: np.ndarray) -> float:
+            """The transitions, and the denominators of the emission probabilities."""
+            return log_steps[0, path[0]] + log_steps[path[:-1], path[1:]].sum()
+
+        log_counts = F.col("log_counts") + F.col("rare_gain") + float(np.log10(class_tokens[0] + PRIOR))
         score = log_counts + F.col("log_classes")
-        return parts.join(rare, "row_no", "left").select(
+        parts = self._read_classes(docs, "log_classes", log_classes, "double")
+        return parts.select(
             "doc_id",
             "n_tokens",
-            (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+            (F.col("n_frequent") + F.col("rare_known") + int(class_tokens[0] > 0)).alias("n_known"),
             F.lit(tokens).cast("long").alias("train_tokens"),
             (log_counts - F.col("n_tokens") * float(np.log10(tokens + PRIOR * (distinct + 1)))).alias("base_score"),
             score.alias("score"),
             F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity"),
         )
 
-    def _partial_score(self) -> Column:
-        """The terms of a text's score if all its ``rare`` words were unseen.
+    def _read_classes(self, docs: DataFrame, name: str, function: Callable, returns: str) -> DataFrame:
+        """Each row's ``doc_id`` and reading, with a column that ``function`` computes from its tokens' classes."""
+        class_of = docs.sparkSession.sparkContext.broadcast(self.clustering.class_of)
+        readings = materialize(self.lexicon.read(docs, "doc_id", class_of=class_of), "readings")
+        return _join_rare_words(readings, self.lexicon.rare).withColumn(name, _map_paths(function, returns, class_of))
 
-        ``log_counts`` sums the numerators of the emission probabilities, and ``log_classes`` their
-        denominators and the transitions.
-        """
-        lexicon, class_of = self.lexicon, self.clustering.class_of
-        smoothed = self.clustering.transitions + PRIOR
-        class_tokens = self.clustering.transitions.sum(axis=1)
-        emitted = class_tokens + PRIOR * (self.class_words + 1)
-        log_steps = np.log10(smoothed / smoothed.sum(axis=1, keepdims=True) / emitted)
 
-        def score_slab(texts: list[bytes]) -> dict:
-            words = Words(texts, lower=True)
-            rows, units = lexicon.look_up(words)
-            codes, distinct = _spellings(words)
-            log_counts = np.log10(np.append(lexicon.frequent.value["n"].to_numpy(), 0) + PRIOR)
-            n_rare = np.bincount(words.owner[rows < 0], minlength=len(texts))
-            path = class_of[_with_boundaries(words, units)]
-            step_owners = np.repeat(np.arange(len(texts)), words.counts + 1)
-            return {
-                "n_tokens": words.counts + 1,
-                "n_known": words.counts - n_rare + (class_tokens[0] > 0),
-                "log_counts": words.sum_by_text(log_counts[rows]) + np.log10(class_tokens[0] + PRIOR),
-                "log_classes": np.bincount(step_owners, log_steps[path[:-1], path[1:]]),
-                "rare": list_column(n_rare, distinct.take(codes[rows < 0])),
-            }
+def _join_rare_words(readings: DataFrame, known: DataFrame) -> DataFrame:
+    """Look up the rare words of readings that have been written, so that a retried task can't change a ``row_no``.
 
-        return map_texts(score_slab, _PARTIAL_SCORE, "text")
+    ``rare_known`` of them are ``known``, and add ``rare_gain`` to ``log_counts``. ``solo`` lists the
+    ``place`` and ``unit`` of those that are units by themselves.
+    """
+    rare_words = readings.select("row_no", F.inline("rare"))
+    hot = [bytes.fromhex(word) for word in hot_keys(rare_words, F.hex("word"))]
+    rare = (
+        salted_join(rare_words, known, "word", "inner", hot)
+        # A task of the join sees too few words of any one text to gain by combining them first.
+        .repartition("row_no")
+        .groupBy("row_no")
+        .agg(
+            F.count("*").alias("rare_known"),
+            # Decimals add up to the same sum in any order.
+            F.sum(F.log10(1 + F.col("n") / PRIOR).cast("decimal(14,12)")).cast("double").alias("rare_gain"),
+            F.collect_list(F.when(F.col("unit").isNotNull(), F.struct("place", "unit"))).alias("solo"),
+        )
+    )
+    return readings.join(rare, "row_no", "left").fillna(0, ["rare_known", "rare_gain"])
+
+
+def _with_units(words: DataFrame, first: int) -> tuple[DataFrame, int]:
+    """Give each word a ``unit``, from ``first`` on and commonest first, and count the words."""
+    ranked = words.orderBy(F.desc("n"), "word").withColumn("id", F.monotonically_increasing_id())
+    ranked = materialize(ranked, "units", free_shuffles=True)
+    partition = F.expr(f"int(id div {_IDS_PER_PARTITION})")
+    sizes = dict(ranked.groupBy(partition).count().collect())
+    starts = np.cumsum([first, *(sizes.get(number, 0) for number in range(max(sizes, default=0)))])
+    unit = F.get(constant(starts.tolist(), "array<long>"), partition) + F.col("id") % _IDS_PER_PARTITION
+    return ranked.select("word", "n", unit.cast("int").alias("unit")), sum(sizes.values())
+
+
+def _map_paths(function: Callable, returns: str, class_of: Broadcast | None = None) -> Column:
+    """A column that ``function`` computes from each ``path``, once its ``solo`` words have their own unit or class."""
+    data_type = DataType.fromDDL(returns)
+    arrow_type = to_arrow_type(data_type)
+
+    def by_path(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for paths, solos in batches:
+            for rows, slab in slabs(paths):
+                places, units = (field.to_numpy() for field in solos[rows].flatten().flatten())
+                own = units if class_of is None else class_of.value[units]
+                labels = np.frombuffer(bytearray().join(slab), own.dtype)
+                starts = np.cumsum([0, *map(len, slab[:-1])]) // labels.itemsize
+                labels[np.repeat(starts, solos[rows].value_lengths().fill_null(0).to_numpy()) + places] = own
+                yield pa.array([function(path) for path in np.split(labels, starts[1:])], arrow_type)
+
+    return F.arrow_udf(by_path, data_type)("path", "solo")
 
 
 def _spellings(words: Words) -> tuple[np.ndarray, pa.Array]:
@@ -218,11 +276,3 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, distinct = _spellings(Words(texts, lower=True))
         counts = np.bincount(codes)
         yield pa.record_batch({"word": distinct.cast(pa.binary()), "ending": _endings(distinct), "n": counts})
-
-
-def _count_bigrams(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
-    for _, texts in row_slabs(batches, _COUNTING_SLAB_BYTES):
-        words = Words(texts, lower=True)
-        path = _with_boundaries(words, lexicon.look_up(words)[1]).astype(np.int64)
-        pairs, counts = np.unique(path[:-1] * lexicon.units + path[1:], return_counts=True)
-        yield pa.record_batch({"pair": pairs, "n": counts})

@@ -5,7 +5,8 @@ the moves are those of Martin, Liermann and Ney (1998). As in Uszkoreit and Bran
 weigh the moves of a part of the words at once, against class counts that are then taken afresh.
 
 What is clustered are numbered units, each a word or a set of words. Unit 0 is the boundary between
-texts, which has class 0 to itself.
+texts, which has class 0 to itself. Bigrams stay in tables. The classes are broadcast, at one byte a
+unit for up to 256 classes.
 """
 
 from __future__ import annotations
@@ -16,13 +17,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tablegate.frames import materialize
+from tablegate.frames import temporary_table
+from tablegate.llm.batches import slabs
 
 # Words that all move at once chase each other, so a sweep over them takes this many steps.
 STEPS_PER_SWEEP = 3
+# Bigrams are added up in buckets, whose number grows with the text.
+WORDS_PER_BUCKET = 1_000_000
+
+_COUNTING_SLAB_BYTES = 8 * 1024 * 1024
+# Bigrams travel as compressed arrays: a key of two units in 64 bits, and its count.
+_PACKS = "bucket long, size long, pack binary"
+_NEIGHBOUR = np.dtype([("other", np.int32), ("follows", bool), ("n", np.int64)])
 
 
 @dataclass(frozen=True)
@@ -38,38 +47,40 @@ class Clustering:
         return _x_log_x(self.transitions).sum() - 2 * _x_log_x(self.transitions.sum(axis=1)).sum()
 
 
-def exchange_clustering(bigrams: DataFrame, units: int, classes: int, sweeps: int) -> Clustering:
-    """Cluster the units of a table of ``first``, ``second`` and their count ``n``.
+def exchange_clustering(paths: DataFrame, words: int, units: int, classes: int, sweeps: int) -> Clustering:
+    """Cluster the units of texts of ``words`` words in all. A ``path`` is a text's units and then 0, in 32 bits each.
 
     Units start out dealt over the classes in turn. The search ends after ``sweeps`` sweeps, or one
     without a move, and gives the best clustering that it met. Only moves and class counts are collected.
     """
     if classes < 2:
         raise ValueError("There are at least two classes: one for the boundary and one for words")
-    both_ways = bigrams.selectExpr("stack(2, first, second, true, second, first, false) AS (unit, other, follows)", "n")
-    contexts = materialize(
-        both_ways.groupBy("unit")
-        .agg(F.collect_list(F.struct("other", "follows", "n")).alias("context"))
-        .select("unit", "context.other", "context.follows", "context.n"),
-        "contexts",
-        free_shuffles=True,
-    )
+    if units > 2**31:
+        raise OverflowError("The units can't be numbered in 32 bits")
+    with temporary_table(_gather_contexts(paths, words)) as contexts:
+        return _exchange(contexts, units, classes, sweeps)
+
 
-    def counted(class_of: np.ndarray) -> Clustering:
-        count = partial(_count_transitions, class_of=class_of, classes=classes)
+def _exchange(contexts: DataFrame, units: int, classes: int, sweeps: int) -> Clustering:
+    def counted(class_of: np.ndarray) -> tuple[Clustering, Broadcast]:
+        shared = contexts.sparkSession.sparkContext.broadcast(class_of)
+        count = partial(_count_transitions, shared=shared, classes=classes)
         by_task = contexts.mapInArrow(count, "counts array<double>").toArrow()["counts"].combine_chunks()
-        return Clustering(class_of, by_task.flatten().to_numpy().reshape(-1, classes, classes).sum(axis=0))
+        return Clustering(class_of, by_task.flatten().to_numpy().reshape(-1, classes, classes).sum(axis=0)), shared
 
-    best = current = counted(np.append(0, 1 + np.arange(units - 1) % (classes - 1)))
-    idle_steps = 0
+    dealt = np.append(0, 1 + np.arange(units - 1) % (classes - 1))
+    current, shared = counted(dealt.astype(np.min_scalar_type(classes - 1)))
+    best, idle_steps = current, 0
     for step in range(sweeps * STEPS_PER_SWEEP):
         movable = contexts.where(f"unit > 0 AND pmod(hash(unit), {STEPS_PER_SWEEP}) = {step % STEPS_PER_SWEEP}")
-        moves = movable.mapInArrow(partial(_choose_classes, clustering=current), "unit int, target int").toArrow()
-        class_of = current.class_of.copy()
-        class_of[moves["unit"].to_numpy()] = moves["target"].to_numpy()
-        if (class_of != current.class_of).any():
-            current, idle_steps = counted(class_of), 0
-            best = max(best, current, key=lambda clustering: clustering.log_likelihood)
+        choose = partial(_choose_moves, shared=shared, transitions=current.transitions)
+        moves = movable.mapInArrow(choose, "unit int, target int").toArrow()
+        if moves.num_rows:
+            class_of = current.class_of.copy()
+            class_of[moves["unit"].to_numpy()] = moves["target"].to_numpy()
+            shared.unpersist()
+            current, shared = counted(class_of)
+            best, idle_steps = max(best, current, key=lambda clustering: clustering.log_likelihood), 0
         elif (idle_steps := idle_steps + 1) == STEPS_PER_SWEEP:
             break
     return best
@@ -111,24 +122,99 @@ def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
     return _x_log_x(counts + added) - _x_log_x(counts)
 
 
+def _gather_contexts(paths: DataFrame, words: int) -> DataFrame:
+    """Each ``unit`` with its ``context``: an array of its distinct neighbours on either side, and their counts.
+
+    Counts are first added up by bigram, so that a common unit's bucket gets each neighbour only once.
+    """
+    buckets = max(paths.sparkSession.sparkContext.defaultParallelism, words // WORDS_PER_BUCKET + 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, slab in slabs(batch["path"], _COUNTING_SLAB_BYTES):
+                path = np.append(0, np.frombuffer(b"".join(slab), np.int32)).astype(np.int64)
+                keys, counts = np.unique(path[:-1] << 32 | path[1:], return_counts=True)
+                yield from _packed(((keys >> 32) + (keys & 0xFFFFFFFF)) % buckets, keys, counts).to_batches()
+
+    def add_up(packs: pa.Table) -> pa.Table:
+        keys, counts = _unpacked(packs)
+        first, second = keys >> 32, keys & 0xFFFFFFFF
+        both_ways = np.concatenate([first << 32 | second << 1 | 1, second << 32 | first << 1])
+        order = np.argsort(both_ways)
+        keys = both_ways[order]
+        return _packed((keys >> 32) % buckets, keys, np.tile(counts, 2)[order])
+
+    def by_unit(packs: pa.Table) -> pa.Table:
+        keys, counts = _unpacked(packs)
+        neighbours = np.empty(len(keys), _NEIGHBOUR)
+        neighbours["other"], neighbours["follows"], neighbours["n"] = (keys & 0xFFFFFFFF) >> 1, keys & 1, counts
+        units, starts = _runs(keys >> 32)
+        return pa.table({"unit": units.astype(np.int32), "context": _pieces(neighbours, starts)})
+
+    packs = paths.mapInArrow(count, _PACKS)
+    bigrams = packs.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(add_up, _PACKS)
+    return bigrams.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(by_unit, "unit int, context binary")
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones among sorted values, none negative, and where each begins."""
+    starts = np.flatnonzero(np.diff(values, prepend=-1))
+    return values[starts], starts
+
+
+def _pieces(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    offsets = np.append(starts, len(values)).astype(np.int64) * values.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.view(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).cast(pa.binary())
+
+
+def _packed(buckets: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """One row for the sorted keys and the counts of each bucket. Gaps between keys compress better than keys."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
+    used, starts = _runs(buckets[order])
+    sizes, packs = [], []
+    for own in np.split(order, starts[1:]):
+        entries = np.column_stack([np.diff(keys[own], prepend=0), counts[own]])
+        sizes.append(entries.nbytes)
+        packs.append(pa.compress(entries.view(np.uint8).T.tobytes(), "zstd", asbytes=True))
+    return pa.table({"bucket": used, "size": sizes, "pack": packs})
+
+
+def _unpacked(packs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of some packs in order, and the total count of each."""
+    keys, counts = [], []
+    for size, pack in zip(packs["size"].to_pylist(), packs["pack"]):
+        by_byte = np.frombuffer(pa.decompress(pack.as_buffer(), size, "zstd"), np.uint8).reshape(16, -1)
+        gaps, own_counts = by_byte.T.copy().view(np.int64).T
+        keys.append(np.cumsum(gaps))
+        counts.append(own_counts)
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(keys)
+    distinct, starts = _runs(keys[order])
+    return distinct, np.add.reduceat(counts[order], starts)
+
+
 def _contexts(batch: pa.RecordBatch) -> Iterator[tuple]:
     """Each row's unit and its arrays of neighbours, directions and counts."""
-    ends = np.cumsum(batch["other"].value_lengths())
-    flat = (batch[name].flatten().to_numpy(zero_copy_only=False) for name in ("other", "follows", "n"))
-    return zip(batch["unit"].to_numpy(), *(np.split(values, ends) for values in flat))
+    for unit, context in zip(batch["unit"].to_numpy(), batch["context"]):
+        neighbours = np.frombuffer(context.as_buffer(), _NEIGHBOUR)
+        yield unit, neighbours["other"], neighbours["follows"], neighbours["n"]
 
 
-def _count_transitions(
-    batches: Iterator[pa.RecordBatch], class_of: np.ndarray, classes: int
-) -> Iterator[pa.RecordBatch]:
-    transitions = np.zeros((classes, classes))
+def _count_transitions(batches: Iterator[pa.RecordBatch], shared: Broadcast, classes: int) -> Iterator[pa.RecordBatch]:
+    class_of, transitions = shared.value, np.zeros((classes, classes))
     for batch in batches:
         for unit, others, follows, counts in _contexts(batch):
             transitions[class_of[unit]] += np.bincount(class_of[others], counts * follows, classes)
     yield pa.record_batch({"counts": [transitions.ravel()]})
 
 
-def _choose_classes(batches: Iterator[pa.RecordBatch], clustering: Clustering) -> Iterator[pa.RecordBatch]:
+def _choose_moves(
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, transitions: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    clustering = Clustering(shared.value, transitions)
     for batch in batches:
-        targets = [best_class(clustering, *context) for context in _contexts(batch)]
-        yield pa.record_batch({"unit": batch["unit"], "target": pa.array(targets, pa.int32())})
+        units = batch["unit"].to_numpy()
+        targets = np.array([best_class(clustering, *context) for context in _contexts(batch)], np.int32)
+        moved = targets != clustering.class_of[units]
+        yield pa.record_batch({"unit": units[moved], "target": targets[moved]})

@@ -7,7 +7,8 @@ import re
 import shutil
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from threading import Lock
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new scratch folder that is removed when the block ends."""
+    folder = scratch_folder(spark, "temporary")
+    file_system, own_folder = Storage(spark)._resolve(folder)
+    file_system.mkdirs(own_folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(own_folder, True)
+
+
 def escape_glob(path: str) -> str:
     """Make every character of ``path`` stand for itself when Spark reads it."""
     return re.sub(GLOB_CHARACTER, r"\\\g<0>", path)

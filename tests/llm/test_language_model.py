@@ -9,7 +9,7 @@ import pytest
 from tablegate.llm import plans
 from tablegate.llm.language_model import ClassBigramModel
 from tablegate.llm.word_classes import Clustering, best_class
-from tests.builders import evaluate, rows_of
+from tests.builders import rows_of
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_ascii, prose, words_of
 
@@ -27,6 +27,10 @@ def base_of(text: str | None, counts: Counter, total: int) -> tuple:
     return pytest.approx((len(tokens), sum(token in counts for token in tokens), total, score), rel=1e-9)
 
 
+def classes_of(spark, model: ClassBigramModel, texts: list) -> list[list[int]]:
+    return [classes for _, classes in sorted(model.classes_of(documents(spark, texts)).collect())]
+
+
 def test_a_word_moves_to_the_class_that_a_full_recount_prefers():
     chooser = np.random.default_rng(0)
     path = np.concatenate([[0], chooser.integers(0, 12, 400) ** 2 // 11, [0]])
@@ -50,10 +54,29 @@ def test_exchange_finds_the_parts_of_speech_of_a_toy_grammar(spark):
     chooser = random.Random(0)
     texts = [" ".join(chooser.choice(kind) for kind in kinds * 5) for _ in range(40)]
     model = ClassBigramModel.fit(documents(spark, texts), classes=4, sweeps=5)
-    found = evaluate(spark, model.classes_of, [" ".join(kind) for kind in kinds])
+    found = classes_of(spark, model, [" ".join(kind) for kind in kinds])
     assert sorted(map(sorted, map(set, found))) == [[1], [2], [3]]
 
 
+@pytest.mark.parametrize("max_frequent_words", [30, 2**19])
+def test_words_that_end_alike_are_told_apart_behind_thousands_of_commoner_ones(spark, max_frequent_words):
+    texts = [" ".join(f"w{number}" for number in range(4200))] * 21 + ["the king sleeps", "sing a song"] * 20
+    texts += ["the sleeps", "a song"] * 2
+    model = ClassBigramModel.fit(documents(spark, texts), sweeps=1, max_frequent_words=max_frequent_words)
+    king, sing, unseen, also_unseen = classes_of(spark, model, ["king sing ring wing"])[0]
+    assert king != sing and unseen == also_unseen
+    assert model.lexicon.solo_words == 4206
+
+
+def test_joined_words_get_the_classes_that_broadcast_words_get(spark):
+    docs = documents(spark, [prose(seed, 120) for seed in range(12)])
+    joined, broadcast = (
+        ClassBigramModel.fit(docs, classes=5, min_solo_count=3, sweeps=1, max_frequent_words=limit).clustering
+        for limit in (1, 2**19)
+    )
+    assert (joined.class_of == broadcast.class_of).all() and (joined.transitions == broadcast.transitions).all()
+
+
 @pytest.mark.parametrize("max_frequent_words", [30, 2**19])
 def test_scores_follow_from_the_counts_and_classes(spark, max_frequent_words):
     training = [*ODD_TEXTS, *(prose(seed, 120) for seed in range(12))]
@@ -61,7 +84,7 @@ def test_scores_follow_from_the_counts_and_classes(spark, max_frequent_words):
     model = ClassBigramModel.fit(
         documents(spark, training), classes=5, min_solo_count=3, sweeps=1, max_frequent_words=max_frequent_words
     )
-    paths = [[0, *classes, 0] for classes in evaluate(spark, model.classes_of, texts)]
+    paths = [[0, *classes, 0] for classes in classes_of(spark, model, texts)]
     emitted = Counter(pair for text, path in zip(training, paths) for pair in zip(path[1:], tokens_of(text)))
     steps = Counter(step for path in paths[: len(training)] for step in pairwise(path))
     tokens_in, words_in = Counter(own for own, _ in emitted.elements()), Counter(own for own, _ in emitted)
