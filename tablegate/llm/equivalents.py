@@ -25,17 +25,19 @@ FROM split LEFT JOIN kept USING (doc_id)
 """
 
 EXACT_TOP_K_SQL = """
-WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * CAST(x AS DOUBLE))) AS vector
+WITH vectors AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, vec_id,
+           list_transform(embedding, lambda x: floor(1024 * CAST(x AS DOUBLE))) AS vector
     FROM embeddings
     WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ),
 scored AS (
-    SELECT asked.vec_id AS query_id, found.vec_id, CAST(list_dot_product(asked.vector, found.vector) AS BIGINT) AS score
-    FROM vectors asked JOIN vectors found ON asked.vec_id <> found.vec_id
+    SELECT asked.row_no AS query_no, asked.vec_id AS query_id, found.vec_id,
+           CAST(list_dot_product(asked.vector, found.vector) AS BIGINT) AS score
+    FROM vectors asked JOIN vectors found ON asked.row_no <> found.row_no
     WHERE asked.vec_id % 100 = 0
 )
-SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INT) AS rank,
+SELECT query_id, CAST(row_number() OVER (PARTITION BY query_no ORDER BY score DESC, vec_id) AS INT) AS rank,
        vec_id, score
 FROM scored
 QUALIFY rank <= 10

@@ -104,7 +104,7 @@ def exact_top_k(spark: SparkSession, folder: str) -> DataFrame:
     """For every hundredth id, the ten other embeddings with the highest inner product in fixed point."""
     vector = to_fixed_point(F.col("embedding"), VECTOR_SCALE)
     index = ApproximationFile.build(read_table(spark, folder, "embeddings").select("vec_id", vector.alias("vector")))
-    return index.search(index.rows.where(F.col("vec_id") % QUERY_SPACING == 0), NEIGHBOURS)
+    return index.neighbours(F.col("vec_id") % QUERY_SPACING == 0, NEIGHBOURS)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

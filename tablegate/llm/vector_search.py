@@ -30,7 +30,7 @@ BLOCK_COMPONENTS = 2**20
 _BOUNDS_AT_ONCE = 2**21
 # Bounds are computed in floating point, and widened by far more than its rounding error.
 _MARGIN = 1e-9
-_MATCHES = pa.schema(dict.fromkeys(("query_id", "vec_id", "score"), pa.int64()))
+_MATCHES = pa.schema(dict.fromkeys(("query_no", "query_id", "vec_id", "score"), pa.int64()))
 
 
 def to_fixed_point(vector: Column, scale: int) -> Column:
@@ -84,31 +84,39 @@ class ApproximationFile:
 
         Queries have the columns of the indexed table, and are left out for the same reasons. A
         query never finds a row with its own id. Ties go to the smaller id. A repeated row is found
-        once per copy; of queries that share an id, that with the smallest vector is answered. A
+        once per copy, and queries that share an id are each answered, with ranks of their own. A
         score that doesn't fit 64 bits raises an error. Other columns are ignored. Without rows or
         without queries, the result is empty.
         """
+        return self._search(_numbered(_usable(queries), "queries"), "vec_id", k, block_components)
+
+    def neighbours(self, is_query: Column, k: int, block_components: int = BLOCK_COMPONENTS) -> DataFrame:
+        """As ``search``, for the indexed rows that meet a condition. Each skips only itself, not others with its id."""
+        asked = materialize(self.rows.where(is_query).drop("cells"), "queries")
+        return self._search(asked, "row_no", k, block_components)
+
+    def _search(self, asked: DataFrame, identity: str, k: int, block_components: int) -> DataFrame:
+        """Answer each ``row_no`` of ``asked`` from the rows that differ from it in the column ``identity``."""
         if k < 1:
             raise ValueError("A search returns at least one row per query")
         marks = self.marks
-        asked = _numbered(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")), "queries")
         row_blocks, query_blocks = (table.count() * len(marks) // block_components + 1 for table in (self.rows, asked))
 
         def tiled(table: DataFrame, own: str, own_count: int, other: str, other_count: int):
             dealt = table.withColumn(own, F.pmod(F.hash("row_no"), F.lit(own_count)))
-            repeated = dealt.drop("row_no").withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+            repeated = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
             tile = ("row_block", "query_block")
             return repeated.repartition(min(row_blocks * query_blocks, 2**20), *tile).groupBy(*tile)
 
         def search_tile(some_queries: pa.Table, some_rows: pa.Table) -> pa.Table:
-            return _search_tile(some_queries, some_rows, marks, k)
+            return _search_tile(some_queries, some_rows, marks, k, identity)
 
         matches = (
             tiled(asked, "query_block", query_blocks, "row_block", row_blocks)
             .cogroup(tiled(self.rows, "row_block", row_blocks, "query_block", query_blocks))
-            .applyInArrow(search_tile, "query_id long, vec_id long, score long")
+            .applyInArrow(search_tile, "query_no long, query_id long, vec_id long, score long")
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        rank = F.row_number().over(Window.partitionBy("query_no").orderBy(F.desc("score"), "vec_id"))
         return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
@@ -151,7 +159,7 @@ def _exact_scores(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return vectors @ query
 
 
-def _search_tile(queries: pa.Table, rows: pa.Table, marks: np.ndarray, k: int) -> pa.Table:
+def _search_tile(queries: pa.Table, rows: pa.Table, marks: np.ndarray, k: int, identity: str) -> pa.Table:
     if not queries.num_rows or not rows.num_rows:
         return _MATCHES.empty_table()
     width = len(marks)
@@ -161,13 +169,14 @@ def _search_tile(queries: pa.Table, rows: pa.Table, marks: np.ndarray, k: int) -
     centres = ((low + high) / 2)[np.arange(width), cells]
     radii = ((high - low) / 2 + _MARGIN * (np.abs(low) + np.abs(high)))[np.arange(width), cells]
 
-    matches = []
+    matches, identities = [], rows[identity].to_numpy()
     for some in queries.to_batches(max_chunksize=_BOUNDS_AT_ONCE // len(ids) + 1):
         asked = _matrix(some["vector"], width)
         estimates, errors = asked.astype(float) @ centres.T, np.abs(asked.astype(float)) @ radii.T
-        for query_id, query, estimate, error in zip(some["vec_id"].to_numpy(), asked, estimates, errors):
-            estimate[ids == query_id] = -np.inf
+        keys = (some[name].to_numpy() for name in ("row_no", "vec_id", identity))
+        for query_no, query_id, own, query, estimate, error in zip(*keys, asked, estimates, errors):
+            estimate[identities == own] = -np.inf
             read, scores = read_until_certain(query, vectors, estimate - error, estimate + error, k)
             best = np.lexsort((ids[read], -scores))[:k]
-            matches.append(np.stack([np.full(len(best), query_id), ids[read][best], scores[best]]))
+            matches.append(np.stack(np.broadcast_arrays(query_no, query_id, ids[read][best], scores[best])))
     return pa.table(list(np.hstack(matches)), schema=_MATCHES)

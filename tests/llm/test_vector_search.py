@@ -1,11 +1,12 @@
 import math
 import random
 
+import duckdb
 import numpy as np
 import pytest
 
 from tablegate.frames import local_table
-from tablegate.llm import plans, vector_search
+from tablegate.llm import equivalents, plans, vector_search
 from tablegate.llm.vector_search import ApproximationFile, read_until_certain, to_fixed_point
 from tests.builders import evaluate, in_any_order, rows_of
 from tests.llm import corpus
@@ -61,10 +62,20 @@ def test_odd_tables(spark):
     rows = [(1, [1, 2]), (2, [3, 4]), (2, [3, 4]), (None, [9, 9]), (3, None), (4, [None, 9])]
     vectors = corpus.with_clashing_columns(local_table(spark, rows, VECTORS))
     index, nothing = ApproximationFile.build(vectors), ApproximationFile.build(vectors.limit(0))
-    assert rows_of(index.search(vectors, 10)) == [(1, 1, 2, 11), (1, 2, 2, 11), (2, 1, 1, 11)]
+    assert rows_of(index.search(vectors, 10)) == [(1, 1, 2, 11), (1, 2, 2, 11), (2, 1, 1, 11), (2, 1, 1, 11)]
     assert index.search(vectors.limit(0), 10).collect() == nothing.search(vectors, 10).collect() == []
 
 
+def test_rows_that_share_an_id_are_each_answered_and_find_each_other(spark, tmp_path):
+    rows = [(key, [x / 1024]) for key, x in [(100, 2), (100, 3), (1, 1)]]
+    local_table(spark, rows, "vec_id long, embedding array<double>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    expected = in_any_order((100, 1, 100, 6), (100, 2, 1, 2), (100, 1, 100, 6), (100, 2, 1, 3))
+    assert rows_of(plans.exact_top_k(spark, str(tmp_path))) == expected
+    connection = duckdb.connect()
+    connection.execute(f"CREATE VIEW embeddings AS FROM '{tmp_path}/embeddings.parquet/*.parquet'")
+    assert in_any_order(*connection.execute(equivalents.EXACT_TOP_K_SQL).fetchall()) == expected
+
+
 def test_the_plan_matches_brute_force(spark, data_dir):
     stored = corpus.stored_rows(data_dir, "embeddings", "vec_id", "embedding")
     rows = [(key, [math.floor(1024 * x) for x in vector]) for key, vector in stored if vector and None not in vector]
