@@ -47,12 +47,15 @@ def materialize(rows: DataFrame, label: str, *, free_shuffles: bool = False) ->
 
 
 @contextmanager
-def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """As ``materialize`` with ``free_shuffles``, for bulky rows that nothing reads after the block."""
+def temporary_table(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """As ``materialize`` with ``free_shuffles``, for bulky rows that nothing reads after the block.
+
+    A filter on the column ``partition_by`` opens only the files of the rows that pass it.
+    """
     spark = rows.sparkSession
     with temporary_folder(spark) as folder:
         with temporary_setting(spark, _FREE_SHUFFLES, "true"):
-            rows.write.parquet(f"{folder}/rows")
+            rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
         yield spark.read.schema(rows.schema).parquet(escape_glob(f"{folder}/rows"))
 
 

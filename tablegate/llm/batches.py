@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tablegate.frames import materialize, with_costly_column
 from tablegate.functions.text import named
+from tablegate.sessions import temporary_setting
 
 # A task needs about forty times a slab's bytes for its working arrays.
 SLAB_BYTES = 1024 * 1024
+# A batch on its way to Python is held several times over, all of it outside the executor's heap.
+BATCH_BYTES = 4 * SLAB_BYTES
 # A task is done with fewer texts than this sooner than they could be dealt out to others.
 WORTH_SPREADING = 2_000
 
@@ -38,6 +42,11 @@ def spread_row_groups(scan: DataFrame, min_rows: int = WORTH_SPREADING) -> DataF
     return materialize(scan.repartition(cores), "spread", free_shuffles=True) if is_cramped else scan
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose jobs end a batch for Python as soon as it holds ``BATCH_BYTES``. No row is cut."""
+    return temporary_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def slabs(texts: pa.Array, limit: int = SLAB_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
     """Cut a column of texts into runs of at most ``limit`` bytes. A longer text is a run by itself."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)

@@ -27,8 +27,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tablegate.frames import constant, materialize, temporary_table
-from tablegate.joins import hot_keys, salted_join
-from tablegate.llm.batches import list_column, map_texts, row_slabs, slabs, utf8
+from tablegate.joins import MAX_BROADCAST_ROWS, hot_keys, salted_join
+from tablegate.llm.batches import list_column, map_texts, row_slabs, slabs, small_batches, utf8
 from tablegate.llm.word_classes import Clustering, exchange_clustering
 from tablegate.llm.words import Words
 
@@ -41,7 +41,8 @@ MAX_WORD_BYTES = 64
 ENDINGS = 509
 
 _ENDING_BYTES = 3
-_COUNTING_SLAB_BYTES = 8 * 1024 * 1024
+# A task adds up the word counts of its slabs, and passes them on, once they take this much memory.
+_HELD_COUNT_BYTES = 8 * 1024 * 1024
 _READING = "n_tokens long, n_frequent long, log_counts double, path binary, rare array<struct<place:int,word:binary>>"
 # A monotonically increasing id is its partition's number times this, plus the row's place in the partition.
 _IDS_PER_PARTITION = 2**33
@@ -121,9 +122,10 @@ class ClassBigramModel:
         """
         texts = docs.select(utf8().alias("text"))
         word_counts = texts.mapInArrow(_count_words, "word binary, ending int, n long")
-        vocabulary = materialize(
-            word_counts.groupBy("word", "ending").agg(F.sum("n").alias("n")), "vocabulary", free_shuffles=True
-        )
+        with small_batches(docs.sparkSession):
+            vocabulary = materialize(
+                word_counts.groupBy("word", "ending").agg(F.sum("n").alias("n")), "vocabulary", free_shuffles=True
+            )
         is_solo = F.col("n") >= min_solo_count
         by_ending = vocabulary.groupBy("ending").agg(F.count_if(~is_solo).alias("words"), F.sum("n").alias("n"))
         by_ending = by_ending.toArrow()
@@ -139,10 +141,10 @@ class ClassBigramModel:
             broadcast_solo + joined_solo,
         )
 
-        with ExitStack() as stack:
+        with small_batches(docs.sparkSession), ExitStack() as stack:
             paths = lexicon.read(texts)
             if joined_solo:
-                joined = _join_rare_words(stack.enter_context(temporary_table(paths)), rare_solo)
+                joined = _join_rare_words(stack.enter_context(temporary_table(paths)), rare_solo, joined_solo)
                 paths = joined.select(_map_paths(np.ndarray.tobytes, "binary").alias("path"))
                 paths = stack.enter_context(temporary_table(paths))
             clustering = exchange_clustering(paths.select("path"), words, lexicon.units, classes, sweeps)
@@ -193,27 +195,33 @@ class ClassBigramModel:
     def _read_classes(self, docs: DataFrame, name: str, function: Callable, returns: str) -> DataFrame:
         """Each row's ``doc_id`` and reading, with a column that ``function`` computes from its tokens' classes."""
         class_of = docs.sparkSession.sparkContext.broadcast(self.clustering.class_of)
-        readings = materialize(self.lexicon.read(docs, "doc_id", class_of=class_of), "readings")
-        return _join_rare_words(readings, self.lexicon.rare).withColumn(name, _map_paths(function, returns, class_of))
+        with small_batches(docs.sparkSession):
+            readings = materialize(self.lexicon.read(docs, "doc_id", class_of=class_of), "readings")
+        joined = _join_rare_words(readings, self.lexicon.rare, int(self.class_words.sum()))
+        return joined.withColumn(name, _map_paths(function, returns, class_of))
 
 
-def _join_rare_words(readings: DataFrame, known: DataFrame) -> DataFrame:
+def _join_rare_words(readings: DataFrame, known: DataFrame, most_known: int) -> DataFrame:
     """Look up the rare words of readings that have been written, so that a retried task can't change a ``row_no``.
 
     ``rare_known`` of them are ``known``, and add ``rare_gain`` to ``log_counts``. ``solo`` lists the
-    ``place`` and ``unit`` of those that are units by themselves.
+    ``place`` and ``unit`` of those that are units by themselves. There are at most ``most_known`` known words.
     """
+    # Hashing spares sorting every occurrence, but can't spill. It is used only if a task's share of the words is small.
+    if most_known <= MAX_BROADCAST_ROWS * int(known.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        known = known.hint("shuffle_hash")
     rare_words = readings.select("row_no", F.inline("rare"))
     hot = [bytes.fromhex(word) for word in hot_keys(rare_words, F.hex("word"))]
+    # Decimals add up to the same sum in any order. They are costly to make, so that is done once per known word.
+    gain = F.log10(1 + F.col("n") / PRIOR).cast("decimal(14,12)")
     rare = (
-        salted_join(rare_words, known, "word", "inner", hot)
+        salted_join(rare_words, known.withColumn("gain", gain), "word", "inner", hot)
         # A task of the join sees too few words of any one text to gain by combining them first.
         .repartition("row_no")
         .groupBy("row_no")
         .agg(
             F.count("*").alias("rare_known"),
-            # Decimals add up to the same sum in any order.
-            F.sum(F.log10(1 + F.col("n") / PRIOR).cast("decimal(14,12)")).cast("double").alias("rare_gain"),
+            F.sum("gain").cast("double").alias("rare_gain"),
             F.collect_list(F.when(F.col("unit").isNotNull(), F.struct("place", "unit"))).alias("solo"),
         )
     )
@@ -272,7 +280,22 @@ def _with_boundaries(words: Words, units: np.ndarray) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, texts in row_slabs(batches, _COUNTING_SLAB_BYTES):
+    held, held_bytes = [], 0
+    for _, texts in row_slabs(batches):
         codes, distinct = _spellings(Words(texts, lower=True))
-        counts = np.bincount(codes)
-        yield pa.record_batch({"word": distinct.cast(pa.binary()), "ending": _endings(distinct), "n": counts})
+        held.append((distinct, counts := np.bincount(codes)))
+        held_bytes += distinct.nbytes + counts.nbytes
+        if held_bytes >= _HELD_COUNT_BYTES:
+            yield _added_up(held)
+            held, held_bytes = [], 0
+    if held:
+        yield _added_up(held)
+
+
+def _added_up(counted: list[tuple[pa.Array, np.ndarray]]) -> pa.RecordBatch:
+    """Each word with its ending and its total, from the distinct words and the counts of some slabs."""
+    words, counts = zip(*counted)
+    encoded = pa.concat_arrays(words).dictionary_encode()
+    totals = np.bincount(encoded.indices.to_numpy(), np.concatenate(counts)).astype(np.int64)
+    distinct = encoded.dictionary
+    return pa.record_batch({"word": distinct.cast(pa.binary()), "ending": _endings(distinct), "n": totals})

@@ -2,7 +2,7 @@
 
 The objective is that of Brown et al., "Class-Based n-gram Models of Natural Language" (1992), and
 the moves are those of Martin, Liermann and Ney (1998). As in Uszkoreit and Brants (2008), tasks
-weigh the moves of a part of the words at once, against class counts that are then taken afresh.
+weigh the moves of a part of the words at once, against class counts that are then corrected exactly.
 
 What is clustered are numbered units, each a word or a set of words. Unit 0 is the boundary between
 texts, which has class 0 to itself. Bigrams stay in tables. The classes are broadcast, at one byte a
@@ -11,9 +11,10 @@ unit for up to 256 classes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,11 @@ WORDS_PER_BUCKET = 1_000_000
 _COUNTING_SLAB_BYTES = 8 * 1024 * 1024
 # Bigrams travel as compressed arrays: a key of two units in 64 bits, and its count.
 _PACKS = "bucket long, size long, pack binary"
-_NEIGHBOUR = np.dtype([("other", np.int32), ("follows", bool), ("n", np.int64)])
+_ENTRY_BYTES = 16
+# A neighbour is a unit in 31 bits and a bit that is set if it follows. Counts are as wide as a row's largest needs.
+_CONTEXTS = "unit int, neighbours binary, counts binary"
+# Units are weighed side by side, each on a copy of the class counts that it touches: at most this many in all.
+_WEIGHED_CELLS = 2**18
 
 
 @dataclass(frozen=True)
@@ -57,29 +62,34 @@ def exchange_clustering(paths: DataFrame, words: int, units: int, classes: int,
         raise ValueError("There are at least two classes: one for the boundary and one for words")
     if units > 2**31:
         raise OverflowError("The units can't be numbered in 32 bits")
-    with temporary_table(_gather_contexts(paths, words)) as contexts:
+    gathered = _gather_contexts(paths, words).selectExpr("*", f"pmod(hash(unit), {STEPS_PER_SWEEP}) AS turn")
+    with temporary_table(gathered, partition_by="turn") as contexts:
         return _exchange(contexts, units, classes, sweeps)
 
 
 def _exchange(contexts: DataFrame, units: int, classes: int, sweeps: int) -> Clustering:
-    def counted(class_of: np.ndarray) -> tuple[Clustering, Broadcast]:
-        shared = contexts.sparkSession.sparkContext.broadcast(class_of)
-        count = partial(_count_transitions, shared=shared, classes=classes)
-        by_task = contexts.mapInArrow(count, "counts array<double>").toArrow()["counts"].combine_chunks()
-        return Clustering(class_of, by_task.flatten().to_numpy().reshape(-1, classes, classes).sum(axis=0)), shared
-
-    dealt = np.append(0, 1 + np.arange(units - 1) % (classes - 1))
-    current, shared = counted(dealt.astype(np.min_scalar_type(classes - 1)))
+    """All contexts are counted once. From then on, a step reads only those of the units whose ``turn`` it is."""
+
+    def added_up(rows: DataFrame, count: Callable, **shared: Broadcast) -> np.ndarray:
+        by_task = rows.mapInArrow(partial(count, classes=classes, **shared), "counts array<double>").toArrow()
+        return by_task["counts"].combine_chunks().flatten().to_numpy().reshape(-1, classes, classes).sum(axis=0)
+
+    broadcast = contexts.sparkSession.sparkContext.broadcast
+    dealt = np.append(0, 1 + np.arange(units - 1) % (classes - 1)).astype(np.min_scalar_type(classes - 1))
+    shared = broadcast(dealt)
+    current = Clustering(dealt, added_up(contexts, _count_transitions, shared=shared))
     best, idle_steps = current, 0
     for step in range(sweeps * STEPS_PER_SWEEP):
-        movable = contexts.where(f"unit > 0 AND pmod(hash(unit), {STEPS_PER_SWEEP}) = {step % STEPS_PER_SWEEP}")
+        movable = contexts.where(f"unit > 0 AND turn = {step % STEPS_PER_SWEEP}")
         choose = partial(_choose_moves, shared=shared, transitions=current.transitions)
         moves = movable.mapInArrow(choose, "unit int, target int").toArrow()
         if moves.num_rows:
             class_of = current.class_of.copy()
             class_of[moves["unit"].to_numpy()] = moves["target"].to_numpy()
-            shared.unpersist()
-            current, shared = counted(class_of)
+            before, shared = shared, broadcast(class_of)
+            changes = added_up(movable, _count_changes, before=before, after=shared)
+            before.unpersist()
+            current = Clustering(class_of, current.transitions + changes)
             best, idle_steps = max(best, current, key=lambda clustering: clustering.log_likelihood), 0
         elif (idle_steps := idle_steps + 1) == STEPS_PER_SWEEP:
             break
@@ -91,27 +101,40 @@ def best_class(clustering: Clustering, unit: int, others: np.ndarray, follows: n
 
     ``others`` are its neighbours, seen ``counts`` times after it where ``follows``, and otherwise before it.
     """
-    classes, own = len(clustering.transitions), clustering.class_of[unit]
-    is_other = others != unit
-    outgoing = np.bincount(clustering.class_of[others], counts * (is_other & follows), classes)
-    incoming = np.bincount(clustering.class_of[others], counts * (is_other & ~follows), classes)
-    loops = counts[~is_other & follows].sum()
-
-    without, sizes = clustering.transitions.copy(), clustering.transitions.sum(axis=1)
-    without[own] -= outgoing
-    without[:, own] -= incoming
-    without[own, own] -= loops
-    sizes[own] -= outgoing.sum() + loops
-
-    inner = without.diagonal()
+    return int(best_classes(clustering, [(unit, others, follows, counts)])[0])
+
+
+def best_classes(clustering: Clustering, contexts: Sequence[tuple]) -> np.ndarray:
+    """The ``best_class`` of each of some units, given as that function's arguments. None sees another's move."""
+    transitions, each = clustering.transitions, np.arange(len(contexts))
+    own = clustering.class_of[[unit for unit, *_ in contexts]]
+    incoming, outgoing = sides = np.empty((2, len(contexts), len(transitions)))
+    loops = np.empty((len(contexts), 1))
+    for row, (unit, others, follows, counts) in enumerate(contexts):
+        is_other = others != unit
+        sides[:, row] = _by_class(clustering.class_of.take(others), follows, counts * is_other, len(transitions))
+        loops[row] = counts[~is_other & follows].sum()
+    tokens = outgoing.sum(axis=1, keepdims=True) + loops
+
+    rows, columns = transitions[own] - outgoing, transitions.T[own] - incoming
+    inner, sizes = (np.tile(line, (len(contexts), 1)) for line in (transitions.diagonal(), transitions.sum(axis=1)))
+    inner[each, own] -= outgoing[each, own] + incoming[each, own] + loops[:, 0]
+    rows[each, own] = columns[each, own] = inner[each, own]
+    sizes[each, own] -= tokens[:, 0]
+
     gains = (
-        _growth(without[:, outgoing > 0], outgoing[outgoing > 0]).sum(axis=1)
-        + _growth(without.T[:, incoming > 0], incoming[incoming > 0]).sum(axis=1)
+        _column_growth(transitions.T.copy(), own, columns, rows, outgoing)
+        + _column_growth(transitions, own, rows, columns, incoming)
         + (_growth(inner, outgoing + incoming + loops) - _growth(inner, outgoing) - _growth(inner, incoming))
-        - 2 * _growth(sizes, outgoing.sum() + loops)
+        - 2 * _growth(sizes, tokens)
     )
-    target = 1 + int(gains[1:].argmax())
-    return target if gains[target] > gains[own] + 1e-9 else int(own)
+    targets = 1 + gains[:, 1:].argmax(axis=1)
+    return np.where(gains[each, targets] > gains[each, own] + 1e-9, targets, own)
+
+
+def _by_class(labels: np.ndarray, follows: np.ndarray, counts: np.ndarray, classes: int) -> np.ndarray:
+    """Two rows from the classes of a unit's neighbours: how often each class stands before it, and after it."""
+    return np.bincount(follows * classes + labels, counts, 2 * classes).reshape(2, classes)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
@@ -122,43 +145,100 @@ def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
     return _x_log_x(counts + added) - _x_log_x(counts)
 
 
+def _column_growth(
+    table: np.ndarray, own: np.ndarray, rows: np.ndarray, columns: np.ndarray, added: np.ndarray
+) -> np.ndarray:
+    """For each of some units, the growth of each column of a table if the unit's ``added`` counts went into it.
+
+    Taking a unit out changes only the row and the column of its ``own`` class, to those in ``rows`` and ``columns``.
+    """
+    unit, row = np.nonzero(added)
+    is_own, own_column = row == own[unit], (np.arange(len(unit)), own[unit])
+
+    def without(table: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        cells = table.take(row, axis=0)
+        cells[own_column], cells[is_own] = columns[unit, row], rows[unit[is_own]]
+        return cells
+
+    grown = without(table, rows, columns)
+    grown += added[unit, row, None]
+    grown *= np.log(grown)
+    grown -= without(*map(_x_log_x, (table, rows, columns)))
+    bounds = np.searchsorted(unit, np.arange(len(own) + 1)).tolist()
+    return np.array([grown[start:end].sum(axis=0) for start, end in pairwise(bounds)])
+
+
 def _gather_contexts(paths: DataFrame, words: int) -> DataFrame:
-    """Each ``unit`` with its ``context``: an array of its distinct neighbours on either side, and their counts.
+    """Each ``unit`` with an array of its distinct ``neighbours`` on either side, and one of their ``counts``.
 
     Counts are first added up by bigram, so that a common unit's bucket gets each neighbour only once.
     """
     buckets = max(paths.sparkSession.sparkContext.defaultParallelism, words // WORDS_PER_BUCKET + 1)
 
+    def bucket_of(numbers: np.ndarray) -> np.ndarray:
+        return (numbers % buckets).astype(np.min_scalar_type(buckets))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, slab in slabs(batch["path"], _COUNTING_SLAB_BYTES):
-                path = np.append(0, np.frombuffer(b"".join(slab), np.int32)).astype(np.int64)
-                keys, counts = np.unique(path[:-1] << 32 | path[1:], return_counts=True)
-                yield from _packed(((keys >> 32) + (keys & 0xFFFFFFFF)) % buckets, keys, counts).to_batches()
+                yield from by_bigram(*_bigrams(slab)).to_batches()
+
+    def by_bigram(keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        return _packed(bucket_of((keys >> 32) + (keys & 0xFFFFFFFF)), keys, counts)
 
     def add_up(packs: pa.Table) -> pa.Table:
-        keys, counts = _unpacked(packs)
-        first, second = keys >> 32, keys & 0xFFFFFFFF
-        both_ways = np.concatenate([first << 32 | second << 1 | 1, second << 32 | first << 1])
-        order = np.argsort(both_ways)
-        keys = both_ways[order]
-        return _packed((keys >> 32) % buckets, keys, np.tile(counts, 2)[order])
+        keys, counts = _sort_in_place(*_both_ways(*_totals(*_unpacked(packs))))
+        return _packed(bucket_of((keys >> 32).astype(np.int32)), keys, counts)
 
     def by_unit(packs: pa.Table) -> pa.Table:
         keys, counts = _unpacked(packs)
-        neighbours = np.empty(len(keys), _NEIGHBOUR)
-        neighbours["other"], neighbours["follows"], neighbours["n"] = (keys & 0xFFFFFFFF) >> 1, keys & 1, counts
         units, starts = _runs(keys >> 32)
-        return pa.table({"unit": units.astype(np.int32), "context": _pieces(neighbours, starts)})
+        counts = [_narrowed(own).tobytes() for own in np.split(counts, starts[1:])]
+        neighbours = _pieces(keys.astype(np.uint32), starts)
+        return pa.table({"unit": units.astype(np.int32), "neighbours": neighbours, "counts": counts})
 
     packs = paths.mapInArrow(count, _PACKS)
     bigrams = packs.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(add_up, _PACKS)
-    return bigrams.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(by_unit, "unit int, context binary")
+    return bigrams.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(by_unit, _CONTEXTS)
+
+
+def _bigrams(paths: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct bigrams of some paths as sorted keys, and their counts. Unit 0 also stands before the first."""
+    path = np.frombuffer(b"".join([bytes(4), *paths]), np.int32)
+    keys = path[:-1].astype(np.int64) << 32 | path[1:]
+    keys.sort()
+    keys, starts = _runs(keys)
+    return keys, _narrowed(np.diff(starts, append=len(path) - 1))
+
+
+def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones among sorted keys, and the total count of each."""
+    distinct, starts = _runs(keys)
+    return distinct, _narrowed(np.add.reduceat(counts, starts))
+
+
+def _both_ways(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each bigram twice, as a key of one of its units and the other as its neighbour."""
+    first, second = keys >> 32, keys & 0xFFFFFFFF
+    both_ways = np.empty((2, len(keys)), np.int64)
+    np.bitwise_or(first << 32 | 1, second.astype(np.uint32) << 1, out=both_ways[0])
+    np.bitwise_or(second << 32, first.astype(np.uint32) << 1, out=both_ways[1])
+    return both_ways.ravel(), np.tile(counts, 2)
+
+
+def _sort_in_place(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    counts[:] = counts[np.argsort(keys)]
+    keys.sort()
+    return keys, counts
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max()))
 
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ones among sorted values, none negative, and where each begins."""
-    starts = np.flatnonzero(np.diff(values, prepend=-1))
+    """The distinct ones among one or more sorted values, and where each begins."""
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
     return values[starts], starts
 
 
@@ -170,51 +250,67 @@ def _pieces(values: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 def _packed(buckets: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
     """One row for the sorted keys and the counts of each bucket. Gaps between keys compress better than keys."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
+    order = np.argsort(buckets, kind="stable")
     used, starts = _runs(buckets[order])
     sizes, packs = [], []
     for own in np.split(order, starts[1:]):
-        entries = np.column_stack([np.diff(keys[own], prepend=0), counts[own]])
+        entries = np.column_stack([np.diff(keys[own], prepend=0), counts[own].astype(np.int64)])
         sizes.append(entries.nbytes)
         packs.append(pa.compress(entries.view(np.uint8).T.tobytes(), "zstd", asbytes=True))
-    return pa.table({"bucket": used, "size": sizes, "pack": packs})
+    return pa.table({"bucket": used.astype(np.int64), "size": sizes, "pack": packs})
 
 
 def _unpacked(packs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of some packs in order, and the total count of each."""
-    keys, counts = [], []
-    for size, pack in zip(packs["size"].to_pylist(), packs["pack"]):
-        by_byte = np.frombuffer(pa.decompress(pack.as_buffer(), size, "zstd"), np.uint8).reshape(16, -1)
+    """All keys of some packs in order, and their counts."""
+    sizes = packs["size"].to_pylist()
+    ends = np.cumsum(sizes) // _ENTRY_BYTES
+    keys, counts = np.empty(ends[-1], np.int64), np.empty(ends[-1], np.int64)
+    for size, end, pack in zip(sizes, ends, packs["pack"]):
+        by_byte = np.frombuffer(pa.decompress(pack.as_buffer(), size, "zstd"), np.uint8).reshape(_ENTRY_BYTES, -1)
         gaps, own_counts = by_byte.T.copy().view(np.int64).T
-        keys.append(np.cumsum(gaps))
-        counts.append(own_counts)
-    keys, counts = np.concatenate(keys), np.concatenate(counts)
-    order = np.argsort(keys)
-    distinct, starts = _runs(keys[order])
-    return distinct, np.add.reduceat(counts[order], starts)
+        keys[end - len(gaps) : end], counts[end - len(gaps) : end] = np.cumsum(gaps), own_counts
+    return _sort_in_place(keys, counts)
 
 
 def _contexts(batch: pa.RecordBatch) -> Iterator[tuple]:
     """Each row's unit and its arrays of neighbours, directions and counts."""
-    for unit, context in zip(batch["unit"].to_numpy(), batch["context"]):
-        neighbours = np.frombuffer(context.as_buffer(), _NEIGHBOUR)
-        yield unit, neighbours["other"], neighbours["follows"], neighbours["n"]
+    for unit, neighbours, counts in zip(batch["unit"].to_pylist(), batch["neighbours"], batch["counts"]):
+        neighbours, counts = np.frombuffer(neighbours.as_buffer(), np.uint32), counts.as_buffer()
+        counts = np.frombuffer(counts, f"u{len(counts) // len(neighbours)}")
+        yield unit, neighbours >> 1, (neighbours & 1).astype(bool), counts
 
 
 def _count_transitions(batches: Iterator[pa.RecordBatch], shared: Broadcast, classes: int) -> Iterator[pa.RecordBatch]:
     class_of, transitions = shared.value, np.zeros((classes, classes))
     for batch in batches:
         for unit, others, follows, counts in _contexts(batch):
-            transitions[class_of[unit]] += np.bincount(class_of[others], counts * follows, classes)
+            transitions[class_of[unit]] += np.bincount(class_of.take(others), counts * follows, classes)
     yield pa.record_batch({"counts": [transitions.ravel()]})
 
 
+def _count_changes(
+    batches: Iterator[pa.RecordBatch], before: Broadcast, after: Broadcast, classes: int
+) -> Iterator[pa.RecordBatch]:
+    """What moves add to the transitions and take from them. A bigram of two moved units counts with its first."""
+    has_moved, changes = before.value != after.value, np.zeros((classes, classes))
+    for batch in batches:
+        for unit, others, follows, counts in _contexts(batch.filter(has_moved[batch["unit"].to_numpy()])):
+            own_counts = counts * (follows | ~has_moved.take(others))
+            for sign, class_of in ((-1, before.value), (1, after.value)):
+                incoming, outgoing = sign * _by_class(class_of.take(others), follows, own_counts, classes)
+                changes[class_of[unit]] += outgoing
+                changes[:, class_of[unit]] += incoming
+    yield pa.record_batch({"counts": [changes.ravel()]})
+
+
 def _choose_moves(
     batches: Iterator[pa.RecordBatch], shared: Broadcast, transitions: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     clustering = Clustering(shared.value, transitions)
     for batch in batches:
-        units = batch["unit"].to_numpy()
-        targets = np.array([best_class(clustering, *context) for context in _contexts(batch)], np.int32)
+        units, contexts, chosen = batch["unit"].to_numpy(), _contexts(batch), []
+        while some := list(islice(contexts, max(1, _WEIGHED_CELLS // transitions.size))):
+            chosen.extend(best_classes(clustering, some))
+        targets = np.array(chosen, np.int32)
         moved = targets != clustering.class_of[units]
         yield pa.record_batch({"unit": units[moved], "target": targets[moved]})

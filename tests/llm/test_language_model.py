@@ -1,14 +1,17 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tablegate.frames import local_table
 from tablegate.llm import plans
-from tablegate.llm.language_model import ClassBigramModel
-from tablegate.llm.word_classes import Clustering, best_class
+from tablegate.llm.language_model import ClassBigramModel, _count_words
+from tablegate.llm.word_classes import Clustering, best_class, exchange_clustering
 from tests.builders import rows_of
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_ascii, prose, words_of
@@ -31,6 +34,23 @@ def classes_of(spark, model: ClassBigramModel, texts: list) -> list[list[int]]:
     return [classes for _, classes in sorted(model.classes_of(documents(spark, texts)).collect())]
 
 
+def tally_batches(spark, monkeypatch, measure):
+    """From now on, add up ``measure`` over all batches that ``mapInArrow`` hands to tasks."""
+    frame, total = type(spark.range(0)), spark.sparkContext.accumulator(0)
+    map_in_arrow = frame.mapInArrow
+
+    def tallied(batches):
+        for batch in batches:
+            total.add(measure(batch))
+            yield batch
+
+    def map_tallied(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(tallied(batches)), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", map_tallied)
+    return total
+
+
 def test_a_word_moves_to_the_class_that_a_full_recount_prefers():
     chooser = np.random.default_rng(0)
     path = np.concatenate([[0], chooser.integers(0, 12, 400) ** 2 // 11, [0]])
@@ -49,6 +69,41 @@ def test_a_word_moves_to_the_class_that_a_full_recount_prefers():
         assert best_class(start, unit, *map(np.array, zip(*context))) == expected
 
 
+def test_a_sweep_keeps_exact_class_counts_without_rereading_all_contexts(spark, monkeypatch):
+    mixed = 1 + np.random.default_rng(0).integers(0, 59, 3000)
+    path = np.concatenate([mixed, np.tile([3, 4], 300), np.full(70_000, 5), [0]]).astype(np.int32)
+    read = tally_batches(spark, monkeypatch, lambda batch: len(batch) * ("unit" in batch.schema.names))
+    found = exchange_clustering(local_table(spark, [(path.tobytes(),)], "path binary"), len(path), 60, 6, sweeps=1)
+
+    recount = np.zeros((6, 6))
+    np.add.at(recount, (found.class_of[np.roll(path, 1)], found.class_of[path]), 1)
+    assert (found.class_of[1:] != 1 + np.arange(59) % 5).sum() > 10
+    assert (found.transitions == recount).all()
+    assert 60 < read.value <= 3 * 60
+
+
+def test_a_task_counts_a_large_batch_of_words_exactly_in_little_memory():
+    texts = [" ".join(f"a b {number}" for number in range(start, start + 1000)) for start in range(0, 700_000, 1000)]
+    batch = pa.record_batch({"text": pa.array(texts, pa.binary())})
+    tracemalloc.start()
+    try:
+        counted = pa.Table.from_batches(_count_words([batch]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    totals = counted.group_by("word").aggregate([("n", "sum")])
+    assert Counter(totals["n_sum"].to_pylist()) == {1: 700_000, 700_000: 2}
+    assert peak < 64 * 2**20
+
+
+def test_long_training_texts_reach_python_a_few_at_a_time(spark, monkeypatch):
+    docs = spark.range(12, numPartitions=1).selectExpr("repeat(concat(id, repeat('x', 50), ' '), 20000) AS text")
+    oversized = tally_batches(spark, monkeypatch, lambda batch: int(batch.nbytes > 6 * 2**20))
+    model = ClassBigramModel.fit(docs, classes=3, sweeps=0)
+    assert model.clustering.transitions.sum() == 12 * 20_001
+    assert oversized.value == 0
+
+
 def test_exchange_finds_the_parts_of_speech_of_a_toy_grammar(spark):
     kinds = [["the", "a", "my"], ["cat", "dog", "hen", "fox"], ["runs", "sleeps", "eats"]]
     chooser = random.Random(0)
