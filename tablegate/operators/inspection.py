@@ -85,6 +85,11 @@ def list_findings(intake: Intake, families: Collection[Family] = TYPED_FAMILIES)
     )
 
 
+def passes_at_sight(intake: Intake) -> Column:
+    """Whether a record's text alone shows that it is clean, so that no check needs to look at it again."""
+    return F.is_valid_utf8("line_text") & _is_surely_clean(intake, TYPED_FAMILIES)
+
+
 def expected_field_count(intake: Intake) -> Column:
     """The number of columns in the sheet of each row's feed."""
     return intake.per_feed(lambda feed: len(feed.sheet.columns), "int")

@@ -24,7 +24,7 @@ _SHARDS = 1024
 def sample_rejects(intake: Intake, size: int = SAMPLE_SIZE) -> DataFrame:
     """The first malformed records of each feed, with their lines and reasons, and how many there are in all."""
     malformed = (
-        inspect_records(intake)
+        inspect_records(intake.doubtful())
         .where("is_malformed")
         .select("job_name", *_POSITION, "file_path", "line_text", reject_reasons().alias("reasons"))
     )
@@ -42,7 +42,7 @@ def sample_rejects(intake: Intake, size: int = SAMPLE_SIZE) -> DataFrame:
 def sample_bad_values(intake: Intake, families: Collection[Family], size: int = SAMPLE_SIZE) -> DataFrame:
     """The first blank or invalid values of each column of ``families``, as landed, and how many there are in all."""
     offenders = (
-        inspect_records(intake, families)
+        inspect_records(intake.doubtful(), families)
         .select("job_name", *_POSITION, "file_path", "fields", F.inline("defects"))
         .select("job_name", "column_name", *_POSITION, "file_path", field_at("column_no").alias("raw_value"))
     )

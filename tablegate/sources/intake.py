@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Hashable, Iterable, Mapping
 from copy import copy
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablegate.feeds import Feed, ReadOptions
@@ -20,6 +20,9 @@ from tablegate.sources.landing import Landing, Listing
 from tablegate.sources.records import header_names, read_record_texts, with_fields
 from tablegate.storage import escape_glob, scratch_folder
 
+# Every record is tested against each counter of a write. The records of more feeds are counted from their copy.
+MAX_COUNTERS = 32
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -79,6 +82,13 @@ class Intake:
         landed = {name: Arrivals(counts[name, True] + counts[name, False], counts[name, False]) for name, _ in counts}
         return defaultdict(Arrivals, landed)
 
+    @cached_property
+    def cleared_counts(self) -> Counter[str]:
+        """The number of records that ``doubtful`` leaves out, by job name."""
+        if self._routed is None:
+            return Counter()
+        return Counter(dict(self._routed.where("is_cleared").groupBy("job_name").count().collect()))
+
     def has_values(self, feed: Feed) -> bool:
         """Whether the feed has a usable sheet and at least one file."""
         return feed.sheet.usable and self.arrivals[feed.job_name].files > 0
@@ -113,20 +123,44 @@ class Intake:
         """The same intake, in which ``line_no`` is a line's number in its file however that is split."""
         return Intake(self.listing.with_line_numbers(), self._feeds, self._file_lookup, self._routed)
 
-    def routed(self) -> Intake:
+    def routed(
+        self, clears: Callable[[Intake], Column] = lambda _: F.lit(False), *, count_cleared: bool = False
+    ) -> Intake:
         """The same intake, prepared so that reading one feed with values costs only that feed's records.
 
         Separate files are so already. An archive is read once, and copied to a folder for each feed.
+        That pass keeps the records that ``clears`` vouches for apart from the ``doubtful`` ones. With
+        ``count_cleared`` it also takes the ``cleared_counts``, unless the feeds are many.
         """
         feeds = list(filter(self.has_values, self.feeds))
         if not self.listing.mixes_files or len(feeds) < 2:
             return self
-        records, folder = self.only(feeds).record_texts(), scratch_folder(self.spark, "routed")
-        records.write.partitionBy("feed_no").parquet(folder)
-        routed = copy(self)
-        routed._routed = self.spark.read.schema(records.schema).parquet(escape_glob(folder))
+        source, folder = self.only(feeds), scratch_folder(self.spark, "routed")
+        # The write sorts its rows, and the folder's feed_no already tells their job.
+        records = source.record_texts().drop("job_name").withColumn("is_cleared", clears(source))
+        written = Observation() if count_cleared and len(feeds) <= MAX_COUNTERS else None
+        if written:
+            # No shuffle may follow the counters: only in a job's last stage does a repeated task count once.
+            counters = (F.expr(f"count_if(feed_no = {n} AND is_cleared)").alias(str(n)) for n in source._feeds)
+            records = records.observe(written, *counters)
+        records.write.partitionBy("feed_no", "is_cleared").parquet(folder)
+
+        stored = self.spark.read.schema(records.schema).parquet(escape_glob(folder))
+        job_name = source.per_feed(lambda feed: feed.job_name, "string")
+        routed = Intake(self.listing, self._feeds, self._file_lookup, stored.withColumn("job_name", job_name))
+        routed.arrivals = self.arrivals
+        if written:
+            routed.cleared_counts = Counter()
+            for feed_no, count in written.get.items():
+                routed.cleared_counts[self._feeds[int(feed_no)].job_name] += count
         return routed
 
+    def doubtful(self) -> Intake:
+        """The same files, without the records that were cleared when they were routed."""
+        if self._routed is None:
+            return self
+        return Intake(self.listing, self._feeds, self._file_lookup, self._routed.where("NOT is_cleared"))
+
     def per_feed(self, describe: Callable[[Feed], object], data_type: str) -> Column:
         """A column that holds, in each row, what ``describe`` returns for the row's feed."""
         return _per_feed(self._feeds, describe, data_type)
@@ -150,7 +184,7 @@ class Intake:
     def record_texts(self) -> DataFrame:
         """``records`` without the cost of splitting them. Feeds that make records of lines alike share one scan."""
         if self._routed is not None:
-            return self._routed.where(_is_among(self._feeds))
+            return self._routed.where(_is_among(self._feeds)).drop("is_cleared")
         return union_all(
             read_record_texts(self.listing, self._file_lookup.where(is_theirs), options)
             for options, is_theirs in _alike(self._feeds, _line_options)
