@@ -14,6 +14,7 @@ from tablegate.functions.dates import clock_time
 from tablegate.functions.text import named
 from tablegate.jobs.gate import STRICT, admitted_rows
 from tablegate.operators.checks import score_files
+from tablegate.operators.inspection import passes_at_sight
 from tablegate.sessions import map_concurrently
 from tablegate.sinks.commits import CommitLog
 from tablegate.sinks.files import write_parquet
@@ -51,7 +52,8 @@ class IncrementalLoader:
         intake = Intake.open(landing, [feed for feed in feeds if feed.sheet.usable])
         if arrived_before is not None:
             intake = intake.where(F.col("arrived_at") < clock_time(arrived_before))
-        new = intake.among(intake.files.join(self.register(), ["job_name", "file_path"], "left_anti")).routed()
+        untaken = intake.files.join(self.register(), ["job_name", "file_path"], "left_anti")
+        new = intake.among(untaken).routed(passes_at_sight)
         verdicts = score_files(new).groupBy("job_name", "file_path").agg(
             F.lit(step + 1).alias("run_no"),
             F.expr("IF(bool_and(passes), 'loaded', 'refused') AS status"),
@@ -62,7 +64,9 @@ class IncrementalLoader:
             loaded = new.among(taken.where("status = 'loaded' AND records > 0"))
 
             def append(feed: Feed) -> None:
-                rows = admitted_rows(loaded, feed, STRICT, F.col("file_path").alias(SOURCE_FILE))
+                # Records need sorting out by file only if one of the feed's files is left out.
+                source = new if loaded.arrivals[feed.job_name] == new.arrivals[feed.job_name] else loaded
+                rows = admitted_rows(source, feed, STRICT, F.col("file_path").alias(SOURCE_FILE))
                 write_parquet(rows, f"{folder}/{_part(feed)}")
 
             map_concurrently(self._log.spark, append, filter(loaded.has_values, loaded.feeds))

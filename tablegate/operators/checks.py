@@ -117,7 +117,8 @@ def summarize_rejects(intake: Intake) -> DataFrame:
 def score_files(intake: Intake) -> DataFrame:
     """One row per feed and file, even an empty one, with its header's verdict and its records by quality."""
     file = ("job_name", "file_id", "file_path", "header_ok")
-    verdicts = inspect_records(intake).select(*file, "is_malformed", "is_clean")
+    inspected = inspect_records(intake.doubtful()).select(*file, "is_malformed", "is_clean")
+    verdicts = inspected.union(intake.cleared_records().selectExpr(*file, "false AS is_malformed", "true AS is_clean"))
     return (
         verdicts.unionByName(intake.files.select(*file), allowMissingColumns=True)
         .groupBy(*file)

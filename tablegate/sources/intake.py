@@ -15,7 +15,7 @@ from tablegate.feeds import Feed, ReadOptions
 from tablegate.frames import constant, local_table, union_all
 from tablegate.functions.fields import SPLIT_RULES_TYPE, blank_out, split_fields
 from tablegate.functions.text import folder_of
-from tablegate.joins import Lookup
+from tablegate.joins import Lookup, covering_filter
 from tablegate.sources.landing import Landing, Listing
 from tablegate.sources.records import header_names, read_record_texts, with_fields
 from tablegate.storage import escape_glob, scratch_folder
@@ -116,8 +116,10 @@ class Intake:
     def among(self, files: DataFrame) -> Intake:
         """The same feeds, narrowed to the files that a table names by ``job_name`` and ``file_path``."""
         file = ["job_name", "file_path"]
-        routed = None if self._routed is None else self._routed.join(files, file, "left_semi")
-        return Intake(self.listing, self._feeds, Lookup.of(self.files.join(files, file, "left_semi")), routed)
+        kept, routed = Lookup.of(self.files.join(files, file, "left_semi")), self._routed
+        if routed is not None:
+            routed = routed.where(covering_filter(kept.rows, "file_id")).join(kept.rows, file, "left_semi")
+        return Intake(self.listing, self._feeds, kept, routed)
 
     def with_line_numbers(self) -> Intake:
         """The same intake, in which ``line_no`` is a line's number in its file however that is split."""
@@ -161,6 +163,12 @@ class Intake:
             return self
         return Intake(self.listing, self._feeds, self._file_lookup, self._routed.where("NOT is_cleared"))
 
+    def cleared_records(self) -> DataFrame:
+        """The columns of ``files`` for each record that ``doubtful`` leaves out. Their texts are not read."""
+        if self._routed is None:
+            return self.files.limit(0)
+        return self._routed.where(_is_among(self._feeds)).where("is_cleared").select(*self.files.columns)
+
     def per_feed(self, describe: Callable[[Feed], object], data_type: str) -> Column:
         """A column that holds, in each row, what ``describe`` returns for the row's feed."""
         return _per_feed(self._feeds, describe, data_type)

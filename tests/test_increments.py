@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from tablegate.errors import JobFailed
 from tablegate.frames import local_table
+from tablegate.jobs import increments
 from tablegate.jobs.increments import DailyTable, IncrementalLoader
 from tablegate.jobs.load import Loader
 from tablegate.jobs.promotion import promote_batch
+from tablegate.sinks.files import write_parquet
+from tablegate.sources.landing import ArchiveLanding
 from tablegate.storage import Storage
 from tests.builders import archive_landing, feed, file_control, rows_of
 
@@ -41,6 +44,63 @@ def test_each_file_is_taken_once_even_if_a_run_is_stopped(spark, land, tmp_path,
     assert rows_of(loader.table(feeds[0])) == [(1, "/in/sales_again.csv"), *[(1, "/in/sales_early.csv")] * 2]
 
 
+def test_a_run_screens_ordinary_lines_once_and_appends_without_the_register(spark, tmp_path, monkeypatch, capsys):
+    written = {}
+
+    def recording(rows, folder):
+        written[Path(folder).name] = rows
+        return write_parquet(rows, folder)
+
+    def explain(part: str) -> str:
+        written[part].explain("formatted")
+        return capsys.readouterr().out
+
+    monkeypatch.setattr(increments, "write_parquet", recording)
+    landing = archive_landing(spark, {"a.csv": ["Id", "1"], "b_1.csv": ["Id", "2"], "b_2.csv": ["Id", "3", "x"]})
+    IncrementalLoader(spark, str(tmp_path)).run(landing, [feed("a", NUMBER), feed("b", NUMBER)])
+
+    scans = [node for node in explain("register").split("\n\n") if "ReadSchema" in node]
+    (text_scan,) = [scan for scan in scans if "line_text" in scan]
+    assert "NOT is_cleared" in text_scan
+    assert "Join" not in explain("A")
+    assert "In(file_id" in explain("B")
+    assert not any("/register/" in path for path in written["B"].inputFiles())
+
+
+def test_odd_lines_and_repeated_files_are_judged_per_feed_and_path(spark, tmp_path):
+    # Made up for the test: null, empty, padded and repeated lines, and ~ for a byte that isn't UTF-8.
+    archive = archive_landing(
+        spark,
+        {
+            "a_twice.csv": ["Id", "1"],
+            "a_odd.csv": ["Id", "2", "2", None, "", " ", " 3 "],
+            "a_blank.csv": ["Id", "4", '""'],
+            "ab_text.csv": ["Id", "5", "x"],
+            "ab_bytes.csv": ["Id", "6", "~"],
+            "a_empty.csv": [],
+        },
+    )
+    again = archive.files().where("file_id = 0")
+    same_id = again.withColumns({"file_path": F.lit("/in/a_same_id.csv"), "header_line": F.lit("X")})
+    lines = archive.lines().withColumn("line_text", F.expr("replace(line_text, '~', string(X'E9'))"))
+    loader, feeds = IncrementalLoader(spark, str(tmp_path)), [feed("a", NUMBER), feed("ab", {"Id": "varchar"})]
+    loader.run(ArchiveLanding(archive.files().union(again).union(same_id), lines), feeds)
+
+    assert rows_of(loader.register().drop("run_no")) == [
+        ("A", "/in/a_blank.csv", "refused", 2),
+        ("A", "/in/a_empty.csv", "refused", 0),
+        ("A", "/in/a_odd.csv", "loaded", 3),
+        ("A", "/in/a_same_id.csv", "refused", 1),
+        ("A", "/in/a_twice.csv", "loaded", 2),
+        ("A", "/in/ab_bytes.csv", "refused", 2),
+        ("A", "/in/ab_text.csv", "refused", 2),
+        ("AB", "/in/ab_bytes.csv", "refused", 2),
+        ("AB", "/in/ab_text.csv", "loaded", 2),
+    ]
+    assert rows_of(loader.table(feeds[0]).select("Id")) == [(1,), (1,), (2,), (2,), (3,)]
+    assert rows_of(loader.table(feeds[1])) == [("5", "/in/ab_text.csv"), ("x", "/in/ab_text.csv")]
+
+
 def test_late_rows_touch_only_their_own_days(spark, tmp_path):
     days = [date(2025, 1, 1), date(1, 1, 1), None, date(1, 1, 1), None, date(2025, 1, 2)]
     rows = local_table(spark, enumerate(days), "id int, day date").coalesce(2)
