Shuffle whole rows only for ids that may be repeated

Symptom: duplicate_keys shuffled three times its input, because every row was grouped by all its columns although most ids occur once.
Evidence: On 0.03 GB it wrote and read 101 MB of shuffle, 90 MB of it whole rows, to report 17,323 ids from 620,000 rows.
Fix: A pass over the ids alone finds the hash buckets that hold a repeat, and only their rows are compared, still exactly. At most 2^20 bucket numbers are broadcast for a table of any size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 261 -> 215 s, shuffle 1.01 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.40 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 117 -> 68 MB; at 6 GB of input CPU 618 -> 551 s, shuffle 6.07 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 2.37 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 369 -> 201 MB; with hot keys, at 1 GB of input CPU 240 -> 209 s, shuffle 1.00 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.39 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 117 -> 68 MB.

@@ -11,14 +11,27 @@ from tablegate.functions.text import named, quote_name
 from tablegate.joins import salted_join
 from tablegate.operators.relational import summarize_columns
 
+# Repeated keys are known by their hash bucket, so at most this many numbers are broadcast for a table of any size.
+KEY_BUCKETS = 2**20
+
 
 def find_duplicate_keys(table: DataFrame, key: str) -> DataFrame:
-    """The non-null keys with several rows, as ``record_id``, with their ``row_count`` and distinct ``versions``."""
-    versions = table.where(named(key).isNotNull()).groupBy(*_all(table)).agg(F.count("*").alias("_copies"))
+    """The non-null keys with several rows, as ``record_id``, with their ``row_count`` and distinct ``versions``.
+
+    A pass over the keys alone finds the buckets that hold a repeated one. Only the rows in those are
+    shuffled whole and compared, so a collision changes no result. The more keys repeat, the less is saved.
+    """
+    keyed = table.where(named(key).isNotNull()).withColumn("_hash", _key_hash(table, key))
+    bucket = F.pmod("_hash", F.lit(KEY_BUCKETS)).alias("_bucket")
+    # A task seldom has a bucket twice, so it is spared holding its buckets beside its counts.
+    repeated = keyed.groupBy("_hash").count().where("`count` > 1").select(bucket).repartition("_bucket").distinct()
+    candidates = keyed.select(bucket, *_all(table)).join(F.broadcast(repeated), "_bucket", "left_semi")
+    versions = candidates.groupBy(*_all(candidates)).agg(F.count("*").alias("_copies"))
     return (
-        versions.groupBy(named(key).alias("record_id"))
+        versions.groupBy("_bucket", named(key).alias("record_id"))
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("versions"))
         .where("row_count > 1")
+        .drop("_bucket")
     )
 
 
@@ -92,5 +105,11 @@ def _single_versions(table: DataFrame, key: str, row_column: str) -> DataFrame:
     )
 
 
+def _key_hash(table: DataFrame, key: str) -> Column:
+    """A number that equal keys share. Under a collation they may differ in their bytes, so then all keys share one."""
+    ((_, key_type),) = table.select(named(key)).dtypes
+    return F.lit(0) if "collate" in key_type else F.xxhash64(named(key))
+
+
 def _all(table: DataFrame) -> list[Column]:
     return [named(name) for name in table.columns]

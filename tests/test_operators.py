@@ -74,6 +74,23 @@ def test_duplicate_keys(spark):
     assert rows_of(reconcile.find_duplicate_keys(table, KEY)) == [(1, 2, 1), (2, 3, 2)]
 
 
+@pytest.mark.parametrize("buckets", [1, reconcile.KEY_BUCKETS])
+def test_duplicate_keys_are_exact_whichever_keys_share_a_bucket(spark, monkeypatch, buckets):
+    monkeypatch.setattr(reconcile, "KEY_BUCKETS", buckets)
+    singles = [(key, "x") for key in ("A", "a ", "\u00e9", "e\u0301")]
+    repeats = [("a", None), ("a", None), ("a", ""), ("", "x"), ("", "X"), (None, "x"), (None, "x")]
+    table = local_table(spark, singles + repeats, "`the key.` string, count string")
+    assert rows_of(reconcile.find_duplicate_keys(table, KEY)) == [("", 2, 2), ("a", 3, 2)]
+    for without_repeats in (table.limit(0), table.where("`count` = 'x'")):
+        assert rows_of(reconcile.find_duplicate_keys(without_repeats, KEY)) == []
+
+
+@pytest.mark.parametrize("key", ["collate(IF(id = 0, 'a', 'A'), 'UTF8_LCASE')", "double(IF(id = 0, '0.0', '-0.0'))"])
+def test_keys_that_are_equal_with_other_bytes_are_duplicates(spark, key):
+    found = reconcile.find_duplicate_keys(spark.range(2).selectExpr("id", f"{key} AS k"), "k")
+    assert rows_of(found.drop("record_id")) == [(2, 2)]
+
+
 def test_differences_ignore_how_often_a_row_repeats(spark):
     old = local_table(spark, [(1, None), (1, None), (2, None), (3, "a"), (5, "a"), (5, "b"), (None, "a")], KEYED)
     new = local_table(spark, [(1, None), (2, ""), (4, "a"), (5, "a")], KEYED)

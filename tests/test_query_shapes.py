@@ -43,5 +43,11 @@ def test_filters_and_columns_reach_the_scan(explain):
     assert "ReadSchema: struct<coa:string,amt_rpt:string>" in explain(ledger.approx_amount_quantiles)
 
 
+def test_duplicate_keys_are_looked_for_in_the_keys_before_whole_rows_are_shuffled(explain):
+    physical = explain(customers.duplicate_keys)
+    assert "ReadSchema: struct<user_id:string>" in physical
+    assert physical.count("LeftSemi, BuildRight") == 3 and "SortMergeJoin" not in physical
+
+
 def test_a_grand_total_does_not_gather_the_groups(explain):
     assert not any(node in explain(customers.country_grand_total) for node in ("Window", "Join"))
